@@ -1,0 +1,95 @@
+"""Python steps that run inside tasks, each on a piece of data whose size Spark has bounded."""
+
+import sys
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Send these functions along with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The sizing of a random graph stops once its density is within this share of the one asked for.
+DENSITY_TOLERANCE = Fraction(1, 10)
+
+_SHORTCUT_TARGETS = 64
+_BATCH_ROWS = 10_000
+
+
+def label_small_graph(edges: pa.Table) -> pa.Table:
+    """Replace a graph's edges by one edge from every node to the smallest id connected to it."""
+    both_ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    ids, ends = np.unique(both_ends, return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    first_row = np.zeros(len(ids), dtype=np.int32)
+    columns = {name: edges[name].take(first_row) for name in edges.column_names}
+    return pa.table({**columns, "src": ids, "dst": ids[root]})
+
+
+def graph_dimensions(size_bytes: int | None, edges_per_node: int | None) -> tuple[int, int] | None:
+    """Nodes and edges of a graph of about this density whose edge list has about this size.
+
+    The length of a line depends on how many digits the ids have, and that on the number of nodes,
+    so the two are adjusted in turn. Fractions keep the result exact for any 64-bit size. None if
+    the size leaves no room for two nodes.
+    """
+    if size_bytes is None or edges_per_node is None or edges_per_node < 1:
+        return None
+    nodes = Fraction(2)
+    while True:
+        count = int(nodes)
+        digits = sum(count - 10**place + 1 for place in range(len(str(count))))
+        edges = Fraction(size_bytes * count, 2 * (count + digits))
+        previous, nodes = nodes, edges / edges_per_node
+        if nodes < 2:
+            return None
+        if abs(nodes / previous - 1) < DENSITY_TOLERANCE:
+            return int(nodes), int(edges)
+
+
+def shorten_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow links as far as they stay inside their block.
+
+    The last five columns are block, node, target, arrived and distance, and rows come sorted by the
+    columns up to node. ``block`` is the lowest id that the block can hold.
+    """
+    schema = None
+
+    def rows() -> Iterator[tuple]:
+        nonlocal schema
+        for batch in batches:
+            schema = batch.schema
+            yield from zip(*(column.to_pylist() for column in batch.columns))
+
+    shortened = (
+        (*key, *link)
+        for key, block in groupby(rows(), key=lambda row: row[:-4])
+        for link in _shorten_block(key[-1], (row[-4:] for row in block))
+    )
+    while chunk := list(islice(shortened, _BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
+def _shorten_block(lowest_id: int, links: Iterable[tuple]) -> Iterator[tuple]:
+    onward: dict[int, dict[tuple[int, bool], int]] = {}
+    for node, own_links in groupby(links, key=itemgetter(0)):
+        reached: dict[tuple[int, bool], int] = {}
+        for _, target, arrived, distance in own_links:
+            leaves_block = arrived or target < lowest_id
+            steps = {(target, arrived): 0} if leaves_block else onward.get(target, {})
+            for end, further in steps.items():
+                reached[end] = min(distance + further, reached.get(end, distance + further))
+        # Links to a node with many targets stay as they are, for a join to spread over tasks.
+        onward[node] = reached if len(reached) <= _SHORTCUT_TARGETS else {(node, False): 0}
+        yield from ((node, *end, distance) for end, distance in reached.items())

@@ -1,0 +1,8 @@
+"""Errors of the graph operators."""
+
+
+class NotConverged(RuntimeError):
+    """A components run reached its iteration limit. Unfinished labels are never returned."""
+
+    def __init__(self, max_iterations: int):
+        super().__init__(f"the components are not final after {max_iterations} iterations")
