@@ -1,6 +1,5 @@
 """Measure components runs: time the propagation variants, or profile a run's Spark jobs."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from linkscope.jobs.event_logs import export_event_logs
 from linkscope.operators.graph.components import connected_components
 from linkscope.operators.graph.propagation import Propagation
 from linkscope.operators.graph.traces import trace_graphs
+from linkscope.operators.parallel import grouped_for_writing, map_concurrently
 from linkscope.sources.edge_lists import read_edge_list
 from linkscope.sources.event_logs import recorded_events
 from linkscope.sources.lines import Paths
@@ -19,10 +19,10 @@ from linkscope.storage.scratch import save, scratch_path
 # The variants by the algo_type that the studies know them under. The first three differ in their
 # reducer, and distinct differs from min in how it drops repeated pairs.
 VARIANTS = {
-    "sorted": Propagation("sorted", "group"),
-    "min": Propagation("min", "group"),
-    "zip": Propagation("zip", "group"),
-    "distinct": Propagation("min", "distinct"),
+    "sorted": Propagation("sorted", "group", by=["file_name"]),
+    "min": Propagation("min", "group", by=["file_name"]),
+    "zip": Propagation("zip", "group", by=["file_name"]),
+    "distinct": Propagation("min", "distinct", by=["file_name"]),
 }
 
 INPUT_PROPERTY = "linkscope.input"
@@ -64,17 +64,18 @@ def profile_graphs(edges: DataFrame, output_path: str, concurrent_runs: int = 8)
     """
     spark = edges.sparkSession
     by_file = scratch_path(spark, "edges")
-    edges.hint("rebalance", "file_name").write.partitionBy("file_name").parquet(by_file)
+    grouped_for_writing(edges, "file_name", "src", "dst").write.partitionBy("file_name").parquet(by_file)
     edges = spark.read.schema(edges.schema).parquet(by_file)
     names = sorted(row.file_name or "" for row in edges.select("file_name").distinct().collect())
 
-    def label(number: int, name: str) -> None:
+    def label(number: int) -> None:
+        name = names[number]
         spark.sparkContext.setLocalProperty(INPUT_PROPERTY, name)
         labels = connected_components(edges.where(F.col("file_name").eqNullSafe(name or None)))
         labels.withColumn("file_name", F.lit(name)).write.parquet(f"{output_path}/labels/run={number}")
 
-    with recorded_events(spark, f"{output_path}/event_log"), ThreadPoolExecutor(concurrent_runs) as pool:
-        list(pool.map(label, range(len(names)), names))
+    with recorded_events(spark, f"{output_path}/event_log"):
+        map_concurrently(spark, label, range(len(names)), concurrent_runs)
     return export_event_logs(
         spark, f"{output_path}/event_log", f"{output_path}/tables", input_property=INPUT_PROPERTY
     )

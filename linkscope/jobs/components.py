@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators.graph.components import connected_components
-from linkscope.operators.graph.contraction import MAX_ITERATIONS
+from linkscope.operators.graph.convergence import MAX_ITERATIONS
 from linkscope.operators.graph.incremental import compare_labels, label_changes
 from linkscope.operators.graph.neighbors import complete_edges
 from linkscope.operators.graph.statistics import count_nodes_and_edges, largest_component
+from linkscope.operators.parallel import grouped_for_writing
 from linkscope.sources.edge_lists import read_edge_csv, read_edge_list, write_edge_list
 from linkscope.sources.lines import Paths
 from linkscope.sources.tables import read_table
@@ -103,7 +104,7 @@ def export_largest_component(spark: SparkSession, edges_path: str, output_path:
 
 def _label_files(edges: DataFrame, path: str, include_roots: bool) -> DataFrame:
     labels = connected_components(save(edges), ["file_name"], include_roots=include_roots)
-    labels.hint("rebalance", "file_name").write.partitionBy("file_name").parquet(path)
+    grouped_for_writing(labels, "file_name", "node").write.partitionBy("file_name").parquet(path)
     written = edges.sparkSession.read.schema(labels.schema).parquet(path)
     return written.selectExpr("coalesce(file_name, '') AS file_name", "node", "component")
 

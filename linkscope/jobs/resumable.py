@@ -5,76 +5,81 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.contraction import MAX_ITERATIONS
-from linkscope.operators.graph.errors import NotConverged
-from linkscope.operators.graph.propagation import Propagation, advance, labels_from_pairs
-from linkscope.operators.graph.traces import TRACE_SCHEMA
+from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
+from linkscope.operators.graph.propagation import Iteration, Propagation, labels_from_pairs
+from linkscope.operators.graph.traces import TRACE_SCHEMA, log_row
 from linkscope.operators.rows import small_table
 from linkscope.sources.run_logs import write_run_log
 from linkscope.sources.tables import read_table
-from linkscope.storage.scratch import save
+from linkscope.storage.scratch import Stored, save
 from linkscope.storage.versions import Versions
 
+_PAIR_SCHEMA = "src BIGINT, dst BIGINT, copies BIGINT"
+
 
 class ResumableRun:
     """A propagation run whose whole state lies under ``state_path``, one version per iteration."""
 
-    def __init__(self, spark: SparkSession, state_path: str):
+    def __init__(self, spark: SparkSession, state_path: str, method: Propagation = Propagation()):
         self._spark = spark
+        self._method = method
         self._versions = Versions(spark, state_path)
+        self._iterations = [self._load(folder) for folder in self._versions.committed()]
 
-    def proceed(self, edges_path: str | None = None, *, until: int = MAX_ITERATIONS) -> bool:
-        """Run the iterations that are missing up to number ``until``; true once converged.
+    def proceed(self, edges_path: str | None = None, *, until: int | None = None) -> None:
+        """Run the missing iterations to convergence, or up to number ``until``.
 
-        The edges are read only if the first iteration has not been saved.
+        The edges are read only if nothing has been saved yet.
         """
-        saved = self._versions.committed()
-        converged = bool(saved) and not self._versions.facts(saved[-1])["new_pairs"]
-        if not saved and edges_path is None:
-            raise ValueError(f"no iteration is saved under {self._versions.path}: name the edges")
-        while not converged and len(saved) < until:
-            source = f"{saved[-1]}/pairs" if saved else edges_path
+        if not self._iterations:
+            if edges_path is None:
+                raise ValueError(f"nothing is saved under {self._versions.path}: name the edges")
+            folder = self._versions.new_folder()
+            edges = read_table(self._spark, edges_path, "graph_edges")
+            self._commit(self._method.start(edges, folder), folder, source=edges_path)
+        while not (last := self._iterations[-1]).converged and (until is None or last.number < until):
             folder = self._versions.new_folder()
-            done = advance(self._read_pairs(source), len(saved) + 1, folder=folder)
-            self._versions.commit(
-                folder,
-                source=source,
-                started_at=done.started_at.isoformat(),
-                ended_at=done.ended_at.isoformat(),
-                new_pairs=done.new_pairs,
-                pairs=done.pairs.rows,
-            )
-            saved.append(folder)
-            converged = not done.new_pairs
-        return converged
+            self._commit(self._method.advance(last, folder), folder)
 
     def provisional_labels(self) -> DataFrame:
         """The smallest id that each node is paired with in the latest saved iteration."""
-        pairs = self._read_pairs(f"{self._versions.committed()[-1]}/pairs")
+        pairs = self._iterations[-1].pairs.frame
         return pairs.groupBy(F.expr("src AS node")).agg(F.expr("min(dst) AS saved_label"))
 
     def labels(self) -> DataFrame:
         """The final label of every node. The run must have converged."""
-        saved = self._versions.committed()
-        if not saved or self._versions.facts(saved[-1])["new_pairs"]:
-            raise NotConverged(len(saved))
-        nodes = self._spark.read.schema("node BIGINT").parquet(f"{saved[0]}/nodes")
-        return labels_from_pairs(nodes, self._read_pairs(f"{saved[-1]}/pairs"))
+        first, last = self._iterations[0], self._iterations[-1]
+        if not last.converged:
+            raise NotConverged(last.number)
+        return labels_from_pairs(first.pairs.frame, last.pairs.frame)
 
     def log(self) -> DataFrame:
         """The run log, with each saved iteration once."""
-        facts = [self._versions.facts(folder) for folder in self._versions.committed()]
-        rows = [(0, "start", datetime.fromisoformat(facts[0]["started_at"]), 0, 0)]
-        rows += [
-            (number, "ded_reduce", datetime.fromisoformat(it["ended_at"]), it["new_pairs"], it["pairs"])
-            for number, it in enumerate(facts, 1)
-        ]
-        return small_table(self._spark, rows, TRACE_SCHEMA).withColumns(
-            {"filename": F.lit(facts[0]["source"]), "algo_type": F.lit(Propagation().reducer)}
+        source = self._versions.facts(self._versions.committed()[0])["source"]
+        log = small_table(self._spark, [log_row(done) for done in self._iterations], TRACE_SCHEMA)
+        return log.withColumns({"filename": F.lit(source), "algo_type": F.lit(self._method.reducer)})
+
+    def _commit(self, done: Iteration, folder: str, **facts: str) -> None:
+        self._versions.commit(
+            folder,
+            number=done.number,
+            rows=done.pairs.rows,
+            totals=done.pairs.totals,
+            most_emitters=done.most_emitters,
+            ended_at=done.ended_at.isoformat(),
+            **facts,
         )
+        self._iterations.append(done)
 
-    def _read_pairs(self, path: str) -> DataFrame:
-        return read_table(self._spark, path, "graph_edges")
+    def _load(self, folder: str) -> Iteration:
+        facts = self._versions.facts(folder)
+        pairs = self._spark.read.schema(_PAIR_SCHEMA).parquet(folder)
+        return Iteration(
+            facts["number"],
+            Stored(pairs, facts["rows"], facts["totals"]),
+            facts["most_emitters"],
+            datetime.fromisoformat(facts["ended_at"]),
+        )
 
 
 def label_graph_resumably(
@@ -86,8 +91,8 @@ def label_graph_resumably(
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Start a components run or carry a stopped one on, then write ``labels`` and ``run_log``."""
-    run = ResumableRun(spark, state_path)
-    run.proceed(edges_path, until=max_iterations)
+    run = ResumableRun(spark, state_path, Propagation(max_iterations=max_iterations))
+    run.proceed(edges_path)
     labels = save(run.labels(), f"{output_path}/labels")
     write_run_log(run.log(), f"{output_path}/run_log")
     return labels

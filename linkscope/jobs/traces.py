@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators.graph.propagation import Propagation
-from linkscope.operators.graph.traces import trace_graph, trace_graphs
+from linkscope.operators.graph.traces import trace_graphs, trace_iterations, trace_steps
 from linkscope.sources.edge_lists import classify_edge_lines
 from linkscope.sources.lines import Paths, read_lines
 from linkscope.sources.run_logs import write_run_log
@@ -25,7 +25,7 @@ def log_graph_run(
     Writes ``run_log`` as CSV and the final ``pairs`` as Parquet.
     """
     edges = read_table(spark, edges_path, "graph_edges")
-    trace = trace_graph(edges, Propagation(reducer), steps=steps)
+    trace = (trace_steps if steps else trace_iterations)(edges, Propagation(reducer))
     log = trace.log.withColumns({"filename": F.lit(edges_path), "algo_type": F.lit(reducer)})
     write_run_log(log, f"{output_path}/run_log")
     trace.pairs.write.parquet(f"{output_path}/pairs")
@@ -39,7 +39,7 @@ def log_edge_list_runs(
     lines = save(
         classify_edge_lines(read_lines(spark, input_paths)).select("file_name", "kind", "src", "dst")
     )
-    trace = trace_graphs(lines.where("kind = 'edge'"), lines.select("file_name"), Propagation(reducer))
+    trace = trace_graphs(lines.where("kind = 'edge'"), lines, Propagation(reducer, by=["file_name"]))
     log = trace.log.withColumnRenamed("file_name", "filename").withColumn("algo_type", F.lit(reducer))
     write_run_log(log, f"{output_path}/run_log")
     return log

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators.execution.variants import relative_ui_records, variant_totals
-from linkscope.sources.execution_tables import read_execution_table
+from linkscope.sources.execution_tables import read_execution_tables
 from linkscope.sources.ui_exports import JOBS_SHEET, STAGES_SHEET, read_ui_sheet
 from linkscope.storage.scratch import save
 
 
 def compare_variants(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
     """Write the job, stage and task time of each variant on each input of an export."""
-    jobs, stages, tasks = (
-        read_execution_table(spark, export_path, name) for name in ("jobs", "stages", "tasks")
-    )
-    return save(variant_totals(jobs, stages, tasks), output_path)
+    tables = read_execution_tables(spark, export_path, "jobs", "stages", "tasks")
+    return save(variant_totals(**tables), output_path)
 
 
 def compare_ui_variants(

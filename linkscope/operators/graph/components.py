@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.contraction import MAX_ITERATIONS, contract
-from linkscope.operators.graph.propagation import Propagation, iterate, labels_from_pairs
+from linkscope.operators.graph.contraction import contract
+from linkscope.operators.graph.convergence import MAX_ITERATIONS
+from linkscope.operators.graph.propagation import Propagation, labels_from_pairs
 from linkscope.operators.joins import attach
 from linkscope.storage.scratch import save
 
@@ -28,8 +29,8 @@ def connected_components(
     if method == "contraction":
         labels = contract(edges, by, max_iterations).drop("degree")
     else:
-        run = list(iterate(edges, by, Propagation(method), max_iterations=max_iterations))
-        labels = labels_from_pairs(run[0].nodes.frame, run[-1].pairs.frame, by)
+        *_, last = Propagation(method, by=by, max_iterations=max_iterations).iterate(edges)
+        labels = labels_from_pairs(edges, last.pairs.frame, by)
     return labels if include_roots else labels.where("node != component")
 
 

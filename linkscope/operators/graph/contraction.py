@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.kernels import label_small_graph
 from linkscope.limits import TASK_ROWS
-from linkscope.operators.graph.errors import NotConverged
+from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, undirected
 from linkscope.operators.joins import attach, lookup
 from linkscope.storage.scratch import Stored, store
 
-MAX_ITERATIONS = 100
-
 
 def contract(
     edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS

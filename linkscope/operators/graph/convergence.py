@@ -1,4 +1,6 @@
-"""Errors of the graph operators."""
+"""The limit on iterations of a components run."""
+
+MAX_ITERATIONS = 100
 
 
 class NotConverged(RuntimeError):

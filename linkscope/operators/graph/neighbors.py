@@ -30,6 +30,11 @@ def neighbor_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def distinct_nodes(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` at an end of a complete edge, once."""
+    return neighbor_rows(edges, by).drop("neighbor").distinct()
+
+
 def symmetrize(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every complete edge in both directions. Nothing is merged."""
     return neighbor_rows(edges, by).toDF(*by, "src", "dst")

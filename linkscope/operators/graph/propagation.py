@@ -1,71 +1,122 @@
 """Connected components by passing the smallest neighbor on, one iteration at a time.
 
-In an iteration, every node whose smallest neighbor ``m`` is below it emits its own pair
-``(node, m)`` and, after setting one copy of ``m`` aside, a new pair ``(v, m)`` for each other
-neighbor ``v``. The distinct pairs feed the next iteration, and the first one without new pairs is
-the last (Kardes, Agrawal, Wang and Sun, "CCF: Fast and scalable connected component computation in
-MapReduce", ICNC 2014). The pairs then link every node but the smallest of its component to that one.
+An iteration applies a reducer and drops repeated pairs. The first one without new pairs is the
+last, and its pairs link every node but the smallest of a component to that smallest one (Kardes,
+Agrawal, Wang and Sun, "CCF: Fast and scalable connected component computation in MapReduce", 2014).
 
 The pairs can swell to many times the edges on the way. Use this method to study or log a run, and
 contraction when only the labels matter.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.limits import LIST_LENGTH
-from linkscope.operators.graph.contraction import MAX_ITERATIONS
-from linkscope.operators.graph.errors import NotConverged
-from linkscope.operators.graph.neighbors import dedup_pairs, min_neighbors, neighbor_rows, undirected
-from linkscope.operators.joins import lookup
+from linkscope.limits import BROADCAST_ROWS
+from linkscope.operators.graph import reducers
+from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
+from linkscope.operators.graph.neighbors import dedup_pairs, distinct_nodes, min_neighbors, undirected
 from linkscope.operators.rows import count_up
 from linkscope.storage.scratch import Stored, store
 
 REDUCERS = ("min", "sorted", "zip")
 DEDUPS = ("distinct", "group")
 
-NEW_PAIRS = "coalesce(sum(if(emits, degree - 1, 0)), 0)"
-
 _GROUP_SALTS = 1024
 
 
+@dataclass(frozen=True)
+class Iteration:
+    """The distinct ``pairs`` after iteration ``number``.
+
+    Iteration 0 holds the edges with their ``copies``; later ones hold each pair's ``new_copies``.
+    No iteration of the run has more than ``most_emitters`` emitting nodes.
+    """
+
+    number: int
+    pairs: Stored
+    most_emitters: int
+    ended_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+    @property
+    def new_pairs(self) -> int:
+        """The new pairs that this iteration emitted, with repeats."""
+        return self.pairs.totals["new_pairs"] if self.number else 0
+
+    @property
+    def converged(self) -> bool:
+        """Whether this is the last iteration."""
+        return self.number > 0 and self.new_pairs == 0
+
+
 @dataclass(frozen=True)
 class Propagation:
-    """How to carry out an iteration. Every choice gives the same pairs.
+    """A way to run the graphs that the columns ``by`` tell apart. All ways give the same pairs.
 
-    The ``min`` reducer joins neighbors to an aggregated minimum, ``sorted`` sorts them in a window,
-    and ``zip`` gathers them in an array. Hubs always take the first way, which can split them.
-    ``distinct`` drops repeated pairs before the shuffle, while ``group`` shuffles every copy.
+    The ``distinct`` way of dropping repeats merges them before the shuffle, while ``group``
+    shuffles every copy.
     """
 
     reducer: str = "min"
     dedup: str = "distinct"
+    by: Sequence[str] = ()
+    max_iterations: int = MAX_ITERATIONS
 
     def __post_init__(self) -> None:
         if self.reducer not in REDUCERS or self.dedup not in DEDUPS:
             raise ValueError(f"reducer must be one of {REDUCERS}, and dedup one of {DEDUPS}")
 
-
-@dataclass(frozen=True)
-class Iteration:
-    """A finished iteration: the nodes that it saw, the pairs that it left, and when."""
-
-    number: int
-    nodes: Stored
-    pairs: Stored
-    started_at: datetime
-    grouped_at: datetime
-    reduced_at: datetime
-    ended_at: datetime
-
-    @property
-    def new_pairs(self) -> int:
-        """New pairs with repeats; 0 means that the run has converged."""
-        return self.nodes.totals["new_pairs"]
+    def iterate(self, edges: DataFrame) -> Iterator[Iteration]:
+        """Yield iteration 0 and all later ones. Each is discarded once the next one is stored."""
+        current = self.start(edges)
+        yield current
+        while not current.converged:
+            previous, current = current, self.advance(current)
+            previous.pairs.discard()
+            yield current
+
+    def start(self, edges: DataFrame, path: str | None = None) -> Iteration:
+        """Store iteration 0, under ``path`` or in scratch space."""
+        counted = dedup_pairs(undirected(edges, self.by), self.by)
+        pairs = store(counted, path, copies="coalesce(sum(copies), 0)")
+        # A component's smallest node never emits, and it takes an edge to attach each of the others.
+        most_emitters = pairs.rows
+        if most_emitters > BROADCAST_ROWS.of(edges.sparkSession):
+            most_emitters = min(most_emitters, distinct_nodes(pairs.frame, self.by).count())
+        return Iteration(0, pairs, most_emitters)
+
+    def advance(self, previous: Iteration, path: str | None = None) -> Iteration:
+        """Run and store the iteration after ``previous``."""
+        return self.complete(previous, self.emit(previous), path)
+
+    def emit(self, previous: Iteration, emitters: DataFrame | None = None) -> DataFrame:
+        """The first half of an iteration. ``emitters`` can be given if they are already known."""
+        pairs, at_most = previous.pairs.frame, previous.most_emitters
+        if emitters is None:
+            emitters = reducers.emitting_nodes(pairs, self.by)
+        if self.reducer == "min":
+            emitted = reducers.emit_by_join(pairs, self.by, emitters, at_most)
+        else:
+            emitted = reducers.emit_from_lists(pairs, self.by, self.reducer, previous.pairs.rows)
+        if previous.number == 0 and previous.pairs.totals["copies"] > previous.pairs.rows:
+            emitted = emitted.union(reducers.emit_for_repeats(pairs, self.by, emitters, at_most))
+        return emitted
+
+    def complete(self, previous: Iteration, emitted: DataFrame, path: str | None = None) -> Iteration:
+        """The second half of an iteration: drop repeated pairs and store the rest."""
+        if previous.number >= self.max_iterations:
+            raise NotConverged(self.max_iterations)
+        pair = [*self.by, "src", "dst"]
+        if self.dedup == "group":
+            # Without the salt, all the copies of a hub's pair would meet in one task.
+            emitted = emitted.selectExpr("*", f"spark_partition_id() % {_GROUP_SALTS} AS salt")
+            emitted = emitted.repartition(*pair, "salt")
+        distinct = emitted.groupBy(*pair).agg(F.expr("sum(new_copies) AS new_copies"))
+        pairs = store(distinct, path, new_pairs="coalesce(sum(new_copies), 0)")
+        return Iteration(previous.number + 1, pairs, min(previous.most_emitters, pairs.rows))
 
 
 def count_new_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,184 +124,25 @@ def count_new_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         min_neighbors(pairs, by)
         .groupBy(*by)
-        .agg(F.expr("count_if(emits) AS emitting_nodes"), F.expr(f"{NEW_PAIRS} AS new_pairs"))
+        .agg(
+            F.expr("count_if(emits) AS emitting_nodes"),
+            F.expr("coalesce(sum(if(emits, degree - 1, 0)), 0) AS new_pairs"),
+        )
         .selectExpr("*", "new_pairs = 0 AS converged")
     )
 
 
 def propagate(pairs: DataFrame, by: Sequence[str] = (), reducer: str = "min") -> DataFrame:
-    """The pairs that one iteration emits, with repeats. ``is_new`` is 0 for a node's own pair."""
-    method = Propagation(reducer)
-    return _emit(pairs, _summarize_nodes(pairs, by, distinct=False), by, method.reducer)
-
-
-def advance(
-    pairs: DataFrame,
-    number: int,
-    by: Sequence[str] = (),
-    method: Propagation = Propagation(),
-    *,
-    folder: str | None = None,
-    time_steps: bool = False,
-) -> Iteration:
-    """Run iteration ``number`` on the edges, if it is 1, or on the pairs of the one before.
-
-    Nodes and pairs are stored under ``folder``, or in scratch space. With ``time_steps`` the emitted
-    pairs are stored as well, so that emitting and deduplicating are timed apart.
-    """
-    started_at = datetime.now(UTC)
-    nodes = _summarize_nodes(pairs, by, distinct=number > 1, path=folder and f"{folder}/nodes")
-    grouped_at = datetime.now(UTC)
-    emitted = _emit(pairs, nodes, by, method.reducer).drop("is_new")
-    kept_apart = store(emitted) if time_steps else None
-    reduced_at = datetime.now(UTC)
-    if kept_apart:
-        emitted = kept_apart.frame
-    if nodes.totals["new_pairs"]:
-        emitted = _drop_repeats(emitted, method.dedup)
-    result = store(emitted, folder and f"{folder}/pairs")
-    if kept_apart:
-        kept_apart.discard()
-    return Iteration(number, nodes, result, started_at, grouped_at, reduced_at, datetime.now(UTC))
-
+    """One row for every pair that a reducer emits. ``is_new`` is 0 for a node's own pair, else 1."""
+    method = Propagation(reducer, by=by)
+    emitted = method.emit(method.start(pairs))
+    single = emitted.where("new_copies <= 1").withColumnRenamed("new_copies", "is_new")
+    repeated = count_up(emitted.where("new_copies > 1"), "new_copies", "copy")
+    return single.union(repeated.selectExpr(*by, "src", "dst", "1L"))
 
-def iterate(
-    edges: DataFrame,
-    by: Sequence[str] = (),
-    method: Propagation = Propagation(),
-    *,
-    max_iterations: int = MAX_ITERATIONS,
-    time_steps: bool = False,
-) -> Iterator[Iteration]:
-    """Yield the iterations up to convergence.
 
-    The tables of an iteration are discarded once the next one is stored. The exception is the
-    first table of nodes, the only one with the nodes that have nothing but a self-loop.
-    """
-    previous = None
-    for number in range(1, max_iterations + 1):
-        pairs = previous.pairs.frame if previous else edges
-        current = advance(pairs, number, by, method, time_steps=time_steps)
-        if previous:
-            previous.pairs.discard()
-            if previous.number > 1:
-                previous.nodes.discard()
-        yield current
-        if not current.new_pairs:
-            return
-        previous = current
-    raise NotConverged(max_iterations)
-
-
-def labels_from_pairs(nodes: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Label ``nodes`` with the final ``pairs`` of a run. A node without a pair labels itself."""
+def labels_from_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Label the nodes of ``edges`` with a run's final ``pairs``. A node without one is a root."""
     keys = [*by, "node"]
-    matched = nodes.select(*keys).join(pairs.withColumnRenamed("src", "node"), keys, "left")
+    matched = distinct_nodes(edges, by).join(pairs.withColumnRenamed("src", "node"), keys, "left")
     return matched.selectExpr(*keys, "coalesce(dst, node) AS component")
-
-
-def _summarize_nodes(
-    pairs: DataFrame, by: Sequence[str], *, distinct: bool, path: str | None = None
-) -> Stored:
-    """Store each node's smallest neighbor, its degree and the ``spare`` copies of that neighbor."""
-    if distinct:
-        nodes = min_neighbors(pairs, by).selectExpr("*", "0L AS spare")
-    else:
-        nodes = (
-            neighbor_rows(dedup_pairs(undirected(pairs, by), by), [*by, "copies"])
-            .groupBy(*by, "node")
-            .agg(
-                F.expr("min(neighbor) AS min_neighbor"),
-                F.expr("sum(copies) AS degree"),
-                F.expr("min(neighbor) < node AS emits"),
-                F.expr("min_by(copies, neighbor) - 1 AS spare"),
-            )
-        )
-    return store(
-        nodes,
-        path,
-        ends="coalesce(sum(degree), 0)",
-        emitters="count_if(emits)",
-        new_pairs=NEW_PAIRS,
-        with_spares="count_if(emits AND spare > 0)",
-        hubs=f"count_if({_is_hub(pairs)})",
-    )
-
-
-def _is_hub(frame: DataFrame) -> str:
-    return f"degree > {LIST_LENGTH.of(frame.sparkSession)}"
-
-
-def _emit(pairs: DataFrame, nodes: Stored, by: Sequence[str], reducer: str) -> DataFrame:
-    neighbors = neighbor_rows(pairs, by)
-    if reducer == "min" or not nodes.totals["new_pairs"]:
-        return _emit_by_join(neighbors, nodes, by, "emits", nodes.totals["emitters"])
-
-    emit_lists = _emit_by_sort if reducer == "sorted" else _emit_by_array
-    hub_count = nodes.totals["hubs"]
-    if not hub_count:
-        return emit_lists(neighbors, by)
-    keys = [*by, "node"]
-    hubs = nodes.frame.where(_is_hub(pairs)).select(*keys)
-    of_others = lookup(neighbors, hubs, keys, "left_anti", table_rows=hub_count)
-    from_hubs = _emit_by_join(neighbors, nodes, by, f"emits AND {_is_hub(pairs)}", hub_count)
-    return emit_lists(of_others, by).unionByName(from_hubs)
-
-
-def _emit_by_join(
-    neighbors: DataFrame, nodes: Stored, by: Sequence[str], chosen: str, at_most: int
-) -> DataFrame:
-    """The pairs of the nodes that meet the condition ``chosen``, of which there are ``at_most``."""
-
-    def pairs(rows: DataFrame, src: str, is_new: int) -> DataFrame:
-        return rows.selectExpr(*by, f"{src} AS src", "min_neighbor AS dst", f"{is_new}L AS is_new")
-
-    keys = [*by, "node"]
-    emitters = nodes.frame.where(chosen)
-    emitted = pairs(emitters, "node", is_new=0)
-    if nodes.totals["new_pairs"]:
-        matched = lookup(
-            neighbors,
-            emitters.where("degree > 1").select(*keys, "min_neighbor"),
-            keys,
-            table_rows=at_most,
-            key_counts=nodes.frame.selectExpr(*keys, "degree AS count"),
-        )
-        emitted = emitted.union(pairs(matched.where("neighbor != min_neighbor"), "neighbor", 1))
-    if nodes.totals["with_spares"]:
-        emitted = emitted.union(pairs(count_up(emitters, "spare", "copy"), "min_neighbor", 1))
-    return emitted
-
-
-def _emit_by_sort(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
-    ascending = f"OVER (PARTITION BY {', '.join([*by, 'node'])} ORDER BY neighbor ROWS UNBOUNDED PRECEDING)"
-    ranked = neighbors.selectExpr(
-        "*", f"first(neighbor) {ascending} AS min_neighbor", f"row_number() {ascending} = 1 AS own"
-    )
-    return _own_or_new(ranked.where("min_neighbor < node"), by)
-
-
-def _emit_by_array(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
-    unpacked = (
-        neighbors.repartition(*by, "node")
-        .groupBy(*by, "node")
-        .agg(F.expr("collect_list(neighbor) AS list"), F.expr("min(neighbor) AS min_neighbor"))
-        .where("min_neighbor < node")
-        .selectExpr("*", "array_position(list, min_neighbor) - 1 AS min_place")
-        .selectExpr("*", "posexplode(list) AS (place, neighbor)")
-    )
-    return _own_or_new(unpacked.selectExpr("*", "place = min_place AS own"), by)
-
-
-def _own_or_new(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *by, "if(own, node, neighbor) AS src", "min_neighbor AS dst", "if(own, 0L, 1L) AS is_new"
-    )
-
-
-def _drop_repeats(pairs: DataFrame, dedup: str) -> DataFrame:
-    if dedup == "group":
-        # Without the salt, all the copies of a hub's pair would meet in one task.
-        salted = pairs.selectExpr("*", f"spark_partition_id() % {_GROUP_SALTS} AS salt")
-        pairs = salted.repartition(*salted.columns).drop("salt")
-    return pairs.distinct()

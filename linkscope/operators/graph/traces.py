@@ -1,6 +1,7 @@
 """Run logs of propagation runs: how many pairs each iteration or step left, and when."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
@@ -8,17 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.contraction import MAX_ITERATIONS
-from linkscope.operators.graph.errors import NotConverged
-from linkscope.operators.graph.propagation import Iteration, Propagation, advance, iterate
+from linkscope.operators.graph.neighbors import min_neighbors
+from linkscope.operators.graph.propagation import Iteration, Propagation
 from linkscope.operators.joins import lookup
 from linkscope.operators.rows import small_table
-from linkscope.storage.scratch import Stored, store
+from linkscope.storage.scratch import store
 
 TRACE_SCHEMA = (
     "loop_counter INT, command STRING, end_of_command TIMESTAMP, accum BIGINT, length BIGINT"
 )
 
+# When many graphs run together, they are counted, and the converged ones set aside, this often.
+_ITERATIONS_PER_COUNT = 4
+
 
 class Trace(NamedTuple):
     """A run's ``log`` and its final ``pairs``, which link each node to its component's smallest.
@@ -30,94 +33,107 @@ class Trace(NamedTuple):
     pairs: DataFrame
 
 
-def trace_graph(
-    edges: DataFrame,
-    method: Propagation = Propagation(),
-    *,
-    steps: bool = False,
-    max_iterations: int = MAX_ITERATIONS,
-) -> Trace:
-    """Run one graph to convergence, logging each iteration, or with ``steps`` its six steps."""
-    rows = [(0, "start", datetime.now(UTC), 0, 0)]
-    for done in iterate(edges, (), method, max_iterations=max_iterations, time_steps=steps):
-        rows += _step_rows(done) if steps else _step_rows(done)[-1:]
-    return Trace(small_table(edges.sparkSession, rows, TRACE_SCHEMA), done.pairs.frame)
-
-
-def trace_graphs(
-    edges: DataFrame,
-    graphs: DataFrame,
-    method: Propagation = Propagation(),
-    *,
-    max_iterations: int = MAX_ITERATIONS,
-) -> Trace:
+def log_row(done: Iteration) -> tuple:
+    """The row of ``TRACE_SCHEMA`` that closes an iteration, or opens the run for iteration 0."""
+    if done.number == 0:
+        return 0, "start", done.ended_at, 0, 0
+    return done.number, "ded_reduce", done.ended_at, done.new_pairs, done.pairs.rows
+
+
+def trace_iterations(edges: DataFrame, method: Propagation = Propagation()) -> Trace:
+    """Run one graph to convergence, logging every iteration."""
+    run = list(method.iterate(edges))
+    log = small_table(edges.sparkSession, [log_row(done) for done in run], TRACE_SCHEMA)
+    return Trace(log, run[-1].pairs.frame.drop("new_copies"))
+
+
+def trace_steps(edges: DataFrame, method: Propagation = Propagation()) -> Trace:
+    """Run one graph to convergence, logging the six steps of every iteration.
+
+    Grouping, reducing and deduplicating are each stored, so that they can be timed apart. The
+    other steps only reshape rows inside one of those, and take no time of their own.
+    """
+    done = method.start(edges)
+    rows, incoming = [log_row(done)], done.pairs.totals["copies"]
+    while not done.converged:
+        previous = done
+        grouped = store(min_neighbors(previous.pairs.frame), emitters="count_if(emits)")
+        grouped_at = datetime.now(UTC)
+        reduced = store(method.emit(previous, grouped.frame.where("emits")))
+        reduced_at = datetime.now(UTC)
+        done = method.complete(previous, reduced.frame)
+        emitted = grouped.totals["emitters"] + done.new_pairs
+        rows += [
+            (done.number, "it_map", previous.ended_at, 0, 2 * incoming),
+            (done.number, "it_groupby", grouped_at, 0, grouped.rows),
+            (done.number, "it_reduce", reduced_at, done.new_pairs, emitted),
+            (done.number, "ded_map", reduced_at, done.new_pairs, emitted),
+            (done.number, "ded_groupby", done.ended_at, done.new_pairs, done.pairs.rows),
+            log_row(done),
+        ]
+        incoming = done.pairs.rows
+        for table in (previous.pairs, grouped, reduced):
+            table.discard()
+    return Trace(small_table(edges.sparkSession, rows, TRACE_SCHEMA), done.pairs.frame.drop("new_copies"))
+
+
+def trace_graphs(edges: DataFrame, graphs: DataFrame, method: Propagation) -> Trace:
     """Run many graphs side by side, logging each until its own convergence.
 
-    The columns of ``graphs`` tell the graphs apart, and it may list graphs without edges. All
-    graphs share each iteration's jobs, and so its end time; one that has converged drops out.
+    ``graphs`` has the columns ``method.by`` and may list graphs without edges. All graphs share
+    the jobs of an iteration, and so its end time.
     """
-    by = graphs.columns
-    graphs = store(graphs.distinct()).frame
-    log = [_log_rows(graphs.selectExpr("*", "0L AS accum", "0L AS length"), by, 0, datetime.now(UTC))]
+    by = list(method.by)
+    running = store(graphs.select(*by).distinct()).frame
+    done = method.start(edges)
+    logs = [running.selectExpr(*by, *_stamp(done), "0L AS accum", "0L AS length")]
     final_pairs = []
-    spent = None
-    for number in range(1, max_iterations + 1):
-        done = advance(edges, number, by, method)
-        counts = store(_counts_per_graph(done, graphs), converged="count_if(accum = 0)")
-        log.append(_log_rows(counts.frame, by, number, done.ended_at))
-        done.nodes.discard()
-        if spent:
-            spent.discard()
-
-        converged = counts.totals["converged"]
-        if converged == counts.rows:
-            return Trace(
-                reduce(DataFrame.unionByName, log),
-                reduce(DataFrame.unionByName, final_pairs, done.pairs.frame),
+    while not done.converged:
+        stretch = [method.advance(done)]
+        while len(stretch) < _ITERATIONS_PER_COUNT and not stretch[-1].converged:
+            stretch.append(method.advance(stretch[-1]))
+        log = store(_count_per_graph(stretch, running), converged="count_if(accum = 0)")
+        logs.append(log.frame)
+        for spent in (done, *stretch[:-1]):
+            spent.pairs.discard()
+
+        done = stretch[-1]
+        if log.totals["converged"] and not done.converged:
+            converged = log.frame.where("accum = 0").select(*by)
+            settled, remaining = (
+                lookup(done.pairs.frame, converged, by, how, table_rows=log.totals["converged"])
+                for how in ("left_semi", "left_anti")
             )
-        graphs = counts.frame.where("accum > 0").select(*by)
-        edges, spent = done.pairs.frame, done.pairs
-        if converged:
-            final_pairs.append(_pairs_of(done.pairs, counts.frame.where("accum = 0"), by, converged))
-            edges, spent = _pairs_of(done.pairs, graphs, by, counts.rows - converged), None
-    raise NotConverged(max_iterations)
-
-
-def _step_rows(done: Iteration) -> list[tuple]:
-    """Steps that only reshape rows run inside a neighboring step, and take no time of their own."""
-    totals = done.nodes.totals
-    emitted = totals["emitters"] + done.new_pairs
+            final_pairs.append(settled)
+            running = log.frame.where(f"accum > 0 AND loop_counter = {done.number}").select(*by)
+            done = replace(done, pairs=done.pairs.subset(remaining))
+    pairs = reduce(DataFrame.unionByName, final_pairs, done.pairs.frame)
+    return Trace(reduce(DataFrame.unionByName, logs), pairs.drop("new_copies"))
+
+
+def _stamp(done: Iteration) -> list[str]:
+    number, command, ended_at, *_ = log_row(done)
     return [
-        (done.number, "it_map", done.started_at, 0, totals["ends"]),
-        (done.number, "it_groupby", done.grouped_at, 0, done.nodes.rows),
-        (done.number, "it_reduce", done.reduced_at, done.new_pairs, emitted),
-        (done.number, "ded_map", done.reduced_at, done.new_pairs, emitted),
-        (done.number, "ded_groupby", done.ended_at, done.new_pairs, done.pairs.rows),
-        (done.number, "ded_reduce", done.ended_at, done.new_pairs, done.pairs.rows),
+        f"{number} AS loop_counter",
+        f"'{command}' AS command",
+        f"TIMESTAMP_LTZ '{ended_at.isoformat()}' AS end_of_command",
     ]
 
 
-def _counts_per_graph(done: Iteration, graphs: DataFrame) -> DataFrame:
+def _count_per_graph(stretch: Sequence[Iteration], graphs: DataFrame) -> DataFrame:
+    """The log rows of a few iterations. Once a graph has converged its pairs only repeat."""
     by = graphs.columns
+    nothing = graphs.selectExpr(*by, "0L AS new_copies", "0L AS pairs")
+    stamped = [
+        nothing.union(done.pairs.frame.selectExpr(*by, "new_copies", "1L")).selectExpr("*", *_stamp(done))
+        for done in stretch
+    ]
+    last = f"min(if(accum = 0, loop_counter, NULL)) OVER (PARTITION BY {', '.join(by)}) AS last"
     return (
-        graphs.selectExpr(*by, "0L AS accum", "0L AS length")
-        .union(done.nodes.frame.where("emits").selectExpr(*by, "degree - 1", "0L"))
-        .union(done.pairs.frame.selectExpr(*by, "0L", "1L"))
-        .groupBy(*by)
-        .agg(F.expr("sum(accum) AS accum"), F.expr("sum(length) AS length"))
-    )
-
-
-def _log_rows(counts: DataFrame, by: Sequence[str], number: int, ended_at: datetime) -> DataFrame:
-    return counts.selectExpr(
-        *by,
-        f"{number} AS loop_counter",
-        f"'{'ded_reduce' if number else 'start'}' AS command",
-        f"TIMESTAMP_LTZ '{ended_at.isoformat()}' AS end_of_command",
-        "accum",
-        "length",
+        reduce(DataFrame.union, stamped)
+        .groupBy(*by, "loop_counter", "command", "end_of_command")
+        .agg(F.expr("sum(new_copies) AS accum"), F.expr("sum(pairs) AS length"))
+        .selectExpr("*", last)
+        .where("last IS NULL OR loop_counter <= last")
+        .drop("last")
     )
-
-
-def _pairs_of(pairs: Stored, graphs: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    return lookup(pairs.frame, graphs.select(*by), by, "left_semi", table_rows=count)

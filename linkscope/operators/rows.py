@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkscope.operators.parallel import task_count
+
 _SPAN_LENGTHS = (2**32, 2**16)
 
 
@@ -17,10 +19,7 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     Long ranges are cut into spans that are dealt out to tasks before they are expanded, so one
     row can stand for more numbers than a task could produce.
     """
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = task_count(rows.sparkSession)
     kept = rows.columns
     spans = rows.selectExpr("*", "1L AS span_start", f"bigint({last}) AS span_end")
     spans = spans.where("span_end >= 1")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators.execution import diagnostics, variants
-from linkscope.sources.execution_tables import read_execution_table, write_execution_tables
+from linkscope.sources.execution_tables import read_execution_tables, write_execution_tables
 from linkscope.sources.tables import load_table
 from linkscope.storage.scratch import scratch_path
 
@@ -17,9 +17,8 @@ def load_execution_tables(spark: SparkSession, data_dir: str) -> dict[str, DataF
 def read_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tables as text, and describe each stage from what was written."""
     export = scratch_path(spark, "export")
-    tables = load_execution_tables(spark, data_dir)
-    write_execution_tables(spark, tables, export)
-    written = {name: read_execution_table(spark, export, name) for name in tables}
+    write_execution_tables(spark, load_execution_tables(spark, data_dir), export)
+    written = read_execution_tables(spark, export)
     return diagnostics.stage_details(**written).withColumn("app_id", F.expr("bigint(app_id)"))
 
 

@@ -33,11 +33,7 @@ def _column(field: StructField) -> Column:
 
 
 def write_delimited(
-    table: DataFrame,
-    path: str,
-    separator: str = ",",
-    partition_by: Sequence[str] = (),
-    append: bool = False,
+    table: DataFrame, path: str, separator: str = ",", partition_by: Sequence[str] = ()
 ) -> None:
     """Write ``table`` with a header in every file. Nested values become JSON."""
     cells = [
@@ -48,12 +44,12 @@ def write_delimited(
         table.select(*cells)
         .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         .partitionBy(*partition_by)
-        .csv(path, mode="append" if append else "error", sep=separator, emptyValue="")
+        .csv(path, sep=separator, emptyValue="")
     )
 
 
 def read_delimited(
-    spark: SparkSession, path: str | list[str], schema: str | StructType, separator: str = ","
+    spark: SparkSession, path: str, schema: str | StructType, separator: str = ","
 ) -> DataFrame:
     """Read what :func:`write_delimited` wrote. A header or cell that does not fit is an error."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

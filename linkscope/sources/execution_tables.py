@@ -1,8 +1,8 @@
 """Exports of job, stage, task, RDD and accumulable tables as semicolon-separated text.
 
 An export folder holds numbered versions, and readers take the newest complete one. Exporting again
-therefore replaces all tables at once. Within a version, a table lies in ``table=<name>``, or in
-``input=<file>/table=<name>`` when the export is split by input file.
+therefore replaces all tables at once. Within a version each table has a folder, with a subfolder
+``input=<file>`` per input file if the export is split that way.
 """
 
 from collections.abc import Mapping
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from linkscope.operators.parallel import grouped_for_writing, map_concurrently
 from linkscope.sources.delimited import read_delimited, write_delimited
 from linkscope.sources.lines import quarantine
-from linkscope.storage import files
 from linkscope.storage.versions import Versions
 
 SEPARATOR = ";"
@@ -72,41 +72,45 @@ def write_execution_tables(
     """
     versions = Versions(spark, path)
     folder = versions.new_folder()
-    extra_columns = {}
-    for name, table in tables.items():
+
+    def write(name: str) -> list[str]:
         declared = _schema(name, []).names
-        extra_columns[name] = [column for column in table.columns if column not in declared]
-        rows = table.to(_schema(name, extra_columns[name]))
+        extra_columns = [column for column in tables[name].columns if column not in declared]
+        rows = tables[name].to(_schema(name, extra_columns))
         if by_input:
-            keys = {"input": F.concat("filename", F.lit(comment)), "table": F.lit(name)}
-            clustered = rows.withColumns(keys).hint("rebalance", "input")
-            write_delimited(clustered, folder, SEPARATOR, partition_by=list(keys), append=True)
-        else:
-            write_delimited(rows, f"{folder}/table={name}", SEPARATOR)
+            rows = rows.withColumn("input", F.concat("filename", F.lit(comment)))
+            rows = grouped_for_writing(rows, "input", *declared[:2])
+        write_delimited(rows, f"{folder}/{name}", SEPARATOR, ["input"] if by_input else [])
+        return extra_columns
+
+    extra_columns = dict(zip(tables, map_concurrently(spark, write, tables)))
     if rejected is not None:
         quarantine(rejected, f"{folder}/quarantine")
-    versions.commit(folder, by_input=by_input, extra_columns=extra_columns)
+    versions.commit(folder, extra_columns=extra_columns)
 
 
-def read_execution_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One table of the newest export under ``path``, with its declared schema."""
+def read_execution_tables(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables of the newest export under ``path``, or all of them, with their schemas."""
     versions = Versions(spark, path)
     committed = versions.committed()
     if not committed:
         raise FileNotFoundError(f"there is no complete export under {path}")
-    facts = versions.facts(committed[-1])
-    pattern = f"{committed[-1]}/{'input=*/' if facts['by_input'] else ''}table={name}"
-    schema = _schema(name, facts["extra_columns"][name])
-    return read_delimited(spark, [pattern] if files.any_match(spark, pattern) else [], schema, SEPARATOR)
+    extra_columns = versions.facts(committed[-1])["extra_columns"]
+
+    def read(name: str) -> DataFrame:
+        schema = _schema(name, extra_columns[name])
+        return read_delimited(spark, f"{committed[-1]}/{name}", schema, SEPARATOR)
+
+    names = names or tuple(extra_columns)
+    return dict(zip(names, map_concurrently(spark, read, names)))
 
 
 def count_exported_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that each of the five tables holds per application and input file."""
+    """The rows that each table of an export holds per application and input file."""
+    tables = read_execution_tables(spark, path)
     rows = [
-        read_execution_table(spark, path, name).selectExpr(
-            "app_id", "coalesce(filename, '') AS filename", f"'{name}' AS source"
-        )
-        for name in EXECUTION_SCHEMAS
+        table.selectExpr("app_id", "coalesce(filename, '') AS filename", f"'{name}' AS source")
+        for name, table in tables.items()
     ]
-    counts = [F.expr(f"count_if(source = '{name}') AS {name}") for name in EXECUTION_SCHEMAS]
+    counts = [F.expr(f"count_if(source = '{name}') AS {name}") for name in tables]
     return reduce(DataFrame.union, rows).groupBy("app_id", "filename").agg(*counts)

@@ -22,12 +22,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches ``pattern``."""
-    system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in name order."""
     system, location = resolve(spark, pattern)

@@ -27,6 +27,10 @@ class Stored:
     totals: dict[str, Any]
     _scratch_folder: str | None = field(default=None, repr=False)
 
+    def subset(self, frame: DataFrame) -> "Stored":
+        """Some of this table's rows. The counts become upper bounds, and the files stay its own."""
+        return Stored(frame, self.rows, self.totals)
+
     def discard(self) -> None:
         """Free the space of a scratch table. A table stored at a caller's path is left alone."""
         if self._scratch_folder:
