@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def whole_object(line: Column, schema: str) -> Column:
-    """An array that holds the parsed line if it is exactly one JSON object; else empty or null.
+def whole_object(line: Column, field: str) -> Column:
+    """An array with a struct of the VARIANT ``field`` if the line is one JSON object; else empty.
+
+    ``from_json`` alone accepts trailing text and returns the first fields of a cut line. Here the
+    line is parsed as the first of two list items, so it must end cleanly for the second item to be
+    reached. That item holds the line's hash, which the line itself cannot imitate. Other fields are
+    left for a second pass, because Spark reads on past a syntax error inside a field that it types.
 
-    ``from_json`` alone accepts trailing text and returns the first fields of a cut line. Parsed as
-    the first of two list items, the line must end cleanly for the second item to be reached.
     Exploding the result also keeps the optimizer from parsing the line again for every filter.
     """
+    seal = F.xxhash64(line)
     items = F.from_json(
-        F.concat(F.lit("["), line, F.lit(",null]")), f"ARRAY<{schema}>", _STANDARD_JSON
+        F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")),
+        f"ARRAY<STRUCT<`{field}`: VARIANT, _seal: BIGINT>>",
+        _STANDARD_JSON,
     )
-    complete = F.filter(
-        F.array(items),
-        lambda pair: (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1).isNull(),
+    sealed = F.filter(
+        F.array(items), lambda pair: F.get(pair, 0).isNotNull() & (F.get(pair, 1)["_seal"] == seal)
     )
-    return F.transform(complete, lambda pair: pair[0])
+    return F.transform(sealed, lambda pair: pair[0])
 
 
 def json_string(value: str) -> str:

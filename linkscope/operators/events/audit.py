@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.operators.events import tables
-from linkscope.operators.events.parsing import JOB_KINDS, STAGE_COMPLETED, of_kind, parse_lines
+from linkscope.operators.events.parsing import JOB_KINDS, STAGE_COMPLETED, mentioning, of_kind, parse_lines
 from linkscope.operators.joins import attach
 from linkscope.storage.scratch import save
 
@@ -35,9 +35,10 @@ def filled_fields(lines: DataFrame) -> DataFrame:
 
 def trimmed_events(lines: DataFrame, kind: str) -> DataFrame:
     """The events of one ``kind``, with only the top-level ``fields`` that each of them fills."""
-    chosen = parse_lines(lines).where(F.col("event") == kind).select("app_id", "position", "line")
-    fields = "map_filter(from_json(line, 'MAP<STRING, VARIANT>'), (name, value) -> NOT is_variant_null(value))"
-    return chosen.distinct().selectExpr("app_id", f"{fields} AS fields")
+    chosen = parse_lines(mentioning(lines, kind).distinct()).where(F.col("event") == kind)
+    fields = F.from_json("line", "MAP<STRING, VARIANT>")
+    filled = F.map_filter(fields, lambda name, value: ~F.is_variant_null(value))
+    return chosen.select("app_id", filled.alias("fields"))
 
 
 def audit_logs(lines: DataFrame) -> DataFrame:

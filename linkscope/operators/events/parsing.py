@@ -1,11 +1,14 @@
-"""The declared schemas of Spark listener events, and one pass that parses lines with them."""
+"""The declared schemas of Spark listener events, and the parsing of log lines with them."""
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions.json import json_integers, json_string, whole_object
+from linkscope.operators.rows import with_columns_once
 
 
 class EventKind(NamedTuple):
@@ -136,33 +139,34 @@ ALL_KINDS = (JOB_START, JOB_END, STAGE_COMPLETED, TASK_END)
 
 
 def parse_lines(lines: DataFrame, *kinds: EventKind) -> DataFrame:
-    """Parse every ``line`` once, adding ``is_object``, its ``event`` and a struct for each kind.
+    """Add to every ``line`` whether it ``is_object``, its ``event`` and a struct for each kind.
 
     ``event`` is null unless the line is one complete JSON object with a string field ``Event``.
     A field that is missing or of the wrong type is null.
     """
-    schema = {"Event": "VARIANT"}
+    parsed = lines.withColumn("head", F.explode_outer(whole_object(F.col("line"), "Event"))).selectExpr(
+        *lines.columns, "head IS NOT NULL AS is_object", f"{json_string('head.Event')} AS event"
+    )
     for kind in kinds:
-        schema |= kind.schema
-    struct = "STRUCT<{}>".format(", ".join(f"`{name}`: {type_}" for name, type_ in schema.items()))
+        schema = ", ".join(f"`{name}` {type_name}" for name, type_name in kind.schema.items())
+        fields = ", ".join(f"{sql} AS {name}" for name, sql in kind.fields.items())
+        raw = F.when(F.col("event") == kind.name, F.from_json("line", schema))
+        typed = F.expr(f"if(event = '{kind.name}', struct({fields}), NULL)")
+        parsed = with_columns_once(parsed, raw=raw).withColumn(kind.column, typed).drop("raw")
+    return parsed
 
-    def fields(kind: EventKind) -> str:
-        members = ", ".join(f"{sql} AS {name}" for name, sql in kind.fields.items())
-        return f"if(event = '{kind.name}', struct({members}), NULL) AS {kind.column}"
 
-    return (
-        lines.withColumn("raw", F.explode_outer(whole_object(F.col("line"), struct)))
-        .selectExpr("*", f"{json_string('raw.Event')} AS event")
-        .selectExpr(*lines.columns, "raw IS NOT NULL AS is_object", "event", *map(fields, kinds))
-    )
+def mentioning(lines: DataFrame, *names: str) -> DataFrame:
+    """The lines that could be one of the named events, by a search far cheaper than parsing."""
+    # JSON may spell any letter of a name as an escape.
+    found = [F.col("line").contains(text) for text in (*names, r"\u")]
+    return lines.where(reduce(or_, found))
 
 
 def select_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
-    """The parsed events of the given kinds. Lines that cannot name one of them are not parsed."""
+    """The parsed events of the given kinds."""
     names = [kind.name for kind in kinds]
-    # JSON may spell any letter of a name as an escape.
-    mentions = " OR ".join(f"contains(line, r'{text}')" for text in (*names, r"\u00"))
-    events = parse_lines(lines.where(mentions), *kinds)
+    events = parse_lines(mentioning(lines, *names), *kinds)
     return events.where(F.col("event").isin(names)).drop("line", "is_object")
 
 

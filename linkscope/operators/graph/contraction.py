@@ -1,10 +1,11 @@
 """Connected components by graph contraction.
 
 Every node joins a leader among itself and its neighbors, and the edges are rewritten between the
-leaders. The graph never grows, and with leaders drawn at random it is expected to lose a constant
-share of its nodes per level, even on long paths (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020). Once what is left of each graph is counted and found small, it is
-finished inside a task, and the labels are passed back down the levels.
+leaders, so the graph never grows. The leader is the smallest id, which shrinks most graphs fastest.
+Where it does not, as on a path with rising ids, leaders are drawn by lot instead, and each level is
+then expected to remove a constant share of the nodes (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020). Once what is left of each graph is counted and found small,
+it is finished inside a task, and the labels are passed back down the levels.
 
 Every level is stored on shared storage, so a lost executor costs only its share of one step.
 """
@@ -19,7 +20,10 @@ from linkscope.limits import TASK_ROWS
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, undirected
 from linkscope.operators.joins import attach, lookup
-from linkscope.storage.scratch import Stored, store
+from linkscope.storage.scratch import Stored, save, store
+
+# Electing by id is given up once more than this share of the nodes would stay on as leaders.
+_MOST_SURVIVORS = 0.75
 
 
 def contract(
@@ -31,11 +35,14 @@ def contract(
     """
     edges = complete_edges(edges, by)
     levels: list[Stored] = []
-    remaining = None
+    first_by_lot = remaining = None
     while remaining is None or not _is_small(remaining, by):
         if len(levels) >= max_iterations:
             raise NotConverged(max_iterations)
-        leaders = store(_elect_leaders(edges, by, level=len(levels)))
+        leaders = _elect_smallest(edges, by) if first_by_lot is None else None
+        if leaders is None:
+            first_by_lot = len(levels) if first_by_lot is None else first_by_lot
+            leaders = _elect_by_lot(edges, by, seed=len(levels))
         between = rename_ends(edges, leaders, by).where("src != dst")
         previous, remaining = remaining, store(undirected(between, by).distinct())
         if previous:
@@ -43,15 +50,14 @@ def contract(
         levels.append(leaders)
         edges = remaining.frame
 
-    first, *later = levels
     labels, label_rows = _finish(edges, by), min(2 * remaining.rows, levels[-1].rows)
-    for leaders in reversed(later):
-        inherited = store(_inherit(leaders, labels, label_rows, by).drop("degree"))
-        leaders.discard()
-        labels, label_rows = inherited.frame, inherited.rows
-    if later:
-        labels = _name_by_smallest(labels, by)
-    return _inherit(first, labels, label_rows, by)
+    for depth, leaders in reversed(list(enumerate(levels))):
+        labels, label_rows = _inherit(leaders, labels, label_rows, by), leaders.rows
+        if depth == first_by_lot:
+            labels = _name_by_smallest(save(labels), by)
+        elif depth:
+            labels = save(labels)
+    return labels
 
 
 def label_counted(edges: DataFrame, edge_rows: int, by: Sequence[str] = ()) -> DataFrame:
@@ -80,13 +86,7 @@ def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> Da
     return edges.select(*columns)
 
 
-def _elect_leaders(edges: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-    # The first level goes by id, so that the smallest node of every component survives it.
-    if level == 0:
-        leader = "least(node, min(neighbor))"
-    else:
-        lot = f"xxhash64({level}, neighbor)"
-        leader = f"if(xxhash64({level}, node) < min({lot}), node, min_by(neighbor, {lot}))"
+def _elect(edges: DataFrame, by: Sequence[str], leader: str) -> DataFrame:
     return (
         neighbor_rows(edges, by)
         .groupBy(*by, "node")
@@ -94,6 +94,25 @@ def _elect_leaders(edges: DataFrame, by: Sequence[str], level: int) -> DataFrame
     )
 
 
+def _elect_smallest(edges: DataFrame, by: Sequence[str]) -> Stored | None:
+    """Leaders by id, or None if there would be too many of them to make headway."""
+    leaders = store(
+        _elect(edges, by, "least(node, min(neighbor))"),
+        elected=f"approx_count_distinct(xxhash64({', '.join([*by, 'leader'])}))",
+        edges="coalesce(sum(degree) div 2, 0)",
+    )
+    is_large = leaders.totals["edges"] > TASK_ROWS.of(edges.sparkSession)
+    if is_large and leaders.totals["elected"] > _MOST_SURVIVORS * leaders.rows:
+        leaders.discard()
+        return None
+    return leaders
+
+
+def _elect_by_lot(edges: DataFrame, by: Sequence[str], seed: int) -> Stored:
+    lot = f"xxhash64({seed}, neighbor)"
+    return store(_elect(edges, by, f"if(xxhash64({seed}, node) < min({lot}), node, min_by(neighbor, {lot}))"))
+
+
 def _is_small(edges: Stored, by: Sequence[str]) -> bool:
     """Whether every graph has few enough edges for one task."""
     limit = TASK_ROWS.of(edges.frame.sparkSession)
@@ -108,8 +127,8 @@ def _finish(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _inherit(leaders: Stored, labels: DataFrame, label_rows: int, by: Sequence[str]) -> DataFrame:
-    """Give every node the label of its leader. A leader without one had no edge left."""
-    of_leader = labels.withColumnRenamed("node", "leader")
+    """Give every node the label of its leader. A leader without one is its own."""
+    of_leader = labels.where("node != component").selectExpr(*by, "node AS leader", "component")
     matched = lookup(leaders.frame, of_leader, [*by, "leader"], "left", table_rows=label_rows)
     return matched.selectExpr(*by, "node", "coalesce(component, leader) AS component", "degree")
 
@@ -117,4 +136,4 @@ def _inherit(leaders: Stored, labels: DataFrame, label_rows: int, by: Sequence[s
 def _name_by_smallest(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     smallest = labels.groupBy(*by, "component").agg(F.expr("min(node) AS smallest"))
     named = attach(labels, smallest, [*by, "component"])
-    return named.selectExpr(*by, "node", "smallest AS component")
+    return named.selectExpr(*by, "node", "smallest AS component", "degree")

@@ -31,7 +31,7 @@ def emitting_nodes(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 def emit_by_join(pairs: DataFrame, by: Sequence[str], emitters: DataFrame, at_most: int) -> DataFrame:
     """What ``emitters``, of which there are ``at_most``, emit for distinct ``pairs``."""
     matched = lookup(neighbor_rows(pairs, by), emitters, [*by, "node"], table_rows=at_most)
-    return _emitted(matched, by, own="neighbor = min_neighbor")
+    return _emitted(matched, by)
 
 
 def emit_for_repeats(
@@ -52,14 +52,14 @@ def emit_from_lists(pairs: DataFrame, by: Sequence[str], reducer: str, pair_coun
     marked = lookup(neighbor_rows(pairs, by), hubs, [*by, "node"], "left", table_rows=most_hubs)
     of_others = marked.where("emits IS NULL").select(*by, "node", "neighbor")
     from_lists = {"sorted": _emit_by_sort, "zip": _emit_by_array}[reducer](of_others, by)
-    return from_lists.union(_emitted(marked.where("emits"), by, own="neighbor = min_neighbor"))
+    return from_lists.union(_emitted(marked.where("emits"), by))
 
 
 def _emit_by_sort(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
     node = ", ".join([*by, "node"])
     ascending = f"OVER (PARTITION BY {node} ORDER BY neighbor ROWS UNBOUNDED PRECEDING)"
     ranked = neighbors.selectExpr("*", f"first(neighbor) {ascending} AS min_neighbor")
-    return _emitted(ranked.where("min_neighbor < node"), by, own="neighbor = min_neighbor")
+    return _emitted(ranked.where("min_neighbor < node"), by)
 
 
 def _emit_by_array(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,13 +70,14 @@ def _emit_by_array(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
         .where("min_neighbor < node")
         .selectExpr("*", "explode(list) AS neighbor")
     )
-    return _emitted(unpacked, by, own="neighbor = min_neighbor")
+    return _emitted(unpacked, by)
 
 
-def _emitted(rows: DataFrame, by: Sequence[str], own: str) -> DataFrame:
+def _emitted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Among distinct pairs the smallest neighbor occurs once, and that row becomes the own pair."""
     return rows.selectExpr(
         *by,
-        f"if({own}, node, neighbor) AS src",
+        "if(neighbor = min_neighbor, node, neighbor) AS src",
         "min_neighbor AS dst",
-        f"if({own}, 0L, 1L) AS new_copies",
+        "if(neighbor = min_neighbor, 0L, 1L) AS new_copies",
     )

@@ -39,15 +39,19 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a narrow table that is known to have at most ``table_rows`` rows.
 
-    A small table is broadcast. A large one is shuffled, with the hot keys salted. ``key_counts``
-    holds the ``on`` columns and about how many of ``rows`` have them, in ``count``; without it
-    they are estimated from a sample. ``how`` is an inner or any left join.
+    A small table is broadcast. A large one is shuffled with the hot keys salted, and is sorted
+    only if even its partitions are too large to hash. ``key_counts`` holds the ``on`` columns and
+    about how many of ``rows`` have them, in ``count``; without it they are estimated from a sample.
+    ``how`` is an inner or any left join.
     """
-    on = list(on)
-    if table_rows <= BROADCAST_ROWS.of(rows.sparkSession):
+    on, spark = list(on), rows.sparkSession
+    hashable_rows = BROADCAST_ROWS.of(spark)
+    if table_rows <= hashable_rows:
         return rows.join(F.broadcast(table), on, how)
+    if table_rows <= hashable_rows * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        table = table.hint("shuffle_hash")
 
-    task_rows = TASK_ROWS.of(rows.sparkSession)
+    task_rows = TASK_ROWS.of(spark)
     if key_counts is None:
         share = min(1.0, _SAMPLED_PER_TASK / task_rows)
         sample = rows.select(*on).sample(share)

@@ -34,8 +34,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<column>`` from the group's preceding row; null in its first row.
 
-    ``order`` must be unique within a group and begin with an integer counter. A slice is 4,096
-    consecutive values of that counter, so no pass over the data is needed to find the slices.
+    Rows that tie in ``order`` must be equal; they are merged and counted in ``copies``. ``order``
+    begins with an integer counter, and a slice is 4,096 consecutive values of it, so no pass over
+    the data is needed to find the slices.
     """
     keys = [*by, "slice"]
     sliced = rows.selectExpr("*", f"shiftright({order[0]}, {_SLICE_BITS}) AS slice")
@@ -52,13 +53,15 @@ def with_previous(
         .where("carried_from IS NOT NULL")
     )
     within = _over(keys, order)
-    lagged = sliced.selectExpr(
+    merged = sliced.groupBy(*sliced.columns).agg(F.expr("count(*) AS copies"))
+    lagged = merged.selectExpr(
         "*",
         f"row_number() {within} AS place_in_slice",
         *(f"lag({name}) {within} AS lagged_{name}" for name in columns),
     )
     return lagged.join(carried, keys, "left").selectExpr(
         *rows.columns,
+        "copies",
         *(
             f"if(place_in_slice = 1, carried_{name}, lagged_{name}) AS previous_{name}"
             for name in columns

@@ -17,6 +17,12 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a plain file ``scan`` out evenly if it has far fewer splits than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def grouped_for_writing(rows: DataFrame, folder: str, *within: str) -> DataFrame:
     """Arrange rows to be written into one folder per value of the column ``folder``.
 

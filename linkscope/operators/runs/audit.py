@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.text import base_name
 from linkscope.operators.joins import attach
-from linkscope.operators.ordering import with_previous
-from linkscope.operators.runs.durations import run_summaries
+from linkscope.operators.runs.durations import run_summaries, timed_steps
 
 
 def audit_runs(steps: DataFrame) -> DataFrame:
     """For every run: whether it converged, how far its pairs swelled, and the flaws of its log."""
-    rows = steps.groupBy(
-        "run_id", "step_no", "algo_type", "loop_counter", "command", "end_of_command", "accum", "length"
-    ).agg(F.expr("count(*) AS copies"))
-    checks = {
+    rows = timed_steps(steps, "algo_type", "loop_counter", "command", "accum", "length")
+    completeness = {
         "steps": "count(*)",
         "repeated_rows": "sum(copies - 1)",
         "missing_steps": "bigint(max(step_no)) - min(step_no) + 1 - count(*)",
-        "has_start": None,
-        "converged": None,
+    }
+    course = {
         "rounds": "max(loop_counter)",
         "peak_pairs": "max(if(command = 'ded_reduce', length, NULL))",
-        "backward_steps": "count_if(end_of_command < previous_end_of_command)",
+        "backward_steps": "count_if(micros < 0)",
         "broken_clock": "min(end_of_command) < TIMESTAMP_LTZ '1971-01-01 00:00:00Z'",
         "mixed_labels": "(min(algo_type) != max(algo_type)) IS TRUE",
     }
-    return run_summaries(
-        with_previous(rows, ["run_id"], ["step_no"], ["end_of_command"]),
-        *(f"{sql} AS {name}" for name, sql in checks.items() if sql),
-    ).select("run_id", *checks)
+    checks = [f"{sql} AS {name}" for name, sql in (completeness | course).items()]
+    return run_summaries(rows, *checks).select("run_id", *completeness, "has_start", "converged", *course)
 
 
 def trace_agreement(steps: DataFrame) -> DataFrame:

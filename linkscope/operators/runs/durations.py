@@ -20,7 +20,7 @@ def timed_steps(steps: DataFrame, *columns: str, previous: Sequence[str] = ()) -
     The pause between two runs is thus charged to neither. For each name in ``previous``, the
     previous row's value is added as well.
     """
-    rows = steps.select("run_id", "step_no", "end_of_command", *columns).distinct()
+    rows = steps.select("run_id", "step_no", "end_of_command", *columns)
     lagged = with_previous(rows, ["run_id"], ["step_no"], ["end_of_command", *previous])
     return lagged.withColumn("micros", micros_between("previous_end_of_command", "end_of_command"))
 

@@ -12,6 +12,7 @@ from linkscope.operators.events.parsing import (
     EventKind,
     select_events,
 )
+from linkscope.operators.parallel import on_all_cores
 from linkscope.sources.tables import load_lines
 from linkscope.storage.scratch import save, scratch_path
 
@@ -19,13 +20,18 @@ from linkscope.storage.scratch import save, scratch_path
 JOB_ORIGIN_KEYS = ("callSite.short", "spark.jobGroup.id", "spark.scheduler.pool")
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON compresses so well that a single small split can hold seconds of parsing."""
+    return on_all_cores(load_lines(spark, data_dir, "event_log_lines"))
+
+
 def _events(spark: SparkSession, data_dir: str, *kinds: EventKind) -> DataFrame:
-    return select_events(load_lines(spark, data_dir, "event_log_lines"), *kinds)
+    return select_events(_lines(spark, data_dir), *kinds)
 
 
 def event_kind_fields(spark: SparkSession, data_dir: str, kind: str = JOB_END.name) -> DataFrame:
     """The fields that each kind of event really fills. The events of ``kind`` are also written."""
-    lines = load_lines(spark, data_dir, "event_log_lines")
+    lines = _lines(spark, data_dir)
     write_events_of_kind(lines, kind, scratch_path(spark, "events"))
     return audit.filled_fields(lines)
 
@@ -82,7 +88,7 @@ def attribute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage in each application's log, and what its job and stage tables would lose."""
-    return audit.audit_logs(load_lines(spark, data_dir, "event_log_lines"))
+    return audit.audit_logs(_lines(spark, data_dir))
 
 
 def rdd_lineage_sources(spark: SparkSession, data_dir: str) -> DataFrame:

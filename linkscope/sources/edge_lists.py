@@ -1,5 +1,6 @@
 """Edge lists as text: one ``src<TAB>dst`` line per edge, with ``#`` marking comments."""
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.text import COUNT, SIGNED_INTEGER
 from linkscope.operators.rows import with_columns_once
-from linkscope.sources.lines import Paths, as_list, quarantine, read_lines, source_file_name
+from linkscope.sources.lines import Paths, quarantine, read_lines
+from linkscope.sources.tables import SCHEMAS
 
 # How the four header lines of a written edge list begin.
 LAUNCH_HEADER = "# Launched at "
@@ -79,23 +81,15 @@ def read_edge_list(
 def read_edge_csv(spark: SparkSession, paths: Paths, separator: str = "\t") -> DataFrame:
     """Read delimited edge files as ``file_name``, ``src`` and ``dst``, dropping other lines.
 
-    The first two fields must be 64-bit integers, bare or in double quotes. They are typed here
-    because the CSV parser would also accept unclosed quotes and digits of other scripts.
+    The first two fields must be 64-bit integers, bare or in double quotes. Only they are handed to
+    the CSV parser, which would accept unclosed quotes and fail on lines with very many fields.
     """
-
-    def typed(name: str) -> Column:
-        digits = F.regexp_extract(f"{name}_text", rf'\A("?)({SIGNED_INTEGER})\1\z', 2)
-        return digits.try_cast("bigint")
-
-    fields = spark.read.csv(
-        as_list(paths),
-        "src_text STRING, dst_text STRING",
-        sep=separator,
-        quote="",
-        recursiveFileLookup=True,
-    ).select(source_file_name(spark, paths), "src_text", "dst_text")
-    edges = with_columns_once(fields, src=typed("src"), dst=typed("dst"))
-    return edges.where("src IS NOT NULL AND dst IS NOT NULL").select("file_name", "src", "dst")
+    field, sep = f'(?:{SIGNED_INTEGER}|"{SIGNED_INTEGER}")', re.escape(separator)
+    pair = F.regexp_extract("line", rf"\A({field}{sep}{field})(?:{sep}|\z)", 1)
+    parsed = with_columns_once(
+        read_lines(spark, paths), edge=F.from_csv(pair, SCHEMAS["graph_edges"], {"sep": separator})
+    )
+    return parsed.select("file_name", "edge.*").dropna(subset=["src", "dst"])
 
 
 def _edge_line() -> Column:

@@ -6,71 +6,76 @@ called ``key=value`` is named by the value.
 """
 
 import os
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from linkscope.functions.text import percent_decoded
+from linkscope.operators.joins import lookup
+from linkscope.operators.rows import small_table
 from linkscope.storage import files
 
 Paths = str | Sequence[str]
 
-_PART = r"^(?:part-|events_)([0-9]+)(?:[-_]|\z)"
+_PART = re.compile(r"(?:part-|events_)([0-9]+)(?:[-_].*)?")
+_PARTITION = re.compile(r"\w+=([^/]*)")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def as_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
-def _common_folder(spark: SparkSession, paths: Paths) -> str:
-    """The deepest existing folder that holds all ``paths``, which may be patterns."""
-    segments = [files.qualified(spark, path).split("/") for path in as_list(paths)]
-    folder = "/".join(os.path.commonprefix(segments))
-    while "/" in folder and not files.is_folder(spark, f"{folder}/"):
-        folder = folder.rpartition("/")[0]
-    return folder.rstrip("/")
-
-
-def source_file_name(spark: SparkSession, paths: Paths) -> Column:
-    """The name of the file that each row of a scan of ``paths`` comes from."""
-    root = _common_folder(spark, paths)
-    leaf = F.col("_metadata.file_name")
-    below_root = F.expr(
-        f"substr(_metadata.file_path, "
-        f"length(substring_index(_metadata.file_path, '/', {root.count('/') + 1})) + 2)"
-    )
-    folder = percent_decoded(F.left(below_root, F.length(below_root) - F.length(leaf) - 1))
-    value = percent_decoded(F.substring_index(folder, "=", -1))
-    return (
-        F.when(~leaf.rlike(_PART), percent_decoded(below_root))
-        .when(folder == "", root.rpartition("/")[2])
-        .when(folder.rlike(r"^\w+=[^/]*\z"), F.replace(value, F.lit(_EMPTY_PARTITION)))
-        .otherwise(folder)
-        .alias("file_name")
-    )
-
-
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line under ``paths``, as ``file_name``, ``position`` and ``line``.
 
     ``position`` orders the lines of a file. It is a struct of the part number, the byte offset of
     the split and a counter, so a large file is still read by many tasks.
     """
-    scan = spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    part = F.nullif(F.regexp_extract("_metadata.file_name", _PART, 1), F.lit(""))
-    position = F.struct(
-        F.coalesce(part.try_cast("bigint"), F.lit(0)).alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = scan.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    )
+    # Taking the path apart in every row would cost more than parsing the row, so names come from
+    # the listing that Spark has already made. It spells out an empty authority; the column does not.
+    root = _common_folder(spark, paths)
+    uris = {uri.replace(":///", ":/", 1) for uri in scan.inputFiles()}
+    names = small_table(
+        spark,
+        [(uri, *_name_and_part(unquote(uri), root)) for uri in uris],
+        "uri STRING, name STRING, part BIGINT",
+    )
+    return lookup(lines, names, ["uri"], "left", table_rows=len(uris)).selectExpr(
+        "coalesce(name, raise_error('not among the listed files: ' || uri)) AS file_name",
+        "struct(part, split, row) AS position",
+        "line",
     )
-    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-    return scan.select(source_file_name(spark, paths), position.alias("position"), line)
 
 
 def quarantine(rejected: DataFrame, path: str | None) -> None:
     """Keep rejected input as JSON lines for someone to look at, if a ``path`` is given."""
     if path:
         rejected.write.json(path)
+
+
+def _common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The deepest existing folder that holds all ``paths``, which may be patterns."""
+    segments = [files.qualified(spark, path).split("/") for path in paths]
+    folder = "/".join(os.path.commonprefix(segments))
+    while "/" in folder and not files.is_folder(spark, f"{folder}/"):
+        folder = folder.rpartition("/")[0]
+    return folder.rstrip("/")
+
+
+def _name_and_part(path: str, root: str) -> tuple[str, int]:
+    """The name of the file that ``path`` below ``root`` belongs to, and its number as a part."""
+    relative = path.removeprefix(f"{root}/")
+    folder, _, leaf = relative.rpartition("/")
+    if not (part := _PART.fullmatch(leaf)):
+        return relative, 0
+    if partition := _PARTITION.fullmatch(folder):
+        name = "" if partition[1] == _EMPTY_PARTITION else unquote(partition[1])
+    else:
+        name = folder or root.rpartition("/")[2]
+    return name, int(part[1])

@@ -15,7 +15,7 @@ from linkscope.operators.rows import with_columns_once
 from linkscope.sources.lines import Paths, quarantine, read_lines
 from linkscope.storage.scratch import save
 
-_HEADER_PADDING = " ﻿"
+_HEADER_PADDING = " \N{BYTE ORDER MARK}"
 
 
 class Sheet(NamedTuple):

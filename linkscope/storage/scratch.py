@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from linkscope.storage.files import resolve
 
@@ -66,18 +67,26 @@ def store(frame: DataFrame, path: str | None = None, **totals: str) -> Stored:
     ``totals`` are SQL aggregates to measure in the same pass. They are taken in the tasks that
     write, whose results Spark counts once however often they are retried.
     """
-    spark = frame.sparkSession
-    target = path or scratch_path(spark)
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **totals}.items()]
-    frame.observe(observation, *measures).write.parquet(target)
+    written, target = _write(frame.observe(observation, *measures), path)
     measured = dict(observation.get)
-    written = spark.read.schema(frame.schema).parquet(target)
     return Stored(written, measured.pop("rows"), measured, None if path else target)
 
 
 def save(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`store`, for callers that need only the written table."""
-    target = path or scratch_path(frame.sparkSession)
-    frame.write.parquet(target)
-    return frame.sparkSession.read.schema(frame.schema).parquet(target)
+    return _write(frame, path)[0]
+
+
+def _write(frame: DataFrame, path: str | None) -> tuple[DataFrame, str]:
+    spark, schema = frame.sparkSession, frame.schema
+    writer = frame.write
+    if not path:
+        # Ids rarely repeat, so packing their differences is twice as fast as trying a dictionary.
+        ids = [column.name for column in schema if isinstance(column.dataType, LongType)]
+        encoding = {f"parquet.enable.dictionary#{name}": "false" for name in ids}
+        writer = writer.options(**encoding, **{"parquet.writer.version": "v2"})
+    target = path or scratch_path(spark)
+    writer.parquet(target)
+    return spark.read.schema(schema).parquet(target), target
