@@ -37,6 +37,13 @@ def label_small_graph(edges: pa.Table) -> pa.Table:
     return pa.table({**columns, "src": ids, "dst": ids[root]})
 
 
+def merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one of the equal rows within each batch."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def graph_dimensions(size_bytes: int | None, edges_per_node: int | None) -> tuple[int, int] | None:
     """Nodes and edges of a graph of about this density whose edge list has about this size.
 

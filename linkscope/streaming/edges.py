@@ -7,7 +7,7 @@ from linkscope.jobs.components import label_table
 from linkscope.operators.graph.incremental import label_changes
 from linkscope.operators.graph.neighbors import undirected
 from linkscope.storage.keyed_table import KeyedTable
-from linkscope.streaming.feeds import Feed, each_batch
+from linkscope.streaming.feeds import Feed, each_batch, first_deliveries
 
 EDGE_TABLE_SCHEMA = (
     "src BIGINT, dst BIGINT, sightings BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
@@ -37,8 +37,7 @@ def stream_distinct_edges(spark: SparkSession, feed: Feed, output_path: str) ->
     table = KeyedTable(spark, f"{output_path}/table", EDGE_TABLE_SCHEMA, ["src", "dst"])
     arrivals = feed.read(spark, "edge_arrivals")
     sightings = (
-        undirected(arrivals, ["arrival_id", "seen_at"])
-        .dropDuplicates(["arrival_id"])
+        first_deliveries(undirected(arrivals, ["arrival_id", "seen_at"]), "arrival_id")
         .groupBy("src", "dst")
         .agg(
             F.expr("count(*) AS sightings"),

@@ -10,7 +10,7 @@ from linkscope.operators.events.parsing import JOB_KINDS, parse_lines
 from linkscope.sources.tables import SCHEMAS, with_position
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.storage.scratch import store
-from linkscope.streaming.feeds import Feed, each_batch
+from linkscope.streaming.feeds import Feed, each_batch, first_deliveries
 
 WINDOW_TABLE_SCHEMA = (
     "window_start TIMESTAMP, host STRING, tasks BIGINT, failed_tasks BIGINT, killed_tasks BIGINT, "
@@ -52,10 +52,12 @@ def stream_task_windows(
 ) -> DataFrame:
     """Keep a ``table`` of task throughput and failures per host and ``window`` of finish time."""
     table = KeyedTable(spark, f"{output_path}/table", WINDOW_TABLE_SCHEMA, ["window_start", "host"])
+    micros = micros_between("launch_time", "finish_time").alias("micros")
+    tasks = feed.read(spark, "log_tasks").select(
+        "app_id", "task_id", "host", "failed", "killed", "finish_time", micros
+    )
     totals = (
-        feed.read(spark, "log_tasks")
-        .dropDuplicates(["app_id", "task_id"])
-        .withColumn("micros", micros_between("launch_time", "finish_time"))
+        first_deliveries(tasks, "app_id", "task_id")
         .withColumn("window_start", F.window("finish_time", window).start)
         .groupBy("window_start", "host")
         .agg(

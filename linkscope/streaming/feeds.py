@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from linkscope.functions.kernels import merge_copies
 from linkscope.sources.tables import SCHEMAS
 
 _POLL_SECONDS = 1
@@ -50,6 +51,15 @@ class Feed:
                 query.stop()
 
 
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+    """Each row once, across all batches. Rows that are equal in ``key`` must be copies.
+
+    Spark's own deduplication sends all copies of a row to one task, so they are first merged in
+    the tasks that read them.
+    """
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
+
+
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Call ``handle`` with the new or changed rows of every batch.
 

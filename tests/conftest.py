@@ -4,8 +4,7 @@ import pytest
 
 from linkscope.limits import BROADCAST_ROWS, LIST_LENGTH, TASK_ROWS
 from linkscope.session import build_session
-
-pytest.register_assert_rewrite("tests.comparison", "tests.support")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +27,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""

@@ -89,3 +89,8 @@ STATED_RESULTS = {
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
 def test_query_gives_the_stated_result(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATED_RESULTS[query], data_dir)
+
+
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_query_gives_the_stated_result_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), STATED_RESULTS[query], odd_dir)
