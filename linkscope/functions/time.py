@@ -22,13 +22,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / MICROS_PER_SECOND
 
 
-def sum_seconds(micros: Column | str) -> Column:
-    """Aggregate: microseconds added up exactly, as seconds.
+def sum_seconds(micros: Column | str, per: Column | int = 1) -> Column:
+    """Aggregate: microseconds added up exactly, as seconds ``per`` some count.
 
-    The sum is a decimal, since a few thousand steps across a reset clock overflow 64 bits.
+    The sum is a decimal, since a few thousand steps across a reset clock overflow 64 bits. It is
+    divided while still whole, so that equal means are equal to the last bit.
     """
     amount = F.col(micros) if isinstance(micros, str) else micros
-    return F.sum(amount.cast("decimal(19,0)")).cast("double") / MICROS_PER_SECOND
+    return F.sum(amount.cast("decimal(19,0)")).cast("double") / per / MICROS_PER_SECOND
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -19,10 +19,10 @@ from linkscope.storage.scratch import save, scratch_path
 # The variants by the algo_type that the studies know them under. The first three differ in their
 # reducer, and distinct differs from min in how it drops repeated pairs.
 VARIANTS = {
-    "sorted": Propagation("sorted", "group", by=["file_name"]),
-    "min": Propagation("min", "group", by=["file_name"]),
-    "zip": Propagation("zip", "group", by=["file_name"]),
-    "distinct": Propagation("min", "distinct", by=["file_name"]),
+    "sorted": Propagation("sorted", "group"),
+    "min": Propagation("min", "group"),
+    "zip": Propagation("zip", "group"),
+    "distinct": Propagation("min", "distinct"),
 }
 
 INPUT_PROPERTY = "linkscope.input"
@@ -39,7 +39,7 @@ def time_variants(edges: DataFrame, output_path: str) -> DataFrame:
     The graphs run side by side, so the times of a variant are those of the whole set.
     """
     edges = save(edges)
-    graphs = save(edges.select("file_name").distinct())
+    graphs = edges.select("file_name").distinct()
     logs = [
         trace_graphs(edges, graphs, method).log.selectExpr(f"'{name}' AS algo_type", "*")
         for name, method in VARIANTS.items()

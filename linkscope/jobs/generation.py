@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators.graph.generation import requested_graphs, size_requests
-from linkscope.operators.graph.propagation import Propagation
 from linkscope.operators.graph.traces import trace_graphs
 from linkscope.operators.rows import small_table
 from linkscope.sources.edge_lists import read_edge_list, write_requested_graphs
@@ -45,8 +44,8 @@ def sweep_densities(
     """
     accepted = _write_graphs(spark, requests_path, output_path, seed)
     written = read_edge_list(spark, f"{output_path}/graphs")
-    edges = save(written.selectExpr("bigint(file_name) AS request_id", "src", "dst"))
-    trace = trace_graphs(edges, accepted, Propagation(by=["request_id"]))
+    edges = written.selectExpr("bigint(file_name) AS request_id", "src", "dst")
+    trace = trace_graphs(edges, accepted.select("request_id"))
 
     name = "concat('graph_', request_id, '_', size_text, '_', edges_per_node, '.txt') AS filename"
     settings = accepted.selectExpr("request_id", name, "edges_per_node AS edge_per_node")

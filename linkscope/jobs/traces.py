@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.graph.propagation import Propagation
 from linkscope.operators.graph.traces import trace_graphs, trace_iterations, trace_steps
-from linkscope.sources.edge_lists import classify_edge_lines
-from linkscope.sources.lines import Paths, read_lines
+from linkscope.sources.edge_lists import edges_in_lines
+from linkscope.sources.lines import Paths, open_text_files
 from linkscope.sources.run_logs import write_run_log
 from linkscope.sources.tables import read_table
-from linkscope.storage.scratch import save
 
 
 def log_graph_run(
@@ -36,10 +35,8 @@ def log_edge_list_runs(
     spark: SparkSession, input_paths: Paths, output_path: str, *, reducer: str = "min"
 ) -> DataFrame:
     """Run every edge-list file to convergence, and write one CSV ``run_log`` for all of them."""
-    lines = save(
-        classify_edge_lines(read_lines(spark, input_paths)).select("file_name", "kind", "src", "dst")
-    )
-    trace = trace_graphs(lines.where("kind = 'edge'"), lines, Propagation(reducer, by=["file_name"]))
+    files = open_text_files(spark, input_paths)
+    trace = trace_graphs(edges_in_lines(files.lines), files.names, Propagation(reducer))
     log = trace.log.withColumnRenamed("file_name", "filename").withColumn("algo_type", F.lit(reducer))
     write_run_log(log, f"{output_path}/run_log")
     return log

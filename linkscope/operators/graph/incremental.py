@@ -18,7 +18,7 @@ from linkscope.operators.rows import small_table
 from linkscope.storage.scratch import Stored, save, store
 
 # How many days are solved together. A link is repeated at most this often.
-_DAYS_AT_ONCE = 16
+_DAYS_AT_ONCE = 31
 
 _GROWTH_SCHEMA = "seen_on DATE, nodes BIGINT, components BIGINT, largest BIGINT"
 

@@ -77,14 +77,29 @@ def trace_steps(edges: DataFrame, method: Propagation = Propagation()) -> Trace:
     return Trace(small_table(edges.sparkSession, rows, TRACE_SCHEMA), done.pairs.frame.drop("new_copies"))
 
 
-def trace_graphs(edges: DataFrame, graphs: DataFrame, method: Propagation) -> Trace:
+def trace_graphs(edges: DataFrame, graphs: DataFrame, method: Propagation = Propagation()) -> Trace:
     """Run many graphs side by side, logging each until its own convergence.
 
-    ``graphs`` has the columns ``method.by`` and may list graphs without edges. All graphs share
-    the jobs of an iteration, and so its end time.
+    ``graphs`` has one row per graph, with the columns that tell them apart in ``edges``; it may list
+    graphs without edges. All graphs share the jobs of an iteration, and so its end time.
     """
+    # A number in place of each name keeps the rows of all the shuffles narrow.
+    numbered = store(graphs.withColumn("graph", F.monotonically_increasing_id()))
+
+    def translated(rows: DataFrame, known: list[str], wanted: list[str]) -> DataFrame:
+        matched = lookup(rows, numbered.frame, known, table_rows=numbered.rows)
+        return matched.select(*wanted, *rows.drop(*known).columns)
+
+    trace = _trace_numbered(
+        translated(edges, graphs.columns, ["graph"]),
+        numbered.frame.select("graph"),
+        replace(method, by=["graph"]),
+    )
+    return Trace(*(translated(rows, ["graph"], graphs.columns) for rows in trace))
+
+
+def _trace_numbered(edges: DataFrame, running: DataFrame, method: Propagation) -> Trace:
     by = list(method.by)
-    running = store(graphs.select(*by).distinct()).frame
     done = method.start(edges)
     logs = [running.selectExpr(*by, *_stamp(done), "0L AS accum", "0L AS length")]
     final_pairs = []

@@ -48,8 +48,9 @@ def lookup(
     hashable_rows = BROADCAST_ROWS.of(spark)
     if table_rows <= hashable_rows:
         return rows.join(F.broadcast(table), on, how)
-    if table_rows <= hashable_rows * int(spark.conf.get("spark.sql.shuffle.partitions")):
-        table = table.hint("shuffle_hash")
+    # Left to itself, the planner would judge the table by its compressed size and might broadcast it.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if table_rows <= hashable_rows * partitions else "merge"
 
     task_rows = TASK_ROWS.of(spark)
     if key_counts is None:
@@ -63,7 +64,7 @@ def lookup(
         .selectExpr(*on, f"int(ceil(count / {task_rows})) AS salts")
     )
     if not hot.rows:
-        return rows.join(table, on, how)
+        return rows.join(table.hint(strategy), on, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot.frame), on, "left")
@@ -71,8 +72,6 @@ def lookup(
 
     # The salt is the same when a task is retried, and differs between copies in different tasks.
     spread = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
-    return (
-        salted(rows, f"int(coalesce(pmod({spread}, salts), 0))")
-        .join(salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))"), [*on, "salt"], how)
-        .drop("salt")
-    )
+    scattered = salted(rows, f"int(coalesce(pmod({spread}, salts), 0))")
+    repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return scattered.join(repeated.hint(strategy), [*on, "salt"], how).drop("salt")

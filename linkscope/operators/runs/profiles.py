@@ -51,11 +51,11 @@ def run_totals(steps: DataFrame, by: Sequence[str] = SETTING) -> DataFrame:
 
 def seconds_per_run(elapsed: DataFrame, by: Sequence[str], *also: str) -> DataFrame:
     """The ``runs``, ``total_seconds`` and mean ``seconds`` per run of each group of timed steps."""
-    runs, total = F.count_distinct("run_id"), sum_seconds("micros")
+    runs = F.count_distinct("run_id")
     return elapsed.groupBy(*by).agg(
         runs.alias("runs"),
-        total.alias("total_seconds"),
-        (total / runs).alias("seconds"),
+        sum_seconds("micros").alias("total_seconds"),
+        sum_seconds("micros", per=runs).alias("seconds"),
         *map(F.expr, also),
     )
 
@@ -92,7 +92,7 @@ def average_replicates(steps: DataFrame, by: Sequence[str] = SETTING) -> DataFra
     return (
         elapsed_steps(steps, *keys)
         .groupBy(*keys)
-        .agg(samples.alias("samples"), (sum_seconds("micros") / samples).alias("mean_seconds"))
+        .agg(samples.alias("samples"), sum_seconds("micros", per=samples).alias("mean_seconds"))
     )
 
 

@@ -18,7 +18,7 @@ def read_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tables as text, and describe each stage from what was written."""
     export = scratch_path(spark, "export")
     write_execution_tables(spark, load_execution_tables(spark, data_dir), export)
-    written = read_execution_tables(spark, export)
+    written = read_execution_tables(spark, export, empty_as_null=True)
     return diagnostics.stage_details(**written).withColumn("app_id", F.expr("bigint(app_id)"))
 
 

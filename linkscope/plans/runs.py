@@ -17,7 +17,7 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run log as comma-separated files, and return what they read back as."""
     output = scratch_path(spark, "run-log")
     write_delimited(load_table(spark, data_dir, "run_steps"), output)
-    return read_delimited(spark, output, SCHEMAS["run_steps"])
+    return read_delimited(spark, output, SCHEMAS["run_steps"], empty_as_null=True)
 
 
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column slows down jobs that plan in a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An iteration runs the same code as the one before, as long as that is still cached.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,10 +1,11 @@
 """Delimited text tables that read back unchanged.
 
-Line breaks, quotes, separators, outer spaces, lists and microseconds all survive. Only the empty
-string does not: like null it is written as an empty cell, and comes back as null.
+Line breaks, quotes, separators, outer spaces, lists and microseconds all survive. Null is written as
+an empty cell, and the empty string as a pair of quotes.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,22 +45,32 @@ def write_delimited(
         table.select(*cells)
         .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         .partitionBy(*partition_by)
-        .csv(path, sep=separator, emptyValue="")
+        .csv(path, sep=separator)
     )
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: str | StructType, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    separator: str = ",",
+    *,
+    empty_as_null: bool = False,
 ) -> DataFrame:
-    """Read what :func:`write_delimited` wrote. A header or cell that does not fit is an error."""
+    """Read what :func:`write_delimited` wrote. A header or cell that does not fit is an error.
+
+    With ``empty_as_null``, empty strings come back as null, the way a spreadsheet sees them.
+    """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_written = StructType(
         [StructField(field.name, StringType()) if _is_nested(field) else field for field in fields]
     )
+    # Spark nulls every cell that equals nullValue, so a text that no cell holds keeps "" apart.
     cells = spark.read.options(**_DIALECT).csv(
         path,
         as_written,
         sep=separator,
+        nullValue="" if empty_as_null else uuid4().hex,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",

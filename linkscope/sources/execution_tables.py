@@ -89,7 +89,9 @@ def write_execution_tables(
     versions.commit(folder, extra_columns=extra_columns)
 
 
-def read_execution_tables(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]:
+def read_execution_tables(
+    spark: SparkSession, path: str, *names: str, empty_as_null: bool = False
+) -> dict[str, DataFrame]:
     """The named tables of the newest export under ``path``, or all of them, with their schemas."""
     versions = Versions(spark, path)
     committed = versions.committed()
@@ -99,7 +101,8 @@ def read_execution_tables(spark: SparkSession, path: str, *names: str) -> dict[s
 
     def read(name: str) -> DataFrame:
         schema = _schema(name, extra_columns[name])
-        return read_delimited(spark, f"{committed[-1]}/{name}", schema, SEPARATOR)
+        folder = f"{committed[-1]}/{name}"
+        return read_delimited(spark, folder, schema, SEPARATOR, empty_as_null=empty_as_null)
 
     names = names or tuple(extra_columns)
     return dict(zip(names, map_concurrently(spark, read, names)))
@@ -108,9 +111,6 @@ def read_execution_tables(spark: SparkSession, path: str, *names: str) -> dict[s
 def count_exported_rows(spark: SparkSession, path: str) -> DataFrame:
     """The rows that each table of an export holds per application and input file."""
     tables = read_execution_tables(spark, path)
-    rows = [
-        table.selectExpr("app_id", "coalesce(filename, '') AS filename", f"'{name}' AS source")
-        for name, table in tables.items()
-    ]
+    rows = [table.selectExpr("app_id", "filename", f"'{name}' AS source") for name, table in tables.items()]
     counts = [F.expr(f"count_if(source = '{name}') AS {name}") for name in tables]
     return reduce(DataFrame.union, rows).groupBy("app_id", "filename").agg(*counts)

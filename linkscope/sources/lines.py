@@ -8,6 +8,7 @@ called ``key=value`` is named by the value.
 import os
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,24 @@ _PARTITION = re.compile(r"\w+=([^/]*)")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class TextFiles(NamedTuple):
+    """The ``file_name`` of every file, empty ones included, and the ``lines`` of them all."""
+
+    names: DataFrame
+    lines: DataFrame
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line under ``paths``, as ``file_name``, ``position`` and ``line``.
 
     ``position`` orders the lines of a file. It is a struct of the part number, the byte offset of
     the split and a counter, so a large file is still read by many tasks.
     """
+    return open_text_files(spark, paths).lines
+
+
+def open_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
+    """List the files under ``paths`` once, for both their names and their lines."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     lines = scan.selectExpr(
@@ -41,16 +54,17 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     # the listing that Spark has already made. It spells out an empty authority; the column does not.
     root = _common_folder(spark, paths)
     uris = {uri.replace(":///", ":/", 1) for uri in scan.inputFiles()}
-    names = small_table(
+    listing = small_table(
         spark,
         [(uri, *_name_and_part(unquote(uri), root)) for uri in uris],
         "uri STRING, name STRING, part BIGINT",
     )
-    return lookup(lines, names, ["uri"], "left", table_rows=len(uris)).selectExpr(
+    named = lookup(lines, listing, ["uri"], "left", table_rows=len(uris)).selectExpr(
         "coalesce(name, raise_error('not among the listed files: ' || uri)) AS file_name",
         "struct(part, split, row) AS position",
         "line",
     )
+    return TextFiles(listing.selectExpr("name AS file_name").distinct(), named)
 
 
 def quarantine(rejected: DataFrame, path: str | None) -> None:

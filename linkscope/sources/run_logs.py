@@ -56,11 +56,11 @@ def write_run_log(
 
 def run_log_headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header`` line, its ``layout`` if it is a known one, and where its columns are."""
-    known = F.create_map(*(F.lit(text) for name, cells in LAYOUTS.items() for text in (",".join(cells), name)))
+    matches = [F.when(F.col("names") == F.lit(list(cells)), name) for name, cells in LAYOUTS.items()]
     return (
-        first_per_key(lines, ["file_name"])
+        first_per_key(lines.where("position.split = 0"), ["file_name"])
         .withColumn("names", split_cells(F.col("line"), ","))
-        .withColumn("layout", F.try_element_at(known, F.array_join("names", ",")))
+        .withColumn("layout", F.coalesce(*matches))
         .withColumn("names", F.expr("transform(names, n -> if(n = 'len_list', 'length', n))"))
         .selectExpr(
             "file_name",

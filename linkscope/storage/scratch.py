@@ -5,6 +5,9 @@ process works in a subfolder of its own, which is removed when Spark shuts down.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -17,6 +20,7 @@ from linkscope.storage.files import resolve
 
 _PROCESS_FOLDER = f"linkscope-{uuid4().hex}"
 _created: set[str] = set()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -35,30 +39,24 @@ class Stored:
     def discard(self) -> None:
         """Free the space of a scratch table. A table stored at a caller's path is left alone."""
         if self._scratch_folder:
-            system, location = resolve(self.frame.sparkSession, self._scratch_folder)
-            system.delete(location, True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkscope-"))
-    return context.getCheckpointDir()
+            _remove(self.frame.sparkSession, self._scratch_folder)
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A new, unused path that every executor can reach."""
-    root = f"{_shared_folder(spark).rstrip('/')}/{_PROCESS_FOLDER}"
-    if root not in _created:
-        system, location = resolve(spark, root)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        _created.add(root)
-    return f"{root}/{label}-{uuid4().hex[:16]}"
+    return f"{_scope_folder.get() or _process_folder(spark)}/{label}-{uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the enclosed work as soon as it is done."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        _remove(spark, folder)
 
 
 def store(frame: DataFrame, path: str | None = None, **totals: str) -> Stored:
@@ -90,3 +88,30 @@ def _write(frame: DataFrame, path: str | None) -> tuple[DataFrame, str]:
     target = path or scratch_path(spark)
     writer.parquet(target)
     return spark.read.schema(schema).parquet(target), target
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkscope-"))
+    return context.getCheckpointDir()
+
+
+def _process_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_folder(spark).rstrip('/')}/{_PROCESS_FOLDER}"
+    if folder not in _created:
+        system, location = resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _created.add(folder)
+    return folder
+
+
+def _remove(spark: SparkSession, scratch_folder: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this process."""
+    system, location = resolve(spark, scratch_folder)
+    system.delete(location, True)

@@ -7,7 +7,7 @@ from linkscope.jobs.components import label_table
 from linkscope.operators.graph.incremental import label_changes
 from linkscope.operators.graph.neighbors import undirected
 from linkscope.storage.keyed_table import KeyedTable
-from linkscope.streaming.feeds import Feed, each_batch, first_deliveries
+from linkscope.streaming.feeds import Feed, each_batch, first_deliveries, upserting
 
 EDGE_TABLE_SCHEMA = (
     "src BIGINT, dst BIGINT, sightings BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
@@ -21,7 +21,7 @@ def stream_components(spark: SparkSession, feed: Feed, output_path: str) -> Data
     label, whichever batches its nodes came in.
     """
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         table = label_table(batch.sparkSession, f"{output_path}/table")
         table.upsert(label_changes(table.history(), batch))
 
@@ -48,7 +48,7 @@ def stream_distinct_edges(spark: SparkSession, feed: Feed, output_path: str) ->
     incomplete = arrivals.where("src IS NULL OR dst IS NULL")
     feed.run(
         f"{output_path}/checkpoint",
-        edges=each_batch(sightings, table.upsert),
+        edges=upserting(sightings, table),
         quarantine=incomplete.writeStream.format("json").option("path", f"{output_path}/quarantine"),
     )
     return table.read()

@@ -10,7 +10,7 @@ from linkscope.operators.events.parsing import JOB_KINDS, parse_lines
 from linkscope.sources.tables import SCHEMAS, with_position
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.storage.scratch import store
-from linkscope.streaming.feeds import Feed, each_batch, first_deliveries
+from linkscope.streaming.feeds import Feed, each_batch, first_deliveries, upserting
 
 WINDOW_TABLE_SCHEMA = (
     "window_start TIMESTAMP, host STRING, tasks BIGINT, failed_tasks BIGINT, killed_tasks BIGINT, "
@@ -43,7 +43,7 @@ def stream_jobs(spark: SparkSession, feed: Feed, output_path: str) -> DataFrame:
         merge_job_events(job_table(batch.sparkSession, f"{output_path}/table"), parsed.frame, batch_id)
 
     lines = feed.read(spark, "event_log_lines")
-    feed.run(f"{output_path}/checkpoint", jobs=lines.writeStream.foreachBatch(merge))
+    feed.run(f"{output_path}/checkpoint", jobs=each_batch(lines, merge))
     return ended_jobs(job_table(spark, f"{output_path}/table").read())
 
 
@@ -68,5 +68,5 @@ def stream_task_windows(
             F.expr(f"max(micros) / {MICROS_PER_SECOND}d AS max_seconds"),
         )
     )
-    feed.run(f"{output_path}/checkpoint", windows=each_batch(totals, table.upsert))
+    feed.run(f"{output_path}/checkpoint", windows=upserting(totals, table))
     return table.read()

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkscope.functions.kernels import merge_copies
 from linkscope.sources.tables import SCHEMAS
+from linkscope.storage.keyed_table import KeyedTable
+from linkscope.storage.scratch import scratch_scope
 
 _POLL_SECONDS = 1
 
@@ -60,9 +62,19 @@ def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Call ``handle`` with the new or changed rows of every batch.
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``handle`` with the new or changed rows and the number of every batch.
 
     After a stop the last batch may come again, so handling it twice must do no harm.
     """
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_and_clean_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, number)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
+
+
+def upserting(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Write the changed rows of a streaming aggregate to ``table``."""
+    return each_batch(stream, lambda changed, _: table.upsert(changed))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkscope.functions.time import MICROS_PER_SECOND
 from linkscope.operators.runs.durations import run_summaries
 from linkscope.storage.keyed_table import KeyedTable
-from linkscope.streaming.feeds import Feed, each_batch, first_deliveries
+from linkscope.streaming.feeds import Feed, first_deliveries, upserting
 
 STATUS_TABLE_SCHEMA = (
     "run_id BIGINT, steps BIGINT, loop_counter INT, command STRING, accum BIGINT, length BIGINT, "
@@ -21,5 +21,5 @@ def stream_run_progress(spark: SparkSession, feed: Feed, output_path: str) -> Da
     status = run_summaries(first_deliveries(steps, "run_id", "step_no"), "count(*) AS steps").selectExpr(
         "run_id", "steps", *latest, f"micros / {MICROS_PER_SECOND}d AS elapsed_seconds", "converged"
     )
-    feed.run(f"{output_path}/checkpoint", status=each_batch(status, table.upsert))
+    feed.run(f"{output_path}/checkpoint", status=upserting(status, table))
     return table.read()

@@ -4,13 +4,13 @@ import pytest
 
 from linkscope.limits import BROADCAST_ROWS, LIST_LENGTH, TASK_ROWS
 from linkscope.session import build_session
-from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, retries a failed task."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -27,11 +27,6 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""

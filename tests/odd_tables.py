@@ -61,22 +61,26 @@ def _odd_rows(draw):
         "edge_file_lines": keyed([_FILE_NAMES, range(1, 25)], edge_lines, copies=once) + [("no edges", 4, "")],
         "graph_requests": keyed([range(-3, 9)], [None, "0B", "90B", "001K"], [None, 0, 2, 3], copies=[1]),
         "graph_sizes": [("g_3.txt", 10, 30), ("g_07", 20, 140), ("g", None, 30), ("", 5, None)],
-        "run_steps": keyed(
-            [range(-20, 150), [-5_000, 0, 1, 2, 4_096]],
-            [1, 2],
-            ["in/g_3.txt", "g_3.txt", "g_07", "g", "in/", ""],
-            [None, "", "sorted", "sorted", "min", "min", "zip", "distinct"],
-            [None, 3, 7, 11, 2**31 - 1],
-            [None, -1, 2],
-            [0, 1, 1, 2],
-            ["start", "start", "", "ded_reduce", *STEPS],
-            _TIMES,
-            [None, 0, 0, 4],
-            [None, 0, 1_000_000, 3_000_000],
-        ),
+        "run_steps": [
+            row
+            for step_no, usual_command in zip([-5_000, 0, 1, 2, 4_095, 4_096, 9_000], ["start", *STEPS])
+            for row in keyed(
+                [range(-20, 120), [step_no]],
+                [1, 2],
+                ["in/g_3.txt", "g_3.txt", "g_07", "g", "in/", ""],
+                [None, "", "sorted", "sorted", "min", "min", "zip", "distinct"],
+                [None, 3, 7, 11, 2**31 - 1],
+                [None, -1, 2],
+                [0, 1, 1, 2],
+                [usual_command] * 6 + ["start", "it_map", ""],
+                _TIMES,
+                [None, 0, 0, 4],
+                [None, 0, 1_000_000, 3_000_000],
+            )
+        ],
         "run_log_lines": _run_log_lines(draw),
         "event_log_lines": keyed([_APPS, range(1, 150)], _event_lines(some)),
-        "log_jobs": keyed([_APPS, range(-2, 24)], _TIMES, _TIMES, ids, _TEXTS, _TEXTS, [None, "a", "a", "a "]),
+        "log_jobs": keyed([_APPS, range(-2, 24)], _TIMES, _TIMES, ids, _TEXTS, _TEXTS, [None, "", "", "a", "a "]),
         "log_stages": keyed(
             [_APPS, range(5), [-2, 0, 5, 6, 12, 30], range(2)],
             *(_TEXTS, [None, 1], ids, _TEXTS, [None, *_TIMES], [None, *_TIMES], _TEXTS),
@@ -121,6 +125,6 @@ def _run_log_lines(draw):
 def _ui_lines(some):
     ids, seconds = ["", "-1", "007", '"3"', *map(str, range(20))], ["", "0", "1.5", "2", "3.", "4 s"]
     texts = ["", '""', " a ", '"b;""c"""']
-    jobs = [f"{job};{text};;{length};;;" for job, text, length in some(30, ids, texts, seconds)]
-    stages = [f"{stage};{job};;{text};;{length};;;;;;" for stage, job, text, length in some(30, ids, ids, texts, seconds)]
+    jobs = ["{};{};;{};;;".format(*cells) for cells in some(30, ids, texts, seconds)]
+    stages = ["{};{};;{};;{};;;;;;".format(*cells) for cells in some(30, ids, ids, texts, seconds)]
     return [*jobs, *stages, ""]

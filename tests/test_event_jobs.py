@@ -25,11 +25,13 @@ def test_an_export_is_split_by_input_and_replaced_by_a_rerun(spark, tmp_path):
     assert part_lines(version / "tasks/input=b.txt_try")[0].startswith("app_id;task_id;stage_id;")
     assert {record["line"] for record in json_records(version / "quarantine")} == {"log rolled over", TWO_INPUTS[-1]}
     [job] = rows(read_execution_tables(spark, output)["jobs"].where("job_id = 1"))
-    assert job[-4:] == ("first\nrun", "a.txt", "a;b", None)
+    assert job[-4:] == ("first\nrun", "a.txt", "a;b", "")
     comparison = compare_variants(spark, output, f"{tmp_path}/comparison")
     assert [row[:6] for row in rows(comparison)] == [
+        ("app-1", "", "sorted", 1, 1, 0),
         ("app-1", "a.txt", "sorted", 2, 6, 2),
         ("app-1", "b.txt", "sorted", 1, 1, 1),
+        ("app-2", "", "sorted", 1, 0, 0),
     ]
 
     rerun = export_event_logs(spark, f"{logs}/eventlog_v2_app-2", output, default_filename="dbfs:/any")
@@ -43,7 +45,8 @@ def test_reading_where_nothing_was_exported_fails(spark, tmp_path):
 
 def test_exported_values_read_back_unchanged(spark, tmp_path):
     # Text made up for the test, to trip a CSV reader in as many ways as possible.
-    texts = ["a\nb", "a\r\nb", "\r", "\n", ' "x";y ', '"', '""', "\\", '\\"', "c:\\d\\", "#", " ", "\t", "é连🙂", "null", "\0"]
+    texts = ["a\nb", "a\r\nb", "\r", "\n", ' "x";y ', '"', '""', "\\", '\\"', "c:\\d\\"]
+    texts += ["#", " ", "\t", "é连🙂", "null", "\0"]
     lists = [[], None, [3, None, -1]]
     records = [
         {"app_id": 1, "stage_id": n, "details": text, "parent_ids": lists[n % 3], "submission_time": at(n * 1e-6)}
@@ -52,7 +55,7 @@ def test_exported_values_read_back_unchanged(spark, tmp_path):
     write_execution_tables(spark, {"stages": table(spark, "log_stages", records)}, str(tmp_path))
     stages = read_execution_tables(spark, str(tmp_path))["stages"]
     assert rows(stages.select("stage_id", "details", "parent_ids", "submission_time")) == [
-        (record["stage_id"], record["details"] or None, record["parent_ids"], record["submission_time"])
+        (record["stage_id"], record["details"], record["parent_ids"], record["submission_time"])
         for record in records
     ]
 

@@ -11,7 +11,8 @@ from tests.support import at, json_records, rows, table, write_files
 
 
 def job(job_id, seconds, filename="g.txt"):
-    return {"app_id": 1, "job_id": job_id, "filename": filename, "submission_time": at(0), "completion_time": at(seconds)}
+    times = {"submission_time": at(0), "completion_time": at(seconds)}
+    return {"app_id": 1, "job_id": job_id, "filename": filename} | times
 
 
 def stage(stage_id, job_id, seconds=1, parents=(), attempt=0):
@@ -166,7 +167,7 @@ def test_ui_records_are_told_from_headers_and_damage(spark, tmp_path):
 
 
 def test_ui_variants_are_compared_by_id_and_not_by_line(spark, tmp_path):
-    stage_list = [f"{stage_id};{job_id};;;;{seconds};;;;;;" for stage_id, job_id, seconds in [(9, 12, 8), (2, 0, 4), (30, 18, 1)]]
+    stage_list = ["9;12;;;;8;;;;;;", "2;0;;;;4;;;;;;", "30;18;;;;1;;;;;;"]
     write_files(tmp_path, {"jobs/a.csv": JOB_LIST, "stages/a.csv": stage_list})
     assert rows(compare_ui_variants(spark, f"{tmp_path}/jobs", f"{tmp_path}/stages", f"{tmp_path}/out")) == [
         ("a", "jobs", "min", 1, 6, 1.5, 0.5),

@@ -51,8 +51,8 @@ def test_edges_are_judged_against_stored_labels(spark, either_plan):
 
 def test_growth_over_more_days_than_are_solved_together(spark):
     base = [(10, 11), (20, 21), (21, 22), (30, 30), (None, 4)]
-    seen = [(day, 3 * day, 3 * day + 9 - day % 5) for day in range(0, 40, 2)]
-    seen += [(5, 10, 11), (7, 77, 77), (38, 0, 9), (41, None, 3)]
+    seen = [(day, 3 * day, 3 * day + 9 - day % 5) for day in range(0, 70, 2)]
+    seen += [(5, 10, 11), (7, 77, 77), (68, 0, 9), (41, None, 3)]
     late_evening = NOON + timedelta(hours=11, minutes=59)
     arrivals = [{"src": src, "dst": dst, "seen_at": late_evening + timedelta(days=day)} for day, src, dst in seen]
 

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkscope.plans import (
@@ -15,6 +17,7 @@ from linkscope.plans import (
     runs_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 STATED_RESULTS = {
     components.connected_components: components_sql.COMPONENT_LABELS,
@@ -86,11 +89,21 @@ STATED_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_gives_the_stated_result(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_RESULTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """Start all selected comparisons together, since each alone leaves most cores idle."""
+    folders = {"given tables": data_dir, "odd rows": write_odd_tables(tmp_path_factory.mktemp("odd"))}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), STATED_RESULTS[query], folders[tables])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["given tables", "odd rows"])
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_gives_the_stated_result_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATED_RESULTS[query], odd_dir)
+def test_query_gives_the_stated_result(request, comparisons, query, tables):
+    comparisons[request.node.name].result()

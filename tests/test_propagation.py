@@ -72,7 +72,7 @@ def test_graphs_that_run_together_stop_one_by_one(spark):
     trace = trace_graphs(
         small_table(spark, tagged, "name STRING, src BIGINT, dst BIGINT"),
         small_table(spark, [(name,) for name in graphs], "name STRING"),
-        Propagation(dedup="group", by=["name"]),
+        Propagation(dedup="group"),
     )
     assert rows(trace.log.select("name", "loop_counter", "accum", "length")) == sorted(
         (name, number, *step)
@@ -101,7 +101,7 @@ def test_the_step_log_is_written_in_order_with_its_final_pairs(spark, tmp_path):
 
 
 def test_a_folder_of_files_gives_one_log(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.txt": ["1 2", "2 1", "x"], "no edges.txt": ["# empty"]})
+    folder = write_files(tmp_path / "in", {"a.txt": ["1 2", "2 1", "x"], "no edges.txt": []})
     log_edge_list_runs(spark, folder, f"{tmp_path}/out")
     written = csv.DictReader(part_lines(tmp_path / "out/run_log"))
     assert [(row["filename"], row["loop_counter"], row["accum"], row["length"]) for row in written] == [

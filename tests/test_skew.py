@@ -1,5 +1,6 @@
 """The building blocks that keep a hot key from landing in one task."""
 
+import math
 import random
 from itertools import accumulate, groupby
 
@@ -117,12 +118,13 @@ def test_points_find_the_lowest_of_overlapping_intervals(spark):
 
 
 def shortest_by_sweep(links, exits):
+    steps = [(*link, False) for link in links] + [(*way_out, True) for way_out in exits]
     reached = {}
-    for node, group in groupby(sorted([(*link, False) for link in links] + [(*e, True) for e in exits]), lambda s: s[0]):
+    for node, target, distance, is_exit in sorted(steps):
         best = reached.setdefault(node, {})
-        for _, target, distance, is_exit in group:
-            for end, further in ({target: 0} if is_exit else reached.get(target, {})).items():
-                best[end] = min(best.get(end, distance + further), distance + further)
+        onward = {target: 0} if is_exit else reached.get(target, {})
+        for end, further in onward.items():
+            best[end] = min(best.get(end, math.inf), distance + further)
     return sorted((node, *path) for node, best in reached.items() for path in best.items())
 
 

@@ -3,12 +3,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 
 from linkscope.operators.rows import small_table
 from linkscope.storage import keyed_table
 from linkscope.storage.keyed_table import KeyedTable
-from linkscope.storage.scratch import save, scratch_path, store
+from linkscope.storage.scratch import save, scratch_path, scratch_scope, store
 from tests.support import rows
 
 SCHEMA = "key STRING, value INT"
@@ -40,6 +41,27 @@ def test_storing_measures_totals_and_discarding_spares_a_callers_path(spark, tmp
     assert rows(kept.frame) == [] and (tmp_path / "kept").exists()
 
 
+def test_a_task_that_is_lost_halfway_and_retried_is_counted_once(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+
+    def lost_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("a loss made up for the test")
+            yield batch
+
+    stored = store(spark.range(4_000, numPartitions=4).mapInArrow(lost_on_first_attempt, "id BIGINT"))
+    assert stored.rows == stored.frame.count() == stored.frame.distinct().count() == 4_000
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark, tmp_path):
+    before = save(spark.range(1))
+    with scratch_scope(spark):
+        within, output = save(spark.range(1)), save(spark.range(1), f"{tmp_path}/out")
+    after = save(spark.range(1))
+    assert [files_of(frame)[0].exists() for frame in (before, within, output, after)] == [True, False, True, True]
+
+
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     save(spark.range(1), f"{tmp_path}/out")
     with pytest.raises(AnalysisException, match="already exists"):
