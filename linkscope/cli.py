@@ -78,7 +78,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the command line names."""
     given = vars(build_parser().parse_args(argv))
     if "feed" in given:
-        given["feed"] = Feed(given["feed"], given["files_per_batch"], given["interval"])
+        given["feed"] = Feed(given["feed"], given["files_per_batch"], given["interval"], given["state_partitions"])
     arguments = {parameter.name: given[parameter.name] for parameter in _parameters(given["job"])}
     given["job"](spark or build_session(), **arguments)
 
@@ -98,6 +98,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         options["nargs"] = "+"
     elif parameter.annotation is Feed:
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--state-partitions", type=int)
         command.add_argument("--interval", help='keep following the feed, for example "1 minute"')
 
     if parameter.default is parameter.empty:

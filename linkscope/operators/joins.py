@@ -71,7 +71,8 @@ def lookup(
         return marked.withColumn("salt", F.expr(salt)).drop("salts")
 
     # The salt is the same when a task is retried, and differs between copies in different tasks.
-    spread = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
-    scattered = salted(rows, f"int(coalesce(pmod({spread}, salts), 0))")
+    spread = f"hash({', '.join(rows.columns)}, spark_partition_id())"
+    matches_nothing = " OR ".join(f"{key} IS NULL" for key in on)
+    scattered = salted(rows, f"if({matches_nothing}, {spread}, coalesce(pmod({spread}, salts), 0))")
     repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return scattered.join(repeated.hint(strategy), [*on, "salt"], how).drop("salt")

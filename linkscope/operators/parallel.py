@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# More writing tasks than this would only make more files.
+_WRITERS_PER_CORE = 4
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over. Spark never coalesces a count that is spelled out."""
@@ -28,7 +31,9 @@ def grouped_for_writing(rows: DataFrame, folder: str, *within: str) -> DataFrame
 
     A small folder gets a single file, while a large one is split over tasks along ``within``.
     """
-    return rows.repartitionByRange(task_count(rows.sparkSession), folder, *within)
+    spark = rows.sparkSession
+    tasks = min(task_count(spark), _WRITERS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, folder, *within)
 
 
 def map_concurrently(

@@ -25,7 +25,7 @@ def stream_components(spark: SparkSession, feed: Feed, output_path: str) -> Data
         table = label_table(batch.sparkSession, f"{output_path}/table")
         table.upsert(label_changes(table.history(), batch))
 
-    feed.run(f"{output_path}/checkpoint", labels=each_batch(feed.read(spark, "edge_arrivals"), merge))
+    feed.run(spark, f"{output_path}/checkpoint", labels=each_batch(feed.read(spark, "edge_arrivals"), merge))
     return label_table(spark, f"{output_path}/table").read()
 
 
@@ -47,6 +47,7 @@ def stream_distinct_edges(spark: SparkSession, feed: Feed, output_path: str) ->
     )
     incomplete = arrivals.where("src IS NULL OR dst IS NULL")
     feed.run(
+        spark,
         f"{output_path}/checkpoint",
         edges=upserting(sightings, table),
         quarantine=incomplete.writeStream.format("json").option("path", f"{output_path}/quarantine"),

@@ -43,7 +43,7 @@ def stream_jobs(spark: SparkSession, feed: Feed, output_path: str) -> DataFrame:
         merge_job_events(job_table(batch.sparkSession, f"{output_path}/table"), parsed.frame, batch_id)
 
     lines = feed.read(spark, "event_log_lines")
-    feed.run(f"{output_path}/checkpoint", jobs=each_batch(lines, merge))
+    feed.run(spark, f"{output_path}/checkpoint", jobs=each_batch(lines, merge))
     return ended_jobs(job_table(spark, f"{output_path}/table").read())
 
 
@@ -68,5 +68,5 @@ def stream_task_windows(
             F.expr(f"max(micros) / {MICROS_PER_SECOND}d AS max_seconds"),
         )
     )
-    feed.run(f"{output_path}/checkpoint", windows=upserting(totals, table))
+    feed.run(spark, f"{output_path}/checkpoint", windows=upserting(totals, table))
     return table.read()

@@ -1,6 +1,7 @@
 """Follow a folder of Parquet files, and hand each batch of new rows to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,16 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"``, a job follows it until it is stopped. Without one,
     the job handles what is there and returns; run again, it carries on from there.
+
+    ``state_partitions`` is the number of state stores, and defaults to the cores of the cluster.
+    Every store writes files in every batch, so it should not follow a shuffle setting that was
+    chosen for large batch jobs. Spark keeps the first value for the life of the checkpoint.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of ``table``."""
@@ -35,7 +41,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
-    def run(self, checkpoint_path: str, **writers: DataStreamWriter) -> None:
+    def run(self, spark: SparkSession, checkpoint_path: str, **writers: DataStreamWriter) -> None:
         """Run the named ``writers`` together, each with a checkpoint of its own.
 
         If one of them fails, the others are stopped and its error is raised.
@@ -43,9 +49,10 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{checkpoint_path}/{name}")
-                running.append(writer.trigger(**trigger).start())
+            with _shuffle_partitions(spark, self.state_partitions or spark.sparkContext.defaultParallelism):
+                for name, writer in writers.items():
+                    checkpointed = writer.option("checkpointLocation", f"{checkpoint_path}/{name}")
+                    running.append(checkpointed.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
@@ -78,3 +85,15 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
 def upserting(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the changed rows of a streaming aggregate to ``table``."""
     return each_batch(stream, lambda changed, _: table.upsert(changed))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting for a moment. A stream copies the session's settings when it starts."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

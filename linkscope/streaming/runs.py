@@ -21,5 +21,5 @@ def stream_run_progress(spark: SparkSession, feed: Feed, output_path: str) -> Da
     status = run_summaries(first_deliveries(steps, "run_id", "step_no"), "count(*) AS steps").selectExpr(
         "run_id", "steps", *latest, f"micros / {MICROS_PER_SECOND}d AS elapsed_seconds", "converged"
     )
-    feed.run(f"{output_path}/checkpoint", status=upserting(status, table))
+    feed.run(spark, f"{output_path}/checkpoint", status=upserting(status, table))
     return table.read()

@@ -29,12 +29,13 @@ def largest_share(frame):
     return max(count for _, count in rows(per_task)) / ROWS
 
 
-def test_lookup_salts_a_hot_key_without_help_from_the_planner(spark, configure, hot_rows):
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_lookup_salts_a_hot_key_without_help_from_the_planner(spark, configure, hot_rows, key):
     configure({BROADCAST_ROWS.key: 10, TASK_ROWS.key: 1_000, "spark.sql.adaptive.enabled": False})
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
     table = spark.range(ROWS).selectExpr("id AS key", "-id AS value")
-    joined = lookup(hot_rows, table, ["key"], table_rows=ROWS)
-    assert joined.where("value = -key").count() == joined.count() == ROWS
+    joined = lookup(hot_rows.selectExpr(f"{key} AS key"), table, ["key"], "left", table_rows=ROWS)
+    assert joined.where("value <=> -key").count() == joined.count() == ROWS
     assert largest_share(joined) < 0.25
 
 
