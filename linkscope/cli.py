@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -77,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     given = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("linkscope").setLevel(logging.INFO)
     if "feed" in given:
         given["feed"] = Feed(given["feed"], given["files_per_batch"], given["interval"], given["state_partitions"])
     arguments = {parameter.name: given[parameter.name] for parameter in _parameters(given["job"])}

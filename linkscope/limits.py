@@ -19,8 +19,8 @@ class Limit(NamedTuple):
 # A narrow table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.linkscope.broadcastRows", 1_000_000)
 
-# A join key or a contracted graph with more rows than this is spread over several tasks.
+# A join key, a node or a contracted graph with more rows than this is spread over several tasks.
 TASK_ROWS = Limit("spark.linkscope.taskRows", 500_000)
 
-# The neighbors of a node with a higher degree than this are never sorted as one list.
+# An adjacency list that is longer than this is sorted in pages.
 LIST_LENGTH = Limit("spark.linkscope.listLength", 10_000)

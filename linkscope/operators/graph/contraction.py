@@ -10,7 +10,9 @@ it is finished inside a task, and the labels are passed back down the levels.
 Every level is stored on shared storage, so a lost executor costs only its share of one step.
 """
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,40 +24,33 @@ from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, u
 from linkscope.operators.joins import attach, lookup
 from linkscope.storage.scratch import Stored, save, store
 
-# Electing by id is given up once more than this share of the nodes would stay on as leaders.
+logger = logging.getLogger(__name__)
+
+# Choosing by id is given up once more than this share of the nodes would stay on as leaders.
 _MOST_SURVIVORS = 0.75
 
 
-def contract(
-    edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS
-) -> DataFrame:
-    """Each ``node`` with its ``degree`` and the smallest id connected to it, as ``component``.
+class _Level(NamedTuple):
+    """The ``leader`` and ``degree`` of each node of a level, and how the leaders were chosen."""
+
+    leaders: Stored
+    by_lot: bool
 
-    ``edges`` is read twice, so store it first if it is costly to compute.
-    """
-    edges = complete_edges(edges, by)
-    levels: list[Stored] = []
-    first_by_lot = remaining = None
-    while remaining is None or not _is_small(remaining, by):
-        if len(levels) >= max_iterations:
-            raise NotConverged(max_iterations)
-        leaders = _elect_smallest(edges, by) if first_by_lot is None else None
-        if leaders is None:
-            first_by_lot = len(levels) if first_by_lot is None else first_by_lot
-            leaders = _elect_by_lot(edges, by, seed=len(levels))
-        between = rename_ends(edges, leaders, by).where("src != dst")
-        previous, remaining = remaining, store(undirected(between, by).distinct())
-        if previous:
-            previous.discard()
-        levels.append(leaders)
-        edges = remaining.frame
 
-    labels, label_rows = _finish(edges, by), min(2 * remaining.rows, levels[-1].rows)
-    for depth, leaders in reversed(list(enumerate(levels))):
+def contract(edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Each ``node`` with the smallest id connected to it, as ``component``, and its ``degree``.
+
+    ``edges`` is read more than once, so store it first if it is costly to compute.
+    """
+    levels, remaining = _shrink(complete_edges(edges, by), by, max_iterations)
+    labels, label_rows = _finish(remaining.frame, by), min(2 * remaining.rows, levels[-1].leaders.rows)
+    while levels:
+        leaders, by_lot = levels.pop()
         labels, label_rows = _inherit(leaders, labels, label_rows, by), leaders.rows
-        if depth == first_by_lot:
+        # A component's smallest id survives every level by id, so it is among the first to draw lots.
+        if by_lot and not (levels and levels[-1].by_lot):
             labels = _name_by_smallest(save(labels), by)
-        elif depth:
+        if levels:
             labels = save(labels)
     return labels
 
@@ -68,7 +63,7 @@ def label_counted(edges: DataFrame, edge_rows: int, by: Sequence[str] = ()) -> D
     """
     if edge_rows <= TASK_ROWS.of(edges.sparkSession):
         return _finish(edges.select(*by, "src", "dst"), by)
-    return contract(store(edges).frame, by).drop("degree")
+    return contract(save(edges), by).drop("degree")
 
 
 def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +81,42 @@ def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> Da
     return edges.select(*columns)
 
 
-def _elect(edges: DataFrame, by: Sequence[str], leader: str) -> DataFrame:
+def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> tuple[list[_Level], Stored]:
+    """Contract until every graph is small. Returns the levels and the edges that remain."""
+    levels: list[_Level] = []
+    previous = None
+    while len(levels) < max_levels:
+        level = _next_level(edges, by, levels)
+        levels.append(level)
+        between = rename_ends(edges, level.leaders, by).where("src != dst")
+        remaining = store(undirected(between, by).distinct())
+        logger.info("level %d: %d nodes, %d edges left", len(levels), level.leaders.rows, remaining.rows)
+        if previous:
+            previous.discard()
+        if _is_small(remaining, by):
+            return levels, remaining
+        previous, edges = remaining, remaining.frame
+    raise NotConverged(max_levels)
+
+
+def _next_level(edges: DataFrame, by: Sequence[str], earlier: Sequence[_Level]) -> _Level:
+    """Choose leaders by id for as long as that makes headway, and by lot from then on."""
+    if not (earlier and earlier[-1].by_lot):
+        leaders = store(
+            _choose_leaders(edges, by, "least(node, min(neighbor))"),
+            survivors=f"approx_count_distinct(xxhash64({', '.join([*by, 'leader'])}))",
+            edges="coalesce(sum(degree) div 2, 0)",
+        )
+        is_last = leaders.totals["edges"] <= TASK_ROWS.of(edges.sparkSession)
+        if is_last or leaders.totals["survivors"] <= _MOST_SURVIVORS * leaders.rows:
+            return _Level(leaders, by_lot=False)
+        leaders.discard()
+    own_lot, lot = (f"xxhash64({len(earlier)}, {name})" for name in ("node", "neighbor"))
+    lowest_lot = f"if({own_lot} < min({lot}), node, min_by(neighbor, {lot}))"
+    return _Level(store(_choose_leaders(edges, by, lowest_lot)), by_lot=True)
+
+
+def _choose_leaders(edges: DataFrame, by: Sequence[str], leader: str) -> DataFrame:
     return (
         neighbor_rows(edges, by)
         .groupBy(*by, "node")
@@ -94,25 +124,6 @@ def _elect(edges: DataFrame, by: Sequence[str], leader: str) -> DataFrame:
     )
 
 
-def _elect_smallest(edges: DataFrame, by: Sequence[str]) -> Stored | None:
-    """Leaders by id, or None if there would be too many of them to make headway."""
-    leaders = store(
-        _elect(edges, by, "least(node, min(neighbor))"),
-        elected=f"approx_count_distinct(xxhash64({', '.join([*by, 'leader'])}))",
-        edges="coalesce(sum(degree) div 2, 0)",
-    )
-    is_large = leaders.totals["edges"] > TASK_ROWS.of(edges.sparkSession)
-    if is_large and leaders.totals["elected"] > _MOST_SURVIVORS * leaders.rows:
-        leaders.discard()
-        return None
-    return leaders
-
-
-def _elect_by_lot(edges: DataFrame, by: Sequence[str], seed: int) -> Stored:
-    lot = f"xxhash64({seed}, neighbor)"
-    return store(_elect(edges, by, f"if(xxhash64({seed}, node) < min({lot}), node, min_by(neighbor, {lot}))"))
-
-
 def _is_small(edges: Stored, by: Sequence[str]) -> bool:
     """Whether every graph has few enough edges for one task."""
     limit = TASK_ROWS.of(edges.frame.sparkSession)

@@ -8,6 +8,7 @@ The pairs can swell to many times the edges on the way. Use this method to study
 contraction when only the labels matter.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -15,18 +16,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.limits import BROADCAST_ROWS
+from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
 from linkscope.operators.graph import reducers
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import dedup_pairs, distinct_nodes, min_neighbors, undirected
 from linkscope.operators.rows import count_up
 from linkscope.storage.scratch import Stored, store
 
+logger = logging.getLogger(__name__)
+
 REDUCERS = ("min", "sorted", "zip")
 DEDUPS = ("distinct", "group")
 
-_GROUP_SALTS = 1024
-
 
 @dataclass(frozen=True)
 class Iteration:
@@ -111,12 +112,12 @@ class Propagation:
             raise NotConverged(self.max_iterations)
         pair = [*self.by, "src", "dst"]
         if self.dedup == "group":
-            # Without the salt, all the copies of a hub's pair would meet in one task.
-            emitted = emitted.selectExpr("*", f"spark_partition_id() % {_GROUP_SALTS} AS salt")
-            emitted = emitted.repartition(*pair, "salt")
+            emitted = _shuffle_copies(emitted, pair, most_copies=2 * previous.pairs.rows)
         distinct = emitted.groupBy(*pair).agg(F.expr("sum(new_copies) AS new_copies"))
         pairs = store(distinct, path, new_pairs="coalesce(sum(new_copies), 0)")
-        return Iteration(previous.number + 1, pairs, min(previous.most_emitters, pairs.rows))
+        done = Iteration(previous.number + 1, pairs, min(previous.most_emitters, pairs.rows))
+        logger.info("iteration %d: %d new pairs, %d pairs left", done.number, done.new_pairs, pairs.rows)
+        return done
 
 
 def count_new_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -146,3 +147,11 @@ def labels_from_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()
     keys = [*by, "node"]
     matched = distinct_nodes(edges, by).join(pairs.withColumnRenamed("src", "node"), keys, "left")
     return matched.selectExpr(*keys, "coalesce(dst, node) AS component")
+
+
+def _shuffle_copies(emitted: DataFrame, pair: Sequence[str], most_copies: int) -> DataFrame:
+    """Bring the copies of each pair together, in as many tasks as a hub's pair could need."""
+    salts = 1 + most_copies // TASK_ROWS.of(emitted.sparkSession)
+    if salts == 1:
+        return emitted.repartition(*pair)
+    return emitted.selectExpr("*", f"spark_partition_id() % {salts} AS salt").repartition(*pair, "salt")

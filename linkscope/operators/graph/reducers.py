@@ -6,7 +6,7 @@ one copy of ``m`` aside, a new pair ``(v, m)`` for each remaining neighbor ``v``
 
 The three reducers give the same rows. ``min`` joins neighbors to an aggregated minimum, ``sorted``
 sorts them in a window, and ``zip`` gathers them in an array. Only a join can split a node over
-tasks, so hubs always take that way.
+tasks, so a node with more neighbors than one task should hold always takes that way.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.limits import LIST_LENGTH
+from linkscope.limits import TASK_ROWS
 from linkscope.operators.graph.neighbors import min_neighbors, neighbor_rows
 from linkscope.operators.joins import lookup
 
@@ -46,13 +46,15 @@ def emit_for_repeats(
 
 def emit_from_lists(pairs: DataFrame, by: Sequence[str], reducer: str, pair_count: int) -> DataFrame:
     """What the ``sorted`` or ``zip`` reducer emits for at most ``pair_count`` distinct ``pairs``."""
-    length = LIST_LENGTH.of(pairs.sparkSession)
-    hubs = min_neighbors(pairs, by).where(f"degree > {length}")
-    most_hubs = 2 * pair_count // length
+    emit_lists = {"sorted": _emit_by_sort, "zip": _emit_by_array}[reducer]
+    longest = TASK_ROWS.of(pairs.sparkSession)
+    most_hubs = 2 * pair_count // longest
+    if not most_hubs:
+        return emit_lists(neighbor_rows(pairs, by), by)
+    hubs = min_neighbors(pairs, by).where(f"degree > {longest}")
     marked = lookup(neighbor_rows(pairs, by), hubs, [*by, "node"], "left", table_rows=most_hubs)
     of_others = marked.where("emits IS NULL").select(*by, "node", "neighbor")
-    from_lists = {"sorted": _emit_by_sort, "zip": _emit_by_array}[reducer](of_others, by)
-    return from_lists.union(_emitted(marked.where("emits"), by))
+    return emit_lists(of_others, by).union(_emitted(marked.where("emits"), by))
 
 
 def _emit_by_sort(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:

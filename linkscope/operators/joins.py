@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
-from linkscope.storage.scratch import store
+from linkscope.storage.scratch import Stored, store
 
-# Bounds the broadcast list of salted keys. A key that does not make the list has less than this
-# share of the rows, and is joined in the ordinary way.
+# Bounds the broadcast list of salted keys. A key that does not make the list has less than one part
+# in this many of the rows, and is joined in the ordinary way.
 _SALTED_KEYS = 100_000
 
 # How many rows of a key that just fills a task are expected in the sample that finds hot keys.
@@ -52,17 +52,7 @@ def lookup(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if table_rows <= hashable_rows * partitions else "merge"
 
-    task_rows = TASK_ROWS.of(spark)
-    if key_counts is None:
-        share = min(1.0, _SAMPLED_PER_TASK / task_rows)
-        sample = rows.select(*on).sample(share)
-        key_counts = sample.groupBy(*on).agg((F.count("*") / share).alias("count"))
-    hot = store(
-        key_counts.where(f"count > {task_rows}")
-        .orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .selectExpr(*on, f"int(ceil(count / {task_rows})) AS salts")
-    )
+    hot = _hot_keys(rows, on, key_counts)
     if not hot.rows:
         return rows.join(table.hint(strategy), on, how)
 
@@ -76,3 +66,17 @@ def lookup(
     scattered = salted(rows, f"if({matches_nothing}, {spread}, coalesce(pmod({spread}, salts), 0))")
     repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return scattered.join(repeated.hint(strategy), [*on, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None) -> Stored:
+    """The keys with more rows than one task should take, and how many ``salts`` each needs."""
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    if key_counts is None:
+        share = min(1.0, _SAMPLED_PER_TASK / task_rows)
+        key_counts = rows.select(*on).sample(share).groupBy(*on).agg((F.count("*") / share).alias("count"))
+    return store(
+        key_counts.where(f"count > {task_rows}")
+        .orderBy(F.desc("count"))
+        .limit(_SALTED_KEYS)
+        .selectExpr(*on, f"int(ceil(count / {task_rows})) AS salts")
+    )

@@ -14,6 +14,14 @@ from linkscope.storage.scratch import scratch_scope
 
 _POLL_SECONDS = 1
 
+# Without a watermark state only grows, so it lives on disk and each batch saves just its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,7 +57,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            with _shuffle_partitions(spark, self.state_partitions or spark.sparkContext.defaultParallelism):
+            with _state_settings(spark, self.state_partitions):
                 for name, writer in writers.items():
                     checkpointed = writer.option("checkpointLocation", f"{checkpoint_path}/{name}")
                     running.append(checkpointed.trigger(**trigger).start())
@@ -88,12 +96,18 @@ def upserting(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the setting for a moment. A stream copies the session's settings when it starts."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, count)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings for a moment. A stream copies them when it starts."""
+    wanted = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    wanted["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

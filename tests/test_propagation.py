@@ -65,6 +65,12 @@ def test_known_traces(spark, name):
     assert counts(trace_iterations(edge_table(spark, edges)).log) == expected
 
 
+@pytest.mark.parametrize("method", [Propagation("min", "distinct"), Propagation("sorted", "group")])
+def test_plans_for_large_data_give_the_true_trace(spark, large_data_plans, method):
+    edges = [(60, leaf) for leaf in range(120)] + [(60, 0)] * 50 + [(200, 201), (5, 5)]
+    assert counts(trace_iterations(edge_table(spark, edges), method).log) == true_trace(edges)
+
+
 def test_graphs_that_run_together_stop_one_by_one(spark):
     graphs = {name: edges for name, (edges, _) in KNOWN_TRACES.items()}
     graphs["a path"] = [(node, node + 1) for node in range(1, 16)]

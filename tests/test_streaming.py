@@ -1,5 +1,6 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 import pytest
@@ -96,3 +97,27 @@ def test_a_late_earlier_step_does_not_replace_the_status(follow):
         (1, 2, 5, "ded_reduce", 0, None, 5, True),
         (2, 2, 2, "ded_reduce", None, None, 1, False),
     ]
+
+
+def test_a_feed_with_an_interval_is_followed_until_it_is_stopped(spark, tmp_path):
+    status = KeyedTable(spark, f"{tmp_path}/out/table", runs.STATUS_TABLE_SCHEMA, ["run_id"])
+    feed = Feed(f"{tmp_path}/feed", interval="100 milliseconds", state_partitions=2)
+    settings = spark.conf.getAll
+    (tmp_path / "feed").mkdir()
+
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(runs.stream_run_progress, spark, feed, f"{tmp_path}/out")
+        try:
+            for run_id in (1, 2):
+                step = {"run_id": run_id, "step_no": 0, "command": "start", "end_of_command": at(0)}
+                table(spark, "run_steps", [step]).write.parquet(f"{feed.path}/{run_id}")
+                deadline = time.monotonic() + 120
+                while status.read().count() < run_id:
+                    assert not following.done() and time.monotonic() < deadline
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert rows(following.result().select("run_id", "steps")) == [(1, 1), (2, 1)]
+    assert sorted(path.name for path in (tmp_path / "out/checkpoint/status/state/0").glob("[0-9]")) == ["0", "1"]
+    assert spark.conf.getAll == settings
