@@ -29,6 +29,7 @@ JOBS = (
     components.label_edge_lists,
     components.label_edge_csv,
     components.update_labels,
+    components.import_edge_lists,
     components.export_edge_list,
     components.export_largest_component,
     resumable.label_graph_resumably,

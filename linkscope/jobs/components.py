@@ -90,6 +90,14 @@ def update_labels(spark: SparkSession, edges_path: str, table_path: str) -> Data
     return compare_labels(before, table.read())
 
 
+def import_edge_lists(
+    spark: SparkSession, input_paths: Paths, output_path: str, *, strict: bool = False
+) -> DataFrame:
+    """Turn edge-list text files into one Parquet table of ``edges``, with bad lines in ``quarantine``."""
+    edges = read_edge_list(spark, input_paths, strict=strict, quarantine_path=f"{output_path}/quarantine")
+    return save(edges, f"{output_path}/edges")
+
+
 def export_edge_list(spark: SparkSession, edges_path: str, output_path: str) -> None:
     """Write a Parquet table of edges as a tab-separated edge list with a header."""
     _export(complete_edges(read_table(spark, edges_path, "graph_edges")), output_path, edges_path)

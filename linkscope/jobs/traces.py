@@ -18,15 +18,18 @@ def log_graph_run(
     *,
     reducer: str = "min",
     steps: bool = False,
+    by_cores: bool = False,
 ) -> DataFrame:
     """Log a run on a Parquet table of edges, by iteration or with ``steps`` by step.
 
-    Writes ``run_log`` as CSV and the final ``pairs`` as Parquet.
+    Writes ``run_log`` as CSV and the final ``pairs`` as Parquet. With ``by_cores`` the log names
+    the number of cores instead of the reducer, for comparing clusters of different sizes.
     """
     edges = read_table(spark, edges_path, "graph_edges")
     trace = (trace_steps if steps else trace_iterations)(edges, Propagation(reducer))
-    log = trace.log.withColumns({"filename": F.lit(edges_path), "algo_type": F.lit(reducer)})
-    write_run_log(log, f"{output_path}/run_log")
+    setting = {"filename": edges_path, "algo_type": reducer, "nb_cores": spark.sparkContext.defaultParallelism}
+    log = trace.log.withColumns({name: F.lit(value) for name, value in setting.items()})
+    write_run_log(log, f"{output_path}/run_log", "cores" if by_cores else "variant")
     trace.pairs.write.parquet(f"{output_path}/pairs")
     return log
 

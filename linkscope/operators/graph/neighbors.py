@@ -88,12 +88,11 @@ def _short_lists_and_hub_pages(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         lookup(neighbor_rows(edges), hubs.frame, ["node"], how, table_rows=hubs.rows)
         for how in ("left_anti", "left_semi")
     )
-    # Ordering by the input partition too lets the copies of one edge fall into several slices.
-    numbered = with_row_numbers(
-        hub_rows.withColumn("origin", F.spark_partition_id()), ["node"], ["neighbor", "origin"], "nth"
-    )
     ascending = F.expr("sort_array(collect_list(neighbor)) AS neighbors")
-    return (
-        plain_rows.groupBy("node").agg(ascending),
-        numbered.groupBy("node", F.expr(f"(nth - 1) div {length} AS page")).agg(ascending),
-    )
+    short_lists = plain_rows.repartition("node").groupBy("node").agg(ascending)
+    if not hubs.rows:
+        return short_lists, short_lists.limit(0).selectExpr("node", "0L AS page", "neighbors")
+    # Ordering by the input partition too lets the copies of one edge fall into several slices.
+    hub_rows = hub_rows.withColumn("origin", F.spark_partition_id())
+    numbered = with_row_numbers(hub_rows, ["node"], ["neighbor", "origin"], "nth")
+    return short_lists, numbered.groupBy("node", F.expr(f"(nth - 1) div {length} AS page")).agg(ascending)

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An iteration runs the same code as the one before, as long as that is still cached.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Row counts come back over the listener bus, which drops events when its queue is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

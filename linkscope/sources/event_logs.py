@@ -40,7 +40,7 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
         context.hadoopConfiguration(),
     )
     writer.start()
-    context.addSparkListener(writer)
+    context.listenerBus().addToEventLogQueue(writer)
     try:
         yield
         context.listenerBus().waitUntilEmpty()

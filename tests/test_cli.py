@@ -1,7 +1,9 @@
+import csv
+
 import pytest
 
 from linkscope.cli import JOBS, build_parser, main
-from tests.support import rows, table
+from tests.support import part_lines, rows, table, write_files
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -19,6 +21,15 @@ def test_a_graph_is_generated_and_labelled_from_the_command_line(spark, tmp_path
     assert labels == [(node, 1) for node in range(1, len(labels) + 1)]
 
 
+def test_a_text_file_is_imported_and_its_run_logged_by_cores(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"g.txt": ["# one edge", "1 2"]})
+    main(["import-edge-lists", folder, f"{tmp_path}/graph"], spark)
+    main(["log-graph-run", f"{tmp_path}/graph/edges", f"{tmp_path}/run", "--by-cores"], spark)
+    logged = [(row["nb_cores"], row["length"]) for row in csv.DictReader(part_lines(tmp_path / "run/run_log"))]
+    cores = str(spark.sparkContext.defaultParallelism)
+    assert logged == [(cores, "0"), (cores, "1")]
+
+
 def test_a_stream_takes_its_feed_from_the_command_line(spark, tmp_path):
     arrivals = [{"src": 1, "dst": 2}, {"src": 2, "dst": 3}]
     table(spark, "edge_arrivals", arrivals).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/feed")
