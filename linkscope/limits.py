@@ -1,4 +1,4 @@
-"""Sizes at which an operator changes plan. They affect speed and memory, never results."""
+"""Sizes at which an operator changes plan. They never change a label or a count."""
 
 from typing import NamedTuple
 

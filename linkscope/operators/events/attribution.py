@@ -60,7 +60,7 @@ def inputs_by_property(events: DataFrame, key: str) -> DataFrame:
 
     DataFrame scans do not name their RDDs after files, so such jobs must be tagged when they run.
     """
-    filename = F.try_element_at("properties", F.lit(key)).alias("filename")
+    filename = tables.job_property(key).alias("filename")
     return tables.finished_jobs(events).select("app_id", "job_id", filename).dropna()
 
 

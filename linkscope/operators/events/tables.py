@@ -13,6 +13,18 @@ from linkscope.operators.ordering import first_per_key
 
 JOB_DESCRIPTION = "spark.job.description"
 
+_JOB_COLUMNS = (
+    "app_id",
+    "job_id",
+    "submission_time",
+    "completion_time",
+    "duration",
+    "stage_ids",
+    "job_result",
+    "error_message",
+    "description",
+)
+
 
 def with_duration(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Turn two columns of epoch milliseconds into instants, and add the ``duration`` in seconds."""
@@ -48,23 +60,16 @@ def finished_jobs(events: DataFrame) -> DataFrame:
 
 
 def jobs(events: DataFrame, properties: Sequence[str] = ()) -> DataFrame:
-    """Finished jobs with their times and result, and a column for each key in ``properties``.
-
-    Column names ignore case, so a key that would clash with an earlier column gets a trailing
-    underscore.
-    """
+    """Finished jobs with their times, result and description, and a column per key in ``properties``."""
     timed = with_duration(finished_jobs(events), "submission_time", "completion_time")
-    columns = ["app_id", "job_id", "submission_time", "completion_time", "duration"]
-    columns += ["stage_ids", "job_result", "error_message", "description"]
-    timed = timed.withColumn("description", F.try_element_at("properties", F.lit(JOB_DESCRIPTION)))
-    taken = {*columns, "filename", "input", "table"}
-    for key in dict.fromkeys(properties):
-        name = key
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append(F.try_element_at("properties", F.lit(key)).alias(name))
-    return timed.select(*columns)
+    return timed.withColumn("description", job_property(JOB_DESCRIPTION)).select(
+        *_JOB_COLUMNS, *(job_property(key).alias(name) for key, name in _column_names(properties).items())
+    )
+
+
+def job_property(key: str) -> Column:
+    """A job's value for the property ``key``, in which dots are ordinary characters."""
+    return F.try_element_at("properties", F.lit(key))
 
 
 def job_properties(events: DataFrame) -> DataFrame:
@@ -146,6 +151,21 @@ def stage_metric_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def _column_names(keys: Sequence[str]) -> dict[str, str]:
+    """A column name for each property key.
+
+    Column names ignore case, so a key gets trailing underscores until it differs from the earlier
+    keys, from a job's own columns and from the two that an export adds.
+    """
+    taken = {*_JOB_COLUMNS, "filename", "input"}
+    names = {key: key for key in keys}
+    for key in names:
+        while names[key].lower() in taken:
+            names[key] += "_"
+        taken.add(names[key].lower())
+    return names
+
+
 def _ended_tasks(events: DataFrame) -> DataFrame:
     return first_per_key(of_kind(events, TASK_END).where("task_id IS NOT NULL"), ["app_id", "task_id"])
 

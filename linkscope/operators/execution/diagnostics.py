@@ -13,7 +13,7 @@ _STAGE = ["app_id", "stage_id"]
 _JOB = ["app_id", "job_id"]
 
 # The rank of an estimated quantile is off by at most 1 / accuracy of the tasks.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def timed_tasks(tasks: DataFrame, *columns: str) -> DataFrame:

@@ -11,6 +11,7 @@ from linkscope.operators.graph.incremental import label_changes
 from linkscope.operators.graph.neighbors import complete_edges, degrees, neighbor_rows, undirected
 from linkscope.operators.joins import lookup
 from linkscope.operators.ordering import with_running_totals
+from linkscope.operators.parallel import task_count
 from linkscope.storage.scratch import save, store
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB per sketch.
@@ -127,7 +128,9 @@ def hub_nodes(edges: DataFrame, min_share: float = 0.002) -> DataFrame:
     second scan counts just those, so the edges are never shuffled.
     """
     ends = neighbor_rows(edges).select("node")
-    candidates = ends.freqItems(["node"], min_share / 2).selectExpr("explode(node_freqItems) AS hub")
+    # One task merges the sketches of all the others, so their number must not follow the input.
+    sketch = ends.coalesce(task_count(edges.sparkSession)).freqItems(["node"], min_share / 2)
+    candidates = sketch.selectExpr("explode(node_freqItems) AS hub")
     counts = store(
         ends.join(F.broadcast(candidates), F.expr("node = hub"), "left").groupBy("hub").count(),
         ends="coalesce(sum(count), 0)",

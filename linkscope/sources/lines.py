@@ -14,11 +14,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators.joins import lookup
+from linkscope.operators.parallel import task_count
 from linkscope.operators.rows import small_table
+from linkscope.session import temporary_settings
 from linkscope.storage import files
 
 Paths = str | Sequence[str]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _PART = re.compile(r"(?:part-|events_)([0-9]+)(?:[-_].*)?")
 _PARTITION = re.compile(r"\w+=([^/]*)")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,7 +47,9 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def open_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
     """List the files under ``paths`` once, for both their names and their lines."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    # Spark would start a task for every subfolder, which costs far more than listing it.
+    with temporary_settings(spark, {_LISTING_TASKS: task_count(spark)}):
+        scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     lines = scan.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",

@@ -1,13 +1,13 @@
 """Follow a folder of Parquet files, and hand each batch of new rows to a function."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkscope.functions.kernels import merge_copies
+from linkscope.session import temporary_settings
 from linkscope.sources.tables import SCHEMAS
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.storage.scratch import scratch_scope
@@ -57,7 +57,8 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            with _state_settings(spark, self.state_partitions):
+            # A stream copies the settings of the session when it starts.
+            with temporary_settings(spark, self._state_settings(spark)):
                 for name, writer in writers.items():
                     checkpointed = writer.option("checkpointLocation", f"{checkpoint_path}/{name}")
                     running.append(checkpointed.trigger(**trigger).start())
@@ -67,6 +68,11 @@ class Feed:
             for query in running:
                 query.stop()
 
+    def _state_settings(self, spark: SparkSession) -> dict[str, object]:
+        unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        return unset | {"spark.sql.shuffle.partitions": partitions}
+
 
 def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Each row once, across all batches. Rows that are equal in ``key`` must be copies.
@@ -93,21 +99,3 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
 def upserting(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the changed rows of a streaming aggregate to ``table``."""
     return each_batch(stream, lambda changed, _: table.upsert(changed))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's settings for a moment. A stream copies them when it starts."""
-    wanted = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    wanted["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

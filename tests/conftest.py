@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from linkscope.limits import BROADCAST_ROWS, LIST_LENGTH, TASK_ROWS
-from linkscope.session import build_session
+from linkscope.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,19 +31,8 @@ def data_dir():
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture
