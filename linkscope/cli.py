@@ -68,7 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=text.partition("\n")[0], description=text
+            job.__name__.replace("_", "-"),
+            help=text.partition("\n")[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in _parameters(job):

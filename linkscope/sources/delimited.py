@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # The default is the NUL character, which would then vanish in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -8,7 +8,7 @@ therefore replaces all tables at once. Within a version each table has a folder,
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,9 @@ from linkscope.storage.versions import Versions
 
 SEPARATOR = ";"
 
+# File systems allow 255 bytes in a name, and escaping turns a special character into three.
+_LONGEST_FOLDER_NAME = 240
+
 EXECUTION_SCHEMAS = {
     "jobs": (
         "app_id STRING, job_id BIGINT, submission_time TIMESTAMP, completion_time TIMESTAMP, "
@@ -56,6 +59,13 @@ def _schema(name: str, extra_columns: list[str]) -> StructType:
     return StructType([*StructType.fromDDL(EXECUTION_SCHEMAS[name]), *extras])
 
 
+def _folder_name(name: Column) -> Column:
+    """``name``, or its start and a digest if it is too long. The rows keep the whole name."""
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[^\w.-]"))
+    shortened = F.concat_ws("-", F.substring(name, 1, 48), F.md5(name))
+    return F.when(escaped_bytes <= _LONGEST_FOLDER_NAME, name).otherwise(shortened)
+
+
 def write_execution_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -78,7 +88,7 @@ def write_execution_tables(
         extra_columns = [column for column in tables[name].columns if column not in declared]
         rows = tables[name].to(_schema(name, extra_columns))
         if by_input:
-            rows = rows.withColumn("input", F.concat("filename", F.lit(comment)))
+            rows = rows.withColumn("input", _folder_name(F.concat("filename", F.lit(comment))))
             rows = grouped_for_writing(rows, "input", *declared[:2])
         write_delimited(rows, f"{folder}/{name}", SEPARATOR, ["input"] if by_input else [])
         return extra_columns

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from linkscope.jobs.event_logs import count_events, export_event_logs, load_event_lines
@@ -38,6 +40,14 @@ def test_an_export_is_split_by_input_and_replaced_by_a_rerun(spark, tmp_path):
     assert rows(rerun) == [("app-2", "dbfs:/any", 1, 0, 0, 0, 0)]
 
 
+def test_an_input_whose_name_is_too_long_for_a_folder_is_still_exported(spark, tmp_path):
+    names = ["x" * 240, "x" * 300 + "1", "x" * 300 + "2", "[]" * 60, "连" * 100]
+    jobs = table(spark, "log_jobs", [{"app_id": 1, "job_id": 0, "filename": name} for name in names])
+    write_execution_tables(spark, {"jobs": jobs}, str(tmp_path), by_input=True)
+    assert len(list(tmp_path.glob("*/jobs/input=*"))) == len(names)
+    assert rows(read_execution_tables(spark, str(tmp_path))["jobs"].select("filename")) == sorted(zip(names))
+
+
 def test_reading_where_nothing_was_exported_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_execution_tables(spark, str(tmp_path))
@@ -47,6 +57,8 @@ def test_exported_values_read_back_unchanged(spark, tmp_path):
     # Text made up for the test, to trip a CSV reader in as many ways as possible.
     texts = ["a\nb", "a\r\nb", "\r", "\n", ' "x";y ', '"', '""', "\\", '\\"', "c:\\d\\"]
     texts += ["#", " ", "\t", "é连🙂", "null", "\0"]
+    draw = random.Random(0)
+    texts += ["".join(draw.choices(texts, k=draw.randint(2, 5))) for _ in range(2_000)]
     lists = [[], None, [3, None, -1]]
     records = [
         {"app_id": 1, "stage_id": n, "details": text, "parent_ids": lists[n % 3], "submission_time": at(n * 1e-6)}
