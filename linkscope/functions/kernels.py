@@ -6,7 +6,6 @@ from fractions import Fraction
 from itertools import groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -20,23 +19,6 @@ _SHORTCUT_TARGETS = 64
 _BATCH_ROWS = 10_000
 
 
-def label_small_graph(edges: pa.Table) -> pa.Table:
-    """Replace a graph's edges by one edge from every node to the smallest id connected to it."""
-    both_ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    ids, ends = np.unique(both_ends, return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(ids))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    first_row = np.zeros(len(ids), dtype=np.int32)
-    columns = {name: edges[name].take(first_row) for name in edges.column_names}
-    return pa.table({**columns, "src": ids, "dst": ids[root]})
-
-
 def merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep one of the equal rows within each batch."""
     for batch in batches:

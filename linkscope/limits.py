@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
-    """A row count that the Spark setting ``key`` can override."""
+    """A size that the Spark setting ``key`` can override."""
 
     key: str
     default: int
@@ -19,7 +19,10 @@ class Limit(NamedTuple):
 # A narrow table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.linkscope.broadcastRows", 1_000_000)
 
-# A join key, a node or a contracted graph with more rows than this is spread over several tasks.
+# So is a table whose texts and lists take more bytes than this.
+BROADCAST_BYTES = Limit("spark.linkscope.broadcastBytes", 32 * 2**20)
+
+# A join key or a node with more rows than this is spread over several tasks.
 TASK_ROWS = Limit("spark.linkscope.taskRows", 500_000)
 
 # An adjacency list that is longer than this is sorted in pages.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linkscope.operators.graph.contraction import contract
 from linkscope.operators.graph.convergence import MAX_ITERATIONS
 from linkscope.operators.graph.propagation import Propagation, labels_from_pairs
-from linkscope.operators.joins import attach
-from linkscope.storage.scratch import save
+from linkscope.operators.joins import attach, lookup
+from linkscope.storage.scratch import save, store
 
 
 def connected_components(
@@ -55,5 +55,6 @@ def shared_group_components(members: DataFrame, group: str, item: str) -> DataFr
     smallest = members.groupBy(group).agg(F.expr("min(src) AS dst"))
     links = attach(members, smallest, [group]).where("src != dst").select("src", "dst")
     labels = save(connected_components(save(links)))
-    sizes = labels.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return attach(labels, sizes, ["component"])
+    sizes = store(labels.groupBy("component").count())
+    counted = lookup(labels, sizes.frame, ["component"], table_rows=sizes.rows, key_counts=sizes.frame)
+    return counted.selectExpr("node", "component", "count AS component_size")

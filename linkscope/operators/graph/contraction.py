@@ -4,8 +4,7 @@ Every node joins a leader among itself and its neighbors, and the edges are rewr
 leaders, so the graph never grows. The leader is the smallest id, which shrinks most graphs fastest.
 Where it does not, as on a path with rising ids, leaders are drawn by lot instead, and each level is
 then expected to remove a constant share of the nodes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). Once what is left of each graph is counted and found small,
-it is finished inside a task, and the labels are passed back down the levels.
+connected component analysis", 2020). When no edge is left, the labels are passed back down the levels.
 
 Every level is stored on shared storage, so a lost executor costs only its share of one step.
 """
@@ -17,11 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.functions.kernels import label_small_graph
-from linkscope.limits import TASK_ROWS
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, undirected
-from linkscope.operators.joins import attach, lookup
+from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import Stored, save, store
 
 logger = logging.getLogger(__name__)
@@ -42,30 +39,17 @@ def contract(edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX
 
     ``edges`` is read more than once, so store it first if it is costly to compute.
     """
-    levels, remaining = _shrink(complete_edges(edges, by), by, max_iterations)
-    labels, label_rows = _finish(remaining.frame, by), min(2 * remaining.rows, levels[-1].leaders.rows)
+    levels = _shrink(complete_edges(edges, by), by, max_iterations)
+    labels, label_rows = None, 0
     while levels:
         leaders, by_lot = levels.pop()
         labels, label_rows = _inherit(leaders, labels, label_rows, by), leaders.rows
         # A component's smallest id survives every level by id, so it is among the first to draw lots.
         if by_lot and not (levels and levels[-1].by_lot):
             labels = _name_by_smallest(save(labels), by)
-        if levels:
-            labels = save(labels)
     return labels
 
 
-def label_counted(edges: DataFrame, edge_rows: int, by: Sequence[str] = ()) -> DataFrame:
-    """``node`` and ``component`` for graphs of at most ``edge_rows`` complete edges each.
-
-    Meant for the links that an increment adds between components, which are often too few to be
-    worth contracting.
-    """
-    if edge_rows <= TASK_ROWS.of(edges.sparkSession):
-        return _finish(edges.select(*by, "src", "dst"), by)
-    return contract(save(edges), by).drop("degree")
-
-
 def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> DataFrame:
     """Replace both ends of every edge by their leaders.
 
@@ -81,8 +65,8 @@ def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> Da
     return edges.select(*columns)
 
 
-def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> tuple[list[_Level], Stored]:
-    """Contract until every graph is small. Returns the levels and the edges that remain."""
+def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> list[_Level]:
+    """Contract until no edge is left."""
     levels: list[_Level] = []
     previous = None
     while len(levels) < max_levels:
@@ -93,8 +77,8 @@ def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> tuple[list[
         logger.info("level %d: %d nodes, %d edges left", len(levels), level.leaders.rows, remaining.rows)
         if previous:
             previous.discard()
-        if _is_small(remaining, by):
-            return levels, remaining
+        if not remaining.rows:
+            return levels
         previous, edges = remaining, remaining.frame
     raise NotConverged(max_levels)
 
@@ -105,10 +89,8 @@ def _next_level(edges: DataFrame, by: Sequence[str], earlier: Sequence[_Level])
         leaders = store(
             _choose_leaders(edges, by, "least(node, min(neighbor))"),
             survivors=f"approx_count_distinct(xxhash64({', '.join([*by, 'leader'])}))",
-            edges="coalesce(sum(degree) div 2, 0)",
         )
-        is_last = leaders.totals["edges"] <= TASK_ROWS.of(edges.sparkSession)
-        if is_last or leaders.totals["survivors"] <= _MOST_SURVIVORS * leaders.rows:
+        if leaders.totals["survivors"] <= _MOST_SURVIVORS * leaders.rows:
             return _Level(leaders, by_lot=False)
         leaders.discard()
     own_lot, lot = (f"xxhash64({len(earlier)}, {name})" for name in ("node", "neighbor"))
@@ -124,27 +106,17 @@ def _choose_leaders(edges: DataFrame, by: Sequence[str], leader: str) -> DataFra
     )
 
 
-def _is_small(edges: Stored, by: Sequence[str]) -> bool:
-    """Whether every graph has few enough edges for one task."""
-    limit = TASK_ROWS.of(edges.frame.sparkSession)
-    if edges.rows <= limit:
-        return True
-    return bool(by) and edges.frame.groupBy(*by).count().where(f"count > {limit}").isEmpty()
-
-
-def _finish(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    stars = edges.groupBy(*by).applyInArrow(label_small_graph, edges.schema)
-    return stars.toDF(*by, "node", "component")
-
-
-def _inherit(leaders: Stored, labels: DataFrame, label_rows: int, by: Sequence[str]) -> DataFrame:
+def _inherit(leaders: Stored, labels: DataFrame | None, label_rows: int, by: Sequence[str]) -> DataFrame:
     """Give every node the label of its leader. A leader without one is its own."""
+    if labels is None:
+        return leaders.frame.withColumnRenamed("leader", "component")
     of_leader = labels.where("node != component").selectExpr(*by, "node AS leader", "component")
     matched = lookup(leaders.frame, of_leader, [*by, "leader"], "left", table_rows=label_rows)
     return matched.selectExpr(*by, "node", "coalesce(component, leader) AS component", "degree")
 
 
 def _name_by_smallest(labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    smallest = labels.groupBy(*by, "component").agg(F.expr("min(node) AS smallest"))
-    named = attach(labels, smallest, [*by, "component"])
+    key = [*by, "component"]
+    names = store(labels.groupBy(*key).agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS count")))
+    named = lookup(labels, names.frame.drop("count"), key, table_rows=names.rows, key_counts=names.frame)
     return named.selectExpr(*by, "node", "smallest AS component", "degree")

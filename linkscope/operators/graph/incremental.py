@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.time import utc_day_number
 from linkscope.operators.graph.components import connected_components
-from linkscope.operators.graph.contraction import label_counted, rename_ends
+from linkscope.operators.graph.contraction import rename_ends
 from linkscope.operators.graph.neighbors import neighbor_rows, undirected
 from linkscope.operators.joins import lookup
 from linkscope.operators.rows import small_table
@@ -31,7 +31,7 @@ def label_changes(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """
     links = store(undirected(edges).distinct())
     ends = _components_of_ends(labels, links.frame, links.rows)
-    merged = store(label_counted(rename_ends(links.frame, ends).distinct(), links.rows))
+    merged = store(connected_components(save(rename_ends(links.frame, ends).distinct())))
     moved = merged.frame.where("node != component").toDF("component", "merged")
     relabelled = lookup(labels, moved, ["component"], table_rows=merged.rows)
     added = merged.frame.join(ends.frame.where("is_new"), "node", "left_semi")
@@ -130,7 +130,7 @@ def _growth_in_period(
         .where("day >= since")
     )
     merged = (
-        label_counted(links, edge_rows, ["day"])
+        connected_components(save(links), ["day"])
         .join(sizes.frame, "node", "left")
         .groupBy("day", "component")
         .agg(

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
+from linkscope.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
 from linkscope.storage.scratch import Stored, store
 
 # Bounds the broadcast list of salted keys. A key that does not make the list has less than one part
@@ -28,6 +28,17 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def is_broadcastable(spark: SparkSession, rows: int, variable_bytes: int = 0) -> bool:
+    """Whether a table of so many rows, with so many bytes in texts and lists, may go to every executor."""
+    return rows <= BROADCAST_ROWS.of(spark) and variable_bytes <= BROADCAST_BYTES.of(spark)
+
+
+def sized(table: DataFrame, rows: int, variable_bytes: int = 0) -> DataFrame:
+    """``table`` marked for a broadcast join if its measured size allows one, else for a shuffle."""
+    small = is_broadcastable(table.sparkSession, rows, variable_bytes)
+    return table.hint("broadcast" if small else "merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,26 +46,39 @@ def lookup(
     how: str = "inner",
     *,
     table_rows: int,
+    table_bytes: int = 0,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a narrow table that is known to have at most ``table_rows`` rows.
+    """Join ``rows`` to a table of at most ``table_rows`` rows and ``table_bytes`` in texts and lists.
 
-    A small table is broadcast. A large one is shuffled with the hot keys salted, and is sorted
-    only if even its partitions are too large to hash. ``key_counts`` holds the ``on`` columns and
-    about how many of ``rows`` have them, in ``count``; without it they are estimated from a sample.
-    ``how`` is an inner or any left join.
+    A small table is broadcast. A large one goes through :func:`salted_join`, and is sorted only if
+    even its partitions are too large to hash. ``how`` is an inner or any left join.
     """
-    on, spark = list(on), rows.sparkSession
-    hashable_rows = BROADCAST_ROWS.of(spark)
-    if table_rows <= hashable_rows:
-        return rows.join(F.broadcast(table), on, how)
+    spark = rows.sparkSession
+    if is_broadcastable(spark, table_rows, table_bytes):
+        return rows.join(F.broadcast(table), list(on), how)
     # Left to itself, the planner would judge the table by its compressed size and might broadcast it.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if table_rows <= hashable_rows * partitions else "merge"
+    hashable = is_broadcastable(spark, table_rows // partitions, table_bytes // partitions)
+    return salted_join(rows, table.hint("shuffle_hash" if hashable else "merge"), on, how, key_counts)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a per-key table, with the rows of each hot key spread over several tasks.
+
+    ``key_counts`` holds the ``on`` columns and about how many of ``rows`` have them, in ``count``;
+    without it they are estimated from a sample. ``how`` is an inner or any left join.
+    """
+    on = list(on)
     hot = _hot_keys(rows, on, key_counts)
     if not hot.rows:
-        return rows.join(table.hint(strategy), on, how)
+        return rows.join(table, on, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot.frame), on, "left")
@@ -65,7 +89,7 @@ def lookup(
     matches_nothing = " OR ".join(f"{key} IS NULL" for key in on)
     scattered = salted(rows, f"if({matches_nothing}, {spread}, coalesce(pmod({spread}, salts), 0))")
     repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    return scattered.join(repeated.hint(strategy), [*on, "salt"], how).drop("salt")
+    return scattered.join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None) -> Stored:

@@ -1,11 +1,10 @@
+import re
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkscope.functions.kernels import label_small_graph
 from linkscope.operators.graph import statistics
 from linkscope.operators.graph.components import (
     connected_components,
@@ -17,12 +16,15 @@ from linkscope.operators.rows import small_table
 from tests.support import awkward_graph, complete, edge_table, neighbor_lists, rows, true_labels
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-40, 40), st.integers(-40, 40)), min_size=1, max_size=80))
-def test_labelling_inside_a_task_agrees_with_a_search(edges):
-    src, dst = zip(*edges)
-    stars = label_small_graph(pa.table({"src": src, "dst": dst})).to_pydict()
-    assert dict(zip(stars["src"], stars["dst"])) == true_labels(edges)
+@settings(deadline=None, database=None, max_examples=4)
+@given(edges=st.lists(st.tuples(st.integers(-40, 40), st.integers(-40, 40)), min_size=1, max_size=80))
+def test_random_graphs_agree_with_a_search(spark, edges):
+    assert dict(rows(connected_components(edge_table(spark, edges)))) == true_labels(edges)
+
+
+def test_no_edge_passes_through_python_or_a_single_partition(spark, capsys):
+    connected_components(edge_table(spark, awkward_graph())).explain()
+    assert not re.search("Python|Arrow|SinglePartition", capsys.readouterr().out)
 
 
 def test_contraction_agrees_with_a_search(spark, either_plan):
@@ -30,9 +32,9 @@ def test_contraction_agrees_with_a_search(spark, either_plan):
     assert rows(connected_components(edge_table(spark, edges))) == sorted(true_labels(edges).items())
 
 
-def test_a_long_rising_path_takes_few_levels(spark, large_data_plans):
+def test_a_long_rising_path_takes_a_logarithmic_number_of_levels(spark, large_data_plans):
     path = [(node, node + 1) for node in range(-100, 200)]
-    labels = connected_components(edge_table(spark, path), max_iterations=6)
+    labels = connected_components(edge_table(spark, path), max_iterations=12)
     assert rows(labels) == [(node, -100) for node in range(-100, 201)]
 
 
@@ -65,7 +67,7 @@ def test_graphs_in_one_table_stay_apart(spark, either_plan):
 
 
 @pytest.mark.parametrize("method", ["contraction", "min"])
-def test_the_iteration_limit_raises_instead_of_returning_unfinished_labels(spark, large_data_plans, method):
+def test_the_iteration_limit_raises_instead_of_returning_unfinished_labels(spark, either_plan, method):
     path = edge_table(spark, [(node, node + 1) for node in range(500)])
     with pytest.raises(NotConverged):
         connected_components(path, method=method, max_iterations=1)
