@@ -5,7 +5,8 @@ process works in a subfolder of its own, which is removed when Spark shuts down.
 """
 
 import tempfile
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from pyspark.sql.types import LongType
 
 from linkscope.storage.files import resolve
 
+_OBSERVATION_SECONDS = 30
 _PROCESS_FOLDER = f"linkscope-{uuid4().hex}"
 _created: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -59,16 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
-def store(frame: DataFrame, path: str | None = None, **totals: str) -> Stored:
+def store(frame: DataFrame, path: str | None = None, partition_by: Sequence[str] = (), **totals: str) -> Stored:
     """Write ``frame`` as Parquet, to scratch space unless ``path`` is given, and read it back.
 
     ``totals`` are SQL aggregates to measure in the same pass. They are taken in the tasks that
-    write, whose results Spark counts once however often they are retried.
+    write, whose results Spark counts once however often they are retried. Should the event that
+    carries them be dropped, they are measured on the written table instead.
     """
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **totals}.items()]
-    written, target = _write(frame.observe(observation, *measures), path)
-    measured = dict(observation.get)
+    written, target = _write(frame.observe(observation, *measures), path, partition_by)
+    measured = dict(observation.get) if _has_arrived(observation) else written.agg(*measures).first().asDict()
     return Stored(written, measured.pop("rows"), measured, None if path else target)
 
 
@@ -77,9 +80,17 @@ def save(frame: DataFrame, path: str | None = None) -> DataFrame:
     return _write(frame, path)[0]
 
 
-def _write(frame: DataFrame, path: str | None) -> tuple[DataFrame, str]:
+def _has_arrived(observation: Observation) -> bool:
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    future = observation._jo.future()
+    while not future.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return future.isCompleted()
+
+
+def _write(frame: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     spark, schema = frame.sparkSession, frame.schema
-    writer = frame.write
+    writer = frame.write.partitionBy(*partition_by)
     if not path:
         # Ids rarely repeat, so packing their differences is twice as fast as trying a dictionary.
         ids = [column.name for column in schema if isinstance(column.dataType, LongType)]
