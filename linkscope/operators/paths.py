@@ -1,14 +1,20 @@
 """Shortest paths in graphs whose links always lead to a smaller id, such as lineage."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.functions.kernels import shorten_links
-from linkscope.storage.scratch import store
+from linkscope.operators.joins import lookup
+from linkscope.storage.scratch import Stored, save, store
 
-_BLOCK_IDS = 1024
+# A node with at most so many open links is narrow. No node gains more than the square of it.
+_NARROW = 8
+
+# Nodes that nothing waits for any more are set aside after every so many steps.
+_STEPS_PER_SWEEP = 8
 
 
 def shortest_distances(links: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -17,38 +23,54 @@ def shortest_distances(links: DataFrame, exits: DataFrame, by: Sequence[str]) ->
     Both inputs have the ``by`` columns, then ``node``, ``target`` and ``distance`` as BIGINT. A
     path follows any number of links and ends with one exit. Distances may be negative.
 
-    Links are first followed within blocks of consecutive ids, which settles most graphs in one
-    shuffle. What crosses blocks is joined with itself, doubling the reach each time, so a chain of
-    n nodes needs about log2(n / 1024) joins.
+    A node holds the exits that it has reached and its open links. At each step, a link to a node with
+    at most one open link is replaced by what that node holds. This halves chains, and settles any
+    graph by at least a level. Links between narrow nodes are replaced too, within ranges of ids that
+    double at each step, which halves ladders. Links never multiply further, so the rows stay linear
+    in the links and the result.
     """
-    steps = (
-        links.selectExpr("*", "false AS arrived")
-        .unionByName(exits.selectExpr("*", "true AS arrived"))
-        .selectExpr(*by, f"node & -{_BLOCK_IDS} AS block", "node", "target", "arrived", "distance")
-    )
-    paths = (
-        steps.repartition(*by, "block")
-        .sortWithinPartitions(*by, "block", "node")
-        .mapInArrow(shorten_links, steps.schema)
-        .drop("block")
-    )
-    state = store(paths, under_way="count_if(NOT arrived)")
-    while state.totals["under_way"]:
-        previous, state = state, store(_doubled(state.frame, by), under_way="count_if(NOT arrived)")
+    state = _merged(links.selectExpr("*", "false AS arrived").unionByName(exits.selectExpr("*", "true AS arrived")), by)
+    paths, finished = state.frame, []
+    for step in count(1):
+        if not state.totals["open"]:
+            return reduce(DataFrame.unionByName, finished, paths).select(*by, "node", "target", "distance")
+        previous, state = state, _merged(_followed(paths, state.rows, step, by), by)
         previous.discard()
-    return state.frame.drop("arrived")
+        paths = state.frame
+        if step % _STEPS_PER_SWEEP == 0 and 0 < 2 * state.totals["open"] < state.rows:
+            awaited = paths.where("NOT arrived").selectExpr(*by, "explode(array(node, target)) AS node").distinct()
+            finished.append(save(paths.join(awaited, [*by, "node"], "left_anti")))
+            paths = paths.join(awaited, [*by, "node"], "left_semi")
 
 
-def _doubled(paths: DataFrame, by: Sequence[str]) -> DataFrame:
-    onward = paths.toDF(*by, "target", "next_target", "next_arrived", "further")
-    extended = (
-        paths.where("NOT arrived")
-        .join(onward, [*by, "target"])
-        .selectExpr(*by, "node", "next_target", "next_arrived", "distance + further")
-    )
-    return (
-        paths.where("arrived")
-        .union(extended)
+def _merged(paths: DataFrame, by: Sequence[str]) -> Stored:
+    """The shortest of equal paths, each with its node's number of ``open`` links and the first of these."""
+    of_node = f"OVER (PARTITION BY {', '.join([*by, 'node'])})"
+    return store(
+        paths.repartition(*by, "node")
         .groupBy(*by, "node", "target", "arrived")
         .agg(F.expr("min(distance) AS distance"))
+        .selectExpr(
+            "*",
+            f"count_if(NOT arrived) {of_node} AS open",
+            f"NOT arrived AND target = min(if(arrived, NULL, target)) {of_node} AS is_first",
+        ),
+        open="count_if(NOT arrived)",
+    )
+
+
+def _followed(paths: DataFrame, most_rows: int, step: int, by: Sequence[str]) -> DataFrame:
+    # Of a wide node one row is enough, to tell a link that must wait from one that leads nowhere.
+    onward = paths.where(f"open <= {_NARROW} OR is_first").selectExpr(
+        *by, "node AS target", "struct(target, arrived, distance, open) AS next"
+    )
+    in_range = f"shiftright(node ^ target, {min(step, 63)}) = 0"
+    follows = f"next.open <= 1 OR greatest(open, next.open) <= {_NARROW} AND {in_range}"
+    extended = lookup(paths.where("NOT arrived"), onward, [*by, "target"], table_rows=most_rows).selectExpr(
+        *by,
+        "node",
+        f"if({follows}, next.target, target) AS target",
+        f"({follows}) AND next.arrived AS arrived",
+        f"distance + if({follows}, next.distance, 0) AS distance",
     )
+    return paths.where("arrived").select(*extended.columns).union(extended)
