@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from linkscope.storage.scratch import save
 
-_SLICE_BITS = 12
+# Where rows are ordered by a counter, a slice is 2 to this power consecutive values of it.
+SLICE_BITS = 12
 
 
 def _over(by: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -34,38 +35,33 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<column>`` from the group's preceding row; null in its first row.
 
-    Rows that tie in ``order`` must be equal; they are merged and counted in ``copies``. ``order``
-    begins with an integer counter, and a slice is 4,096 consecutive values of it, so no pass over
-    the data is needed to find the slices.
+    Rows that tie in ``order`` must be equal. They are merged, and ``repeats`` adds up to how many
+    went. ``order`` begins with an integer counter, which bounds the distinct rows of a slice. So each
+    slice is gathered as a set, and one shuffle both merges the copies and brings neighbors together.
     """
     keys = [*by, "slice"]
-    sliced = rows.selectExpr("*", f"shiftright({order[0]}, {_SLICE_BITS}) AS slice")
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    across = _over(by, ["slice"])
+    fields = [*order, *(name for name in rows.columns if name not in (*by, *order))]
+    slices = (
+        rows.groupBy(*by, F.shiftright(order[0], SLICE_BITS).alias("slice"))
+        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("members"), F.expr("count(*) AS logged"))
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    )
     carried = (
-        sliced.groupBy(*keys)
-        .agg(*(F.expr(f"max_by({name}, {rank}) AS {name}") for name in columns))
+        slices.selectExpr(*keys, "element_at(members, -1) AS closing")
+        .selectExpr(*keys, f"lag(closing) {_over(by, ['slice'])} AS carried")
+        .where("carried IS NOT NULL")
+    )
+    previous = "coalesce(get(members, nth - 1), carried) AS previous"
+    paired = f"transform(members, (member, nth) -> struct(member, nth, {previous}))"
+    return (
+        slices.join(carried, keys, "left")
+        .selectExpr(*by, "logged - size(members) AS surplus", f"{paired} AS paired")
+        .selectExpr(*by, "surplus", "inline_outer(paired)")
         .selectExpr(
-            *keys,
-            f"lag(slice) {across} AS carried_from",
-            *(f"lag({name}) {across} AS carried_{name}" for name in columns),
+            *(name if name in by else f"member.{name}" for name in rows.columns),
+            "if(nth = 0, surplus, 0) AS repeats",
+            *(f"previous.{name} AS previous_{name}" for name in columns),
         )
-        .where("carried_from IS NOT NULL")
-    )
-    within = _over(keys, order)
-    merged = sliced.groupBy(*sliced.columns).agg(F.expr("count(*) AS copies"))
-    lagged = merged.selectExpr(
-        "*",
-        f"row_number() {within} AS place_in_slice",
-        *(f"lag({name}) {within} AS lagged_{name}" for name in columns),
-    )
-    return lagged.join(carried, keys, "left").selectExpr(
-        *rows.columns,
-        "copies",
-        *(
-            f"if(place_in_slice = 1, carried_{name}, lagged_{name}) AS previous_{name}"
-            for name in columns
-        ),
     )
 
 
@@ -103,6 +99,20 @@ def with_running_totals(
     )
 
 
+def with_earlier_maximum(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the greatest ``column`` among the group's earlier rows; null in its first row."""
+    keys, earlier = [*by, "slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(F.max(column).alias(column))
+        .selectExpr(*keys, f"max({column}) {_over(by, ['slice'], earlier)} AS carried")
+    )
+    within = sliced.selectExpr("*", f"max({column}) {_over(keys, order, earlier)} AS {name}")
+    return within.join(carried, keys).withColumn(name, F.greatest(name, "carried")).drop("slice", "carried")
+
+
 def with_row_numbers(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

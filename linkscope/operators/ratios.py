@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.regression import fitted_value, line_fit
 from linkscope.operators.joins import attach
+from linkscope.operators.parallel import task_count
+
+_TILE_SIDE = 512
 
 
 def with_ratio(
@@ -29,12 +32,22 @@ def pairwise_ratios(totals: DataFrame, by: Sequence[str], setting: str) -> DataF
     """The ``ratio`` of ``seconds`` for each ordered pair of a group's different settings.
 
     ``totals`` has one row per group and setting, so the result grows with the number of settings
-    that were tried and not with the length of their logs.
+    that were tried and not with the length of their logs. A group's pairs are cut into square tiles
+    of bounded size, since the planner would judge by the small input and leave them to one task.
     """
-    other = f"other_{setting}"
-    others = totals.selectExpr(*by, f"{setting} AS {other}", "seconds AS other_seconds")
+    other, tasks = f"other_{setting}", task_count(totals.sparkSession)
+    sizes = totals.groupBy(*by).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS tiles"))
+    spread = attach(totals, sizes, by).selectExpr(
+        "*", f"pmod(xxhash64({setting}), tiles) AS own", "explode(sequence(0, tiles - 1)) AS across"
+    )
+
+    def tiled(row: str, column: str, *values: str) -> DataFrame:
+        tile = f"struct({', '.join(by)}, {row} AS row, {column} AS column) AS tile"
+        return spread.selectExpr(tile, *values).repartition(tasks, "tile")
+
     return (
-        attach(totals, others, by)
+        tiled("own", "across", *by, setting, "seconds")
+        .join(tiled("across", "own", f"{setting} AS {other}", "seconds AS other_seconds"), "tile")
         .where(f"{setting} != {other}")
         .selectExpr(
             *by, setting, other, "seconds", "other_seconds", "try_divide(seconds, other_seconds) AS ratio"

@@ -13,7 +13,7 @@ def audit_runs(steps: DataFrame) -> DataFrame:
     rows = timed_steps(steps, "algo_type", "loop_counter", "command", "accum", "length")
     completeness = {
         "steps": "count(*)",
-        "repeated_rows": "sum(copies - 1)",
+        "repeated_rows": "sum(repeats)",
         "missing_steps": "bigint(max(step_no)) - min(step_no) + 1 - count(*)",
     }
     course = {

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
+from linkscope.operators import paths
 from linkscope.operators.intervals import with_lowest_covering
 from linkscope.operators.joins import attach, lookup
 from linkscope.operators.ordering import first_per_key, with_previous, with_running_totals, with_slices
-from linkscope.operators.paths import shortest_distances
+from linkscope.operators.ratios import pairwise_ratios
 from linkscope.operators.rows import small_table
+from linkscope.storage.scratch import store
 from tests.support import in_order, rows
 
 ROWS = 60_000
@@ -79,11 +81,24 @@ def test_previous_values_cross_slices_and_gaps(spark):
     places = [-5000, -1, 0, 1, 4095, 4096, 4097, 100_000, 2**31 - 1]
     given = [(run, place, None if place == 4095 else place + run) for run in (0, -1) for place in places]
     frame = small_table(spark, given + given[:3], "run INT, place INT, value INT")
-    expected = [
-        (*row, 2 if row in given[:3] else 1, None if row[1] == places[0] else given[index - 1][2])
-        for index, row in enumerate(given)
-    ]
-    assert rows(with_previous(frame, ["run"], ["place"], ["value"])) == in_order(expected)
+    expected = [(*row, None if row[1] == places[0] else given[index - 1][2]) for index, row in enumerate(given)]
+    lagged = with_previous(frame, ["run"], ["place"], ["value"])
+    assert rows(lagged.drop("repeats")) == in_order(expected)
+    assert rows(lagged.groupBy("run").sum("repeats")) == [(-1, 0), (0, 3)]
+
+
+def test_the_pairs_of_one_group_are_spread_over_tasks(spark):
+    totals = spark.range(1200).selectExpr("string(NULL) AS study", "id AS density", "1d AS seconds")
+    pairs = pairwise_ratios(totals, ["study"], "density")
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1200 * 1199
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_a_table_of_few_but_long_texts_is_not_broadcast(spark, capsys):
+    table = spark.range(3).selectExpr("id", "string(id) AS text")
+    lookup(spark.range(9), table, ["id"], table_rows=3, table_bytes=2**30).explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_running_totals_of_a_hot_group_are_spread_and_exact(spark, configure):
@@ -118,6 +133,13 @@ def test_points_find_the_lowest_of_overlapping_intervals(spark):
     assert rows(found) == in_order((*point, lowest(*point)) for point in points)
 
 
+def dense_job(stages):
+    draw = random.Random(0)
+    weights = [-draw.randint(1, 100) for _ in range(stages)]
+    links = [(n, draw.randrange(max(0, n - 200), n), weights[n]) for n in range(1, stages) for _ in range(3)]
+    return links, [(n, 0, weights[n]) for n in range(stages)]
+
+
 def shortest_by_sweep(links, exits):
     steps = [(*link, False) for link in links] + [(*way_out, True) for way_out in exits]
     reached = {}
@@ -135,8 +157,10 @@ def shortest_by_sweep(links, exits):
         pytest.param(
             [(n, n - back, back * back - 2) for n in range(2, 5_000) for back in (1, 2)],
             [(0, 0, 0), (1, 1, 0)],
-            id="a ladder through several blocks",
+            id="a long ladder",
         ),
+        pytest.param([(n, n - 1, 1) for n in range(1, 20_001)], [(0, 0, 0)], id="a long chain"),
+        pytest.param(*dense_job(2_000), id="a job whose stages have three parents each"),
         pytest.param(
             [(5_000 * n, 5_000 * (n - 1), 1) for n in range(-3, 8)] + [(0, -7, 1)],
             [(-20_000, -20_000, 0)],
@@ -149,7 +173,12 @@ def shortest_by_sweep(links, exits):
         ),
     ],
 )
-def test_shortest_distances_agree_with_a_sweep(spark, links, exits):
+def test_shortest_distances_agree_with_a_sweep_in_linear_space(spark, monkeypatch, links, exits):
+    tables = []
+    monkeypatch.setattr(paths, "store", lambda *given, **totals: tables.append(store(*given, **totals)) or tables[-1])
     schema = "app INT, node BIGINT, target BIGINT, distance BIGINT"
     frames = (small_table(spark, [(1, *step) for step in steps], schema) for steps in (links, exits))
-    assert rows(shortest_distances(*frames, ["app"]).drop("app")) == shortest_by_sweep(links, exits)
+    expected = shortest_by_sweep(links, exits)
+    assert rows(paths.shortest_distances(*frames, ["app"]).drop("app")) == expected
+    assert max(table.rows for table in tables) <= 4 * len(links) + len(expected)
+    assert len(tables) < 60
