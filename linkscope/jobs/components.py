@@ -62,7 +62,7 @@ def label_edge_csv(
     include_roots: bool = False,
 ) -> DataFrame:
     """Label each delimited edge file as a graph of its own, into one folder each under ``labels``."""
-    edges = read_edge_csv(spark, input_paths, separator)
+    edges = save(read_edge_csv(spark, input_paths, separator))
     return _label_files(edges, f"{output_path}/labels", include_roots)
 
 
@@ -76,7 +76,10 @@ def merge_edges(table: KeyedTable, edges: DataFrame) -> None:
 
     Merging the same edges again changes nothing, so a stopped merge can simply be repeated.
     """
-    table.upsert(label_changes(table.history(), edges) if table.exists() else connected_components(edges))
+    if table.exists():
+        table.upsert(label_changes(table.history(), edges, labels_near=table.history))
+    else:
+        table.upsert(connected_components(edges))
 
 
 def update_labels(spark: SparkSession, edges_path: str, table_path: str) -> DataFrame:
@@ -111,7 +114,7 @@ def export_largest_component(spark: SparkSession, edges_path: str, output_path:
 
 
 def _label_files(edges: DataFrame, path: str, include_roots: bool) -> DataFrame:
-    labels = connected_components(save(edges), ["file_name"], include_roots=include_roots)
+    labels = connected_components(edges, ["file_name"], include_roots=include_roots)
     grouped_for_writing(labels, "file_name", "node").write.partitionBy("file_name").parquet(path)
     written = edges.sparkSession.read.schema(labels.schema).parquet(path)
     return written.selectExpr("coalesce(file_name, '') AS file_name", "node", "component")

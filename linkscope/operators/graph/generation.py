@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.functions.kernels import graph_dimensions
+from linkscope.functions.sizing import graph_dimensions
 from linkscope.operators.rows import count_up
 
 # Size suffixes in rising order. Each is 1024 times the one before.

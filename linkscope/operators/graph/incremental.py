@@ -4,6 +4,7 @@ New edges can only merge components. So they are rewritten as links between the
 their ends, and only that much smaller graph is solved.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.time import utc_day_number
 from linkscope.operators.graph.components import connected_components
 from linkscope.operators.graph.contraction import rename_ends
-from linkscope.operators.graph.neighbors import neighbor_rows, undirected
+from linkscope.operators.graph.neighbors import distinct_nodes, neighbor_rows, undirected
 from linkscope.operators.joins import lookup
 from linkscope.operators.rows import small_table
 from linkscope.storage.scratch import Stored, save, store
@@ -23,19 +24,29 @@ _DAYS_AT_ONCE = 31
 _GROWTH_SCHEMA = "seen_on DATE, nodes BIGINT, components BIGINT, largest BIGINT"
 
 
-def label_changes(labels: DataFrame, edges: DataFrame) -> DataFrame:
+def label_changes(
+    labels: DataFrame, edges: DataFrame, labels_near: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The new ``component`` of every ``node`` that ``edges`` add to ``labels`` or relabel.
 
     ``labels`` may still hold rows that earlier changes replaced. A node's current label is its
     lowest, and a replaced label never names a component again, so those rows have no effect.
+
+    ``labels_near`` gives a part of ``labels`` that has all rows of some nodes. With it, all labels are
+    read only if a known component is merged into another.
     """
     links = store(undirected(edges).distinct())
-    ends = _components_of_ends(labels, links.frame, links.rows)
-    merged = store(connected_components(save(rename_ends(links.frame, ends).distinct())))
-    moved = merged.frame.where("node != component").toDF("component", "merged")
-    relabelled = lookup(labels, moved, ["component"], table_rows=merged.rows)
-    added = merged.frame.join(ends.frame.where("is_new"), "node", "left_semi")
-    return added.union(relabelled.select("node", "merged"))
+    nearby = labels_near(distinct_nodes(links.frame)) if labels_near else labels
+    ends = _components_of_ends(nearby, links.frame, links.rows)
+    solved = connected_components(save(rename_ends(links.frame, ends).distinct()))
+    is_moved = "is_new IS NULL AND node != component"
+    new_nodes = ends.frame.where("is_new").select("node", "is_new")
+    merged = store(solved.join(new_nodes, "node", "left"), moved=f"count_if({is_moved})")
+    added = merged.frame.where("is_new").drop("is_new")
+    if not merged.totals["moved"]:
+        return added
+    moved = merged.frame.where(is_moved).selectExpr("node AS component", "component AS merged")
+    return added.union(lookup(labels, moved, ["component"], table_rows=merged.totals["moved"]).select("node", "merged"))
 
 
 def apply_changes(labels: DataFrame, changes: DataFrame) -> DataFrame:

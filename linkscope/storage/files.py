@@ -1,7 +1,9 @@
 """Small operations on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -16,22 +18,36 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, escaped as a URI."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names an existing folder."""
     system, location = resolve(spark, path)
     return system.isDirectory(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in name order."""
-    system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or a folder."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The URI of each file of a ``scan`` as ``value``, even if it is empty. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears complete or not at all."""
     system, location = resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid4().hex[:8]}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -2,20 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkscope.storage.versions import Versions
 
 COMPACT_AFTER = 32
 
+_BUCKETS = 4096
+
+# A filter on more buckets than this would skip too little to be worth its cost.
+_MOST_FILTERED_BUCKETS = 512
+
 
 class KeyedTable:
     """A table with one current row per key.
 
     An upsert writes only the rows that it is given, as a new version, so its cost follows the size
     of the change. Readers take each key's newest row. Now and then a version holds the whole table,
-    and the ones before it are no longer read.
+    and the ones before it are no longer read: each commit names the live ones. Files are sorted by a
+    hash ``bucket`` of the key, so a search for a few keys skips most of their pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -26,42 +33,49 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
-        return bool(self._versions.committed())
+        return self._versions.count() > 0
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``only``."""
-        folders = self._live_folders()
-        rows = self._scan(folders)
+        live = self._live_versions()
+        rows = self._scan(live, only)
         if only is not None:
             rows = rows.join(only, self._keys, "left_semi")
-        return self._newest(rows) if len(folders) > 1 else rows.drop("version")
+        return self._newest(rows) if len(live) > 1 else rows.drop("version")
+
+    def history(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows along with some that they replaced. Needs no shuffle.
 
-    def history(self) -> DataFrame:
-        """The current rows along with some that they replaced. Needs no shuffle."""
-        return self._scan(self._live_folders()).drop("version")
+        With ``near``, only the rows that share a bucket with one of its keys.
+        """
+        return self._scan(self._live_versions(), near).drop("version")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. All of them appear, or none."""
-        folders = self._live_folders()
-        rows = rows.withColumn("version", F.lit(len(folders)))
-        compact = len(folders) >= COMPACT_AFTER
-        if compact:
-            rows = self._newest(self._scan(folders).unionByName(rows))
-            rows = rows.withColumn("version", F.lit(0))
+        live = self._live_versions()
+        rows = rows.withColumn("version", F.lit(len(live)))
+        if len(live) >= COMPACT_AFTER:
+            rows, live = self._newest(self._scan(live).unionByName(rows)).withColumn("version", F.lit(0)), []
         folder = self._versions.new_folder()
-        rows.write.parquet(folder)
-        self._versions.commit(folder, whole=compact or not folders)
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for folder in reversed(self._versions.committed()):
-            live.append(folder)
-            if self._versions.facts(folder)["whole"]:
-                break
-        return live
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, version INT").parquet(*folders)
+        rows.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket").write.parquet(folder)
+        self._versions.commit(folder, live=[*live, folder.rpartition("/")[2]])
+
+    def _live_versions(self) -> list[str]:
+        newest = self._versions.newest()
+        return self._versions.facts(newest)["live"] if newest else []
+
+    def _bucket(self) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        return F.pmod(F.hash(*(F.col(key).cast(fields[key].dataType) for key in self._keys)), F.lit(_BUCKETS))
+
+    def _scan(self, versions: list[str], near: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self._versions.path}/{name}" for name in versions]
+        rows = self._spark.read.schema(f"{self._schema}, version INT, bucket INT").parquet(*folders)
+        if near is not None:
+            buckets = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+            if len(buckets) <= _MOST_FILTERED_BUCKETS:
+                rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop("bucket")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._keys, "version")]

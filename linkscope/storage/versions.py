@@ -1,11 +1,12 @@
 """Numbered versions of an output, of which readers see only the complete ones.
 
-A writer fills a new folder and then commits it by adding a marker file. A folder without a marker
-is what a stopped job left behind, and is ignored. Nothing is overwritten or deleted, so readers
-are safe at any moment. There must be only one writer at a time.
+A writer fills a new folder and then commits it by adding a numbered record under ``_commits``. A
+folder without a record is what a stopped job left behind, and is ignored. Nothing is overwritten or
+deleted, so readers are safe at any moment. There must be only one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -14,8 +15,6 @@ from pyspark.sql import SparkSession
 
 from linkscope.storage import files
 
-MARKER = "_COMMITTED"
-
 
 @dataclass(frozen=True)
 class Versions:
@@ -24,21 +23,48 @@ class Versions:
     spark: SparkSession
     path: str
 
+    def count(self) -> int:
+        """How many versions are complete. Numbers have no gaps, so a few probes find it without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._record_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def committed(self) -> list[str]:
         """The folders of the complete versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
-        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+        return [self._folder(number) for number in range(1, self.count() + 1)]
+
+    def newest(self) -> str | None:
+        """The folder of the latest complete version."""
+        return self._folder(number) if (number := self.count()) else None
 
     def new_folder(self) -> str:
         """Where to write the next version. The random part keeps clear of abandoned attempts."""
-        committed = self.committed()
-        latest = int(committed[-1].rpartition("/v")[2].partition("-")[0]) if committed else 0
-        return f"{self.path}/v{latest + 1:08d}-{uuid4().hex[:8]}"
+        return f"{self.path}/v{self.count() + 1:08d}-{uuid4().hex[:8]}"
 
     def commit(self, folder: str, **facts: Any) -> None:
         """Make ``folder`` visible, recording a few facts about it."""
-        files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(facts))
+        record = {"folder": folder.rpartition("/")[2], **facts}
+        files.write_text(self.spark, self._record_path(number_of(folder)), json.dumps(record))
 
     def facts(self, folder: str) -> dict[str, Any]:
         """What was recorded when ``folder`` was committed."""
-        return json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
+        return self._record(number_of(folder))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{self._record(number)['folder']}"
+
+    def _record(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self._record_path(number)))
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
+
+
+def number_of(folder: str) -> int:
+    """The number of the version in ``folder``."""
+    return int(folder.rpartition("/v")[2].partition("-")[0])

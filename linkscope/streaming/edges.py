@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.jobs.components import label_table
-from linkscope.operators.graph.incremental import label_changes
+from linkscope.jobs.components import label_table, merge_edges
 from linkscope.operators.graph.neighbors import undirected
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.streaming.feeds import Feed, each_batch, first_deliveries, upserting
@@ -22,8 +21,7 @@ def stream_components(spark: SparkSession, feed: Feed, output_path: str) -> Data
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        table = label_table(batch.sparkSession, f"{output_path}/table")
-        table.upsert(label_changes(table.history(), batch))
+        merge_edges(label_table(batch.sparkSession, f"{output_path}/table"), batch)
 
     feed.run(spark, f"{output_path}/checkpoint", labels=each_batch(feed.read(spark, "edge_arrivals"), merge))
     return label_table(spark, f"{output_path}/table").read()
@@ -37,7 +35,7 @@ def stream_distinct_edges(spark: SparkSession, feed: Feed, output_path: str) ->
     table = KeyedTable(spark, f"{output_path}/table", EDGE_TABLE_SCHEMA, ["src", "dst"])
     arrivals = feed.read(spark, "edge_arrivals")
     sightings = (
-        first_deliveries(undirected(arrivals, ["arrival_id", "seen_at"]), "arrival_id")
+        first_deliveries(undirected(arrivals, ["arrival_id", "seen_at"]))
         .groupBy("src", "dst")
         .agg(
             F.expr("count(*) AS sightings"),

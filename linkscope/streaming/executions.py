@@ -57,7 +57,7 @@ def stream_task_windows(
         "app_id", "task_id", "host", "failed", "killed", "finish_time", micros
     )
     totals = (
-        first_deliveries(tasks, "app_id", "task_id")
+        first_deliveries(tasks)
         .withColumn("window_start", F.window("finish_time", window).start)
         .groupBy("window_start", "host")
         .agg(

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkscope.functions.kernels import merge_copies
 from linkscope.session import temporary_settings
 from linkscope.sources.tables import SCHEMAS
 from linkscope.storage.keyed_table import KeyedTable
@@ -22,6 +22,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark refuses chained aggregates because a watermark could drop rows between them. There is none here.
+_LATE_ROW_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -71,16 +74,22 @@ class Feed:
     def _state_settings(self, spark: SparkSession) -> dict[str, object]:
         unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        return unset | {"spark.sql.shuffle.partitions": partitions}
+        return unset | {"spark.sql.shuffle.partitions": partitions, _LATE_ROW_CHECK: False}
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
-    """Each row once, across all batches. Rows that are equal in ``key`` must be copies.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, across all batches.
 
-    Spark's own deduplication sends all copies of a row to one task, so they are first merged in
-    the tasks that read them.
+    Spark's own deduplication sends all copies of a row to one task. An aggregate merges them in the
+    tasks that read them, and a row is new if the first batch that had it is also the latest.
     """
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -18,7 +18,7 @@ def stream_run_progress(spark: SparkSession, feed: Feed, output_path: str) -> Da
     table = KeyedTable(spark, f"{output_path}/table", STATUS_TABLE_SCHEMA, ["run_id"])
     latest = ["loop_counter", "command", "accum", "length"]
     steps = feed.read(spark, "run_steps").select("run_id", "step_no", "end_of_command", *latest)
-    status = run_summaries(first_deliveries(steps, "run_id", "step_no"), "count(*) AS steps").selectExpr(
+    status = run_summaries(first_deliveries(steps), "count(*) AS steps").selectExpr(
         "run_id", "steps", *latest, f"micros / {MICROS_PER_SECOND}d AS elapsed_seconds", "converged"
     )
     feed.run(spark, f"{output_path}/checkpoint", status=upserting(status, table))

@@ -34,4 +34,4 @@ def test_a_stream_takes_its_feed_from_the_command_line(spark, tmp_path):
     arrivals = [{"src": 1, "dst": 2}, {"src": 2, "dst": 3}]
     table(spark, "edge_arrivals", arrivals).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/feed")
     main(["stream-components", f"{tmp_path}/feed", f"{tmp_path}/out", "--files-per-batch", "1"], spark)
-    assert len(list((tmp_path / "out/table").iterdir())) == 2
+    assert len(list((tmp_path / "out/table").glob("v*"))) == 2

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 
 from linkscope.operators.rows import small_table
-from linkscope.storage import keyed_table
+from linkscope.storage import files, keyed_table, scratch
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.storage.scratch import save, scratch_path, scratch_scope, store
 from tests.support import rows
@@ -90,3 +90,28 @@ def test_an_upsert_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path
     assert rows(table.read()) == [("0", 1)]
     table.upsert(small_table(spark, [("0", 3)], SCHEMA))
     assert rows(table.read()) == [("0", 3)]
+
+
+def test_totals_are_measured_again_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_has_arrived", lambda _: False)
+    stored = store(spark.range(5), total="sum(id)")
+    assert (stored.rows, stored.totals) == (5, {"total": 10})
+
+
+def test_after_many_batches_a_search_touches_few_records_and_few_rows(spark, tmp_path, configure, monkeypatch):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    configure({"parquet.page.row.count.limit": 500, "spark.sql.shuffle.partitions": 1})
+    reopened().upsert(spark.range(50_000, numPartitions=1).selectExpr("string(id) AS key", "-1 AS value"))
+    for batch in range(70):
+        reopened().upsert(small_table(spark, [(str(batch % 50), batch)], SCHEMA))
+    assert rows(reopened().read().where("value >= 0").select("value")) == [(batch,) for batch in range(20, 70)]
+
+    touched, resolve = [], files.resolve
+    monkeypatch.setattr(files, "resolve", lambda session, path: touched.append(path) or resolve(session, path))
+    nearby = reopened().history(near=small_table(spark, [("777",)], "key STRING"))
+    assert len(touched) <= 16
+    assert ("777", -1) in nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 1_100
