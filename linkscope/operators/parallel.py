@@ -1,7 +1,8 @@
 """Keep a cluster busy with work that looks small to the planner."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ Result = TypeVar("Result")
 # More writing tasks than this would only make more files.
 _WRITERS_PER_CORE = 4
 
+_QUEUED_PER_THREAD = 4
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over. Spark never coalesces a count that is spelled out."""
@@ -40,10 +43,21 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """Call ``action`` on each item from a pool of threads, so that their Spark jobs overlap."""
+    return list(each_concurrently(spark, action, items, threads))
+
+
+def each_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> Iterator[Result]:
+    """Like :func:`map_concurrently`, but with only a few items and results in memory at a time."""
     with ThreadPoolExecutor(threads) as pool:
-        # Wrapping once per item gives every call its own copy of the job properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        waiting: deque[Future] = deque()
         try:
-            return [call.result() for call in calls]
+            for item in items:
+                # Wrapping once per item gives every call its own copy of the job properties.
+                waiting.append(pool.submit(inheritable_thread_target(spark)(action), item))
+                if len(waiting) > _QUEUED_PER_THREAD * threads:
+                    yield waiting.popleft().result()
+            yield from (call.result() for call in waiting)
         finally:
             pool.shutdown(cancel_futures=True)

@@ -1,15 +1,19 @@
 """Edge lists as text: one ``src<TAB>dst`` line per edge, with ``#`` marking comments."""
 
 import re
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions.text import COUNT, SIGNED_INTEGER
+from linkscope.operators.parallel import grouped_for_writing
 from linkscope.operators.rows import with_columns_once
-from linkscope.sources.lines import Paths, quarantine, read_lines
+from linkscope.sources.lines import Paths, TextFiles, quarantine, read_lines
 from linkscope.sources.tables import SCHEMAS
+from linkscope.storage.scratch import save, scratch_path
 
 # How the four header lines of a written edge list begin.
 LAUNCH_HEADER = "# Launched at "
@@ -24,6 +28,26 @@ class BadEdgeLine(ValueError):
     """A line of an edge list is neither an edge nor a comment."""
 
 
+class GraphFiles(NamedTuple):
+    """The ``file_name`` of every graph in ``names``, even without edges, and the stored ``edges`` of all."""
+
+    names: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, files: TextFiles) -> "GraphFiles":
+        """The graphs in some edge lists."""
+        return cls(files.names, save(edges_in_lines(files.lines)))
+
+    def one_by_one(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each name with a table that reads only its edges. Names are fetched a partition at a time."""
+        path = scratch_path(self.edges.sparkSession, "edges")
+        grouped_for_writing(self.edges, "file_name", "src", "dst").write.partitionBy("file_name").parquet(path)
+        by_file = self.edges.sparkSession.read.schema(self.edges.schema).parquet(path)
+        names = save(self.names).toLocalIterator()
+        return ((name, by_file.where(F.col("file_name").eqNullSafe(name or None))) for (name,) in names)
+
+
 def classify_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``src``, ``dst`` and the ``kind`` of each ``line``: comment, edge or bad.
 
@@ -68,9 +92,12 @@ def read_edge_list(
     """Read white-space-separated edge lists as ``file_name``, ``src`` and ``dst``.
 
     Bad lines are written to ``quarantine_path`` if there is one. With ``strict`` they also raise
-    :class:`BadEdgeLine`, before any work is spent on the graph.
+    :class:`BadEdgeLine`, before any work is spent on the graph. In both cases the text is parsed
+    once, into a stored table.
     """
     lines = classify_edge_lines(read_lines(spark, paths))
+    if strict or quarantine_path:
+        lines = save(lines.selectExpr("file_name", "src", "dst", "kind", "if(kind = 'bad', line, NULL) AS line"))
     bad = lines.where("kind = 'bad'").select("file_name", "line")
     quarantine(bad, quarantine_path)
     if strict and (example := bad.first()):

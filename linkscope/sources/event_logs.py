@@ -3,23 +3,60 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.sources.lines import Paths, read_lines
+from linkscope.sources.lines import Paths, Place, TextFiles, common_root, partition_value, scan_text_files
 from linkscope.storage import files
 
 # What Spark puts around an application's id when it names a log.
-_LOG_NAME_AFFIXES = r"^eventlog_v2_|(\.(lz4|lzf|snappy|zstd|gz))?(\.inprogress)?\z"
+_LOG_NAME_AFFIXES = r"(?<![^/])eventlog_v2_|(\.(zstd|gz))?(\.inprogress)?\z"
+
+# How cluster managers begin the id of an application, and how the files of one log are often named.
+_APPLICATION_FILE = r"\A(app-|application_|local-|spark-)"
+_LOG_PART = r"\A(eventlog|events|log|part)([-_.]|\z)"
+
+# Spark's own block formats, and a stream that is still open, which its text reader cannot decode.
+_UNREADABLE_NAME = r"\.(lz4|lzf|snappy)(\.inprogress|\.compact)?\z|\.(zstd|gz)\.(inprogress|compact)\z"
+
+# The first bytes of LZ4, LZF (stored and compressed), Snappy, Zstandard and gzip data.
+_COMPRESSED = ("4C5A34426C6F636B", "5A5600", "5A5601", "82534E41505059", "28B52FFD", "1F8B")
 
 
 def read_event_log(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``app_id``, ``position`` and ``line`` of all logs under ``paths``.
+    """The ``app_id``, ``position`` and ``line`` of all logs under ``paths``."""
+    return open_event_logs(spark, paths).lines
+
+
+def open_event_logs(spark: SparkSession, paths: Paths) -> TextFiles:
+    """The ``app_id`` of every application under ``paths``, and the rows of :func:`read_event_log`.
 
-    Each application has one file or one folder of rolled files, whose name is its id.
+    A folder is one application, whatever its files are called. They are read in the order of the
+    numbers in their names, and one without a number is the latest. A file is an application of its
+    own if it is named like one, or lies directly in the folder that was asked for and is not named
+    like a part of a log. A file that cannot be decoded is an error.
     """
-    app_id = F.regexp_replace("file_name", _LOG_NAME_AFFIXES, "").alias("app_id")
-    return read_lines(spark, paths).select(app_id, "position", "line")
+    stored, place = scan_text_files(spark, paths), Place(common_root(spark, paths), F.col("uri"))
+    if unreadable := stored.names.where(F.col("uri").rlike(_UNREADABLE_NAME)).first():
+        raise ValueError(f"cannot decode the event log {unreadable.uri}: use plain text, gzip or finished zstd")
+
+    in_folder = ~place.leaf.rlike(_APPLICATION_FILE) & (place.is_nested | place.leaf.rlike(_LOG_PART))
+    name = F.when(in_folder, partition_value(place.folder_path)).otherwise(place.path)
+    app_id = F.regexp_replace(name, _LOG_NAME_AFFIXES, "").alias("app_id")
+    is_compressed = " OR ".join(f"startswith(line, string(X'{start}'))" for start in _COMPRESSED)
+    lines = stored.lines.select(
+        app_id,
+        F.struct(_in_natural_order(place.leaf).alias("part"), "split", "row").alias("position"),
+        F.expr(f"if({is_compressed}, raise_error('cannot decode the event log ' || uri), line) AS line"),
+    )
+    return TextFiles(stored.names.select(app_id).distinct(), lines)
+
+
+def _in_natural_order(leaf: Column) -> Column:
+    """A key that puts ``log-2`` before ``log-10``, and both before ``log``."""
+    numbers = F.regexp_extract_all(F.regexp_replace(leaf, r"\A(part-\d+|events_\d+).*", "$1"), F.lit(r"\d{1,18}"), 0)
+    is_latest = (F.size(numbers) == 0).alias("is_latest")
+    return F.struct(is_latest, numbers.cast("array<bigint>").alias("numbers"), F.hash(leaf).alias("tie"))
 
 
 @contextmanager

@@ -1,21 +1,20 @@
 """Text files as rows that know their file and their place in it.
 
-A *file* is either a plain file or a folder of numbered parts, as Spark writes text output and
-rolling event logs. It is named by its path below the folder that was asked for. A folder of parts
+A *file* is either a plain file or a folder of numbered parts, as Spark writes text output. It is
+named by its path below a root, which by default is the folder that was asked for. A folder of parts
 called ``key=value`` is named by the value.
 """
 
 import os
-import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkscope.operators.joins import lookup
+from linkscope.functions.text import base_name, percent_decoded
 from linkscope.operators.parallel import task_count
-from linkscope.operators.rows import small_table
 from linkscope.session import temporary_settings
 from linkscope.storage import files
 
@@ -23,18 +22,57 @@ Paths = str | Sequence[str]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_PART = re.compile(r"(?:part-|events_)([0-9]+)(?:[-_].*)?")
-_PARTITION = re.compile(r"\w+=([^/]*)")
+_PART = r"\Apart-([0-9]{1,18})(?:[-_]|\z)"
+_PARTITION = r"\A\w+=[^/]*\z"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TextFiles(NamedTuple):
-    """The ``file_name`` of every file, empty ones included, and the ``lines`` of them all."""
+    """A row in ``names`` for every file, empty ones included, and the ``lines`` of them all."""
 
     names: DataFrame
     lines: DataFrame
 
 
+class Place(NamedTuple):
+    """Where the stored file at ``uri`` lies, seen from the folder whose URI is ``root``."""
+
+    root: str
+    uri: Column
+
+    @property
+    def leaf(self) -> Column:
+        """The file's own name, as it is escaped in a URI."""
+        return base_name(self.uri)
+
+    @property
+    def path(self) -> Column:
+        """Its path below the root. Outside the root, its whole path."""
+        return percent_decoded(self._relative)
+
+    @property
+    def is_nested(self) -> Column:
+        """Whether it lies in another folder than the root itself."""
+        return self._relative.contains("/")
+
+    @property
+    def folder_path(self) -> Column:
+        """The path of its folder below the root. In the root itself, the root's name."""
+        below_root = F.regexp_extract(self._relative, r"\A(.*)/", 1)
+        return percent_decoded(F.when(self.is_nested, below_root).otherwise(self.root.rpartition("/")[2]))
+
+    @property
+    def _relative(self) -> Column:
+        return F.replace(self.uri, F.lit(f"{self.root}/"))
+
+
+def partition_value(folder: Column) -> Column:
+    """The value of a folder called ``key=value``, or else its name."""
+    value = F.substring_index(folder, "=", -1)
+    decoded = F.when(value == _EMPTY_PARTITION, "").otherwise(percent_decoded(value))
+    return F.when(folder.rlike(_PARTITION), decoded).otherwise(folder)
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line under ``paths``, as ``file_name``, ``position`` and ``line``.
 
@@ -44,33 +82,50 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return open_text_files(spark, paths).lines
 
 
-def open_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
-    """List the files under ``paths`` once, for both their names and their lines."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    # Spark would start a task for every subfolder, which costs far more than listing it.
-    with temporary_settings(spark, {_LISTING_TASKS: task_count(spark)}):
-        scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+def open_text_files(spark: SparkSession, paths: Paths, root: str | None = None) -> TextFiles:
+    """The ``file_name`` of each file under ``paths``, and the rows of :func:`read_lines`."""
+    place = Place(root or common_root(spark, paths), F.col("uri"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"part": F.regexp_extract(place.leaf, _PART, 1), "folder": place.folder_path})
+        name = F.when(F.col("part") == "", place.path).otherwise(partition_value(F.col("folder")))
+        return rows.withColumn("file_name", name)
+
+    stored = scan_text_files(spark, paths)
+    return TextFiles(
+        named(stored.names).select("file_name").distinct(),
+        named(stored.lines).selectExpr(
+            "file_name", "struct(bigint('0' || part) AS part, split, row) AS position", "line"
+        ),
+    )
+
+
+def scan_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
+    """The ``uri`` of each stored file, and with it the ``split``, ``row`` and ``line`` of each line."""
+    with quick_listing(spark):
+        scan = spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True)
     lines = scan.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    # Taking the path apart in every row would cost more than parsing the row, so names come from
-    # the listing that Spark has already made. It spells out an empty authority; the column does not.
-    root = _common_folder(spark, paths)
-    uris = {uri.replace(":///", ":/", 1) for uri in scan.inputFiles()}
-    listing = small_table(
-        spark,
-        [(uri, *_name_and_part(unquote(uri), root)) for uri in uris],
-        "uri STRING, name STRING, part BIGINT",
-    )
-    named = lookup(lines, listing, ["uri"], "left", table_rows=len(uris)).selectExpr(
-        "coalesce(name, raise_error('not among the listed files: ' || uri)) AS file_name",
-        "struct(part, split, row) AS position",
-        "line",
-    )
-    return TextFiles(listing.selectExpr("name AS file_name").distinct(), named)
+    # The listing spells out an empty authority, and the column does not.
+    return TextFiles(files.listing_of(scan).selectExpr("replace(value, ':///', ':/') AS uri"), lines)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from starting a task for every subfolder, which costs far more than listing it."""
+    return temporary_settings(spark, {_LISTING_TASKS: task_count(spark)})
+
+
+def common_root(spark: SparkSession, paths: Paths) -> str:
+    """The URI of the deepest existing folder that holds all ``paths``, which may be patterns."""
+    segments = [files.qualified(spark, path).split("/") for path in _as_list(paths)]
+    folder = "/".join(os.path.commonprefix(segments))
+    while "/" in folder and not files.is_folder(spark, f"{folder}/"):
+        folder = folder.rpartition("/")[0]
+    return files.uri_of(spark, f"{folder}/").replace(":///", ":/", 1).rstrip("/")
 
 
 def quarantine(rejected: DataFrame, path: str | None) -> None:
@@ -79,23 +134,5 @@ def quarantine(rejected: DataFrame, path: str | None) -> None:
         rejected.write.json(path)
 
 
-def _common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
-    """The deepest existing folder that holds all ``paths``, which may be patterns."""
-    segments = [files.qualified(spark, path).split("/") for path in paths]
-    folder = "/".join(os.path.commonprefix(segments))
-    while "/" in folder and not files.is_folder(spark, f"{folder}/"):
-        folder = folder.rpartition("/")[0]
-    return folder.rstrip("/")
-
-
-def _name_and_part(path: str, root: str) -> tuple[str, int]:
-    """The name of the file that ``path`` below ``root`` belongs to, and its number as a part."""
-    relative = path.removeprefix(f"{root}/")
-    folder, _, leaf = relative.rpartition("/")
-    if not (part := _PART.fullmatch(leaf)):
-        return relative, 0
-    if partition := _PARTITION.fullmatch(folder):
-        name = "" if partition[1] == _EMPTY_PARTITION else unquote(partition[1])
-    else:
-        name = folder or root.rpartition("/")[2]
-    return name, int(part[1])
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
