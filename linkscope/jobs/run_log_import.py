@@ -1,68 +1,96 @@
-"""Import run-log CSV files into one typed table."""
+"""Import run-log CSV files into typed tables.
+
+A table keeps the folder of its first import as its root. Files below it are named by their path from
+there and all others by their whole path, so a file has the same name however an import reaches it.
+Importing a file again replaces its rows and no other file's. Each import is a version that holds its
+``rows``, the ``files`` that it covers and a ``quarantine`` of bad lines.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkscope.operators.joins import attach
-from linkscope.sources.lines import Paths, quarantine, read_lines
+from linkscope.sources.lines import Paths, common_root, open_text_files, quarantine
 from linkscope.sources.run_logs import (
-    COLUMN_TYPES,
+    IS_STEP,
+    as_run_steps,
     parse_run_log_lines,
     run_log_headers,
     split_into_runs,
 )
+from linkscope.sources.tables import SCHEMAS, read_table
 from linkscope.storage.scratch import save, store
-from linkscope.storage.versions import Versions
-
-_ROW_SCHEMA = "log_file STRING, record_no BIGINT, run_no BIGINT, " + ", ".join(
-    f"{name} {type_name}" for name, type_name in COLUMN_TYPES.items()
-)
+from linkscope.storage.versions import Versions, number_of
 
 
 def import_run_logs(spark: SparkSession, input_paths: Paths, table_path: str) -> DataFrame:
-    """Add run-log files of any layout to a table, and return the whole table.
+    """Add the lines of run-log files of any layout to a table, and return the whole table."""
+    return _import(spark, input_paths, table_path, "lines", lambda rows, _: rows)
+
+
+def import_run_steps(
+    spark: SparkSession, input_paths: Paths, table_path: str, *, study: str | None = None
+) -> DataFrame:
+    """Add run-log files to a table of steps that the studies read as it is, and return the whole table.
 
-    A file that was imported before has all its rows replaced. Each import is a version that holds
-    its ``rows``, the ``files`` that it covers and a ``quarantine`` of bad lines.
+    The files join the named ``study``, or else the one that their names begin with, up to the first
+    digit. Rows without a file name or a command are kept under ``set_aside``.
     """
-    versions = Versions(spark, table_path)
-    folder, import_no = versions.new_folder(), F.lit(len(versions.committed()) + 1)
-    lines = read_lines(spark, input_paths)
-    headers = store(run_log_headers(lines).withColumn("import_no", import_no), f"{folder}/files")
-    parsed = save(parse_run_log_lines(lines, headers))
-    bad = parsed.where("NOT good").selectExpr("file_name AS log_file", "bad_line AS line")
-    quarantine(bad, f"{folder}/quarantine")
-    split_into_runs(parsed).withColumn("import_no", import_no).write.parquet(f"{folder}/rows")
-    versions.commit(folder)
-    return read_imported_logs(spark, table_path)
 
+    def shape(rows: DataFrame, folder: str) -> DataFrame:
+        rows = save(rows)
+        quarantine(rows.where(f"NOT ({IS_STEP})"), f"{folder}/set_aside")
+        return as_run_steps(rows, study)
 
-def read_imported_logs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows of every file, as of its latest import."""
-    folders = Versions(spark, table_path).committed()
+    return _import(spark, input_paths, table_path, "steps", shape)
 
-    def scan(part: str, schema: str) -> DataFrame:
-        paths = [f"{folder}/{part}" for folder in folders]
-        return spark.read.schema(f"{schema}, import_no INT").parquet(*paths)
 
-    rows = scan("rows", _ROW_SCHEMA)
+def build_run_steps(
+    spark: SparkSession, table_path: str, output_path: str, *, study: str | None = None
+) -> DataFrame:
+    """Write a table of imported lines as plain Parquet steps, with studies named as by ``import-run-steps``."""
+    return save(as_run_steps(read_imported(spark, table_path), study), output_path)
+
+
+def read_imported(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of every file, as of its latest import."""
+    folders = Versions(spark, table_path).committed()
+    if not folders:
+        raise FileNotFoundError(f"nothing has been imported into {table_path}")
+    rows = spark.read.parquet(*(f"{folder}/rows" for folder in folders))
     if len(folders) > 1:
-        files = scan("files", "file_name STRING")
+        files = spark.read.parquet(*(f"{folder}/files" for folder in folders))
         latest = files.groupBy(F.expr("file_name AS log_file")).agg(F.expr("max(import_no) AS import_no"))
         rows = attach(rows, latest, ["log_file", "import_no"], "left_semi")
     return rows.drop("import_no")
 
 
-def build_run_steps(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
-    """Write imported logs in the form that the studies read, with each log file as one study.
+def read_run_steps(spark: SparkSession, path: str) -> DataFrame:
+    """The steps at ``path``, which holds plain Parquet or a table of :func:`import_run_steps`."""
+    if not Versions(spark, path).count():
+        return read_table(spark, path, "run_steps")
+    return read_imported(spark, path).select(*StructType.fromDDL(SCHEMAS["run_steps"]).names)
 
-    A run's ``step_no`` is the number of the row in its file. Ids are 64-bit hashes of the file's
-    name, so they stay the same from one import to the next.
-    """
-    steps = read_imported_logs(spark, table_path).selectExpr(
-        "xxhash64(log_file, run_no) AS run_id",
-        "int(record_no) AS step_no",
-        "xxhash64(log_file) AS study_id",
-        *COLUMN_TYPES,
-    )
-    return save(steps, output_path)
+
+def _import(
+    spark: SparkSession, paths: Paths, table_path: str, kind: str, shape: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    versions = Versions(spark, table_path)
+    newest = versions.newest()
+    facts = versions.facts(newest) if newest else {"root": common_root(spark, paths), "kind": kind}
+    if facts["kind"] != kind:
+        raise ValueError(f"{table_path} holds {facts['kind']}, not {kind}")
+
+    folder, files = versions.new_folder(), open_text_files(spark, paths, facts["root"])
+    import_no = F.lit(number_of(folder))
+    listed = files.names.join(run_log_headers(files.lines), "file_name", "left")
+    headers = store(listed.withColumn("import_no", import_no), f"{folder}/files", bytes="sum(octet_length(file_name))")
+    parsed = save(parse_run_log_lines(files.lines, headers))
+    bad = parsed.where("NOT good").selectExpr("file_name AS log_file", "bad_line AS line")
+    quarantine(bad, f"{folder}/quarantine")
+    shape(split_into_runs(parsed), folder).withColumn("import_no", import_no).write.parquet(f"{folder}/rows")
+    versions.commit(folder, root=facts["root"], kind=kind)
+    return read_imported(spark, table_path)

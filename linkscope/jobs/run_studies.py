@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.regression import fitted_value, line_fit
 from linkscope.functions.text import base_name, density_in_name
+from linkscope.functions.time import sum_seconds
+from linkscope.jobs.run_log_import import import_run_steps, read_run_steps
 from linkscope.operators.joins import attach
 from linkscope.operators.ratios import pairwise_ratios, with_fitted_line, with_ratio
 from linkscope.operators.runs import models, profiles
-from linkscope.operators.runs.durations import elapsed_steps
+from linkscope.operators.runs.durations import elapsed_steps, run_summaries
+from linkscope.sources.lines import Paths
 from linkscope.sources.tables import read_table
 from linkscope.storage.scratch import save
 
@@ -22,7 +25,7 @@ def study_reducers(spark: SparkSession, run_log_path: str, output_path: str) ->
     Writes ``steps`` with their ratios, ``totals`` and the returned ``iterations``.
     """
     variant = ["study_id", "filename", "algo_type"]
-    means = profiles.average_replicates(read_table(spark, run_log_path, "run_steps"), variant)
+    means = profiles.average_replicates(read_run_steps(spark, run_log_path), variant)
     means = means.where("algo_type IN ('sorted', 'min', 'zip') AND loop_counter > 0")
     same_step = ["study_id", "filename", "loop_counter", "command"]
     steps = save(
@@ -42,7 +45,7 @@ def study_densities(spark: SparkSession, run_log_path: str, output_path: str) ->
     Writes the seconds of the ``steps`` per density, their ``ratios`` between densities, and the
     returned ``totals`` with the fitted line.
     """
-    log = read_table(spark, run_log_path, "run_steps")
+    log = read_run_steps(spark, run_log_path)
     steps = save(profiles.seconds_by_density(log), f"{output_path}/steps")
     ratios = pairwise_ratios(steps.where("command != 'start'"), ["study_id", "command"], "edge_per_node")
     ratios.write.parquet(f"{output_path}/ratios")
@@ -59,7 +62,7 @@ def study_dedup_methods(spark: SparkSession, run_log_path: str, output_path: str
     Writes ``iterations`` with their ratios, and ``totals`` with their lines against density.
     Returns the two joined.
     """
-    log = read_table(spark, run_log_path, "run_steps").withColumn("density", density_in_name("filename"))
+    log = read_run_steps(spark, run_log_path).withColumn("density", density_in_name("filename"))
     setting = ["study_id", "algo_type", "density"]
     elapsed = elapsed_steps(log, *setting, "loop_counter").where(
         "density IS NOT NULL AND algo_type IN ('distinct', 'min') AND loop_counter > 0"
@@ -82,7 +85,7 @@ def study_scaling(
 
     Writes the ``points`` with their fitted values, and the returned ``lines``.
     """
-    log = read_table(spark, run_log_path, "run_steps").withColumn("graph_name", base_name("filename"))
+    log = read_run_steps(spark, run_log_path).withColumn("graph_name", base_name("filename"))
     graph = ["study_id", "algo_type", "graph_name"]
     means = profiles.seconds_per_run(elapsed_steps(log, *graph).where("algo_type IS NOT NULL"), graph)
     points = save(
@@ -106,7 +109,7 @@ def study_core_counts(spark: SparkSession, run_log_path: str, output_path: str)
     """
     graph = ["study_id", "filename"]
     setting = [*graph, "nb_cores"]
-    elapsed = elapsed_steps(read_table(spark, run_log_path, "run_steps"), *setting, "loop_counter")
+    elapsed = elapsed_steps(read_run_steps(spark, run_log_path), *setting, "loop_counter")
     means = profiles.seconds_per_run(
         elapsed.where("nb_cores IS NOT NULL AND loop_counter > 0"), [*setting, "loop_counter"]
     )
@@ -119,6 +122,40 @@ def study_core_counts(spark: SparkSession, run_log_path: str, output_path: str)
     return attach(iterations, save(speedups, f"{output_path}/totals"), setting)
 
 
+def study_log_files(
+    spark: SparkSession, log_paths: Paths, sizes_path: str, output_path: str, *, study: str | None = None
+) -> DataFrame:
+    """Evaluate studies that span many run-log files, from their runs that reached convergence.
+
+    Writes the imported ``steps``, the mean ``times`` of each setting on each graph with the speed-up
+    over the fewest cores, and each setting's ``lines`` against nodes and edges. Returns the last two
+    joined.
+    """
+    steps = import_run_steps(spark, log_paths, f"{output_path}/steps", study=study)
+    runs = run_summaries(steps, "min(study) AS study", "min(log_file) AS log_file").where("has_start AND converged")
+    setting = ["study", "algo_type", "edge_per_node", "nb_cores"]
+    means = save(
+        runs.groupBy(*setting, base_name("filename").alias("graph_name")).agg(
+            F.expr("count(*) AS runs"),
+            F.expr("count(DISTINCT log_file) AS files"),
+            sum_seconds("micros", per=F.count("*")).alias("seconds"),
+        )
+    )
+    but_cores = ["study", "algo_type", "edge_per_node", "graph_name"]
+    fewest = means.groupBy(*but_cores).agg(F.expr("min_by(seconds, nb_cores) AS on_fewest"))
+    speedup = "if(nb_cores IS NULL, NULL, try_divide(on_fewest, seconds)) AS speedup"
+    times = save(attach(means, fewest, but_cores).selectExpr(*means.columns, speedup), f"{output_path}/times")
+
+    fits = [
+        measure.alias(f"{size}_{name}")
+        for size in ("node", "edge")
+        for name, measure in zip(("slope", "intercept"), line_fit("seconds", f"{size}s"))
+    ]
+    points = attach(means, read_table(spark, sizes_path, "graph_sizes"), ["graph_name"], "left")
+    lines = save(points.groupBy(*setting).agg(*fits), f"{output_path}/lines")
+    return attach(times, lines, setting).select(*means.columns, *lines.drop(*setting).columns, "speedup")
+
+
 def model_run_times(
     spark: SparkSession, run_log_path: str, sizes_path: str, output_path: str
 ) -> DataFrame:
@@ -127,7 +164,7 @@ def model_run_times(
     Writes the returned ``predictions``, and an ``evaluation`` of the error on the held-out runs
     beside that of always predicting the training median.
     """
-    log = read_table(spark, run_log_path, "run_steps")
+    log = read_run_steps(spark, run_log_path)
     predictions = models.predict_run_times(log, read_table(spark, sizes_path, "graph_sizes"))
     predictions = save(predictions, f"{output_path}/predictions")
     models.held_out_errors(predictions).write.parquet(f"{output_path}/evaluation")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.text import parse_number, split_cells
 from linkscope.functions.time import parse_instant
 from linkscope.operators.joins import lookup
-from linkscope.operators.ordering import first_per_key, with_running_totals
+from linkscope.operators.ordering import SLICE_BITS, first_per_key, with_running_totals
 from linkscope.operators.rows import with_columns_once
 from linkscope.sources.delimited import write_delimited
 from linkscope.storage.scratch import Stored
@@ -28,6 +28,9 @@ COLUMN_TYPES = {
     "length": "bigint",
 }
 
+# A row of a log is a step if it says what was run.
+IS_STEP = "filename IS NOT NULL AND command IS NOT NULL"
+
 _SHARED = ("loop_counter", "command", "end_of_command", "accum")
 
 # The headers that run logs come with. With COLUMN_TYPES, each is a schema; len_list means length.
@@ -76,10 +79,11 @@ def parse_run_log_lines(lines: DataFrame, headers: Stored) -> DataFrame:
     """Type each line by the header of its file. Lines that repeat the header are dropped.
 
     A line is ``good`` if it has the header's number of cells, an iteration and a time. The others
-    keep their text in ``bad_line``.
+    keep their text in ``bad_line``. ``headers`` was stored with the total ``bytes`` of its file names.
     """
     fingerprints = headers.frame.withColumn("header", F.expr("unhex(md5(header))")).drop("layout")
-    matched = lookup(lines, fingerprints, ["file_name"], table_rows=headers.rows)
+    name_bytes = headers.totals["bytes"] or 0
+    matched = lookup(lines, fingerprints, ["file_name"], table_rows=headers.rows, table_bytes=name_bytes)
     texts = with_columns_once(matched, cells=split_cells(F.col("line"), ",")).selectExpr(
         "file_name",
         "position",
@@ -107,6 +111,25 @@ def split_into_runs(parsed: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name AS log_file", "record_no", "run_no", *COLUMN_TYPES)
 
 
+def as_run_steps(rows: DataFrame, study: str | None = None) -> DataFrame:
+    """The steps among the rows of :func:`split_into_runs`, numbered from 0 in each run.
+
+    Without a named ``study``, a file belongs to the one that its name begins with, up to the first
+    digit. Ids are 64-bit hashes of the names, so they stay the same from one import to the next.
+    """
+    name = F.regexp_extract("log_file", r"\A[^0-9]*", 0) if study is None else F.lit(study)
+    sliced = rows.where(IS_STEP).withColumns({"slice": F.shiftright("record_no", SLICE_BITS), "study": name})
+    return with_running_totals(sliced, ["log_file", "run_no"], ["record_no"], nth="1").selectExpr(
+        "log_file",
+        "run_no",
+        "study",
+        "xxhash64(log_file, run_no) AS run_id",
+        "int(nth - 1) AS step_no",
+        "xxhash64(study) AS study_id",
+        *COLUMN_TYPES,
+    )
+
+
 def _typed(name: str) -> Column:
     text, type_name = F.col(f"{name}_text"), COLUMN_TYPES[name]
     if name == "command":

@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from linkscope.functions.text import split_cells
-from linkscope.jobs.run_log_import import build_run_steps, import_run_logs
+from linkscope.jobs.run_log_import import build_run_steps, import_run_logs, import_run_steps
+from linkscope.jobs.run_studies import study_core_counts, study_log_files
 from linkscope.operators.rows import small_table
 from linkscope.operators.runs.profiles import run_totals
 from linkscope.sources.run_logs import COLUMN_TYPES, LAYOUTS, write_run_log
@@ -52,7 +53,7 @@ def test_lines_are_typed_numbered_and_split_into_runs(spark, tmp_path):
         (3, 1, "g", None, 1, None, at(2.000001), 5, 99_999_999_999),
         (4, 2, 'a, "b"', " min ", 0, "start", at(1.15), 0, 0),
     ]
-    [version] = (tmp_path / "table").iterdir()
+    [version] = (tmp_path / "table").glob("v*")
     assert json_records(version / "quarantine") == [{"log_file": "a.csv", "line": line} for line in BAD_LINES]
 
 
@@ -66,9 +67,10 @@ def test_a_file_that_is_read_in_many_splits_is_numbered_throughout(spark, tmp_pa
 def test_importing_a_file_again_replaces_its_rows(spark, tmp_path):
     start, end = "g,min,0,start,2024-03-05 12:00:00,0,0", "g,min,1,ded_reduce,2024-03-05 12:00:04,0,0"
     first = {name: [HEADER, start, end] for name in ("kept.csv", "shortened.csv", "emptied.csv")}
-    second = {"shortened.csv": [HEADER, start], "emptied.csv": [HEADER]}
-    import_run_logs(spark, write_files(tmp_path / "first", first), f"{tmp_path}/table")
-    imported = import_run_logs(spark, write_files(tmp_path / "second", second), f"{tmp_path}/table")
+    second = {"shortened.csv": [HEADER, start], "emptied.csv": []}
+    import_run_logs(spark, write_files(tmp_path / "logs", first), f"{tmp_path}/table")
+    folder = write_files(tmp_path / "logs", second)
+    imported = import_run_logs(spark, [f"{folder}/{name}" for name in second], f"{tmp_path}/table")
     assert rows(imported.select("log_file", "record_no")) == [("kept.csv", 1), ("kept.csv", 2), ("shortened.csv", 1)]
 
     steps = build_run_steps(spark, f"{tmp_path}/table", f"{tmp_path}/steps")
@@ -90,3 +92,45 @@ def test_every_layout_reads_back_as_it_was_written(spark, tmp_path):
     files = spark.read.parquet(f"{tmp_path}/table/*/files")
     assert rows(files.select("file_name", "layout")) == [(layout, layout) for layout in sorted(LAYOUTS)]
     assert imported.count() == len(LAYOUTS)
+
+
+def cores_log(cores, seconds, graph="g"):
+    return [
+        ",".join(LAYOUTS["cores"]),
+        f"in/{graph},{cores},0,start,2024-03-05 12:00:00,0,0",
+        f"in/{graph},{cores},1,ded_reduce,2024-03-05 12:00:{seconds:02},0,0",
+    ]
+
+
+def test_a_file_is_the_same_file_however_an_import_reaches_it(spark, tmp_path):
+    folder = write_files(tmp_path / "my logs", {"a/run.csv": cores_log(2, 40), "b/run.csv": cores_log(8, 10)})
+    import_run_logs(spark, folder, f"{tmp_path}/table")
+    imported = import_run_logs(spark, f"{folder}/a/run.csv", f"{tmp_path}/table")
+    assert rows(imported.groupBy("log_file", "nb_cores").count()) == [("a/run.csv", 2, 2), ("b/run.csv", 8, 2)]
+
+
+def test_files_of_one_name_are_imported_one_by_one_into_a_named_study(spark, tmp_path):
+    folder = write_files(tmp_path / "logs", {"a/run.csv": cores_log(2, 40), "b/run.csv": cores_log(8, 10)})
+    for name in ("a", "b", "a"):
+        import_run_steps(spark, f"{folder}/{name}/run.csv", f"{tmp_path}/table", study="cores")
+    study = study_core_counts(spark, f"{tmp_path}/table", f"{tmp_path}/study")
+    assert rows(study.select("nb_cores", "runs", "speedup")) == [(2, 1, 1), (8, 1, 4)]
+
+
+def test_a_study_spans_the_files_whose_names_begin_alike(spark, tmp_path):
+    header, start, end = cores_log(2, 30)
+    logs = {
+        "cores_1.csv": [header, start, ",2,1,it_map,2024-03-05 12:00:01,0,0", end, start],
+        "cores_2.csv": cores_log(2, 50) + cores_log(8, 10) + cores_log(2, 10, "small"),
+        "other.csv": cores_log(4, 0),
+    }
+    sizes = [{"graph_name": "g", "nodes": 40, "edges": 100}, {"graph_name": "small", "nodes": 25}]
+    table(spark, "graph_sizes", sizes).write.parquet(f"{tmp_path}/sizes")
+    assert rows(study_log_files(spark, write_files(tmp_path / "in", logs), f"{tmp_path}/sizes", f"{tmp_path}/out")) == [
+        ("cores_", None, None, 2, "g", 2, 2, 40, 2, -40, None, None, 1),
+        ("cores_", None, None, 2, "small", 1, 1, 10, 2, -40, None, None, 1),
+        ("cores_", None, None, 8, "g", 1, 1, 10, None, None, None, None, 4),
+        ("other.csv", None, None, 4, "g", 1, 1, 0, None, None, None, None, None),
+    ]
+    [set_aside] = (tmp_path / "out/steps").glob("v*/set_aside")
+    assert [(row["log_file"], row["command"]) for row in json_records(set_aside)] == [("cores_1.csv", "it_map")]
