@@ -1,20 +1,23 @@
 """Measure components runs: time the propagation variants, or profile a run's Spark jobs."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.functions.text import density_in_name
 from linkscope.jobs.event_logs import export_event_logs
+from linkscope.jobs.traces import trace_files
 from linkscope.operators.graph.components import connected_components
 from linkscope.operators.graph.propagation import Propagation
-from linkscope.operators.graph.traces import trace_graphs
-from linkscope.operators.parallel import grouped_for_writing, map_concurrently
-from linkscope.sources.edge_lists import read_edge_list
+from linkscope.operators.parallel import each_concurrently
+from linkscope.sources.delimited import write_delimited
+from linkscope.sources.edge_lists import GraphFiles
 from linkscope.sources.event_logs import recorded_events
-from linkscope.sources.lines import Paths
+from linkscope.sources.lines import Paths, open_text_files
 from linkscope.sources.run_logs import write_run_log
-from linkscope.storage.scratch import save, scratch_path
+from linkscope.storage.scratch import save, scratch_scope
 
 # The variants by the algo_type that the studies know them under. The first three differ in their
 # reducer, and distinct differs from min in how it drops repeated pairs.
@@ -28,24 +31,34 @@ VARIANTS = {
 INPUT_PROPERTY = "linkscope.input"
 
 
-def benchmark_reducers(spark: SparkSession, input_paths: Paths, output_path: str) -> DataFrame:
-    """Time every propagation variant on the same edge-list files, and write one ``run_log``."""
-    return time_variants(read_edge_list(spark, input_paths), output_path)
+def benchmark_reducers(
+    spark: SparkSession,
+    input_paths: Paths,
+    output_path: str,
+    *,
+    variants: Sequence[str] = tuple(VARIANTS),
+    steps: bool = False,
+    separately: bool = False,
+) -> DataFrame:
+    """Time propagation variants on the same edge-list files, by iteration or with ``steps`` by step.
 
+    Writes a ``run_log`` of all that was timed, and each file's ``counts``. The files run side by side
+    and are timed as one set, named ``*``, unless they are asked to run ``separately``.
+    """
+    graphs = GraphFiles.of(open_text_files(spark, input_paths))
+    return time_variants(graphs, output_path, variants, steps=steps, separately=separately)
 
-def time_variants(edges: DataFrame, output_path: str) -> DataFrame:
-    """Run each of ``VARIANTS`` in turn on the graphs that ``file_name`` tells apart.
 
-    The graphs run side by side, so the times of a variant are those of the whole set.
-    """
-    edges = save(edges)
-    graphs = edges.select("file_name").distinct()
-    logs = [
-        trace_graphs(edges, graphs, method).log.selectExpr(f"'{name}' AS algo_type", "*")
-        for name, method in VARIANTS.items()
-    ]
-    log = save(reduce(DataFrame.union, logs).withColumnRenamed("file_name", "filename"))
-    write_run_log(log, f"{output_path}/run_log", runs=["filename", "algo_type"])
+def time_variants(
+    graphs: GraphFiles, output_path: str, variants: Sequence[str] = tuple(VARIANTS), **how: bool
+) -> DataFrame:
+    """Run each of the named ``variants`` in turn, and return the logs of :func:`trace_files`."""
+    if unknown := set(variants) - set(VARIANTS):
+        raise ValueError(f"the variants are {list(VARIANTS)}, not {sorted(unknown)}")
+    logs = [trace_files(graphs, VARIANTS[name], **how).withColumn("algo_type", F.lit(name)) for name in variants]
+    log = save(reduce(DataFrame.union, logs).withColumn("edge_per_node", density_in_name("filename")))
+    write_run_log(log.where("end_of_command IS NOT NULL"), f"{output_path}/run_log", runs=["filename", "algo_type"])
+    write_delimited(log.drop("end_of_command"), f"{output_path}/counts")
     return log
 
 
@@ -53,29 +66,29 @@ def profile_edge_lists(
     spark: SparkSession, input_paths: Paths, output_path: str, *, concurrent_runs: int = 8
 ) -> DataFrame:
     """Label edge-list files with event logging on, and export what each file cost."""
-    return profile_graphs(read_edge_list(spark, input_paths), output_path, concurrent_runs)
+    return profile_graphs(GraphFiles.of(open_text_files(spark, input_paths)), output_path, concurrent_runs)
 
 
-def profile_graphs(edges: DataFrame, output_path: str, concurrent_runs: int = 8) -> DataFrame:
-    """Label the graph of each ``file_name`` in Spark jobs of its own, tagged with that name.
+def profile_graphs(graphs: GraphFiles, output_path: str, concurrent_runs: int = 8) -> DataFrame:
+    """Label every graph in Spark jobs of its own, tagged with the name of its file.
 
     Writes the ``labels``, the ``event_log`` of the runs and the execution ``tables`` made from it,
-    and returns their row counts. Only the names of the files are collected.
+    and returns their row counts. A job can only be charged to a file that it has to itself, so the
+    names are streamed to a few threads that each run one file at a time.
     """
-    spark = edges.sparkSession
-    by_file = scratch_path(spark, "edges")
-    grouped_for_writing(edges, "file_name", "src", "dst").write.partitionBy("file_name").parquet(by_file)
-    edges = spark.read.schema(edges.schema).parquet(by_file)
-    names = sorted(row.file_name or "" for row in edges.select("file_name").distinct().collect())
-
-    def label(number: int) -> None:
-        name = names[number]
+    spark = graphs.edges.sparkSession
+
+    def label(numbered: tuple[int, tuple[str, DataFrame]]) -> None:
+        number, (name, edges) = numbered
         spark.sparkContext.setLocalProperty(INPUT_PROPERTY, name)
-        labels = connected_components(edges.where(F.col("file_name").eqNullSafe(name or None)))
-        labels.withColumn("file_name", F.lit(name)).write.parquet(f"{output_path}/labels/run={number}")
+        with scratch_scope(spark):
+            labels = connected_components(edges).withColumn("file_name", F.lit(name))
+            labels.write.parquet(f"{output_path}/labels/run={number}")
 
+    runs = enumerate(graphs.one_by_one())
     with recorded_events(spark, f"{output_path}/event_log"):
-        map_concurrently(spark, label, range(len(names)), concurrent_runs)
+        for _ in each_concurrently(spark, label, runs, concurrent_runs):
+            pass
     return export_event_logs(
         spark, f"{output_path}/event_log", f"{output_path}/tables", input_property=INPUT_PROPERTY
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators.graph.propagation import Propagation
-from linkscope.operators.graph.traces import trace_graphs, trace_iterations, trace_steps
-from linkscope.sources.edge_lists import edges_in_lines
+from linkscope.operators.graph.traces import TRACE_SCHEMA, trace_graphs, trace_iterations, trace_steps
+from linkscope.operators.rows import small_table
+from linkscope.sources.edge_lists import GraphFiles
 from linkscope.sources.lines import Paths, open_text_files
 from linkscope.sources.run_logs import write_run_log
 from linkscope.sources.tables import read_table
+from linkscope.storage.scratch import scratch_path, scratch_scope
 
 
 def log_graph_run(
@@ -35,11 +37,42 @@ def log_graph_run(
 
 
 def log_edge_list_runs(
-    spark: SparkSession, input_paths: Paths, output_path: str, *, reducer: str = "min"
+    spark: SparkSession,
+    input_paths: Paths,
+    output_path: str,
+    *,
+    reducer: str = "min",
+    steps: bool = False,
+    separately: bool = False,
 ) -> DataFrame:
-    """Run every edge-list file to convergence, and write one CSV ``run_log`` for all of them."""
-    files = open_text_files(spark, input_paths)
-    trace = trace_graphs(edges_in_lines(files.lines), files.names, Propagation(reducer))
-    log = trace.log.withColumnRenamed("file_name", "filename").withColumn("algo_type", F.lit(reducer))
-    write_run_log(log, f"{output_path}/run_log")
+    """Run every edge-list file to convergence, and write one CSV ``run_log`` for all of them.
+
+    The files run side by side, so the end times stand under the name ``*`` of the whole set, and a
+    file's own rows have only counts. Run ``separately``, each file has its own times.
+    """
+    graphs = GraphFiles.of(open_text_files(spark, input_paths))
+    log = trace_files(graphs, Propagation(reducer), steps, separately).withColumn("algo_type", F.lit(reducer))
+    write_run_log(log, f"{output_path}/run_log", runs=["filename", "whole_set"])
     return log
+
+
+def trace_files(graphs: GraphFiles, method: Propagation, steps: bool = False, separately: bool = False) -> DataFrame:
+    """The log rows of each ``filename``, and if they run together, those of the ``whole_set``."""
+    if not separately:
+        trace = trace_graphs(graphs.edges, graphs.names, method, steps)
+        return with_set_rows(trace.counts.withColumnRenamed("file_name", "filename"), trace.log)
+    spark = graphs.edges.sparkSession
+    folder, schema = scratch_path(spark, "logs"), f"filename STRING, whole_set BOOLEAN, {TRACE_SCHEMA}"
+    small_table(spark, [], schema).write.parquet(folder)
+    for name, edges in graphs.one_by_one():
+        with scratch_scope(spark):
+            names = small_table(spark, [(name,)], "filename STRING")
+            log = trace_graphs(edges.withColumn("filename", F.lit(name)), names, method, steps).log
+            log.withColumns({"filename": F.lit(name), "whole_set": F.lit(False)}).write.parquet(folder, mode="append")
+    return spark.read.schema(f"{schema}, hub_rows BIGINT").parquet(folder)
+
+
+def with_set_rows(counts: DataFrame, timed: DataFrame, set_name: str = "*") -> DataFrame:
+    """One log of the untimed ``counts`` of some files and the ``timed`` rows of their set."""
+    of_set = timed.withColumns({"filename": F.lit(set_name), "whole_set": F.lit(True)})
+    return counts.withColumn("whole_set", F.lit(False)).unionByName(of_set, allowMissingColumns=True)

@@ -16,10 +16,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
+from linkscope.limits import TASK_ROWS
 from linkscope.operators.graph import reducers
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import dedup_pairs, distinct_nodes, min_neighbors, undirected
+from linkscope.operators.joins import is_broadcastable
 from linkscope.operators.rows import count_up
 from linkscope.storage.scratch import Stored, store
 
@@ -47,6 +48,11 @@ class Iteration:
         """The new pairs that this iteration emitted, with repeats."""
         return self.pairs.totals["new_pairs"] if self.number else 0
 
+    @property
+    def counted_pairs(self) -> DataFrame:
+        """The pairs with their ``copies``, of which only iteration 0 has more than one."""
+        return self.pairs.frame.withColumn("copies", F.expr("1L")) if self.number else self.pairs.frame
+
     @property
     def converged(self) -> bool:
         """Whether this is the last iteration."""
@@ -82,38 +88,52 @@ class Propagation:
     def start(self, edges: DataFrame, path: str | None = None) -> Iteration:
         """Store iteration 0, under ``path`` or in scratch space."""
         counted = dedup_pairs(undirected(edges, self.by), self.by)
-        pairs = store(counted, path, copies="coalesce(sum(copies), 0)")
+        pairs = store(counted, path, most_copies="coalesce(max(copies), 0)")
         # A component's smallest node never emits, and it takes an edge to attach each of the others.
         most_emitters = pairs.rows
-        if most_emitters > BROADCAST_ROWS.of(edges.sparkSession):
+        if not is_broadcastable(edges.sparkSession, most_emitters):
             most_emitters = min(most_emitters, distinct_nodes(pairs.frame, self.by).count())
         return Iteration(0, pairs, most_emitters)
 
     def advance(self, previous: Iteration, path: str | None = None) -> Iteration:
         """Run and store the iteration after ``previous``."""
-        return self.complete(previous, self.emit(previous), path)
-
-    def emit(self, previous: Iteration, emitters: DataFrame | None = None) -> DataFrame:
-        """The first half of an iteration. ``emitters`` can be given if they are already known."""
-        pairs, at_most = previous.pairs.frame, previous.most_emitters
-        if emitters is None:
-            emitters = reducers.emitting_nodes(pairs, self.by)
-        if self.reducer == "min":
-            emitted = reducers.emit_by_join(pairs, self.by, emitters, at_most)
-        else:
-            emitted = reducers.emit_from_lists(pairs, self.by, self.reducer, previous.pairs.rows)
-        if previous.number == 0 and previous.pairs.totals["copies"] > previous.pairs.rows:
-            emitted = emitted.union(reducers.emit_for_repeats(pairs, self.by, emitters, at_most))
-        return emitted
-
-    def complete(self, previous: Iteration, emitted: DataFrame, path: str | None = None) -> Iteration:
-        """The second half of an iteration: drop repeated pairs and store the rest."""
+        if self.reducer != "min" or is_broadcastable(previous.pairs.frame.sparkSession, previous.most_emitters):
+            return self.close(previous, self.merge_copies(previous, self.emit(previous)), path)
+        nodes = store(min_neighbors(previous.pairs.frame, self.by), emitters="count_if(emits)")
+        done = self.close(previous, self.merge_copies(previous, self.emit(previous, nodes)), path)
+        nodes.discard()
+        return done
+
+    def emit(self, previous: Iteration, nodes: Stored | None = None) -> DataFrame:
+        """The first half of an iteration. The stored minimum and degree of all ``nodes`` tell where to salt."""
+        neighbors = reducers.counted_neighbors(previous.counted_pairs, self.by)
+        if self.reducer != "min":
+            return reducers.emit_from_lists(neighbors, self.by, self.reducer, 2 * previous.pairs.rows)
+        if nodes is None:
+            emitters = reducers.emitting_nodes(previous.pairs.frame, self.by)
+            return reducers.emit_by_join(neighbors, self.by, emitters, previous.most_emitters)
+        emitters = nodes.frame.where("emits").select(*self.by, "node", "min_neighbor")
+        degrees = nodes.frame.withColumnRenamed("degree", "count")
+        return reducers.emit_by_join(neighbors, self.by, emitters, nodes.totals["emitters"], degrees)
+
+    def hub_rows(self, previous: Iteration) -> int:
+        """How many neighbor rows of the next iteration leave a list reducer for the join."""
+        neighbors = reducers.counted_neighbors(previous.counted_pairs, self.by)
+        if self.reducer == "min" or 2 * previous.pairs.rows <= TASK_ROWS.of(neighbors.sparkSession):
+            return 0
+        return reducers.hubs(neighbors, self.by).agg(F.sum("count")).first()[0] or 0
+
+    def merge_copies(self, previous: Iteration, emitted: DataFrame, pair: Sequence[str] = ("src", "dst")) -> DataFrame:
+        """The second half of an iteration: each emitted ``pair`` once, with its total of ``new_copies``."""
+        keys = [*self.by, *pair]
+        if self.dedup == "group":
+            emitted = _shuffle_copies(emitted, keys, most_copies=2 * previous.pairs.rows)
+        return emitted.groupBy(*keys).agg(F.expr("sum(new_copies) AS new_copies"))
+
+    def close(self, previous: Iteration, distinct: DataFrame, path: str | None = None) -> Iteration:
+        """Store the ``distinct`` pairs as the iteration after ``previous``."""
         if previous.number >= self.max_iterations:
             raise NotConverged(self.max_iterations)
-        pair = [*self.by, "src", "dst"]
-        if self.dedup == "group":
-            emitted = _shuffle_copies(emitted, pair, most_copies=2 * previous.pairs.rows)
-        distinct = emitted.groupBy(*pair).agg(F.expr("sum(new_copies) AS new_copies"))
         pairs = store(distinct, path, new_pairs="coalesce(sum(new_copies), 0)")
         done = Iteration(previous.number + 1, pairs, min(previous.most_emitters, pairs.rows))
         logger.info("iteration %d: %d new pairs, %d pairs left", done.number, done.new_pairs, pairs.rows)
@@ -136,10 +156,13 @@ def count_new_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def propagate(pairs: DataFrame, by: Sequence[str] = (), reducer: str = "min") -> DataFrame:
     """One row for every pair that a reducer emits. ``is_new`` is 0 for a node's own pair, else 1."""
     method = Propagation(reducer, by=by)
-    emitted = method.emit(method.start(pairs))
-    single = emitted.where("new_copies <= 1").withColumnRenamed("new_copies", "is_new")
-    repeated = count_up(emitted.where("new_copies > 1"), "new_copies", "copy")
-    return single.union(repeated.selectExpr(*by, "src", "dst", "1L"))
+    edges = method.start(pairs)
+    emitted = method.emit(edges).selectExpr(*by, "src", "dst", "least(new_copies, 1L) AS is_new", "copies")
+    task_rows = TASK_ROWS.of(pairs.sparkSession)
+    rows = emitted.where(f"copies <= {task_rows}").selectExpr("*", "explode(sequence(1L, copies)) AS copy")
+    if edges.pairs.totals["most_copies"] > task_rows:
+        rows = rows.union(count_up(emitted.where(f"copies > {task_rows}"), "copies", "copy"))
+    return rows.drop("copies", "copy")
 
 
 def labels_from_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

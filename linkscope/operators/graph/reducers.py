@@ -2,7 +2,8 @@
 
 A node whose smallest neighbor ``m`` is below it emits its own pair ``(node, m)`` and, after setting
 one copy of ``m`` aside, a new pair ``(v, m)`` for each remaining neighbor ``v``. Emitted rows have
-``src``, ``dst`` and ``new_copies``: how many new pairs the row stands for, which is 0 for an own pair.
+``src``, ``dst``, the ``copies`` that they stand for, and the ``new_copies`` among those: none for an
+own pair, and otherwise all.
 
 The three reducers give the same rows. ``min`` joins neighbors to an aggregated minimum, ``sorted``
 sorts them in a window, and ``zip`` gathers them in an array. Only a join can split a node over
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.limits import TASK_ROWS
-from linkscope.operators.graph.neighbors import min_neighbors, neighbor_rows
+from linkscope.operators.graph.neighbors import neighbor_rows
 from linkscope.operators.joins import lookup
 
 
@@ -28,58 +29,71 @@ def emitting_nodes(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def emit_by_join(pairs: DataFrame, by: Sequence[str], emitters: DataFrame, at_most: int) -> DataFrame:
-    """What ``emitters``, of which there are ``at_most``, emit for distinct ``pairs``."""
-    matched = lookup(neighbor_rows(pairs, by), emitters, [*by, "node"], table_rows=at_most)
-    return _emitted(matched, by)
+def counted_neighbors(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A ``node`` and ``neighbor`` row for each end of distinct ``pairs``, with the pair's ``copies``."""
+    return neighbor_rows(pairs, [*by, "copies"])
 
 
-def emit_for_repeats(
-    pairs: DataFrame, by: Sequence[str], emitters: DataFrame, at_most: int
-) -> DataFrame:
-    """What ``emitters`` add for the further ``copies`` of pairs, all of which give new pairs."""
-    repeats = neighbor_rows(pairs.where("copies > 1"), [*by, "copies"])
-    return lookup(repeats, emitters, [*by, "node"], table_rows=at_most).selectExpr(
-        *by, "neighbor AS src", "min_neighbor AS dst", "copies - 1 AS new_copies"
+def hubs(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``node`` with more rows than one task should hold, with their ``count`` and its ``min_neighbor``."""
+    return (
+        neighbors.groupBy(*by, "node")
+        .agg(F.expr("min(neighbor) AS min_neighbor"), F.expr("count(*) AS count"))
+        .where(f"count > {TASK_ROWS.of(neighbors.sparkSession)}")
     )
 
 
-def emit_from_lists(pairs: DataFrame, by: Sequence[str], reducer: str, pair_count: int) -> DataFrame:
-    """What the ``sorted`` or ``zip`` reducer emits for at most ``pair_count`` distinct ``pairs``."""
-    emit_lists = {"sorted": _emit_by_sort, "zip": _emit_by_array}[reducer]
-    longest = TASK_ROWS.of(pairs.sparkSession)
-    most_hubs = 2 * pair_count // longest
-    if not most_hubs:
-        return emit_lists(neighbor_rows(pairs, by), by)
-    hubs = min_neighbors(pairs, by).where(f"degree > {longest}")
-    marked = lookup(neighbor_rows(pairs, by), hubs, [*by, "node"], "left", table_rows=most_hubs)
-    of_others = marked.where("emits IS NULL").select(*by, "node", "neighbor")
-    return emit_lists(of_others, by).union(_emitted(marked.where("emits"), by))
-
+def route(
+    neighbors: DataFrame, by: Sequence[str], reducer: str, rows: int
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Of at most so many ``rows``, those that ``reducer`` takes node by node, and those that it joins.
 
-def _emit_by_sort(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
-    node = ", ".join([*by, "node"])
-    ascending = f"OVER (PARTITION BY {node} ORDER BY neighbor ROWS UNBOUNDED PRECEDING)"
-    ranked = neighbors.selectExpr("*", f"first(neighbor) {ascending} AS min_neighbor")
-    return _emitted(ranked.where("min_neighbor < node"), by)
+    Either is None where there can be none. A hub's rows come with its ``hub_minimum``.
+    """
+    most_hubs = rows // TASK_ROWS.of(neighbors.sparkSession)
+    if reducer == "min":
+        return None, neighbors
+    if not most_hubs:
+        return neighbors, None
+    minima = hubs(neighbors, by).selectExpr(*by, "node", "min_neighbor AS hub_minimum")
+    marked = lookup(neighbors, minima, [*by, "node"], "left", table_rows=most_hubs)
+    return marked.where("hub_minimum IS NULL").drop("hub_minimum"), marked.where("hub_minimum IS NOT NULL")
 
 
-def _emit_by_array(neighbors: DataFrame, by: Sequence[str]) -> DataFrame:
-    unpacked = (
+def emit_by_join(
+    neighbors: DataFrame, by: Sequence[str], emitters: DataFrame, at_most: int, degrees: DataFrame | None = None
+) -> DataFrame:
+    """What ``emitters``, of which there are ``at_most``, emit. Known ``degrees`` spare a search for hot nodes."""
+    return emitted(lookup(neighbors, emitters, [*by, "node"], table_rows=at_most, key_counts=degrees), by)
+
+
+def emit_from_lists(neighbors: DataFrame, by: Sequence[str], reducer: str, rows: int) -> DataFrame:
+    """What the ``sorted`` or ``zip`` reducer emits for at most so many ``rows`` of neighbors."""
+    listed, joined = route(neighbors, by, reducer, rows)
+    if reducer == "sorted":
+        ascending = f"OVER (PARTITION BY {', '.join([*by, 'node'])} ORDER BY neighbor ROWS UNBOUNDED PRECEDING)"
+        matched = listed.selectExpr("*", f"first(neighbor) {ascending} AS min_neighbor")
+    else:
+        matched = gather(listed, by).selectExpr(*by, "node", "min_neighbor", "inline(list)")
+    if joined:
+        matched = matched.unionByName(joined.withColumnRenamed("hub_minimum", "min_neighbor"))
+    return emitted(matched.where("min_neighbor < node"), by)
+
+
+def gather(neighbors: DataFrame, by: Sequence[str], in_order: bool = False) -> DataFrame:
+    """Each ``node`` with the ``list`` of its neighbors and its ``min_neighbor``, by sorting or by scanning."""
+    members = "collect_list(struct(neighbor, copies))"
+    return (
         neighbors.repartition(*by, "node")
         .groupBy(*by, "node")
-        .agg(F.expr("collect_list(neighbor) AS list"), F.expr("min(neighbor) AS min_neighbor"))
-        .where("min_neighbor < node")
-        .selectExpr("*", "explode(list) AS neighbor")
+        .agg(F.expr(f"sort_array({members})" if in_order else members).alias("list"))
+        .withColumn("min_neighbor", F.expr("list[0].neighbor" if in_order else "array_min(list.neighbor)"))
     )
-    return _emitted(unpacked, by)
 
 
-def _emitted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Among distinct pairs the smallest neighbor occurs once, and that row becomes the own pair."""
-    return rows.selectExpr(
-        *by,
-        "if(neighbor = min_neighbor, node, neighbor) AS src",
-        "min_neighbor AS dst",
-        "if(neighbor = min_neighbor, 0L, 1L) AS new_copies",
-    )
+def emitted(matched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The pairs for the neighbors of emitting nodes. One copy of the smallest neighbor becomes the own pair."""
+    own = "bigint(neighbor = min_neighbor)"
+    both = f"stack(2, node, {own}, 0L, neighbor, copies - {own}, copies - {own}) AS (src, copies, new_copies)"
+    pairs = matched.selectExpr(*by, "min_neighbor AS dst", both).where("copies > 0")
+    return pairs.select(*by, "src", "dst", "copies", "new_copies")

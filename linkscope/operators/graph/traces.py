@@ -1,16 +1,16 @@
 """Run logs of propagation runs: how many pairs each iteration or step left, and when."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.neighbors import min_neighbors
 from linkscope.operators.graph.propagation import Iteration, Propagation
+from linkscope.operators.graph.steps import Step, advance_by_steps, closing_step
 from linkscope.operators.joins import lookup
 from linkscope.operators.rows import small_table
 from linkscope.storage.scratch import store
@@ -22,6 +22,8 @@ TRACE_SCHEMA = (
 # When many graphs run together, they are counted, and the converged ones set aside, this often.
 _ITERATIONS_PER_COUNT = 4
 
+_CONVERGES = "command = 'ded_reduce' AND accum = 0"
+
 
 class Trace(NamedTuple):
     """A run's ``log`` and its final ``pairs``, which link each node to its component's smallest.
@@ -33,6 +35,18 @@ class Trace(NamedTuple):
     pairs: DataFrame
 
 
+class SetTrace(NamedTuple):
+    """A run of many graphs side by side: the timed ``log`` of the set, and each graph's ``counts`` and ``pairs``.
+
+    The graphs share every job, so no graph has times of its own. The log's ``hub_rows`` tell how many
+    rows of an iteration a list reducer had to leave to the join.
+    """
+
+    log: DataFrame
+    counts: DataFrame
+    pairs: DataFrame
+
+
 def log_row(done: Iteration) -> tuple:
     """The row of ``TRACE_SCHEMA`` that closes an iteration, or opens the run for iteration 0."""
     if done.number == 0:
@@ -48,107 +62,105 @@ def trace_iterations(edges: DataFrame, method: Propagation = Propagation()) -> T
 
 
 def trace_steps(edges: DataFrame, method: Propagation = Propagation()) -> Trace:
-    """Run one graph to convergence, logging the six steps of every iteration.
-
-    Grouping, reducing and deduplicating are each stored, so that they can be timed apart. The
-    other steps only reshape rows inside one of those, and take no time of their own.
-    """
+    """Run one graph to convergence, timing and counting each of the six steps of every iteration."""
     done = method.start(edges)
-    rows, incoming = [log_row(done)], done.pairs.totals["copies"]
+    rows = [log_row(done)]
     while not done.converged:
-        previous = done
-        grouped = store(min_neighbors(previous.pairs.frame), emitters="count_if(emits)")
-        grouped_at = datetime.now(UTC)
-        reduced = store(method.emit(previous, grouped.frame.where("emits")))
-        reduced_at = datetime.now(UTC)
-        done = method.complete(previous, reduced.frame)
-        emitted = grouped.totals["emitters"] + done.new_pairs
-        rows += [
-            (done.number, "it_map", previous.ended_at, 0, 2 * incoming),
-            (done.number, "it_groupby", grouped_at, 0, grouped.rows),
-            (done.number, "it_reduce", reduced_at, done.new_pairs, emitted),
-            (done.number, "ded_map", reduced_at, done.new_pairs, emitted),
-            (done.number, "ded_groupby", done.ended_at, done.new_pairs, done.pairs.rows),
-            log_row(done),
-        ]
-        incoming = done.pairs.rows
-        for table in (previous.pairs, grouped, reduced):
+        previous, (done, steps) = done, advance_by_steps(method, done)
+        rows += [(done.number, step.command, step.ended_at, step.accum, step.length) for step in steps]
+        for table in (previous.pairs, *(step.table for step in steps[:-1])):
             table.discard()
     return Trace(small_table(edges.sparkSession, rows, TRACE_SCHEMA), done.pairs.frame.drop("new_copies"))
 
 
-def trace_graphs(edges: DataFrame, graphs: DataFrame, method: Propagation = Propagation()) -> Trace:
-    """Run many graphs side by side, logging each until its own convergence.
+def trace_graphs(
+    edges: DataFrame, graphs: DataFrame, method: Propagation = Propagation(), steps: bool = False
+) -> SetTrace:
+    """Run many graphs side by side, counting each until its own convergence, by iteration or by ``steps``.
 
     ``graphs`` has one row per graph, with the columns that tell them apart in ``edges``; it may list
-    graphs without edges. All graphs share the jobs of an iteration, and so its end time.
+    graphs without edges.
     """
     # A number in place of each name keeps the rows of all the shuffles narrow.
-    numbered = store(graphs.withColumn("graph", F.monotonically_increasing_id()))
+    numbered = store(
+        graphs.withColumn("graph", F.monotonically_increasing_id()),
+        bytes=f"coalesce(sum(octet_length(concat_ws('', {', '.join(graphs.columns)}))), 0)",
+    )
 
     def translated(rows: DataFrame, known: list[str], wanted: list[str]) -> DataFrame:
-        matched = lookup(rows, numbered.frame, known, table_rows=numbered.rows)
+        matched = lookup(rows, numbered.frame, known, table_rows=numbered.rows, table_bytes=numbered.totals["bytes"])
         return matched.select(*wanted, *rows.drop(*known).columns)
 
-    trace = _trace_numbered(
+    log, *per_graph = _trace_numbered(
         translated(edges, graphs.columns, ["graph"]),
         numbered.frame.select("graph"),
         replace(method, by=["graph"]),
+        steps,
     )
-    return Trace(*(translated(rows, ["graph"], graphs.columns) for rows in trace))
+    return SetTrace(log, *(translated(rows, ["graph"], graphs.columns) for rows in per_graph))
 
 
-def _trace_numbered(edges: DataFrame, running: DataFrame, method: Propagation) -> Trace:
-    by = list(method.by)
+def _trace_numbered(edges: DataFrame, running: DataFrame, method: Propagation, by_steps: bool) -> SetTrace:
     done = method.start(edges)
-    logs = [running.selectExpr(*by, *_stamp(done), "0L AS accum", "0L AS length")]
-    final_pairs = []
+    log, counts, final_pairs = [(*log_row(done), 0)], [_zeros(running, [(0, "start")])], []
+    uncounted: dict[tuple[int, str], Step] = {}
+    stretch_input, stopped = done.pairs, timedelta()
     while not done.converged:
-        stretch = [method.advance(done)]
-        while len(stretch) < _ITERATIONS_PER_COUNT and not stretch[-1].converged:
-            stretch.append(method.advance(stretch[-1]))
-        log = store(_count_per_graph(stretch, running), converged="count_if(accum = 0)")
-        logs.append(log.frame)
-        for spent in (done, *stretch[:-1]):
-            spent.pairs.discard()
-
-        done = stretch[-1]
-        if log.totals["converged"] and not done.converged:
-            converged = log.frame.where("accum = 0").select(*by)
-            settled, remaining = (
-                lookup(done.pairs.frame, converged, by, how, table_rows=log.totals["converged"])
-                for how in ("left_semi", "left_anti")
-            )
-            final_pairs.append(settled)
-            running = log.frame.where(f"accum > 0 AND loop_counter = {done.number}").select(*by)
-            done = replace(done, pairs=done.pairs.subset(remaining))
-    pairs = reduce(DataFrame.unionByName, final_pairs, done.pairs.frame)
-    return Trace(reduce(DataFrame.unionByName, logs), pairs.drop("new_copies"))
-
-
-def _stamp(done: Iteration) -> list[str]:
-    number, command, ended_at, *_ = log_row(done)
-    return [
-        f"{number} AS loop_counter",
-        f"'{command}' AS command",
-        f"TIMESTAMP_LTZ '{ended_at.isoformat()}' AS end_of_command",
-    ]
+        previous = done
+        done, steps = advance_by_steps(method, previous) if by_steps else _advance_whole(method, previous)
+        hub_rows = method.hub_rows(previous)
+        for step in steps:
+            log.append((done.number, step.command, step.ended_at - stopped, step.accum, step.length, hub_rows))
+            uncounted[done.number, step.command] = step
+
+        if done.converged or done.number % _ITERATIONS_PER_COUNT == 0:
+            counted = store(_count_per_graph(uncounted, running), converged=f"count_if({_CONVERGES})")
+            counts.append(counted.frame)
+            for table in [stretch_input, *(step.table for step in uncounted.values())][:-1]:
+                table.discard()
+            if counted.totals["converged"] and not done.converged:
+                converged = counted.frame.where(_CONVERGES).select("graph")
+                settled, remaining = (
+                    lookup(done.pairs.frame, converged, ["graph"], how, table_rows=counted.totals["converged"])
+                    for how in ("left_semi", "left_anti")
+                )
+                final_pairs.append(settled)
+                unfinished = f"command = 'ded_reduce' AND accum > 0 AND loop_counter = {done.number}"
+                running = counted.frame.where(unfinished).select("graph")
+                done = replace(done, pairs=done.pairs.subset(remaining))
+            stretch_input, uncounted = done.pairs, {}
+        # The log's clock stands still during this bookkeeping, so that no step is charged for it.
+        stopped += datetime.now(UTC) - done.ended_at
+
+    return SetTrace(
+        small_table(edges.sparkSession, log, f"{TRACE_SCHEMA}, hub_rows BIGINT"),
+        reduce(DataFrame.unionByName, counts),
+        reduce(DataFrame.unionByName, final_pairs, done.pairs.frame).drop("new_copies"),
+    )
+
+
+def _advance_whole(method: Propagation, previous: Iteration) -> tuple[Iteration, list[Step]]:
+    done = method.advance(previous)
+    return done, [closing_step(done)]
+
+
+def _zeros(graphs: DataFrame, steps: Iterable[tuple[int, str]]) -> DataFrame:
+    """A row without pairs for each graph and each iteration and command in ``steps``."""
+    listed = ", ".join(f"struct({number} AS loop_counter, '{command}' AS command)" for number, command in steps)
+    return graphs.selectExpr("graph", f"inline(array({listed}))", "0L AS accum", "0L AS length")
 
 
-def _count_per_graph(stretch: Sequence[Iteration], graphs: DataFrame) -> DataFrame:
-    """The log rows of a few iterations. Once a graph has converged its pairs only repeat."""
-    by = graphs.columns
-    nothing = graphs.selectExpr(*by, "0L AS new_copies", "0L AS pairs")
-    stamped = [
-        nothing.union(done.pairs.frame.selectExpr(*by, "new_copies", "1L")).selectExpr("*", *_stamp(done))
-        for done in stretch
+def _count_per_graph(steps: Mapping[tuple[int, str], Step], graphs: DataFrame) -> DataFrame:
+    """The counts of a few iterations. Once a graph has converged its pairs only repeat."""
+    amounts = [
+        step.table.frame.selectExpr("graph", str(number), f"'{command}'", *step.amounts)
+        for (number, command), step in steps.items()
     ]
-    last = f"min(if(accum = 0, loop_counter, NULL)) OVER (PARTITION BY {', '.join(by)}) AS last"
     return (
-        reduce(DataFrame.union, stamped)
-        .groupBy(*by, "loop_counter", "command", "end_of_command")
-        .agg(F.expr("sum(new_copies) AS accum"), F.expr("sum(pairs) AS length"))
-        .selectExpr("*", last)
+        reduce(DataFrame.union, amounts, _zeros(graphs, steps))
+        .groupBy("graph", "loop_counter", "command")
+        .agg(F.expr("sum(accum) AS accum"), F.expr("sum(length) AS length"))
+        .selectExpr("*", f"min(if({_CONVERGES}, loop_counter, NULL)) OVER (PARTITION BY graph) AS last")
         .where("last IS NULL OR loop_counter <= last")
         .drop("last")
     )

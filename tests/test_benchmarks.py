@@ -1,29 +1,79 @@
+from itertools import groupby, pairwise
+
 from linkscope.jobs.benchmarks import INPUT_PROPERTY, VARIANTS, benchmark_reducers, profile_edge_lists
-from linkscope.jobs.run_log_import import build_run_steps, import_run_logs
+from linkscope.jobs.run_log_import import import_run_steps
+from linkscope.limits import TASK_ROWS
+from linkscope.operators.graph.propagation import REDUCERS
+from linkscope.operators.parallel import each_concurrently
 from linkscope.operators.runs.audit import audit_runs
+from linkscope.operators.runs.models import grouping_costs
+from linkscope.operators.runs.profiles import shuffle_cardinality, step_profile
 from linkscope.sources.execution_tables import read_execution_tables
-from tests.support import rows, true_labels, true_trace, write_files
+from linkscope.sources.run_logs import STEPS
+from tests.support import neighbor_lists, rows, true_labels, true_step, true_trace, write_files
 
-GRAPHS = {"graph_3.txt": [(9, 1), (9, 2), (9, 3), (1, 9)], "crawl copy.txt": [(1, 2), (5, 5)]}
+GRAPHS = {"graph_3.txt": [(9, 1), (9, 2), (9, 3), (1, 9)], "crawl copy.txt": [(1, 2), (5, 5)], "empty.txt": []}
 
 
 def graph_files(folder):
     return write_files(folder, {name: [f"{a} {b}" for a, b in edges] for name, edges in GRAPHS.items()})
 
 
-def test_every_variant_logs_the_true_counts_in_a_log_that_can_be_studied(spark, tmp_path):
+def true_steps(pairs):
+    """``(iteration, command, accum, length)`` of every step."""
+    yield 0, "start", 0, 0
+    for number, (new, distinct) in enumerate(true_trace(pairs), 1):
+        emitted = true_step(pairs)
+        lengths = [2 * len(pairs), len(neighbor_lists(pairs)), len(emitted), len(emitted), distinct, distinct]
+        yield from ((number, *step) for step in zip(STEPS, [0, 0, new, new, new, new], lengths))
+        pairs = {(src, dst) for src, dst, _ in emitted}
+
+
+def test_every_variant_counts_each_file_and_times_only_the_set(spark, tmp_path):
     log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out")
-    assert rows(log.select("filename", "algo_type", "loop_counter", "accum", "length")) == sorted(
+    untimed = log.where("end_of_command IS NULL")
+    assert rows(untimed.select("filename", "algo_type", "loop_counter", "accum", "length")) == sorted(
         (name, variant, number, *counts)
         for name, edges in GRAPHS.items()
         for variant in VARIANTS
         for number, counts in enumerate([(0, 0), *true_trace(edges)])
     )
 
-    import_run_logs(spark, f"{tmp_path}/out", f"{tmp_path}/table")
-    report = audit_runs(build_run_steps(spark, f"{tmp_path}/table", f"{tmp_path}/steps"))
-    flags = rows(report.select("has_start", "converged", "backward_steps", "mixed_labels"))
-    assert flags == [(True, True, 0, False)] * len(GRAPHS) * len(VARIANTS)
+    steps = import_run_steps(spark, f"{tmp_path}/out/run_log", f"{tmp_path}/table")
+    assert rows(steps.select("filename").distinct()) == [("*",)]
+    flags = rows(audit_runs(steps).select("has_start", "converged", "backward_steps", "mixed_labels"))
+    assert flags == [(True, True, 0, False)] * len(VARIANTS)
+
+
+def test_each_reducer_runs_six_timed_steps_and_reports_the_rows_of_hubs(spark, tmp_path, configure):
+    configure({TASK_ROWS.key: 2})
+    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=REDUCERS, steps=True)
+    counts = log.where("NOT whole_set").select("filename", "algo_type", "loop_counter", "command", "accum", "length")
+    assert rows(counts) == sorted(
+        (name, reducer, *step) for name, edges in GRAPHS.items() for reducer in REDUCERS for step in true_steps(edges)
+    )
+    first = log.where("whole_set AND loop_counter = 1").select("algo_type", "hub_rows").distinct()
+    assert rows(first) == [("min", 0), ("sorted", 3), ("zip", 3)]
+
+    steps = import_run_steps(spark, f"{tmp_path}/out/run_log", f"{tmp_path}/table")
+    for _, run in groupby(rows(steps.select("run_id", "step_no", "end_of_command")), lambda row: row[0]):
+        assert all(earlier[2] < later[2] for earlier, later in pairwise(run))
+    assert step_profile(steps).count() == len(REDUCERS) * len(STEPS)
+    assert rows(shuffle_cardinality(steps).where("step_no = 2").select("rows_in", "rows_out")) == [(12, 7)] * 3
+    assert rows(grouping_costs(steps))
+
+
+def test_files_that_run_separately_have_times_of_their_own(spark, tmp_path):
+    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=["min"], separately=True)
+    in_time = rows(log.select("end_of_command", "filename", "accum", "length"))
+    runs = [(name, [row[2:] for row in own]) for name, own in groupby(in_time, lambda row: row[1])]
+    assert sorted(runs) == sorted((name, [(0, 0), *true_trace(edges)]) for name, edges in GRAPHS.items())
+
+
+def test_concurrent_work_takes_only_a_few_items_ahead(spark):
+    items = iter(range(1_000))
+    assert next(each_concurrently(spark, str, items, threads=2)) == "0"
+    assert next(items) < 20
 
 
 def test_a_profiled_run_is_exported_from_its_own_event_log(spark, tmp_path):
@@ -41,4 +91,4 @@ def test_a_profiled_run_is_exported_from_its_own_event_log(spark, tmp_path):
     metrics = read_execution_tables(spark, f"{tmp_path}/out/tables")["accumulables"]
     scanned = metrics.where("name = 'internal.metrics.input.recordsRead'").groupBy("filename", "stage_id")
     first_scans = {name: total for name, _, total in reversed(rows(scanned.sum("update_number")))}
-    assert first_scans == {name: len(edges) for name, edges in GRAPHS.items()}
+    assert first_scans == {name: len(edges) for name, edges in GRAPHS.items() if edges}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkscope.functions.kernels import graph_dimensions
+from linkscope.functions.sizing import graph_dimensions
 from linkscope.jobs.generation import generate_graph, generate_graphs, sweep_densities
 from linkscope.operators.graph.generation import random_graph, size_requests
 from linkscope.operators.rows import count_up, small_table
@@ -127,11 +127,14 @@ def test_a_single_request_that_cannot_be_met_raises(spark, tmp_path):
         generate_graph(spark, "5B", f"{tmp_path}/graph", 3)
 
 
-def test_a_sweep_reports_on_the_graphs_that_it_wrote(spark, tmp_path):
+@pytest.mark.parametrize(("by_density", "timed"), [(False, {"*"}), (True, {"*_1.txt", "*_5.txt"})])
+def test_a_sweep_reports_on_the_graphs_that_it_wrote(spark, tmp_path, by_density, timed):
     requests(spark, ("400B", 1), ("1K", 5), ("1K", -1)).write.parquet(f"{tmp_path}/requests")
-    summary = sweep_densities(spark, f"{tmp_path}/requests", f"{tmp_path}/out")
+    summary = sweep_densities(spark, f"{tmp_path}/requests", f"{tmp_path}/out", by_density=by_density)
 
     log = list(csv.DictReader(part_lines(tmp_path / "out/run_log")))
+    assert {row["filename"] for row in log if row["end_of_command"]} == timed
+    log = [row for row in log if not row["end_of_command"]]
     expected_summary, expected_labels = [], []
     for request_id, size, density in [(1, 400, 1), (2, 1024, 5)]:
         edges = written_edges(tmp_path / f"out/graphs/request_id={request_id}")

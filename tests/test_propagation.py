@@ -80,7 +80,7 @@ def test_graphs_that_run_together_stop_one_by_one(spark):
         small_table(spark, [(name,) for name in graphs], "name STRING"),
         Propagation(dedup="group"),
     )
-    assert rows(trace.log.select("name", "loop_counter", "accum", "length")) == sorted(
+    assert rows(trace.counts.select("name", "loop_counter", "accum", "length")) == sorted(
         (name, number, *step)
         for name, edges in graphs.items()
         for number, step in enumerate([(0, 0), *true_trace(edges)])
@@ -102,15 +102,19 @@ def test_the_step_log_is_written_in_order_with_its_final_pairs(spark, tmp_path):
     assert [int(row["accum"]) for row in written] == [0, 0, 0, 1, 1, 1, 1, 0, 0, 0, 0, 0, 0]
     assert {(row["filename"], row["algo_type"]) for row in written} == {(f"{tmp_path}/edges", "min")}
     times = [row["end_of_command"] for row in written]
-    assert times == sorted(times)
+    assert times == sorted(set(times))
     assert rows(spark.read.parquet(f"{tmp_path}/out/pairs")) == [(2, 1)]
 
 
 def test_a_folder_of_files_gives_one_log(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": ["1 2", "2 1", "x"], "no edges.txt": []})
     log_edge_list_runs(spark, folder, f"{tmp_path}/out")
-    written = csv.DictReader(part_lines(tmp_path / "out/run_log"))
+    written = list(csv.DictReader(part_lines(tmp_path / "out/run_log")))
+    assert all(bool(row["end_of_command"]) == (row["filename"] == "*") for row in written)
     assert [(row["filename"], row["loop_counter"], row["accum"], row["length"]) for row in written] == [
+        ("*", "0", "0", "0"),
+        ("*", "1", "1", "2"),
+        ("*", "2", "0", "1"),
         ("a.txt", "0", "0", "0"),
         ("a.txt", "1", "1", "2"),
         ("a.txt", "2", "0", "1"),
