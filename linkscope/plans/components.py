@@ -7,8 +7,9 @@ from linkscope.jobs.components import export_largest_component, label_graph, upd
 from linkscope.jobs.generation import sweep_densities
 from linkscope.jobs.resumable import ResumableRun, label_graph_resumably
 from linkscope.jobs.traces import log_graph_run
-from linkscope.operators.graph import audit, components, incremental, statistics
-from linkscope.sources.edge_lists import edges_in_lines
+from linkscope.operators.graph import audit, components, forest, incremental, statistics
+from linkscope.sources.edge_lists import GraphFiles, edges_in_lines
+from linkscope.sources.lines import TextFiles
 from linkscope.sources.tables import load_lines, load_table, table_path
 from linkscope.storage.scratch import save, scratch_path, store
 
@@ -44,6 +45,11 @@ def components_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_graph_resumably(spark, state, scratch_path(spark, "run")).join(at_pause, "node", "left")
 
 
+def component_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's distance from the smallest id of its component, and the next node on the way there."""
+    return forest.spanning_forest(load_table(spark, data_dir, "graph_edges"))
+
+
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes and edges of every component."""
     return statistics.component_sizes(load_table(spark, data_dir, "graph_edges"))
@@ -107,12 +113,15 @@ def density_sweep_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reducer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run log that times every reducer and both ways of deduplicating on all graph files."""
-    edges = edges_in_lines(load_lines(spark, data_dir, "edge_file_lines"))
-    return time_variants(edges, scratch_path(spark, "benchmark"))
+    """The times of every reducer and both ways of deduplicating on the set of graph files, and each file's counts."""
+    return time_variants(_graph_files(spark, data_dir), scratch_path(spark, "benchmark"))
 
 
 def profile_components_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What labelling each graph file costs in Spark jobs, stages and tasks, from the event log."""
-    edges = edges_in_lines(load_lines(spark, data_dir, "edge_file_lines"))
-    return profile_graphs(edges, scratch_path(spark, "profile"))
+    return profile_graphs(_graph_files(spark, data_dir), scratch_path(spark, "profile"))
+
+
+def _graph_files(spark: SparkSession, data_dir: str) -> GraphFiles:
+    lines = load_lines(spark, data_dir, "edge_file_lines")
+    return GraphFiles.of(TextFiles(lines.select("file_name").distinct(), lines))

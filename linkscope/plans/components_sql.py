@@ -144,3 +144,16 @@ together AS (
     FROM bulk AS a JOIN bulk AS b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l_partkey),
 {labels_of("labels", "FROM together")}
 SELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"""
+
+SPANNING_FOREST = f"""
+{_LABELS},
+depths(node, hops) USING KEY (node) AS (
+    SELECT node, 0 FROM labels WHERE node = component
+    UNION ALL
+    SELECT DISTINCT dst, hops + 1 FROM depths JOIN labels_links ON src = node
+    WHERE dst NOT IN (SELECT node FROM recurring.depths)),
+parents AS (
+    SELECT src AS node, min(dst) AS parent
+    FROM labels_links JOIN depths AS own ON own.node = src JOIN depths AS other ON other.node = dst
+    WHERE other.hops = own.hops - 1 GROUP BY src)
+SELECT node, component, hops, parent FROM labels JOIN depths USING (node) LEFT JOIN parents USING (node)"""

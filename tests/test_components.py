@@ -12,6 +12,7 @@ from linkscope.operators.graph.components import (
     with_isolated_nodes,
 )
 from linkscope.operators.graph.convergence import NotConverged
+from linkscope.operators.graph.forest import spanning_forest
 from linkscope.operators.rows import small_table
 from tests.support import awkward_graph, complete, edge_table, neighbor_lists, rows, true_labels
 
@@ -121,3 +122,18 @@ def test_removing_hubs_splits_components(spark, either_plan):
         (node, node in hubs, component, None if node in hubs else split.get(node, node))
         for node, component in sorted(true_labels(edges).items())
     ]
+
+
+def test_the_spanning_forest_follows_shortest_paths_through_long_chains_and_rings(spark):
+    ring = [(3000 + step, 3000 + (step + 1) % 40) for step in range(40)]
+    detour = [(441, 2000), *((node, node + 1) for node in range(2000, 2300)), (2300, 442), (2100, 2900)]
+    edges = awkward_graph() + ring + detour
+    labels, neighbors = true_labels(edges), neighbor_lists(edges)
+    found = {root: (0, None) for root in labels.values()}
+    level = sorted(found)
+    while level:
+        reached = {other: (found[node][0] + 1, node) for node in reversed(level) for other in neighbors[node]}
+        level = sorted(reached.keys() - found.keys())
+        found = reached | found
+    expected = sorted((node, labels[node], *found[node]) for node in labels)
+    assert rows(spanning_forest(edge_table(spark, edges))) == expected
