@@ -42,16 +42,20 @@ JOBS = (
     benchmarks.profile_edge_lists,
     event_logs.export_event_logs,
     event_logs.count_events,
+    event_logs.list_applications,
+    event_logs.import_plain_export,
     event_logs.load_event_lines,
     variant_studies.compare_variants,
     variant_studies.compare_ui_variants,
     run_log_import.import_run_logs,
+    run_log_import.import_run_steps,
     run_log_import.build_run_steps,
     run_studies.study_reducers,
     run_studies.study_densities,
     run_studies.study_dedup_methods,
     run_studies.study_scaling,
     run_studies.study_core_counts,
+    run_studies.study_log_files,
     run_studies.model_run_times,
     edges.stream_components,
     edges.stream_distinct_edges,

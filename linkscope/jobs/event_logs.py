@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators.events import attribution, audit, job_state, tables
+from linkscope.operators.events.applications import HISTORY_KINDS, application_history
 from linkscope.operators.events.parsing import ALL_KINDS, JOB_KINDS, parse_lines, select_events
-from linkscope.sources.event_logs import read_event_log
-from linkscope.sources.execution_tables import count_exported_rows, write_execution_tables
+from linkscope.operators.execution.diagnostics import job_totals
+from linkscope.sources.event_logs import open_event_logs, read_event_log
+from linkscope.sources.execution_tables import (
+    count_rows_by_input,
+    read_execution_tables,
+    write_execution_tables,
+    write_typed_tables,
+)
 from linkscope.sources.lines import Paths, quarantine
+from linkscope.sources.plain_exports import read_plain_export
 from linkscope.sources.tables import read_table, with_position
 from linkscope.storage.keyed_table import KeyedTable
 from linkscope.storage.scratch import save
@@ -41,19 +49,31 @@ def export_event_logs(
         .where(is_used | ~F.col("is_object"))
         .withColumn("line", F.expr("if(is_object, NULL, line)"))
     )
+    reports = tables.stored_reports(events)
     if input_property:
-        inputs = attribution.inputs_by_property(events, input_property)
+        inputs = attribution.inputs_by_property(reports, input_property)
     else:
-        inputs = attribution.inputs_by_rdd_name(events, pattern, default_filename)
-    write_execution_tables(
-        spark,
-        attribution.split_by_input(events, inputs, properties),
-        output_path,
-        by_input=True,
-        comment=comment,
-        rejected=events.where("NOT is_object").select("app_id", "line"),
-    )
-    return count_exported_rows(spark, output_path)
+        inputs = attribution.inputs_by_rdd_name(reports, pattern, default_filename)
+    exported = attribution.split_by_input(reports, inputs, properties)
+    rejected = events.where("NOT is_object").select("app_id", "line")
+    write_execution_tables(spark, exported, output_path, by_input=True, comment=comment, rejected=rejected)
+    return count_rows_by_input(exported)
+
+
+def list_applications(spark: SparkSession, log_paths: Paths, output_path: str) -> DataFrame:
+    """Write a table of all logged applications, with their version, executors, run time and jobs."""
+    logs = open_event_logs(spark, log_paths)
+    events = save(select_events(logs.lines, *HISTORY_KINDS))
+    return save(application_history(logs.names, events), output_path)
+
+
+def import_plain_export(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
+    """Load the five ``log_<table>.csv`` files that another tool wrote per application and input.
+
+    Writes them as typed Parquet tables that ``compare-variants`` reads, and returns totals per job.
+    """
+    write_typed_tables(spark, read_plain_export(spark, export_path), output_path)
+    return job_totals(read_execution_tables(spark, output_path), within=["folder"])
 
 
 def count_events(spark: SparkSession, log_paths: Paths, output_path: str) -> DataFrame:

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators.execution.variants import relative_ui_records, variant_totals
 from linkscope.sources.execution_tables import read_execution_tables
+from linkscope.sources.plain_exports import read_plain_export
 from linkscope.sources.ui_exports import JOBS_SHEET, STAGES_SHEET, read_ui_sheet
 from linkscope.storage.scratch import save
+from linkscope.storage.versions import Versions
 
 
 def compare_variants(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
-    """Write the job, stage and task time of each variant on each input of an export."""
-    tables = read_execution_tables(spark, export_path, "jobs", "stages", "tasks")
-    return save(variant_totals(**tables), output_path)
+    """Write the job, stage and task time of each variant on each input of an export.
+
+    The export is this library's, or else a folder of another tool's ``log_<table>.csv`` files.
+    """
+    read = read_execution_tables if Versions(spark, export_path).count() else read_plain_export
+    return save(variant_totals(**read(spark, export_path, "jobs", "stages", "tasks")), output_path)
 
 
 def compare_ui_variants(

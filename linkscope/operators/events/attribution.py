@@ -16,7 +16,7 @@ from linkscope.storage.scratch import save
 INPUT_PATTERN = "dbfs"
 
 
-def inputs_by_rdd_name(events: DataFrame, pattern: str = INPUT_PATTERN, default: str = "") -> DataFrame:
+def inputs_by_rdd_name(events: tables.Events, pattern: str = INPUT_PATTERN, default: str = "") -> DataFrame:
     """The ``first_stage`` and input ``filename`` of every finished job.
 
     Inputs are the RDD names that contain ``pattern``, in the order in which they first appear.
@@ -55,7 +55,7 @@ def inputs_by_rdd_name(events: DataFrame, pattern: str = INPUT_PATTERN, default:
     )
 
 
-def inputs_by_property(events: DataFrame, key: str) -> DataFrame:
+def inputs_by_property(events: tables.Events, key: str) -> DataFrame:
     """The input ``filename`` of the finished jobs that state it in the property ``key``.
 
     DataFrame scans do not name their RDDs after files, so such jobs must be tagged when they run.
@@ -65,7 +65,7 @@ def inputs_by_property(events: DataFrame, key: str) -> DataFrame:
 
 
 def split_by_input(
-    events: DataFrame, inputs: DataFrame, properties: Sequence[str] = ()
+    events: tables.Events, inputs: DataFrame, properties: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The five tables of a log, each with the ``filename`` that ``inputs`` gives to the jobs.
 

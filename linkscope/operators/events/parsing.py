@@ -1,11 +1,12 @@
 """The declared schemas of Spark listener events, and the parsing of log lines with them."""
 
 from functools import reduce
-from operator import or_
+from operator import getitem, or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from linkscope.functions.json import json_integers, json_string, whole_object
 from linkscope.operators.rows import with_columns_once
@@ -14,13 +15,15 @@ from linkscope.operators.rows import with_columns_once
 class EventKind(NamedTuple):
     """An event ``name``, the ``schema`` of its JSON fields, and the ``fields`` taken from them.
 
-    Parsed events hold those fields in a struct called ``column``.
+    Parsed events hold those fields in a struct called ``column``. ``entries`` is the path of its
+    list of objects, if it has one.
     """
 
     name: str
     column: str
     schema: dict[str, str]
     fields: dict[str, str]
+    entries: tuple[str, ...] = ()
 
 
 JOB_START = EventKind(
@@ -40,6 +43,7 @@ JOB_START = EventKind(
         "stage_ids": json_integers("raw.`Stage IDs`"),
         "properties": "raw.Properties",
     },
+    entries=("Stage Infos",),
 )
 
 JOB_END = EventKind(
@@ -100,6 +104,7 @@ STAGE_COMPLETED = EventKind(
             rdd.`Storage Level`.Deserialized AS deserialized,
             rdd.`Storage Level`.Replication AS replication))""",
     },
+    entries=("Stage Info", "RDD Info"),
 )
 
 TASK_END = EventKind(
@@ -132,6 +137,7 @@ TASK_END = EventKind(
             accumulable_id: BIGINT, name: STRING, update_text: STRING, value_text: STRING,
             internal: BOOLEAN, count_failed_values: BOOLEAN>>)""",
     },
+    entries=("Task Info", "Accumulables"),
 )
 
 JOB_KINDS = (JOB_START, JOB_END)
@@ -152,10 +158,24 @@ def parse_lines(lines: DataFrame, *kinds: EventKind) -> DataFrame:
         fields = ", ".join(f"{sql} AS {name}" for name, sql in kind.fields.items())
         raw = F.when(F.col("event") == kind.name, F.from_json("line", schema))
         typed = F.expr(f"if(event = '{kind.name}', struct({fields}), NULL)")
-        parsed = with_columns_once(parsed, raw=raw).withColumn(kind.column, typed).drop("raw")
+        parsed = with_columns_once(parsed, raw=raw)
+        if kind.entries:
+            parsed = parsed.withColumn("raw", _with_readable_entries(kind, StructType.fromDDL(schema)))
+        parsed = parsed.withColumn(kind.column, typed).drop("raw")
     return parsed
 
 
+def _with_readable_entries(kind: EventKind, schema: StructType) -> Column:
+    """``raw``, parsed again entry by entry if its list was lost, as it is to one entry that is no object."""
+    listed = reduce(lambda parent, name: parent[name].dataType, kind.entries, schema)
+    entry_type, listed.elementType = listed.elementType, StringType()
+    lenient = F.from_json("line", schema)
+    entries = F.transform(reduce(getitem, kind.entries, lenient), lambda entry: F.from_json(entry, entry_type))
+    path = ".".join(f"`{name}`" for name in kind.entries)
+    is_lost = (F.col("event") == kind.name) & F.col(f"raw.{path}").isNull()
+    return F.when(is_lost, lenient.withField(path, entries)).otherwise(F.col("raw"))
+
+
 def mentioning(lines: DataFrame, *names: str) -> DataFrame:
     """The lines that could be one of the named events, by a search far cheaper than parsing."""
     # JSON may spell any letter of a name as an escape.

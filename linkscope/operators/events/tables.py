@@ -1,6 +1,7 @@
 """Job, stage, RDD, task and accumulable tables from parsed events."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from linkscope.functions.time import from_epoch_millis, seconds_between
 from linkscope.operators.events.parsing import JOB_KINDS, STAGE_COMPLETED, TASK_END, of_kind
 from linkscope.operators.joins import attach
 from linkscope.operators.ordering import first_per_key
+from linkscope.operators.parallel import map_concurrently
+from linkscope.storage.scratch import save
 
 JOB_DESCRIPTION = "spark.job.description"
 
@@ -26,6 +29,24 @@ _JOB_COLUMNS = (
 )
 
 
+class Reports(NamedTuple):
+    """The finished jobs, stage attempts and ended tasks of a log, each once, in stored tables."""
+
+    jobs: DataFrame
+    attempts: DataFrame
+    tasks: DataFrame
+
+
+# Where several tables are wanted, passing stored reports spares each of them merging the events again.
+Events = DataFrame | Reports
+
+
+def stored_reports(events: DataFrame) -> Reports:
+    """Merge the repeated reports among ``events``, and store the rest."""
+    merges = (finished_jobs, stage_attempts, _ended_tasks)
+    return Reports(*map_concurrently(events.sparkSession, lambda merge: save(merge(events)), merges))
+
+
 def with_duration(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Turn two columns of epoch milliseconds into instants, and add the ``duration`` in seconds."""
     instants = rows.withColumns({name: from_epoch_millis(F.col(name)) for name in (start, end)})
@@ -54,12 +75,14 @@ def job_reports(events: DataFrame) -> DataFrame:
     )
 
 
-def finished_jobs(events: DataFrame) -> DataFrame:
+def finished_jobs(events: Events) -> DataFrame:
     """The reports of the jobs that have both started and ended, successfully or not."""
+    if isinstance(events, Reports):
+        return events.jobs
     return job_reports(events).where("job_start_at IS NOT NULL AND job_end_at IS NOT NULL")
 
 
-def jobs(events: DataFrame, properties: Sequence[str] = ()) -> DataFrame:
+def jobs(events: Events, properties: Sequence[str] = ()) -> DataFrame:
     """Finished jobs with their times, result and description, and a column per key in ``properties``."""
     timed = with_duration(finished_jobs(events), "submission_time", "completion_time")
     return timed.withColumn("description", job_property(JOB_DESCRIPTION)).select(
@@ -81,7 +104,7 @@ def job_properties(events: DataFrame) -> DataFrame:
     )
 
 
-def planned_stages(events: DataFrame) -> DataFrame:
+def planned_stages(events: Events) -> DataFrame:
     """Each distinct stage that a finished job listed, whether it ran or was skipped."""
     listed = "explode(array_distinct(array_compact(planned_stages))) AS stage_id"
     return finished_jobs(events).selectExpr("app_id", "job_id", listed)
@@ -94,30 +117,32 @@ def job_stages(events: DataFrame) -> DataFrame:
     return marked.fillna({"completed": False})
 
 
-def stage_attempts(events: DataFrame) -> DataFrame:
+def stage_attempts(events: Events) -> DataFrame:
     """Each completed attempt of a stage once, with its list of ``rdds``."""
+    if isinstance(events, Reports):
+        return events.attempts
     keys = ["app_id", "stage_id", "attempt_id"]
     return first_per_key(of_kind(events, STAGE_COMPLETED).dropna(subset=keys), keys)
 
 
-def stages(events: DataFrame) -> DataFrame:
+def stages(events: Events) -> DataFrame:
     """One row per completed stage attempt and finished job that planned the stage."""
     attempts = with_duration(stage_attempts(events), "submission_time", "completion_time").drop("rdds")
     owned = attach(planned_stages(events), attempts, ["app_id", "stage_id"])
     return owned.select(*attempts.columns[:3], "job_id", *attempts.columns[3:])
 
 
-def stage_rdds(events: DataFrame) -> DataFrame:
+def stage_rdds(events: Events) -> DataFrame:
     """The RDDs of every completed stage attempt, with their lineage and storage."""
     return _entries(stage_attempts(events), ["app_id", "stage_id", "attempt_id"], "rdds", "rdd_id")
 
 
-def tasks(events: DataFrame) -> DataFrame:
+def tasks(events: Events) -> DataFrame:
     """Ended tasks, failed and killed ones included, with their placement and duration."""
     return with_duration(_ended_tasks(events), "launch_time", "finish_time").drop("accumulables")
 
 
-def task_accumulables(events: DataFrame) -> DataFrame:
+def task_accumulables(events: Events) -> DataFrame:
     """Every accumulable that each ended task reported, with the task's stage."""
     keys = ["app_id", "task_id", "stage_id"]
     return _entries(_ended_tasks(events), keys, "accumulables", "accumulable_id").select(
@@ -166,7 +191,9 @@ def _column_names(keys: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def _ended_tasks(events: DataFrame) -> DataFrame:
+def _ended_tasks(events: Events) -> DataFrame:
+    if isinstance(events, Reports):
+        return events.tasks
     return first_per_key(of_kind(events, TASK_END).where("task_id IS NOT NULL"), ["app_id", "task_id"])
 
 
@@ -176,9 +203,8 @@ def _update_number() -> Column:
 
 def _entries(rows: DataFrame, keys: Sequence[str], entries: str, id_field: str) -> DataFrame:
     """Unnest a list of structs, keeping the first entry for each id and none without one."""
-    return (
-        rows.selectExpr(*keys, entries, f"{entries}.{id_field} AS ids")
-        .selectExpr(*keys, "ids", f"posexplode({entries}) AS (place, entry)")
-        .where(f"array_position(ids, entry.{id_field}) = place + 1")
-        .select(*keys, "entry.*")
+    by_id = f"sort_array(transform({entries}.{id_field}, (id, place) -> struct(id, place))) AS by_id"
+    firsts = "filter(by_id, (each, nth) -> each.id IS NOT NULL AND NOT each.id <=> get(by_id, nth - 1).id)"
+    return rows.selectExpr(*keys, entries, by_id).selectExpr(
+        *keys, f"inline(transform({firsts}, each -> {entries}[each.place]))"
     )

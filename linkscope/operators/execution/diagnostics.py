@@ -1,11 +1,13 @@
 """Where the time of Spark applications goes: inputs, stragglers, idle cores and stage chains."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions.time import MICROS_PER_SECOND, micros_between, sum_seconds
 from linkscope.operators.joins import attach
-from linkscope.operators.ordering import with_running_totals, with_slices
+from linkscope.operators.ordering import with_earlier_maximum, with_running_totals, with_slices
 from linkscope.operators.paths import shortest_distances
 from linkscope.storage.scratch import save
 
@@ -110,9 +112,8 @@ def peak_concurrency(tasks: DataFrame) -> DataFrame:
     sliced = with_slices(changes, ["app_id"], ["instant"])
     levels = with_running_totals(sliced, ["app_id"], ["instant"], running="change")
 
-    # Any stretch of time adds its end and subtracts its start, so no row needs its successor.
     clock = "CAST(unix_micros(instant) AS DECIMAL(19, 0))"
-    busy = f"double(sum({clock} * (int(running = 0) - int(running = change))))"
+    busy = f"double({_busy_time(clock)})"
     return levels.groupBy("app_id").agg(
         F.expr("max(running) AS peak_tasks"),
         F.expr("min_by(instant, (-running, instant)) AS peak_at"),
@@ -121,6 +122,69 @@ def peak_concurrency(tasks: DataFrame) -> DataFrame:
     )
 
 
+def job_wait_times(jobs: DataFrame, stages: DataFrame, tasks: DataFrame) -> DataFrame:
+    """How long each job was open, how much of that it had a task running, and the pause before it.
+
+    Overlapping tasks count once, and a shared stage counts for each of its jobs. The pause runs from
+    the latest completion among the application's earlier jobs. No length is below 0.
+    """
+    spans = jobs.selectExpr(*_JOB, "unix_micros(submission_time) AS opened", "unix_micros(completion_time) AS closed")
+    order = ["opened", "job_id"]
+    spans = with_slices(spans.distinct(), ["app_id"], order)
+    owners = attach(stages.select(*_JOB, "stage_id").distinct(), spans, _JOB)
+    changes = (
+        attach(tasks.select(*_STAGE, "launch_time", "finish_time"), owners, _STAGE)
+        .withColumn("start", F.expr("greatest(unix_micros(launch_time), opened)"))
+        .withColumn("stop", F.expr("least(unix_micros(finish_time), closed)"))
+        .where("start < stop")
+        .selectExpr(*_JOB, "stack(2, start, 1, stop, -1) AS (instant, change)")
+        .groupBy(*_JOB, "instant")
+        .agg(F.expr("sum(change) AS change"))
+    )
+    levels = with_running_totals(with_slices(changes, _JOB, ["instant"]), _JOB, ["instant"], running="change")
+    busy = levels.groupBy(*_JOB).agg(F.expr(f"bigint({_busy_time('instant')}) AS busy"))
+    micros = {
+        "seconds": "greatest(closed - opened, 0)",
+        "busy_seconds": "coalesce(busy, 0)",
+        "idle_seconds": "greatest(closed - opened, 0) - coalesce(busy, 0)",
+        "gap_seconds": "if(opened < latest, 0, opened - latest)",
+    }
+    return (
+        with_earlier_maximum(spans, ["app_id"], order, "closed", "latest")
+        .join(busy, _JOB, "left")
+        .selectExpr(*_JOB, *(f"({sql}) / {MICROS_PER_SECOND}d AS {name}" for name, sql in micros.items()))
+    )
+
+
+def job_totals(tables: Mapping[str, DataFrame], within: Sequence[str]) -> DataFrame:
+    """Each of the ``jobs`` with totals of its ``stages``, ``tasks``, ``accumulables`` and ``rdds``.
+
+    Ids are matched among the rows that agree in the columns ``within``. Each table is summed up
+    before it is joined, so a stage with very many tasks is one row by then.
+    """
+    stage, task = [*within, "stage_id"], [*within, "task_id"]
+    reported = tables["accumulables"].groupBy(*task).agg(F.expr("count(*) AS accumulables"))
+    of_tasks = {
+        "tasks": F.expr("count(*)"),
+        "failed_tasks": F.expr("count_if(failed)"),
+        "task_seconds": sum_seconds(micros_between("launch_time", "finish_time")),
+        "accumulables": F.expr("sum(accumulables)"),
+    }
+    of_rdds = {"rdds": F.expr("count(*)"), "memory_rdds": F.expr("count_if(use_memory)")}
+    owned = tables["stages"].groupBy(*stage, "job_id").agg(F.expr("count(*) AS stages"))
+    for rows, measures in ((tables["tasks"].join(reported, task, "left"), of_tasks), (tables["rdds"], of_rdds)):
+        per_stage = rows.groupBy(*stage).agg(*(measure.alias(name) for name, measure in measures.items()))
+        owned = owned.join(per_stage, stage, "left")
+    names = ["stages", *of_tasks, *of_rdds]
+    totals = owned.groupBy(*within, "job_id").agg(*(F.sum(name).alias(name) for name in names))
+    return (
+        tables["jobs"]
+        .join(totals, [*within, "job_id"], "left")
+        .select(*_JOB, "filename", "submission_time", "duration", "stage_ids", "job_result", *names)
+        .fillna(0, names)
+    )
+
+
 def critical_paths(stages: DataFrame) -> DataFrame:
     """Each job's summed stage time beside the time of its longest chain of dependent stages.
 
@@ -157,3 +221,11 @@ def host_quantiles(tasks: DataFrame) -> DataFrame:
             *((sketch[place] / MICROS_PER_SECOND).alias(name) for place, name in enumerate(quantiles)),
         )
     )
+
+
+def _busy_time(clock: str) -> str:
+    """SQL for the time with anything ``running``, given the ``change`` in that number at each instant.
+
+    Any stretch of time adds its end and subtracts its start, so no row needs its successor.
+    """
+    return f"sum(CAST({clock} AS DECIMAL(19, 0)) * (int(running = 0) - int(running = change)))"

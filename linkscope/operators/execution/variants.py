@@ -9,6 +9,7 @@ from linkscope.functions.time import MICROS_PER_SECOND, micros_between, sum_seco
 from linkscope.operators.joins import attach
 from linkscope.operators.ordering import with_row_numbers
 from linkscope.operators.ratios import with_ratio
+from linkscope.storage.scratch import save
 
 Ranges = Mapping[str, tuple[int, int]]
 
@@ -59,8 +60,8 @@ def label_items(
     jobs: DataFrame, stages: DataFrame, tasks: DataFrame, ranges: Ranges = VARIANT_RANGES
 ) -> DataFrame:
     """Jobs, stages and tasks in one list with their labels, and the lowest job behind each label."""
-    jobs = label_jobs(jobs, ranges)
-    stages = label_stages(jobs, stages)
+    jobs = save(label_jobs(jobs, ranges))
+    stages = save(label_stages(jobs, stages))
 
     def items(rows: DataFrame, kind: str) -> DataFrame:
         return rows.selectExpr(
@@ -78,8 +79,8 @@ def variant_totals(
     jobs: DataFrame, stages: DataFrame, tasks: DataFrame, ranges: Ranges = VARIANT_RANGES
 ) -> DataFrame:
     """Number and summed seconds of each variant's jobs, stages and tasks, and its ``job_ratio``."""
-    jobs = label_jobs(jobs, ranges)
-    stages = label_stages(jobs, stages)
+    jobs = save(label_jobs(jobs, ranges))
+    stages = save(label_stages(jobs, stages))
     kinds = {"job": jobs, "stage": stages, "task": label_tasks(stages, tasks)}
     job_totals, *others = (
         rows.groupBy(*_LABEL).agg(

@@ -58,6 +58,11 @@ def peak_task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.peak_concurrency(load_table(spark, data_dir, "log_tasks"))
 
 
+def job_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each job spent with none of its tasks running, and the pause before it."""
+    return diagnostics.job_wait_times(**load_execution_tables(spark, data_dir))
+
+
 def job_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each job that running more stages side by side cannot save."""
     return diagnostics.critical_paths(load_table(spark, data_dir, "log_stages"))

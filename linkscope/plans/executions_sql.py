@@ -101,3 +101,22 @@ chains(app_id, job_id, last_stage, total) AS (
 FROM (SELECT app_id, job_id, count(*) AS stages, sum(weight) AS stage_seconds FROM weights GROUP BY ALL)
 JOIN (SELECT app_id, job_id, max(total) AS critical_seconds FROM chains GROUP BY ALL)
 USING (app_id, job_id)"""
+
+JOB_WAITS = f"""
+WITH {TIMED},
+clipped AS (
+    SELECT DISTINCT app_id, job_id, epoch_us(greatest(launch_time, jobs.submission_time)) AS start,
+           epoch_us(least(finish_time, jobs.completion_time)) AS stop
+    FROM jobs JOIN stages USING (app_id, job_id) JOIN tasks USING (app_id, stage_id) WHERE start < stop),
+uncovered AS (
+    SELECT app_id, job_id, greatest(0, stop - greatest(start, max(stop) OVER earlier)) AS micros FROM clipped
+    WINDOW earlier AS (
+        PARTITION BY app_id, job_id ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+busy AS (SELECT app_id, job_id, sum(micros) / 1e6 AS busy FROM uncovered GROUP BY ALL),
+paused AS (
+    SELECT *, (epoch_us(submission_time) - epoch_us(max(completion_time) OVER earlier)) / 1e6 AS pause FROM jobs
+    WINDOW earlier AS (
+        PARTITION BY app_id ORDER BY submission_time, job_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT app_id, job_id, greatest(seconds, 0) AS seconds, coalesce(busy, 0) AS busy_seconds,
+       greatest(seconds, 0) - coalesce(busy, 0) AS idle_seconds, if(pause < 0, 0, pause) AS gap_seconds
+FROM paused LEFT JOIN busy USING (app_id, job_id)"""

@@ -99,28 +99,35 @@ def write_execution_tables(
     versions.commit(folder, extra_columns=extra_columns)
 
 
+def write_typed_tables(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+    """Publish ``tables`` as the next version of an export, in Parquet instead of text."""
+    versions = Versions(spark, path)
+    folder = versions.new_folder()
+    map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+    versions.commit(folder, typed=list(tables))
+
+
 def read_execution_tables(
     spark: SparkSession, path: str, *names: str, empty_as_null: bool = False
 ) -> dict[str, DataFrame]:
     """The named tables of the newest export under ``path``, or all of them, with their schemas."""
     versions = Versions(spark, path)
-    committed = versions.committed()
-    if not committed:
+    if not (folder := versions.newest()):
         raise FileNotFoundError(f"there is no complete export under {path}")
-    extra_columns = versions.facts(committed[-1])["extra_columns"]
+    facts = versions.facts(folder)
 
     def read(name: str) -> DataFrame:
-        schema = _schema(name, extra_columns[name])
-        folder = f"{committed[-1]}/{name}"
-        return read_delimited(spark, folder, schema, SEPARATOR, empty_as_null=empty_as_null)
+        if "typed" in facts:
+            return spark.read.parquet(f"{folder}/{name}")
+        schema = _schema(name, facts["extra_columns"][name])
+        return read_delimited(spark, f"{folder}/{name}", schema, SEPARATOR, empty_as_null=empty_as_null)
 
-    names = names or tuple(extra_columns)
+    names = names or tuple(facts.get("typed") or facts["extra_columns"])
     return dict(zip(names, map_concurrently(spark, read, names)))
 
 
-def count_exported_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that each table of an export holds per application and input file."""
-    tables = read_execution_tables(spark, path)
+def count_rows_by_input(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that each table holds per application and input file."""
     rows = [table.selectExpr("app_id", "filename", f"'{name}' AS source") for name, table in tables.items()]
     counts = [F.expr(f"count_if(source = '{name}') AS {name}") for name in tables]
     return reduce(DataFrame.union, rows).groupBy("app_id", "filename").agg(*counts)

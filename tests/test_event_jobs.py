@@ -1,11 +1,21 @@
+import gzip
 import random
 
+import pyarrow as pa
 import pytest
-
-from linkscope.jobs.event_logs import count_events, export_event_logs, load_event_lines
+from pyspark.errors import PySparkException
+
+from linkscope.jobs.event_logs import (
+    count_events,
+    export_event_logs,
+    import_plain_export,
+    list_applications,
+    load_event_lines,
+)
 from linkscope.jobs.variant_studies import compare_variants
+from linkscope.sources.event_logs import read_event_log
 from linkscope.sources.execution_tables import read_execution_tables, write_execution_tables
-from tests.event_lines import TWO_INPUTS, job_end, job_start, line_records
+from tests.event_lines import TWO_INPUTS, event, job_end, job_start, line_records, millis
 from tests.support import at, json_records, part_lines, rows, table, write_files
 
 
@@ -21,7 +31,7 @@ def test_an_export_is_split_by_input_and_replaced_by_a_rerun(spark, tmp_path):
         ("app-1", "b.txt", 1, 1, 1, 1, 1),
         ("app-2", "", 1, 0, 0, 0, 0),
     ]
-    [version] = (tmp_path / "out").iterdir()
+    [version] = (tmp_path / "out").glob("v*")
     folders = sorted(path.name for path in version.glob("jobs/input=*"))
     assert folders == ["input=_try", "input=a.txt_try", "input=b.txt_try"]
     assert part_lines(version / "tasks/input=b.txt_try")[0].startswith("app_id;task_id;stage_id;")
@@ -97,3 +107,78 @@ def test_loads_insert_and_update_jobs_and_can_be_repeated(spark, tmp_path):
         assert rows(load_event_lines(spark, f"{tmp_path}/2", f"{tmp_path}/jobs", 2)) == expected
     everything = load_event_lines(spark, f"{tmp_path}/[12]", f"{tmp_path}/jobs", 3)
     assert rows(everything) == [(*row[:-1], "unchanged") for row in expected]
+
+
+def test_a_folder_is_one_application_whatever_its_files_are_called(spark, tmp_path):
+    def executor(name, cores):
+        return event("ExecutorAdded", {"Executor ID": name, "Executor Info": {"Total Cores": cores}})
+
+    started = event("ApplicationStart", {"App Name": "a", "Timestamp": millis(0)})
+    opening = [event("LogStart", {"Spark Version": "4.1"}), started]
+    logs = {
+        "7/b-2.json": [*opening, job_start(0), executor("1", 4), executor("2", "many")],
+        "7/b-10.json": [job_end(0, second=3), executor("1", 99), executor(None, 99)],
+        "7/a": [job_end(0, second=8), event("ApplicationEnd", {"Timestamp": millis(9)})],
+        "8/eventlog.json": [job_start(0), job_end(0)],
+        "9/eventlog.json": [],
+        "march/app-1": [job_start(0)],
+        "march/app-2": [job_end(0)],
+    }
+    folder, unknown = write_files(tmp_path / "logs", logs), [None] * 5
+    assert rows(list_applications(spark, folder, f"{tmp_path}/out")) == [
+        ("7", "4.1", "a", at(0), at(9), 9, 2, 4, 1, 3),
+        ("8", *unknown, 0, 0, 1, 1),
+        *((name, *unknown, 0, 0, 0, 0) for name in ("9", "march/app-1", "march/app-2")),
+    ]
+    assert rows(read_event_log(spark, f"{folder}/8/eventlog.json").select("app_id")) == [("8",)] * 2
+
+
+def test_gzip_and_zstd_logs_are_decoded(spark, tmp_path):
+    line = job_start(0)
+    (tmp_path / "app-1.gz").write_bytes(gzip.compress(line.encode()))
+    (tmp_path / "app-2.zstd").write_bytes(pa.compress(line.encode(), "zstd", asbytes=True))
+    assert rows(read_event_log(spark, str(tmp_path)).drop("position")) == [("app-1", line), ("app-2", line)]
+
+
+@pytest.mark.parametrize("suffix", ["lz4", "lzf", "snappy", "lz4.inprogress", "zstd.inprogress", "json"])
+def test_a_log_that_cannot_be_decoded_is_an_error(spark, tmp_path, suffix):
+    (tmp_path / f"app-1.{suffix}").write_bytes(pa.compress(job_start(0).encode(), "zstd", asbytes=True))
+    with pytest.raises((ValueError, PySparkException), match="cannot decode"):
+        list_applications(spark, str(tmp_path), f"{tmp_path}/_out")
+
+
+def test_another_tools_export_is_read_by_header_and_can_be_compared(spark, tmp_path):
+    noon, later = "2024-03-05 12:00:00", "2024-03-05 12:00:02.500"
+    files = {
+        "7/g.txt/log_jobs.csv": [
+            "Job ID;a.property;Submission Time;Stage IDs;Completion Time;Job Result",
+            f"""0;"two;\n""lines""\";{noon};[1, 2];{later};{{'Result': 'JobSucceeded'}}""",
+            f"""6;;{noon};[];{later};"{{'Result': 'JobFailed', 'Exception': {{'Message': ""it's lost""}}}}\"""",
+        ],
+        "7/g.txt/log_stages.csv": ["Stage ID;Job ID;Stage Attempt ID;Details", '1;0;0;"at a\nat b"', "1;0;1;"],
+        "7/g.txt/log_tasks.csv": [
+            "Task ID;Stage ID;Launch Time;Finish Time;Failed",
+            f"3;1.0;{noon};{later};True",
+            "4;1;;;False",
+        ],
+        "7/g.txt/log_rdds.csv": [
+            "RDD ID;Stage ID;Storage Level",
+            "0;1;{'Use Disk': False, 'Use Memory': True}",
+            "1;1;",
+        ],
+        "7/g.txt/log_accumulables.csv": ["ID;Update;Task ID", "1;5;3", "2;x;3", "1;5;99"],
+        "8/any/log_jobs.csv": ["Filename;Completion Time;Job ID;Submission Time", f"h.txt;{later};0;{noon}"],
+    }
+    export = write_files(tmp_path / "export", files)
+    assert rows(import_plain_export(spark, export, f"{tmp_path}/typed")) == [
+        ("7", 0, "g.txt", at(0), 2.5, [1, 2], "JobSucceeded", 2, 2, 1, 2.5, 2, 2, 1),
+        ("7", 6, "g.txt", at(0), 2.5, [], "JobFailed", 0, 0, 0, 0, 0, 0, 0),
+        ("8", 0, "h.txt", at(0), 2.5, None, None, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    assert rows(read_execution_tables(spark, f"{tmp_path}/typed")["jobs"].select("error_message"))[0] == ("it's lost",)
+    for number, source in enumerate((export, f"{tmp_path}/typed")):
+        assert [row[:6] for row in rows(compare_variants(spark, source, f"{tmp_path}/comparison-{number}"))] == [
+            ("7", "g.txt", "min", 1, 0, 0),
+            ("7", "g.txt", "sorted", 1, 2, 2),
+            ("8", "h.txt", "sorted", 1, 0, 0),
+        ]

@@ -162,3 +162,12 @@ def test_lineage_takes_the_fewest_hops_and_ignores_impossible_parents(spark):
         (9, 1, "a", 2),
         (9, 2, None, 2),
     ]
+
+
+def test_an_entry_that_is_no_object_does_not_cost_the_others(spark):
+    ended = event("TaskEnd", {"Task Info": {"Accumulables": [[], {"ID": 4}], "Task ID": 3}})
+    start = event("JobStart", {"Stage Infos": [7, {"Stage ID": 2}], "Job ID": 0})
+    events = events_of(spark, [start, job_end(0), stage_completed(2, "x", rdd(5)), ended])
+    assert rows(tables.job_stages(events)) == [(1, 0, 2, True)]
+    assert rows(tables.stage_rdds(events).select("stage_id", "rdd_id")) == [(2, 5)]
+    assert rows(tables.task_accumulables(events).select("task_id", "accumulable_id")) == [(3, 4)]

@@ -112,6 +112,45 @@ def test_concurrency_agrees_with_counting_second_by_second(spark, many_slices):
     ]
 
 
+def test_stages_and_tasks_are_compared_with_the_baselines_of_the_same_rank(spark):
+    jobs = variants.label_jobs(exported_twice(spark, "jobs", [job(0, 1), job(6, 1), job(7, 1, None)]))
+    of_baseline = [stage(1, 0, 4), stage(2, 0, 0), stage(3, 0, None)]
+    of_other = [stage(10, 6, 2), stage(10, 6, 3, attempt=1), stage(11, 6, 5), stage(12, 6, 6), stage(13, 7, 9)]
+    stages = variants.label_stages(jobs, exported_twice(spark, "stages", of_baseline + of_other))
+    assert rows(variants.relative_stages(stages).select("variant", "nth", "stage_id", "seconds", "ratio")) == [
+        ("min", 1, 10, 2, 0.5),
+        ("min", 2, 10, 3, None),
+        ("min", 3, 11, 5, None),
+        ("min", 4, 12, 6, None),
+        ("sorted", 1, 1, 4, 1),
+        ("sorted", 2, 2, 0, None),
+        ("sorted", 3, 3, None, None),
+    ]
+    tasks = [task(1, 9, 9, 1), task(2, 0, 2, 2), task(4, 4, 5, 10), task(3, 2, 5, 11), task(5, 0, 7, 10)]
+    labelled = variants.label_tasks(stages, exported_twice(spark, "tasks", tasks))
+    assert rows(variants.relative_tasks(labelled).select("variant", "nth", "task_id", "seconds", "ratio")) == [
+        ("min", 1, 3, 3, 1.5),
+        ("min", 2, 4, 1, None),
+        ("min", 3, 5, 7, None),
+        ("sorted", 1, 2, 2, 1),
+        ("sorted", 2, 1, 0, None),
+    ]
+
+
+def test_a_job_is_idle_while_none_of_its_tasks_runs(spark, many_slices):
+    spans = [(0, 20), (5, 8), (23, 22), (30, 31)]
+    jobs = [job(number, end) | {"submission_time": at(start)} for number, (start, end) in enumerate(spans)]
+    stages = [stage(0, 0), stage(1, 0), stage(1, 0, attempt=1), stage(1, 1)]
+    tasks = [task(0, -3, 2), task(1, 1, 4), task(2, 4, 6, 1), task(3, 12, 10, 1), task(4, 19, 25)]
+    tables = (exported_twice(spark, *each) for each in (("jobs", jobs), ("stages", stages), ("tasks", tasks)))
+    assert rows(diagnostics.job_wait_times(*tables).drop("app_id")) == [
+        (0, 20, 7, 13, None),
+        (1, 3, 1, 2, 0),
+        (2, 0, 0, 0, 3),
+        (3, 1, 0, 1, 8),
+    ]
+
+
 def test_the_critical_path_follows_only_valid_parents(spark):
     stages = [
         stage(1, 0, 5),

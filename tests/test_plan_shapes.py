@@ -5,6 +5,8 @@ import re
 import pytest
 
 from linkscope.plans import events, executions, graph, runs
+from linkscope.sources.lines import read_lines
+from tests.support import write_files
 
 
 @pytest.fixture
@@ -40,10 +42,28 @@ def test_starts_and_ends_are_matched_in_one_filtered_scan_without_a_join(plan_of
     assert not any("Join" in name or "Python" in name for name in operators(plan))
 
 
-def test_steps_are_windowed_by_slice_and_read_without_unused_columns(plan_of):
-    plan = plan_of(runs.step_durations)
-    assert re.search(r"row_number\(\) windowspecdefinition\(run_id#\w+, slice#\w+, step_no", plan)
-    assert not any("filename" in schema for schema in re.findall("ReadSchema: .*", plan))
+def test_steps_are_read_and_shuffled_once_without_unused_columns(spark, data_dir, capsys):
+    durations = runs.step_durations(spark, data_dir)
+    durations.collect()
+    durations.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final.count("FileScan") == len(re.findall(r"- Exchange hashpartitioning\(run_id#\w+, \w+#\w+,", final)) == 1
+    assert "filename" not in final
+
+
+def test_one_propagation_step_joins_once(plan_of):
+    used = operators(plan_of(graph.propagate_min))
+    assert (used.count("Scan"), used.count("Exchange"), sum("Join" in name for name in used)) == (2, 1, 1)
+
+
+def test_labelled_jobs_and_stages_are_not_derived_again(plan_of):
+    used = operators(plan_of(executions.label_variants))
+    assert used.count("Scan") <= 4 and used.count("Exchange") <= 3
+
+
+def test_file_names_are_derived_without_a_join(spark, tmp_path, capsys):
+    read_lines(spark, write_files(tmp_path, {"a.txt": ["1 2"]})).explain("formatted")
+    assert set(operators(capsys.readouterr().out)) == {"Scan", "Project"}
 
 
 @pytest.mark.parametrize("query", [events.attribute_inputs, executions.label_variants, runs.pairwise_ratios])

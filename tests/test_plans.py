@@ -24,6 +24,7 @@ STATED_RESULTS = {
     components.components_iteration_log: components_sql.ITERATION_LOG,
     components.components_step_log: components_sql.STEP_LOG,
     components.components_resume: components_sql.RESUMED_LABELS,
+    components.component_spanning_forest: components_sql.SPANNING_FOREST,
     components.component_sizes: components_sql.COMPONENT_SIZES,
     components.graph_summary: components_sql.GRAPH_SUMMARY,
     components.components_with_isolated_nodes: components_sql.LABELS_WITH_ISOLATED_NODES,
@@ -66,6 +67,7 @@ STATED_RESULTS = {
     executions.input_cost_totals: executions_sql.INPUT_COSTS,
     executions.stage_task_skew: executions_sql.STAGE_SKEW,
     executions.peak_task_concurrency: executions_sql.PEAK_CONCURRENCY,
+    executions.job_wait_times: executions_sql.JOB_WAITS,
     executions.job_critical_path: executions_sql.CRITICAL_PATHS,
     runs.write_run_log: runs_sql.WRITTEN_RUN_LOG,
     runs.step_durations: runs_sql.STEP_DURATIONS,
