@@ -68,18 +68,19 @@ class Softmaxes:
                 ratios[part] *= chances[np.arange(len(chosen)), chosen] / self.priors[choices[part], chosen]
         return np.log10(ratios)
 
-    def add_gradient(self, tokens: Tokens, sums: np.ndarray) -> None:
-        """Add the log-likelihood's gradient to ``sums``, which is the transposed table plus a row of curvatures."""
-        size = len(self.weights)
-        terms = np.empty((WIDTH + 1, len(tokens.ranks)))
+    def add_gradient(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Add how often each weight's outcome came, and how often the model expected it to.
+
+        Both have the shape of the transposed table. Their difference is the log-likelihood's gradient.
+        """
+        by_outcome = np.empty((WIDTH, len(tokens.ranks)))
         for rows, choices, targets in self._steps(tokens):
             for part, chances in self._chances(rows, choices):
-                terms[:WIDTH, part] = -chances.T
-            terms[targets, np.arange(len(targets))] += 1
-            terms[WIDTH] = np.einsum("kn,kn->n", terms[:WIDTH], terms[:WIDTH])
+                by_outcome[:, part] = chances.T
             for feature_rows in rows:
-                for total, term in zip(sums, terms):
-                    total += np.bincount(feature_rows, term, size)
+                np.add.at(observed.ravel(), targets * np.int64(len(self.weights)) + feature_rows, 1.0)
+                for total, chances in zip(expected, by_outcome):
+                    total += np.bincount(feature_rows, chances, len(total))
 
     def _steps(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """For each step: every feature's table rows, the row of priors that applies, and the outcome."""
@@ -104,6 +105,6 @@ class Softmaxes:
             yield part, scores / np.einsum("nk->n", scores)[:, None]
 
 
-def stepped(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, rate: float) -> np.ndarray:
-    """The weights after a step up the gradient, which for each row is the shorter the more it has learned."""
-    return np.clip(weights + rate * (gradient / curvature).T, -_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.float32, "C")
+def stepped(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """The weights after a transposed ``step``, within a range that no softmax overflows in."""
+    return np.clip(weights + step.T, -_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.float32, "C")
