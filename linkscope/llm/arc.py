@@ -38,7 +38,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     fields = F.coalesce(*(F.when(F.col("version") == version, _fields(names)) for version, names in FIELDS.items()))
     records = with_columns_once(read_records(spark, path, _frame), fields=fields)
     # Early crawlers left out the seconds.
-    date = F.regexp_replace(F.rpad(F.col("fields")["date"], 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
+    digits = F.rpad(F.col("fields")["date"], 14, "0")
+    date = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")
     return records.select(
         "file",
         "offset",

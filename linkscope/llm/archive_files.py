@@ -98,7 +98,8 @@ def write_records(records: DataFrame, path: str, suffix: str, level: int = 3, op
     system, folder = resolve(records.sparkSession, path)
     for status in system.listStatus(folder):
         name = status.getPath().toString()
-        if name.endswith(".txt") and not system.rename(status.getPath(), resolve(records.sparkSession, name[:-4] + suffix)[1]):
+        _, renamed = resolve(records.sparkSession, name.removesuffix(".txt") + suffix)
+        if name.endswith(".txt") and not system.rename(status.getPath(), renamed):
             raise OSError(f"could not rename {name}")
 
 

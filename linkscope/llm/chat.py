@@ -120,7 +120,7 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     if not long.rows:
         return _single_parts(rows)
     short_rows, long_rows = (
-        lookup(rows, long.frame.select("conversation"), ["conversation"], how, table_rows=long.rows, key_counts=long.frame)
+        lookup(rows, long.frame.drop("bytes"), ["conversation"], how, table_rows=long.rows, key_counts=long.frame)
         for how in ("left_anti", "left_semi")
     )
     return _single_parts(short_rows).unionByName(_several_parts(long_rows, part_bytes))

@@ -43,7 +43,8 @@ class ChatTemplate:
             re.fullmatch(rf"{re.escape(opener)}[^\\{re.escape(opener)}]+", control) for control in self.controls
         ):
             raise ValueError("controls must begin with the same symbol, and hold neither it again nor a backslash")
-        if (form.count("{role}"), form.count("{text}")) != (1, 1) or not form.split("{text}")[1].startswith(self.controls):
+        is_closed = form.partition("{text}")[2].startswith(self.controls)
+        if not (is_closed and form.count("{role}") == form.count("{text}") == 1):
             raise ValueError("a turn must have {role} and {text} once each, with a control right after {text}")
 
     @property

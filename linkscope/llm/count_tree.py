@@ -70,7 +70,8 @@ def link_pages(pages: pa.Table, percent: int) -> pa.Table:
     links = np.zeros(len(pages), np.int64)
     np.add.at(links, pairs.ravel(), pages["weight"].to_numpy()[pairs[::-1].ravel()])
     points, linked = pages["point"].to_numpy(), links > 0
-    return pa.table({"point": points[linked], "root": points[_roots(len(pages), pairs)[linked]], "links": links[linked]})
+    roots = points[_roots(len(pages), pairs)]
+    return pa.table({"point": points[linked], "root": roots[linked], "links": links[linked]})
 
 
 def _packing_order(counts: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -98,7 +98,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     for block in blocks.totals["blocks"] or [0]:
         _scan(texts, blocks.frame.where(f"block = {block}").toArrow(), matching, f"{folder}/{block}")
     found = spark.read.schema(_MATCHES).parquet(f"{folder}/*").distinct()
-    return lookup(found, items.frame.drop("words"), ["item"], table_rows=items.rows, table_bytes=items.totals["id_bytes"])
+    ids = items.frame.drop("words")
+    return lookup(found, ids, ["item"], table_rows=items.rows, table_bytes=items.totals["id_bytes"])
 
 
 def _scan(texts: DataFrame, block: pa.Table, matching: Matching, path: str) -> None:

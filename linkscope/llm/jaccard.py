@@ -114,7 +114,8 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
             "key",
             "bigint(size(shingles)) AS size",
             # Empty sets are not copies of each other.
-            "struct(xxhash64(shingles) AS tag, xxhash64(if(size(shingles) = 0, key, NULL), 1, shingles) AS rest) AS digest",
+            """struct(xxhash64(shingles) AS tag,
+                      xxhash64(if(size(shingles) = 0, key, NULL), 1, shingles) AS rest) AS digest""",
             f"filter(shingles, shingle -> (shingle & 1023) < {round(1024 * share)}) AS probes",
         )
     )
@@ -260,5 +261,6 @@ def _with_leaders(sets: DataFrame, points: DataFrame, links: DataFrame, similari
         .where("links > 0")
     )
     leaders = store(labelled.groupBy("component").agg(F.expr("min(first).key AS leader"), F.expr("count(*) AS count")))
-    led = lookup(labelled, leaders.frame.drop("count"), ["component"], table_rows=leaders.rows, key_counts=leaders.frame)
+    names = leaders.frame.drop("count")
+    led = lookup(labelled, names, ["component"], table_rows=leaders.rows, key_counts=leaders.frame)
     return store(led.selectExpr("digest", "copies AS count", "links", "leader"))

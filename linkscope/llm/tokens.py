@@ -41,7 +41,8 @@ def encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     ranks = _byte_ranks(json.loads(definition))
     if not ranks:
         return partial(_encode_texts, Tokenizer.from_str(definition))
-    merger = tiktoken.Encoding("", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: _SEPARATOR_ID})
+    special = {_SEPARATOR: _SEPARATOR_ID}
+    merger = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words, first_words = _cut_into_words(texts)

@@ -46,7 +46,9 @@ def convert_archives(
     capture = F.struct((earliest if precedence is None else precedence).alias("rank"), "record_id", "url", "date")
     index = save(records.select("file", "offset", "damage", "content", capture.alias("capture")))
     shared = store(
-        index.groupBy("content").agg(F.expr("max(capture) AS original"), F.expr("count(*) AS count")).where("count > 1"),
+        index.groupBy("content")
+        .agg(F.expr("max(capture) AS original"), F.expr("count(*) AS count"))
+        .where("count > 1"),
         bytes="coalesce(sum(length(content) + length(to_json(original))), 0)",
     )
     matched = lookup(
