@@ -1,10 +1,11 @@
 """Connected components by graph contraction.
 
-Every node joins a leader among itself and its neighbors, and the edges are rewritten between the
-leaders, so the graph never grows. The leader is the smallest id, which shrinks most graphs fastest.
-Where it does not, as on a path with rising ids, leaders are drawn by lot instead, and each level is
-then expected to remove a constant share of the nodes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). When no edge is left, the labels are passed back down the levels.
+Every node chooses one among itself and its neighbors, and joins that one's choice as its leader. The
+edges are rewritten between the leaders, so the graph never grows. The choice is the smallest id,
+which shrinks most graphs fastest. Where it does not, as on a path with rising ids, it is made by lot
+instead, and each level is then expected to remove a constant share of the nodes (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020). When no edge is left, the labels are passed
+back down the levels.
 
 Every level is stored on shared storage, so a lost executor costs only its share of one step.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, undirected
-from linkscope.operators.joins import lookup
+from linkscope.operators.joins import is_broadcastable, lookup
 from linkscope.storage.scratch import Stored, save, store
 
 logger = logging.getLogger(__name__)
@@ -70,7 +71,8 @@ def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> list[_Level
     levels: list[_Level] = []
     previous = None
     while len(levels) < max_levels:
-        level = _next_level(edges, by, levels)
+        choices, by_lot = _next_choices(edges, by, levels)
+        level = _Level(_followed(choices, by), by_lot)
         levels.append(level)
         between = rename_ends(edges, level.leaders, by).where("src != dst")
         remaining = store(undirected(between, by).distinct())
@@ -83,19 +85,31 @@ def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> list[_Level
     raise NotConverged(max_levels)
 
 
-def _next_level(edges: DataFrame, by: Sequence[str], earlier: Sequence[_Level]) -> _Level:
-    """Choose leaders by id for as long as that makes headway, and by lot from then on."""
+def _next_choices(edges: DataFrame, by: Sequence[str], earlier: Sequence[_Level]) -> tuple[Stored, bool]:
+    """Each node's choice, and whether it is by lot: that is so once choosing by id has stopped making headway."""
     if not (earlier and earlier[-1].by_lot):
         leaders = store(
             _choose_leaders(edges, by, "least(node, min(neighbor))"),
             survivors=f"approx_count_distinct(xxhash64({', '.join([*by, 'leader'])}))",
         )
         if leaders.totals["survivors"] <= _MOST_SURVIVORS * leaders.rows:
-            return _Level(leaders, by_lot=False)
+            return leaders, False
         leaders.discard()
     own_lot, lot = (f"xxhash64({len(earlier)}, {name})" for name in ("node", "neighbor"))
     lowest_lot = f"if({own_lot} < min({lot}), node, min_by(neighbor, {lot}))"
-    return _Level(store(_choose_leaders(edges, by, lowest_lot)), by_lot=True)
+    return store(_choose_leaders(edges, by, lowest_lot)), True
+
+
+def _followed(choices: Stored, by: Sequence[str]) -> Stored:
+    """Each node with the choice of its choice. This one join on the nodes nearly halves the levels."""
+    onward = choices.frame.selectExpr(*by, "node AS leader", "leader AS onward")
+    matched = lookup(choices.frame, onward, [*by, "leader"], table_rows=choices.rows)
+    leaders = matched.selectExpr(*by, "node", "onward AS leader", "degree")
+    if is_broadcastable(leaders.sparkSession, choices.rows):
+        return choices.subset(leaders)
+    stored = store(leaders)
+    choices.discard()
+    return stored
 
 
 def _choose_leaders(edges: DataFrame, by: Sequence[str], leader: str) -> DataFrame:
