@@ -173,9 +173,17 @@ def _count_words(texts: DataFrame, head_words: int) -> Vocabulary:
         texts.mapInArrow(tally, "word BIGINT, count BIGINT").groupBy("word").agg(F.expr("sum(count) AS count")),
         tokens="coalesce(sum(count), 0)",
     )
-    head = counted.frame.orderBy(F.desc("count"), "word").limit(head_words).toArrow().combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast(head)
-    return Vocabulary(counted.frame, counted.totals["tokens"], counted.rows, shared)
+    head = texts.sparkSession.sparkContext.broadcast(_most_frequent(counted.frame, head_words))
+    return Vocabulary(counted.frame, counted.totals["tokens"], counted.rows, head)
+
+
+def _most_frequent(counts: DataFrame, words: int) -> pa.Table:
+    """The top ``words``. Ruling out small counts first keeps each task from sending that many of its own."""
+    magnitude, lowest, above = F.floor(F.log2("count")), 0, 0
+    for lowest, found in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if (above := above + found) >= words:
+            break
+    return counts.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(words).toArrow().combine_chunks()
 
 
 def _ranker(head: Broadcast) -> Callable[[np.ndarray, np.ndarray], Tokens]:

@@ -20,9 +20,10 @@ _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 class Rule(NamedTuple):
     """A ``kind`` of secret: the matches of ``pattern`` that ``accepts`` lets through.
 
-    Every accepted match begins with one of the ASCII ``keywords``, in any case. A secret without a
-    fixed beginning names its ``alphabet`` instead, whose characters then all count as its first
-    one in the search for keywords.
+    Every accepted match begins with one of the ASCII ``keywords``, in any case. None of them may
+    contain another, so that they are found in the order in which they begin. A secret without a fixed
+    beginning names its ``alphabet`` too, whose characters then all count as its first one in the
+    search for keywords.
     """
 
     kind: str

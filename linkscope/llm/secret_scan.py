@@ -13,6 +13,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -54,7 +55,7 @@ def _scanner(rules: Sequence[Rule]) -> Callable[[pa.Array], list[pa.Array]]:
         # One byte per code point keeps the offsets those of the text.
         narrow = text.encode("ascii", "replace")
         free_from = [0] * len(rules)
-        for start, number in sorted(hit for hits in prefilters for hit in hits(narrow)):
+        for start, number in chain.from_iterable(hits(narrow) for hits in prefilters):
             if start >= free_from[number] and (match := patterns[number].match(text, start)):
                 free_from[number] = match.end()
                 if rules[number].accepts(match):
