@@ -34,9 +34,17 @@ def is_broadcastable(spark: SparkSession, rows: int, variable_bytes: int = 0) ->
 
 
 def sized(table: DataFrame, rows: int, variable_bytes: int = 0) -> DataFrame:
-    """``table`` marked for a broadcast join if its measured size allows one, else for a shuffle."""
-    small = is_broadcastable(table.sparkSession, rows, variable_bytes)
-    return table.hint("broadcast" if small else "merge")
+    """``table`` marked for the join that its measured size allows.
+
+    A small table is broadcast. A large one is shuffled, and is sorted only if even its partitions
+    are too large to hash. Left to itself, the planner would judge it by its compressed size.
+    """
+    spark = table.sparkSession
+    if is_broadcastable(spark, rows, variable_bytes):
+        return table.hint("broadcast")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashable = is_broadcastable(spark, rows // partitions, variable_bytes // partitions)
+    return table.hint("shuffle_hash" if hashable else "merge")
 
 
 def lookup(
@@ -51,16 +59,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table of at most ``table_rows`` rows and ``table_bytes`` in texts and lists.
 
-    A small table is broadcast. A large one goes through :func:`salted_join`, and is sorted only if
-    even its partitions are too large to hash. ``how`` is an inner or any left join.
+    A small table is broadcast, and a large one goes through :func:`salted_join`. ``how`` is an inner
+    or any left join.
     """
-    spark = rows.sparkSession
-    if is_broadcastable(spark, table_rows, table_bytes):
-        return rows.join(F.broadcast(table), list(on), how)
-    # Left to itself, the planner would judge the table by its compressed size and might broadcast it.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashable = is_broadcastable(spark, table_rows // partitions, table_bytes // partitions)
-    return salted_join(rows, table.hint("shuffle_hash" if hashable else "merge"), on, how, key_counts)
+    table = sized(table, table_rows, table_bytes)
+    if is_broadcastable(rows.sparkSession, table_rows, table_bytes):
+        return rows.join(table, list(on), how)
+    return salted_join(rows, table, on, how, key_counts)
 
 
 def salted_join(

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 from linkscope.storage.files import resolve
 
 _OBSERVATION_SECONDS = 30
+_SCRATCH_OPTIONS = {"parquet.writer.version": "v2", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _PROCESS_FOLDER = f"linkscope-{uuid4().hex}"
 _created: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -95,7 +96,7 @@ def _write(frame: DataFrame, path: str | None, partition_by: Sequence[str] = ())
         # Ids rarely repeat, so packing their differences is twice as fast as trying a dictionary.
         ids = [column.name for column in schema if isinstance(column.dataType, LongType)]
         encoding = {f"parquet.enable.dictionary#{name}": "false" for name in ids}
-        writer = writer.options(**encoding, **{"parquet.writer.version": "v2"})
+        writer = writer.options(**encoding, **_SCRATCH_OPTIONS)
     target = path or scratch_path(spark)
     writer.parquet(target)
     return spark.read.schema(schema).parquet(target), target
