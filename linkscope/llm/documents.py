@@ -15,6 +15,9 @@ from linkscope.storage.scratch import store
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What the key of a document takes in the table of a broadcast join.
+_KEY_BYTES = 96
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The column ``name``, with null read as the empty text."""
@@ -50,7 +53,12 @@ def with_new_text(rows: DataFrame, text: str) -> DataFrame:
     return rows.select(F.inline(F.array(row)))
 
 
+def sized_keys(table: DataFrame, rows: int, other_bytes: int = 0) -> DataFrame:
+    """A table of so many ``rows`` with a ``key`` each, marked for the join that its size allows."""
+    return sized(table, rows, rows * _KEY_BYTES + other_bytes)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not among the ``unwanted``. Few keys cost no shuffle of the texts."""
     keys = store(unwanted.select("key").distinct())
-    return keyed(docs).join(sized(keys.frame, keys.rows), "key", "left_anti").select("row.*")
+    return keyed(docs).join(sized_keys(keys.frame, keys.rows), "key", "left_anti").select("row.*")

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.count_tree import LINKS_SCHEMA, is_similar, link_pages
-from linkscope.llm.documents import keyed, without
+from linkscope.llm.documents import keyed, sized_keys, without
 from linkscope.llm.shingles import with_shingles
 from linkscope.operators.graph.components import connected_components
-from linkscope.operators.joins import lookup, salted_join, sized
+from linkscope.operators.joins import lookup, salted_join
 from linkscope.operators.ordering import with_running_totals, with_slices
 from linkscope.operators.parallel import task_count
 from linkscope.storage.scratch import Stored, save, store
@@ -88,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     others = without(docs, surplus.frame)
     if not surplus.totals["repeated"]:
         return others
-    repeated = keyed(docs).join(sized(surplus.frame.where("leads"), surplus.totals["repeated"]), "key", "left_semi")
+    leaders = sized_keys(surplus.frame.where("leads"), surplus.totals["repeated"])
+    repeated = keyed(docs).join(leaders, "key", "left_semi")
     return others.union(repeated.groupBy("key").agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*"))
 
 
@@ -149,7 +150,7 @@ def _points(texts: DataFrame, sets: Stored, similarity: Similarity) -> DataFrame
     rarest first, and their ``counts`` per group.
     """
     wanted = sets.frame.where("may_link").select("first.key", "node")
-    chosen = texts.join(sized(wanted, sets.rows), "key").select("node", "text").dropDuplicates(["node"])
+    chosen = texts.join(sized_keys(wanted, sets.rows), "key").select("node", "text").dropDuplicates(["node"])
     shingled = store(with_shingles(chosen, similarity.words))
     postings = shingled.frame.selectExpr("node", "explode(shingles) AS shingle")
     common = store(postings.groupBy("shingle").count().where("count > 1"))

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.llm.documents import WHITE_SPACE, WORD, keyed, let, with_new_text
-from linkscope.operators.joins import lookup, sized
+from linkscope.llm.documents import WHITE_SPACE, WORD, keyed, let, sized_keys, with_new_text
+from linkscope.operators.joins import lookup
 from linkscope.operators.rows import with_columns_once
 from linkscope.storage.scratch import Stored, store
 
@@ -80,7 +80,7 @@ def _stripped(docs: DataFrame, spread: SiteSpread) -> DataFrame:
         return F.concat_ws("\n", F.transform(places, lambda place: own[place]))
 
     cleaned = F.when(F.col("places").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), other_lines))
-    marked = rows.join(sized(removals.frame, removals.rows, removals.totals["bytes"]), "key", "left")
+    marked = rows.join(sized_keys(removals.frame, removals.rows, removals.totals["bytes"]), "key", "left")
     return with_columns_once(marked, cleaned=cleaned)
 
 
