@@ -54,7 +54,7 @@ def link_pages(pages: pa.Table, percent: int) -> pa.Table:
 
     Pairs stay inside the task. Each linked ``point`` comes out once, with a ``root`` that it is
     connected to and the total ``weight`` of its partners as ``links``. A pair that also meets in an
-    ``earlier`` block is left to that block.
+    ``earlier`` block is left to that block, and a pair within a ``cluster`` is already accounted for.
     """
     indexed, sizes = pages["indexed"].to_numpy(), pages["size"].to_numpy()
     counts = pc.list_flatten(pages["counts"]).to_numpy().reshape(len(pages), -1)
@@ -64,6 +64,8 @@ def link_pages(pages: pa.Table, percent: int) -> pa.Table:
     pairs = np.stack([probes[found[0]], entries[found[1]]])
     if indexed.all():
         pairs = pairs[:, pairs[0] < pairs[1]]
+    clusters = pages["cluster"].fill_null(-1).to_numpy()[pairs]
+    pairs = pairs[:, (clusters[0] != clusters[1]) | (clusters[0] < 0)]
     pairs = pairs[:, _overlaps(pages["earlier"], pairs) == 0]
     pairs = pairs[:, is_similar(_overlaps(pages["shared"], pairs), sizes[pairs].sum(axis=0), percent)]
 

@@ -4,14 +4,11 @@
 2. A shingle that only one set has adds to no overlap. Sets with too many such are done; the others
    keep only their shared shingles, and become points: their counts per hash group. Sets that agree
    in size and shared shingles, like pages made from one template, become one weighted point.
-3. Points are dealt into blocks by their rarest shingles, so that any similar two meet in one.
-4. Each block is an R-tree. Its upper level is a table of bounded pages, whose boxes Spark joins by
-   the summed-minima bound. Tasks search the lower levels of the page pairs that pass, and verify
-   the pairs of points that survive (see :mod:`linkscope.llm.count_tree`).
-5. Tasks emit a spanning forest and link counts instead of pairs, and contraction finds the groups.
+3. :mod:`linkscope.llm.point_join` indexes the points in R-trees, prunes by the summed coordinate
+   minima, and verifies the pairs that survive.
+4. It returns a spanning forest and link counts instead of pairs, and contraction finds the groups.
 
-No step loses a link; shingles are compared by 64-bit hashes. Counting the links among n points that
-are all different and all alike takes n² comparisons, but in tasks of bounded size.
+No step loses a link; shingles are compared by 64-bit hashes.
 
 A null text is empty, and a text without words links to nothing. Repeated rows are documents of
 their own, linked to each other. Rows that share an id are told apart by their texts. Null ids come
@@ -19,55 +16,28 @@ last, so a group has a null id only if it has no other. Texts of any length are
 give no rows, and other columns play no part, whatever their names.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.llm.count_tree import LINKS_SCHEMA, is_similar, link_pages
+from linkscope.llm.count_tree import is_similar
 from linkscope.llm.documents import keyed, sized_keys, without
+from linkscope.llm.point_join import Similarity, link_points
 from linkscope.llm.shingles import with_shingles
 from linkscope.operators.graph.components import connected_components
 from linkscope.operators.joins import lookup, salted_join
-from linkscope.operators.ordering import with_running_totals, with_slices
-from linkscope.operators.parallel import task_count
 from linkscope.storage.scratch import Stored, save, store
 
 # The first pass looks at this many times the share of shingles that it takes to rule a set out.
 _PROBE_MARGIN = 1.5
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of ``words``-word shingles overlap in ``percent`` of their union.
-
-    The other fields never change a result. Count vectors have ``groups`` coordinates. A page of the
-    tree holds up to ``page_points`` points, and ``page_shingles`` shingles plus at most one point.
-    """
-
-    words: int = 5
-    percent: int = 80
-    groups: int = 32
-    page_points: int = 256
-    page_shingles: int = 2**18
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and the percentage must be from 1 to 100")
-
-    @property
-    def least_overlap(self) -> Column:
-        """How many shingles a set of some ``size`` has in common with any set that it links to."""
-        return F.expr(f"(size * {self.percent} + 99) div 100")
-
-
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, its own included, and ``n_links`` is the
     number of other rows that it links to directly.
     """
-    return _grouped(docs, similarity).selectExpr(
+    return _grouped(docs, similarity, count_links=True).selectExpr(
         "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "links AS n_links"
     )
 
@@ -78,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Ties go to the smaller hash of the text, and then to the row that is first as JSON.
     """
     surplus = store(
-        _grouped(docs, similarity)
+        _grouped(docs, similarity, count_links=False)
         .where("links > 0")
         .groupBy("key", F.expr("key = leader AS leads"))
         .count()
@@ -93,12 +63,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return others.union(repeated.groupBy("key").agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each document's ``key``, set ``size`` and ``links``, and the key of its group's ``leader``."""
     texts = keyed(docs).select("key", "text")
     members, sets = _distinct_sets(texts, similarity)
     points = _points(texts, sets, similarity)
-    placed = _with_leaders(sets.frame, points, _point_links(points, similarity), similarity)
+    links = link_points(points.where("node = point"), similarity, count_links)
+    placed = _with_leaders(sets.frame, points, links, similarity)
     found = lookup(members, placed.frame, ["digest"], "left", table_rows=placed.rows, key_counts=placed.frame)
     return found.selectExpr("key", "size", "coalesce(links, 0) AS links", "coalesce(leader, key) AS leader")
 
@@ -146,8 +117,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 def _points(texts: DataFrame, sets: Stored, similarity: Similarity) -> DataFrame:
     """The sets that share enough shingles to link, each with the ``point`` that stands for it.
 
-    A point is a set's ``node``. It has a ``weight`` in documents, its ``shared`` shingles with the
-    rarest first, and their ``counts`` per group.
+    A point is a set's ``node``, and has the columns that :func:`link_points` takes.
     """
     wanted = sets.frame.where("may_link").select("first.key", "node")
     chosen = texts.join(sized_keys(wanted, sets.rows), "key").select("node", "text").dropDuplicates(["node"])
@@ -163,9 +133,11 @@ def _points(texts: DataFrame, sets: Stored, similarity: Similarity) -> DataFrame
             F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"),
             F.array(*(F.expr(f"int(count_if({group} = {each}))") for each in range(similarity.groups))).alias("counts"),
             F.expr("count(*) AS n_shared"),
+            F.expr("sum(count) AS sharers"),
         )
         .join(sets.frame.select("node", "size", "copies"), "node")
         .where(F.col("n_shared") >= similarity.least_overlap)
+        .withColumn("typicality", F.expr("sharers / size"))
         .withColumn("shape", F.expr("struct(size, xxhash64(shared) AS tag, xxhash64(1, shared) AS rest)"))
     )
     shingled.discard()
@@ -178,67 +150,6 @@ def _points(texts: DataFrame, sets: Stored, similarity: Similarity) -> DataFrame
     return lookup(reduced, shapes.frame.drop("count"), ["shape"], table_rows=shapes.rows, key_counts=shapes.frame)
 
 
-def _blocks(points: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``point`` in each of its blocks, with the list of its ``earlier`` blocks.
-
-    Two similar sets have one of their rarest shingles in common. Such a shingle's ``block`` is the
-    first point that has it, so near copies meet in a few blocks, not in one for every shingle.
-    """
-    rarest = F.slice("shared", 1, (F.col("n_shared") - similarity.least_overlap + 1).cast("int"))
-    postings = points.select("point", F.explode(rarest).alias("shingle"))
-    anchors = save(
-        postings.groupBy("shingle").agg(F.expr("min(point) AS block"), F.expr("count(*) AS count")).where("count > 1")
-    )
-    return (
-        salted_join(postings, anchors.drop("count").hint("merge"), ["shingle"], key_counts=anchors)
-        .groupBy("point")
-        .agg(F.expr("sort_array(collect_set(block)) AS blocks"))
-        .selectExpr("*", "posexplode(blocks) AS (nth, block)")
-        .selectExpr("point", "block", "slice(blocks, 1, nth) AS earlier")
-    )
-
-
-def _pages(points: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of :func:`_blocks`, packed in order of their coordinates into pages of bounded size."""
-    order = ["n_shared", "size", "counts", "point"]
-    sliced = with_slices(_blocks(points, similarity).join(points.select(*order), "point"), ["block"], order)
-    space = f"greatest(n_shared, {similarity.page_shingles // similarity.page_points})"
-    filled = with_running_totals(sliced, ["block"], order, filled=space)
-    return save(filled.withColumn("page", F.expr(f"(filled - 1) div {similarity.page_shingles}")))
-
-
-def _page_pairs(pages: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a block's pages, ``low`` and ``high``, whose boxes leave room for a link."""
-    corner = F.array(*(F.max(F.col("counts")[group]) for group in range(similarity.groups)))
-    box = F.struct(corner.alias("corner"), F.expr("max(n_shared) AS n_shared"), F.expr("min(size) AS size"))
-    boxes = pages.groupBy("block", "page").agg(box.alias("box"))
-    minima = "aggregate(zip_with(box.corner, other.corner, (a, b) -> least(a, b)), 0L, (total, each) -> total + each)"
-    bound = F.expr(f"least({minima}, box.n_shared, other.n_shared)")
-    return (
-        boxes.selectExpr("block", "page AS high", "box", "explode(sequence(0L, page)) AS low")
-        .join(boxes.toDF("block", "low", "other"), ["block", "low"])
-        .where(is_similar(bound, F.expr("box.size + other.size"), similarity.percent))
-        .select("block", "low", "high")
-    )
-
-
-def _point_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of :func:`link_pages` for all pairs of pages."""
-    points = sets.where("node = point")
-    pages = _pages(points, similarity)
-    pair = ["block", "low", "high"]
-    return save(
-        _page_pairs(pages, similarity)
-        .selectExpr("*", "explode(array_distinct(array(low, high))) AS page")
-        .join(pages.select("block", "page", "point", "earlier"), ["block", "page"])
-        .join(points.select("point", "size", "weight", "counts", "shared"), "point")
-        .withColumn("indexed", F.expr("page = low"))
-        .repartition(task_count(sets.sparkSession), *pair)
-        .groupBy(*pair)
-        .applyInArrow(lambda table: link_pages(table, similarity.percent), LINKS_SCHEMA)
-    )
-
-
 def _with_leaders(sets: DataFrame, points: DataFrame, links: DataFrame, similarity: Similarity) -> Stored:
     """For each ``digest`` of a set with links: its ``count`` of documents, their ``links`` and ``leader``."""
     alike_within = is_similar(F.col("n_shared"), 2 * F.col("size"), similarity.percent)

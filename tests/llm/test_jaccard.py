@@ -4,8 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from linkscope.llm import point_join
 from linkscope.llm.count_tree import CountTree, is_similar
-from linkscope.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
+from linkscope.llm.jaccard import drop_near_duplicates, similarity_groups
+from linkscope.llm.point_join import Similarity
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows, true_labels
 
@@ -63,6 +65,24 @@ def test_small_pages_and_other_thresholds_lose_no_link(spark, large_data_plans):
     assert rows(similarity_groups(documents(spark, records), similarity)) == true_groups(records, 3, 70)
 
 
+@pytest.mark.parametrize("edits", [2, 4], ids=["all linked to each other", "all linked to the original"])
+def test_the_pairs_within_a_crowd_of_near_copies_are_not_visited(spark, monkeypatch, edits):
+    def edited(number, places):
+        changed = random.Random(number).sample(range(250), places)
+        return " ".join(f"own{number}" if at in changed else word for at, word in enumerate(prose(0, 250).split()))
+
+    records = [(number, edited(number, edits)) for number in range(300)] + [(300, prose(0, 250)), (301, edited(301, 6))]
+    visited, page_pairs = [], point_join._page_pairs
+    monkeypatch.setattr(point_join, "_page_pairs", lambda *given: visited.append(page_pairs(*given)) or visited[-1])
+    docs, similarity, expected = documents(spark, records), Similarity(page_points=4), true_groups(records)
+    if edits == 2:
+        assert rows(similarity_groups(docs, similarity)) == expected
+    else:
+        assert rows(drop_near_duplicates(docs, similarity).select("doc_id")) == sorted({row[2:3] for row in expected})
+    # Of some 75 pages in a block, only the one with the heavily edited outsider is compared with the others.
+    assert set(rows(visited[0].select("low"))) == {(0,)}
+
+
 def test_one_row_of_each_group_stays(spark):
     staying = [(1, prose(0)), (4, prose(1)), (None, prose(2)), (5, None), (6, ""), (6, ""), (2, prose(3))]
     going = [(1, prose(0)), (2, f"{prose(0)} more"), (None, prose(1)), (None, prose(2))]
