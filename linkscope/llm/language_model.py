@@ -12,6 +12,7 @@ length are read whole. A model trained on no rows knows no token and scores ever
 rows give no rows. Other columns play no part, whatever their names.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -28,6 +29,7 @@ from linkscope.llm.batches import as_lists, group_sums, map_texts, slices_by_siz
 from linkscope.llm.documents import text_or_empty
 from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Feature, Softmaxes, Tokens, cells_by_rank, stepped
 from linkscope.operators.joins import salted_join
+from linkscope.storage.files import read_text, write_text
 from linkscope.storage.scratch import save, store
 
 _END = np.uint64(0)
@@ -87,7 +89,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the counts and the weights from all of ``docs``."""
-    vocabulary = _count_words(docs.select(text_or_empty()), training.head_words)
+    vocabulary = _vocabulary(save(_count_words(docs.select(text_or_empty()))), training.head_words)
     head = vocabulary.head
 
     def prepare() -> Callable[[pa.Array], list[pa.Array]]:
@@ -158,23 +160,45 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def write_model(model: LanguageModel, path: str) -> None:
+    """Keep a model in the new folder ``path``, to score other corpora with later."""
+    spark = model.vocabulary.counts.sparkSession
+    model.vocabulary.counts.write.parquet(f"{path}/counts")
+    rows = pa.table({"row": range(len(model.weights)), "weights": list(model.weights)})
+    spark.createDataFrame(rows).write.parquet(f"{path}/weights")
+    settings = {"features": model.features, "head_words": len(model.vocabulary.head.value)}
+    write_text(spark, f"{path}/model.json", json.dumps(settings))
+
+
+def read_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`write_model` kept."""
+    settings = json.loads(read_text(spark, f"{path}/model.json"))
+    weights = spark.read.parquet(f"{path}/weights").toArrow().sort_by("row")["weights"]
+    return LanguageModel(
+        _vocabulary(spark.read.parquet(f"{path}/counts"), settings["head_words"]),
+        tuple(Feature(tuple(distances), top) for distances, top in settings["features"]),
+        pc.list_flatten(weights).to_numpy().reshape(-1, WIDTH),
+    )
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, counts = word_hashes(texts)
     return np.insert(words, np.cumsum(counts), _END).view(np.int64), counts + 1
 
 
-def _count_words(texts: DataFrame, head_words: int) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, counts = np.unique(_token_hashes(batch["text"])[0], return_counts=True)
             yield pa.record_batch({"word": words, "count": counts})
 
-    counted = store(
-        texts.mapInArrow(tally, "word BIGINT, count BIGINT").groupBy("word").agg(F.expr("sum(count) AS count")),
-        tokens="coalesce(sum(count), 0)",
-    )
-    head = texts.sparkSession.sparkContext.broadcast(_most_frequent(counted.frame, head_words))
-    return Vocabulary(counted.frame, counted.totals["tokens"], counted.rows, head)
+    return texts.mapInArrow(tally, "word BIGINT, count BIGINT").groupBy("word").agg(F.expr("sum(count) AS count"))
+
+
+def _vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
+    tokens, words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    head = counts.sparkSession.sparkContext.broadcast(_most_frequent(counts, head_words))
+    return Vocabulary(counts, tokens, words, head)
 
 
 def _most_frequent(counts: DataFrame, words: int) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from linkscope.llm import language_model
-from linkscope.llm.language_model import Training, score_documents, train_language_model
+from linkscope.llm.language_model import Training, read_model, score_documents, train_language_model, write_model
 from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Softmaxes, Tokens, cells_by_rank
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
@@ -72,6 +72,13 @@ def test_base_scores_are_exact_for_head_tail_and_unknown_words(spark, large_data
         assert -math.inf < row[4] < 0
 
 
+def test_a_model_that_was_written_and_read_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(seed, f"{echoing_text(seed)} {prose(seed)}") for seed in range(10)])
+    model = train_language_model(docs, Training(hash_bits=10, head_words=300, steps=1))
+    write_model(model, str(tmp_path))
+    assert rows(score_documents(docs, read_model(spark, str(tmp_path)))) == rows(score_documents(docs, model))
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert rows(score_documents(documents(spark, [(1, "any text")]), model)) == [(1, 3, 0, 0.0, 0.0)]
