@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from linkscope.operators.events.parsing import STAGE_COMPLETED, of_kind
+from linkscope.operators.joins import lookup
 from linkscope.operators.ordering import first_per_key
 from linkscope.operators.paths import shortest_distances
-from linkscope.storage.scratch import save
+from linkscope.storage.scratch import store
 
 
 def rdd_sources(events: DataFrame) -> DataFrame:
@@ -21,7 +22,9 @@ def rdd_sources(events: DataFrame) -> DataFrame:
             "app_id", "rdd.rdd_id", "rdd.name", "rdd.parent_ids", "struct(position, place) AS position"
         )
     )
-    rdds = save(first_per_key(entries.where("rdd_id IS NOT NULL"), ["app_id", "rdd_id"]))
+    firsts = first_per_key(entries.where("rdd_id IS NOT NULL"), ["app_id", "rdd_id"])
+    stored = store(firsts, bytes="coalesce(sum(octet_length(name)), 0)")
+    rdds = stored.frame
     targets = rdds.selectExpr("app_id", "rdd_id AS target", "name")
     links = (
         rdds.selectExpr("app_id", "rdd_id AS node", "explode(parent_ids) AS target", "1L AS distance")
@@ -31,7 +34,8 @@ def rdd_sources(events: DataFrame) -> DataFrame:
     sources = rdds.selectExpr("app_id", "rdd_id AS node", "rdd_id AS target", "0L AS distance").join(
         links, ["app_id", "node"], "left_anti"
     )
-    reached = shortest_distances(links, sources, ["app_id"]).join(targets, ["app_id", "target"])
+    paths = shortest_distances(links, sources, ["app_id"])
+    reached = lookup(paths, targets, ["app_id", "target"], table_rows=stored.rows, table_bytes=stored.totals["bytes"])
     return reached.selectExpr(
         "app_id", "node AS rdd_id", "target AS source_id", "name AS source_name", "int(distance) AS hops"
     )

@@ -75,7 +75,7 @@ def emit_from_lists(neighbors: DataFrame, by: Sequence[str], reducer: str, rows:
         matched = listed.selectExpr("*", f"first(neighbor) {ascending} AS min_neighbor")
     else:
         matched = gather(listed, by).selectExpr(*by, "node", "min_neighbor", "inline(list)")
-    if joined:
+    if joined is not None:
         matched = matched.unionByName(joined.withColumnRenamed("hub_minimum", "min_neighbor"))
     return emitted(matched.where("min_neighbor < node"), by)
 

@@ -5,6 +5,7 @@ stands for a number of equal ``copies``, so repeated edges are counted without b
 """
 
 from datetime import UTC, datetime
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def advance_by_steps(method: Propagation, previous: Iteration) -> tuple[Iteratio
     neighbors = run("it_map", reducers.counted_neighbors(previous.counted_pairs, by), "0L", "copies")
     listed, joined = reducers.route(neighbors.frame, by, method.reducer, neighbors.rows)
     grouped = run("it_groupby", _grouped(listed, joined, by, method.reducer), "0L", "1L")
-    emitted = run("it_reduce", _reduced(grouped, listed, joined, by), "new_copies", "copies")
+    emitted = run("it_reduce", _reduced(grouped, joined, by), "new_copies", "copies")
     as_keys = emitted.frame.selectExpr(*by, "struct(src, dst) AS pair", "copies", "new_copies")
     keyed = run("ded_map", as_keys, "new_copies", "copies")
     merged = run("ded_groupby", method.merge_copies(previous, keyed.frame, ["pair"]), "new_copies", "1L")
@@ -58,14 +59,18 @@ def advance_by_steps(method: Propagation, previous: Iteration) -> tuple[Iteratio
 
 def _grouped(listed: DataFrame | None, joined: DataFrame | None, by: list[str], reducer: str) -> DataFrame:
     """Each node with its ``min_neighbor``, and the ``list`` of its neighbors unless they are joined."""
-    lists = listed and reducers.gather(listed, by, in_order=reducer == "sorted")
-    minima = joined and joined.groupBy(*by, "node").agg(F.expr("min(neighbor) AS min_neighbor"))
-    return lists.unionByName(minima, allowMissingColumns=True) if lists and minima else lists or minima
-
-
-def _reduced(grouped: Stored, listed: DataFrame | None, joined: DataFrame | None, by: list[str]) -> DataFrame:
-    emitters = grouped.frame.where("min_neighbor < node")
-    minima = emitters.select(*by, "node", "min_neighbor")
-    from_lists = listed and reducers.emitted(emitters.selectExpr("*", "inline(list)"), by)
-    from_join = joined and reducers.emitted(lookup(joined, minima, [*by, "node"], table_rows=grouped.rows), by)
-    return from_lists.union(from_join) if from_lists and from_join else from_lists or from_join
+    parts = []
+    if listed is not None:
+        parts.append(reducers.gather(listed, by, in_order=reducer == "sorted"))
+    if joined is not None:
+        parts.append(joined.groupBy(*by, "node").agg(F.expr("min(neighbor) AS min_neighbor")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _reduced(grouped: Stored, joined: DataFrame | None, by: list[str]) -> DataFrame:
+    emitters, parts = grouped.frame.where("min_neighbor < node"), []
+    if "list" in emitters.columns:
+        parts.append(reducers.emitted(emitters.selectExpr("*", "inline(list)"), by))
+    if joined is not None:
+        parts.append(reducers.emit_by_join(joined, by, emitters.drop("list"), grouped.rows))
+    return reduce(DataFrame.union, parts)

@@ -142,6 +142,7 @@ def test_gzip_and_zstd_logs_are_decoded(spark, tmp_path):
 
 @pytest.mark.parametrize("suffix", ["lz4", "lzf", "snappy", "lz4.inprogress", "zstd.inprogress", "json"])
 def test_a_log_that_cannot_be_decoded_is_an_error(spark, tmp_path, suffix):
+    # A log made up for the test, whose name need not match its compression.
     (tmp_path / f"app-1.{suffix}").write_bytes(pa.compress(job_start(0).encode(), "zstd", asbytes=True))
     with pytest.raises((ValueError, PySparkException), match="cannot decode"):
         list_applications(spark, str(tmp_path), f"{tmp_path}/_out")
@@ -149,6 +150,7 @@ def test_a_log_that_cannot_be_decoded_is_an_error(spark, tmp_path, suffix):
 
 def test_another_tools_export_is_read_by_header_and_can_be_compared(spark, tmp_path):
     noon, later = "2024-03-05 12:00:00", "2024-03-05 12:00:02.500"
+    # An export made up for the test.
     files = {
         "7/g.txt/log_jobs.csv": [
             "Job ID;a.property;Submission Time;Stage IDs;Completion Time;Job Result",
