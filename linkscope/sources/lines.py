@@ -1,8 +1,8 @@
 """Text files as rows that know their file and their place in it.
 
-A *file* is either a plain file or a folder of numbered parts, as Spark writes text output. It is
-named by its path below a root, which by default is the folder that was asked for. A folder of parts
-called ``key=value`` is named by the value.
+A *file* is either a plain file or a folder of numbered parts, as Spark writes text output and rolling
+event logs. It is named by its path below a root, which by default is the folder that was asked for.
+A folder of parts called ``key=value`` is named by the value.
 """
 
 import os
@@ -22,7 +22,7 @@ Paths = str | Sequence[str]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_PART = r"\Apart-([0-9]{1,18})(?:[-_]|\z)"
+_PART = r"\A(?:part-|events_)([0-9]{1,18})(?:[-_]|\z)"
 _PARTITION = r"\A\w+=[^/]*\z"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
