@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.graph import reducers
 from linkscope.operators.graph.propagation import Iteration, Propagation
-from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import Stored, store
 
 
