@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.count_tree import LINKS_SCHEMA, is_similar, link_pages
-from linkscope.operators.joins import lookup, salted_join
+from linkscope.operators.joins import lookup, salted_join, sized
 from linkscope.operators.ordering import with_running_totals, with_slices
 from linkscope.operators.parallel import task_count
 from linkscope.storage.scratch import Stored, save, store
@@ -61,7 +61,8 @@ def link_points(points: DataFrame, similarity: Similarity, count_links: bool) ->
     crowds = store(
         members.groupBy("block")
         .agg(F.expr("count(*) AS count"), F.expr("max_by(point, typicality) AS cluster"))
-        .where(f"count > {similarity.page_points}")
+        .where(f"count > {similarity.page_points}"),
+        members="sum(count)",
     )
     if not crowds.rows:
         return _search(points, members.selectExpr("*", "bigint(NULL) AS cluster"), similarity)
@@ -100,8 +101,9 @@ def _near_centers(points: DataFrame, members: DataFrame, crowds: Stored, percent
     candidates = lookup(members, crowds.frame, ["block"], table_rows=crowds.rows, key_counts=crowds.frame)
     sets = points.select("point", "size", "weight", "shared")
     sizes = crowds.frame.groupBy("cluster").agg(F.expr("sum(count) AS count"))
-    centers = sets.selectExpr("point AS cluster", "struct(size, shared) AS center").join(sizes, "cluster", "left_semi")
-    compared = candidates.select("point", "cluster").distinct().join(sets, "point")
+    centers = sets.selectExpr("point AS cluster", "struct(size, shared) AS center")
+    centers = centers.join(sized(sizes, crowds.rows), "cluster", "left_semi")
+    compared = sets.join(sized(candidates.select("point", "cluster").distinct(), crowds.totals["members"]), "point")
     overlap = F.expr("bigint(size(array_intersect(shared, center.shared)))")
     return (
         salted_join(compared, centers, ["cluster"], key_counts=sizes)
@@ -119,13 +121,11 @@ def _search(points: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     filled = with_running_totals(sliced, ["block"], order, filled=space)
     pages = save(filled.withColumn("page", F.expr(f"(filled - 1) div {similarity.page_shingles}")))
     pair, tasks = ["block", "low", "high"], task_count(points.sparkSession)
-    contents = pages.select("block", "page", "point", "earlier", "cluster").join(
-        points.select("point", "size", "weight", "counts", "shared"), "point"
-    )
     return save(
         _page_pairs(pages, similarity)
         .selectExpr("*", "explode(array_distinct(array(low, high))) AS page")
-        .join(contents, ["block", "page"])
+        .join(pages.select("block", "page", "point", "earlier", "cluster"), ["block", "page"])
+        .join(points.select("point", "size", "weight", "counts", "shared"), "point")
         .withColumn("indexed", F.expr("page = low"))
         .repartition(tasks, *pair)
         .groupBy(*pair)
