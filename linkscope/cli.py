@@ -24,6 +24,8 @@ from linkscope.sources.lines import Paths
 from linkscope.streaming import edges, executions, runs
 from linkscope.streaming.feeds import Feed
 
+Job = Callable[..., Any]
+
 JOBS = (
     components.label_graph,
     components.label_edge_lists,
@@ -65,11 +67,11 @@ JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each of ``JOBS``."""
-    parser = argparse.ArgumentParser(prog="linkscope")
+def build_parser(jobs: Sequence[Job] = JOBS, program: str = "linkscope") -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the ``jobs``."""
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -83,9 +85,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the command line names."""
-    given = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    """Run the job that the command line names. Another ``parser`` offers other jobs than ``JOBS``."""
+    given = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linkscope").setLevel(logging.INFO)
     if "feed" in given:
@@ -94,7 +98,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     given["job"](spark or build_session(), **arguments)
 
 
-def _parameters(job: Callable[..., Any]) -> list[inspect.Parameter]:
+def _parameters(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]
 
