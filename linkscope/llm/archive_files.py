@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.storage.files import resolve
 
+# More bytes than this without the end of a header are damage.
+LONGEST_HEADER = 2**24
+
 _BATCH_BYTES = 2**22
-_LONGEST_LINE = 2**24
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\n\r?\n", re.DOTALL)
 _SCHEMA = "file STRING, offset BIGINT, version STRING, header STRING, http_head BINARY, payload BINARY, damage STRING"
 _ARROW_TYPES = (pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.string())
@@ -38,7 +40,7 @@ class Record(NamedTuple):
 def next_line(stream: BinaryIO) -> tuple[int, bytes]:
     """The offset and content of the next line that is not blank. At the end, the content is empty."""
     while True:
-        offset, line = stream.tell(), stream.readline(_LONGEST_LINE)
+        offset, line = stream.tell(), stream.readline(LONGEST_HEADER)
         if not line.isspace():
             return offset, line.rstrip(b"\r\n")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.arc import FILE_SCHEME, read_arc
-from linkscope.llm.archive_files import Record, next_line, read_records, with_block, write_records
+from linkscope.llm.archive_files import LONGEST_HEADER, Record, next_line, read_records, with_block, write_records
 from linkscope.llm.documents import let
 from linkscope.operators.joins import lookup, salted_join
 from linkscope.storage.scratch import save, store
@@ -90,11 +90,16 @@ def header_field(header: Column, name: str) -> Column:
 def with_originals(records: DataFrame) -> DataFrame:
     """Add to each record the row that holds its payload, as ``original``: its own, or the one that it revisits.
 
-    ``records`` has ``record_id`` and ``refers_to``. The original is null if it is not among them.
+    ``records`` has ``record_id``, ``record_type`` and ``refers_to``, and keeps its number of rows. A
+    revisit's original is null if it is not among them, and the first as JSON if its id is repeated.
+    An earlier column ``original`` is replaced.
     """
-    stored = save(records.select(F.coalesce("refers_to", "record_id").alias("holder"), F.struct("*").alias("row")))
-    holders = stored.where("row.refers_to IS NULL").toDF("holder", "original")
-    return salted_join(stored, holders, ["holder"], "left").select("row.*", "original")
+    stored = save(records.drop("original").select(F.struct("*").alias("row")))
+    holders = stored.where("NOT row.record_type <=> 'revisit'")
+    originals = holders.groupBy(F.expr("row.record_id AS holder")).agg(F.expr("min_by(row, to_json(row)) AS original"))
+    revisits = stored.where("row.record_type = 'revisit'").selectExpr("row.refers_to AS holder", "row")
+    resolved = salted_join(revisits, originals, ["holder"], "left").select("row.*", "original")
+    return holders.selectExpr("row.*", "row AS original").union(resolved)
 
 
 def _record_id(*names: str) -> Column:
@@ -158,14 +163,22 @@ def _frame(stream: BinaryIO) -> Iterator[Record]:
         offset, line = next_line(stream)
         if not line:
             return
-        lines = [line]
-        while lines[0].startswith(b"WARC/") and (line := stream.readline().rstrip(b"\r\n")):
-            lines.append(line)
-        header = b"\n".join(lines).decode(errors="replace")
-        length = _CONTENT_LENGTH.search(header) if len(lines) > 1 else None
+        header = _header_after(line, stream) if line.startswith(b"WARC/") else ""
+        length = _CONTENT_LENGTH.search(header)
         if length:
             record = Record(offset, header.partition("\n")[0].removeprefix("WARC/"), header)
             yield with_block(record, stream, int(length[1]), may_be_http="application/http" in header)
         elif not in_damage:
             yield Record(offset, damage="unreadable header")
         in_damage = not length
+
+
+def _header_after(version: bytes, stream: BinaryIO) -> str:
+    """A header with each field on one line, where the file may fold it over several. An endless one is empty."""
+    header = bytearray(version)
+    while len(header) < LONGEST_HEADER:
+        line = stream.readline(LONGEST_HEADER).rstrip(b"\r\n")
+        if not line:
+            return header.decode(errors="replace")
+        header += b" " + line.lstrip() if line[:1] in b" \t" else b"\n" + line
+    return ""

@@ -7,6 +7,7 @@ import uuid
 import zlib
 
 from linkscope.llm.arc import read_arc
+from linkscope.llm.archive_files import LONGEST_HEADER
 from linkscope.llm.warc import REVISIT_PROFILE, convert_archives, read_warc, with_originals
 from tests.support import rows
 
@@ -106,6 +107,34 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert sum(fields["WARC-Type"] == "response" for fields, _ in records) == 3
 
 
+def warc_record(kind, name, block=b"", more=""):
+    fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n{more}Content-Length: {len(block)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_only_revisits_take_another_payload_and_a_copied_file_multiplies_nothing(spark, tmp_path, either_plan):
+    records = [
+        warc_record("response", "<a>", b"page"),
+        warc_record("revisit", "<b>", more="WARC-Refers-To: <a>\r\n"),
+        warc_record("metadata", "<c>", b"about the page", "WARC-Refers-To: <a>\r\n"),
+        warc_record("revisit", "<d>", more="WARC-Refers-To: <elsewhere>\r\n"),
+        warc_record("revisit", "<e>"),
+    ]
+    for name in ("first.warc", "copy.warc"):
+        (tmp_path / name).write_bytes(b"".join(records))
+    found = with_originals(read_warc(spark, str(tmp_path))).select("record_id", "original.payload")
+    payloads = {"<a>": b"page", "<b>": b"page", "<c>": b"about the page", "<d>": None, "<e>": None}
+    assert rows(found) == [row for row in payloads.items() for _ in range(2)]
+
+
+def test_folded_fields_are_joined_and_an_endless_header_is_damage(spark, tmp_path):
+    endless = b"WARC/1.0\r\nContent-Length: 0\r\n" + b"x" * LONGEST_HEADER + b"x\r\n"
+    folded = warc_record("resource", "<a>", b"page", "WARC-Target-URI:\r\n\t http://a.example/\r\n")
+    (tmp_path / "a.warc").write_bytes(endless + folded)
+    found = read_warc(spark, str(tmp_path)).select("offset", "url", "damage")
+    assert rows(found) == [(0, None, "unreadable header"), (len(endless), "http://a.example/", None)]
+
+
 def test_no_records(spark, tmp_path):
     damage, records = converted(spark, tmp_path, {"empty.arc": []})
     assert rows(damage) == records == rows(read_warc(spark, str(tmp_path / "warc"))) == []
