@@ -1,4 +1,4 @@
-"""Find credentials in documents, without a shuffle.
+"""Find credentials in documents and blank them out, without a shuffle.
 
 An Aho-Corasick automaton finds the keywords of all rules in one pass, however many rules there are.
 A rule's regular expression is tried only where one of its keywords begins, and a match must then
@@ -21,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.batches import map_texts
-from linkscope.llm.documents import text_or_empty
+from linkscope.llm.documents import keyed, text_or_empty, with_new_text
 from linkscope.llm.secret_rules import RULES, Rule
+from linkscope.operators.rows import with_columns_once
+
+MARKER = "[REDACTED]"
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("rule", pa.int32()), ("end", pa.int64())]))
 
@@ -34,10 +37,13 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     are the leftmost that do not overlap; those of different rules may overlap. Spans are ordered by
     start, and ties by the order of ``rules``.
     """
+
+    def prepare() -> Callable[[pa.Array], list[pa.Array]]:
+        spans = _scanner(rules)
+        return lambda texts: [pa.array([list(spans(text)) for text in texts.to_pylist()], _SPANS)]
+
     found = map_texts(
-        docs.select("doc_id", text_or_empty()),
-        lambda: _scanner(rules),
-        "spans ARRAY<STRUCT<start: BIGINT, rule: INT, end: BIGINT>>",
+        docs.select("doc_id", text_or_empty()), prepare, "spans ARRAY<STRUCT<start: BIGINT, rule: INT, end: BIGINT>>"
     )
     kinds = F.lit([rule.kind for rule in rules])
 
@@ -47,7 +53,34 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return found.select("doc_id", F.transform(F.sort_array("spans"), named).alias("spans"))
 
 
-def _scanner(rules: Sequence[Rule]) -> Callable[[pa.Array], list[pa.Array]]:
+def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = MARKER) -> DataFrame:
+    """The documents in their own columns, with ``marker`` in place of each span of :func:`find_secrets`.
+
+    Spans that overlap share one marker. A document without any is unchanged, even if its text is null.
+    """
+
+    @F.arrow_udf("string")
+    def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spans = _scanner(rules)
+        for batch in batches:
+            texts = (text.as_py() for text in batch)
+            yield pa.array([_blanked(text, sorted(spans(text)), marker) for text in texts], pa.string())
+
+    return with_new_text(with_columns_once(keyed(docs), redacted=F.coalesce(redacted("text"), "text")), "redacted")
+
+
+def _blanked(text: str, spans: Sequence[tuple[int, int, int]], marker: str) -> str | None:
+    """``text`` without its ordered ``spans``. A clean text gives null, so that it is not sent back."""
+    kept, hidden_until = [], 0
+    for start, _, end in spans:
+        if start >= hidden_until:
+            kept.append(text[hidden_until:start])
+        hidden_until = max(hidden_until, end)
+    return marker.join([*kept, text[hidden_until:]]) if spans else None
+
+
+def _scanner(rules: Sequence[Rule]) -> Callable[[str], Iterator[tuple[int, int, int]]]:
+    """A search that gives the start, rule number and end of each secret in a text."""
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     prefilters = [_prefilter(rules, alphabet) for alphabet in {rule.alphabet for rule in rules}]
 
@@ -61,7 +94,7 @@ def _scanner(rules: Sequence[Rule]) -> Callable[[pa.Array], list[pa.Array]]:
                 if rules[number].accepts(match):
                     yield start, number, match.end()
 
-    return lambda texts: [pa.array([list(spans(text)) for text in texts.to_pylist()], _SPANS)]
+    return spans
 
 
 def _prefilter(rules: Sequence[Rule], alphabet: str) -> Callable[[bytes], Iterator[tuple[int, int]]]:
