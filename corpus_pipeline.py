@@ -4,10 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns that they were given.
 The operators in :mod:`linkscope.llm` state what they make of nulls, repeats and other odd rows.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--state FOLDER]
 """
 
 import argparse
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,9 @@ from linkscope.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from linkscope.llm.quality import clean_documents
 from linkscope.llm.tables import load_table
 from linkscope.session import build_session
-from linkscope.storage.scratch import save, scratch_path, scratch_scope
+from linkscope.storage.files import qualified
+from linkscope.storage.scratch import scratch_path, scratch_scope, store
+from linkscope.storage.versions import Versions
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +63,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to shared storage and read back."""
+    return run_resumably(spark, sf_dir, scratch_path(spark, "stages"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, state_path: str) -> DataFrame:
+    """Like :func:`run`, but with each stage's result and its number of rows kept under ``state_path``.
+
+    A stopped run carries on after its last finished stage, so the tables must not change meanwhile.
+    A state that belongs to another folder of tables or to other stages is refused.
+    """
+    results = Versions(spark, state_path)
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = save(stage(spark, docs, sf_dir), path)
+    for (name, stage), folder in zip_longest(STAGES, results.committed()[: len(STAGES)]):
+        origin = {"tables": qualified(spark, sf_dir), "stage": name}
+        if folder is None:
+            folder = results.new_folder()
+            with scratch_scope(spark):
+                results.commit(folder, origin=origin, rows=store(stage(spark, docs, sf_dir), folder).rows)
+        elif results.facts(folder).get("origin") != origin:
+            raise ValueError(f"{folder} is not the result of {name} on {sf_dir}")
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -73,8 +91,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
-    given = parser.parse_args()
-    assemble_sequences(run(build_session(), given.tables)).write.parquet(given.output)
+    parser.add_argument("--state", help="a folder that keeps each stage's result, to carry on from after a stop")
+    given, spark = parser.parse_args(), build_session()
+    packed = run_resumably(spark, given.tables, given.state) if given.state else run(spark, given.tables)
+    assemble_sequences(packed).write.parquet(given.output)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -7,6 +8,7 @@ from linkscope.llm.tokens import default_tokenizer_path
 from linkscope.operators.rows import small_table
 from linkscope.storage.files import read_text
 from linkscope.storage.scratch import save
+from linkscope.storage.versions import Versions
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -49,5 +51,25 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spa
     assert texts == clean | {0: records[0][1]}
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, state = corpus_folder(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")]), str(tmp_path / "state")
+
+    def run_with(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, folder, state)
+
+    stop = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id > 1", stop)
+    assert rows(run_with(stop, "doc_id < 3").select("doc_id")) == [(2,)]
+    results = Versions(spark, state)
+    assert [results.facts(each)["rows"] for each in results.committed()] == [2, 1]
+
+    other = corpus_folder(spark, tmp_path / "other", [])
+    with pytest.raises(ValueError, match="not the result of first"):
+        corpus_pipeline.run_resumably(spark, other, state)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))) == []
