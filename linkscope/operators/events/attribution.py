@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.text import base_name
 from linkscope.operators.events import tables
 from linkscope.operators.intervals import with_lowest_covering
-from linkscope.operators.joins import attach
+from linkscope.operators.joins import attach, attach_measured
 from linkscope.operators.ordering import with_previous
 from linkscope.storage.scratch import save
 
@@ -41,7 +41,7 @@ def inputs_by_rdd_name(events: tables.Events, pattern: str = INPUT_PATTERN, defa
         "app_id", "job_id", "explode_outer(planned_stages) AS stage_id"
     )
     completed = attempts.selectExpr("app_id", "stage_id", "stage_id AS completed").distinct()
-    jobs = (
+    jobs = save(
         attach(planned, completed, ["app_id", "stage_id"], "left")
         .groupBy("app_id", "job_id")
         .agg(F.expr("min(completed) AS first_stage"))
@@ -50,9 +50,11 @@ def inputs_by_rdd_name(events: tables.Events, pattern: str = INPUT_PATTERN, defa
     name = F.expr(
         "coalesce(previous_input.name, if(first_stage >= last_input.stage_id, last_input.name, NULL))"
     )
-    return attach(covered, last, ["app_id"], "left").select(
-        *jobs.columns, F.coalesce(base_name(name), F.lit(default)).alias("filename")
+    per_app = jobs.groupBy("app_id").count()
+    named = attach_measured(
+        covered, last, ["app_id"], "left", row_bytes="octet_length(last_input.name)", key_counts=per_app
     )
+    return named.select(*jobs.columns, F.coalesce(base_name(name), F.lit(default)).alias("filename"))
 
 
 def inputs_by_property(events: tables.Events, key: str) -> DataFrame:

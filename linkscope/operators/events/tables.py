@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.text import parse_number
 from linkscope.functions.time import from_epoch_millis, seconds_between
 from linkscope.operators.events.parsing import JOB_KINDS, STAGE_COMPLETED, TASK_END, of_kind
-from linkscope.operators.joins import attach
+from linkscope.operators.joins import attach, attach_measured
 from linkscope.operators.ordering import first_per_key
 from linkscope.operators.parallel import map_concurrently
 from linkscope.storage.scratch import save
@@ -96,10 +96,15 @@ def job_property(key: str) -> Column:
 
 
 def job_properties(events: DataFrame) -> DataFrame:
-    """A ``property`` row per finished job and key of its application; null where a job lacks it."""
-    finished = finished_jobs(events).select("app_id", "job_id", "properties")
+    """A ``property`` row per finished job and key of its application; null where a job lacks it.
+
+    An application is spread over tasks by the rows that it will give, which its input does not show.
+    """
+    finished = save(finished_jobs(events).select("app_id", "job_id", "properties"))
     keys = finished.selectExpr("app_id", "explode(map_keys(properties)) AS property").distinct()
-    return attach(finished, keys, ["app_id"]).selectExpr(
+    sides = finished.selectExpr("app_id", "true AS is_job").union(keys.selectExpr("app_id", "false"))
+    given = sides.groupBy("app_id").agg(F.expr("count_if(is_job) * count_if(NOT is_job) AS count"))
+    return attach_measured(finished, keys, ["app_id"], row_bytes="octet_length(property)", key_counts=given).selectExpr(
         "app_id", "job_id", "property", "try_element_at(properties, property) AS property_value"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkscope.operators.graph.contraction import contract
 from linkscope.operators.graph.convergence import MAX_ITERATIONS
 from linkscope.operators.graph.propagation import Propagation, labels_from_pairs
-from linkscope.operators.joins import attach, lookup
+from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import save, store
 
 
@@ -51,10 +51,10 @@ def shared_group_components(members: DataFrame, group: str, item: str) -> DataFr
     Linking each item to the smallest one in its group connects the same items as linking all
     pairs, with no more edges than rows.
     """
-    members = members.selectExpr(group, f"{item} AS src").dropna().distinct()
-    smallest = members.groupBy(group).agg(F.expr("min(src) AS dst"))
-    links = attach(members, smallest, [group]).where("src != dst").select("src", "dst")
-    labels = save(connected_components(save(links)))
+    members = members.selectExpr(group, f"{item} AS src").dropna()
+    groups = store(members.groupBy(group).agg(F.expr("min(src) AS dst"), F.expr("count(*) AS count")))
+    links = lookup(members, groups.frame.drop("count"), [group], table_rows=groups.rows, key_counts=groups.frame)
+    labels = save(connected_components(save(links.where("src != dst").select("src", "dst"))))
     sizes = store(labels.groupBy("component").count())
     counted = lookup(labels, sizes.frame, ["component"], table_rows=sizes.rows, key_counts=sizes.frame)
     return counted.selectExpr("node", "component", "count AS component_size")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.joins import attach
+from linkscope.operators.joins import attach, attach_measured
+from linkscope.storage.scratch import save
 
 
 def with_lowest_covering(
@@ -18,7 +19,7 @@ def with_lowest_covering(
     interval is tiled with blocks whose length is a power of two, at most two of each length, and
     a point looks up the one block of each length that it lies in.
     """
-    blocks = (
+    blocks = save(
         intervals.where("start < stop")
         .selectExpr("*", "explode(sequence(0, least(63, int(log2(stop + 1BD - start)) + 1))) AS level")
         .selectExpr("*", "-shiftright(-start, level) AS low", "shiftright(stop, level) AS high")
@@ -30,7 +31,7 @@ def with_lowest_covering(
     )
     levels = blocks.groupBy(*by).agg(F.expr("collect_set(level) AS levels"))
     probes = (
-        attach(points, levels, by, "left")
+        attach_measured(points, levels, by, "left", row_bytes="4 * size(levels)")
         .selectExpr(*points.columns, "explode_outer(levels) AS level")
         .selectExpr("*", f"shiftright({point}, level) AS block")
     )

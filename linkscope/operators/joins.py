@@ -28,6 +28,36 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def attach_measured(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    row_bytes: str = "0",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`attach`, for keys so coarse that splitting them cannot be left to the planner.
+
+    ``table`` is stored and measured, and then goes through :func:`lookup`. ``row_bytes`` is SQL for
+    what one of its rows holds in texts and lists.
+    """
+    key = F.struct(*on).alias("_key")
+    key_bytes = "octet_length(string(_key))"
+    stored = store(
+        table.select(key, "*").drop(*on), bytes=f"coalesce(sum({key_bytes} + coalesce({row_bytes}, 0L)), 0)"
+    )
+    return lookup(
+        rows.select(key, "*"),
+        stored.frame,
+        ["_key"],
+        how,
+        table_rows=stored.rows,
+        table_bytes=stored.totals["bytes"],
+        key_counts=None if key_counts is None else key_counts.select(key, "count"),
+    ).drop("_key")
+
+
 def is_broadcastable(spark: SparkSession, rows: int, variable_bytes: int = 0) -> bool:
     """Whether a table of so many rows, with so many bytes in texts and lists, may go to every executor."""
     return rows <= BROADCAST_ROWS.of(spark) and variable_bytes <= BROADCAST_BYTES.of(spark)
@@ -90,7 +120,8 @@ def salted_join(
         return marked.withColumn("salt", F.expr(salt)).drop("salts")
 
     # The salt is the same when a task is retried, and differs between copies in different tasks.
-    spread = f"hash({', '.join(rows.columns)}, spark_partition_id())"
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = f"hash({', '.join(hashable)}, spark_partition_id())"
     matches_nothing = " OR ".join(f"{key} IS NULL" for key in on)
     scattered = salted(rows, f"if({matches_nothing}, {spread}, coalesce(pmod({spread}, salts), 0))")
     repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")

@@ -7,10 +7,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from linkscope.limits import BROADCAST_ROWS, TASK_ROWS
+from linkscope.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
 from linkscope.operators import paths
 from linkscope.operators.intervals import with_lowest_covering
-from linkscope.operators.joins import attach, lookup
+from linkscope.operators.joins import attach, attach_measured, lookup
 from linkscope.operators.ordering import first_per_key, with_previous, with_running_totals, with_slices
 from linkscope.operators.ratios import pairwise_ratios
 from linkscope.operators.rows import small_table
@@ -71,6 +71,25 @@ def test_attach_matches_null_keys(spark):
     assert rows(attach(many, table, ["key"], "left")) == [("a", 2, 20), ("b", 3, None), (None, 1, 10)]
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_measured_attach_splits_a_hot_key_even_if_it_is_null(spark, configure, hot_rows, key):
+    configure({BROADCAST_ROWS.key: 10, TASK_ROWS.key: 1_000, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
+    table = spark.range(ROWS).toDF("key").selectExpr(f"{key} AS key", "-key AS value")
+    joined = attach_measured(hot_rows.selectExpr(f"{key} AS key", "map('a', 1) AS tags"), table, ["key"])
+    assert joined.columns == ["key", "tags", "value"]
+    assert joined.where("value = -coalesce(key, 0)").count() == joined.count() == ROWS
+    assert largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_a_measured_attach_broadcasts_by_bytes(spark, configure, hot_rows, limit, is_broadcast):
+    configure({BROADCAST_BYTES.key: limit})
+    table = small_table(spark, [(0, "x" * 5_000), (1, None)], "key BIGINT, name STRING")
+    joined = attach_measured(hot_rows, table, ["key"], "left", row_bytes="octet_length(name)")
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_the_first_row_of_a_key_keeps_its_nulls(spark):
     given = [(1, 5, "late"), (1, 2, None), (1, 2, None), (2, 9, "only")]
     frame = small_table(spark, given, "key INT, position INT, value STRING")
