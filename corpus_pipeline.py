@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns that they were given.
-The operators in :mod:`linkscope.llm` state what they make of nulls, repeats and other odd rows.
+In every stage, texts of any length are read whole, no rows give no rows, and further columns play no
+part, whatever their names. Each says below what it makes of nulls, empty texts, ties and repeats.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT [--state FOLDER]
 """
@@ -25,7 +26,10 @@ from linkscope.storage.versions import Versions
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and drop documents that are null, short or repetitive or that lose too much."""
+    """Remove failing lines, and drop documents that are short or repetitive or that lose too much.
+
+    Null and empty texts are too short. Each row is judged alone, so repeated rows and null ids pass.
+    """
     return clean_documents(docs)
 
 
@@ -33,22 +37,35 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share, and drop documents that held nothing else.
 
     The first document with such a line keeps it, so a widely copied text does not vanish altogether.
+    Rows that tie for the smallest id all keep it, null ids come last, and null sources count as one.
+    Null and empty texts pass unchanged.
     """
     return remove_boilerplate(docs, SiteSpread(keep_first=True))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, ties go by a hash of the text, and one of some repeated rows stays. Texts that
+    are null or have no words are like no other, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    Only the text decides, even where ids are null or repeated. Null and empty texts stay.
+    """
     return drop_leaks(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end token. Repeated rows are each packed, null ids pass, and ties
+    between pieces of equal length go by a hash of the id.
+    """
     return pack_pieces(token_pieces(docs))
 
 
