@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -73,3 +75,20 @@ def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path,
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [4, 4, None]),
+        ("line_dedup", [1, 2, 3, 4, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 4, 4, None]),
+        ("packing", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_path, name, kept):
+    records = [(1, None, None), (2, ""), (3, " \n "), (4, prose(4)), (4, prose(4)), (None, prose(4))]
+    docs = with_clashing_columns(documents(spark, records))
+    left = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_folder(spark, tmp_path, records))
+    assert Counter(doc_id for (doc_id,) in rows(left.select("doc_id"))) == Counter(kept)
