@@ -87,7 +87,7 @@ def train_model(
 ) -> None:
     """Learn a language model from a trusted corpus, to rate other texts by.
 
-    Writes the ``model``.
+    Writes the ``model``. With ``hash_bits`` of 0, its table of weights is sized from the corpus.
     """
     training = language_model.Training(hash_bits=hash_bits, steps=steps)
     model = language_model.train_language_model(spark.read.parquet(documents), training)

@@ -1,8 +1,9 @@
 """Train a maximum-entropy language model on a corpus, and score documents with it.
 
 Tokens are a text's words with A-Z lowered, compared by 64-bit hashes, and then one end token. Every
-distinct token is counted exactly, in a table that grows with the corpus. Its most frequent words
-are broadcast and the others are joined, so no frequent word is ever a join key. The weights (see
+distinct token is counted exactly and gets a rank of its own, in a table that grows with the corpus. A
+rank tells words apart just as the hash does, in half the bytes. The most frequent words are broadcast
+and the others are joined, so no frequent word is ever a join key. The weights (see
 :mod:`linkscope.llm.maxent`) are learned in one pass over all training texts: at each step, tasks
 compute the gradient on a share of them, Spark adds it up, and the new weights are broadcast.
 
@@ -15,7 +16,7 @@ rows give no rows. Other columns play no part, whatever their names.
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.batches import as_lists, group_sums, map_texts, slices_by_size, text_slices, word_hashes
+from linkscope.llm.batches import (
+    as_lists,
+    group_sums,
+    map_texts,
+    offsets_of,
+    raw_bytes,
+    slices_by_size,
+    text_slices,
+    word_hashes,
+)
 from linkscope.llm.documents import text_or_empty
-from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Feature, Softmaxes, Tokens, cells_by_rank, stepped
+from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Feature, Softmaxes, Tokens, Unigrams, cells_by_rank, stepped
 from linkscope.operators.joins import salted_join
+from linkscope.session import temporary_settings
 from linkscope.storage.files import read_text, write_text
-from linkscope.storage.scratch import save, store
+from linkscope.storage.scratch import Stored, save, store
 
 _END = np.uint64(0)
 
@@ -42,18 +53,30 @@ _TOKENS_PER_SLICE = 2**18
 _BLOCKS = 32
 _FAN_IN = 64
 
+# The range of a table that is sized from the corpus. A training task holds 320 bytes for each row.
+_FEWEST_HASH_BITS, _MOST_HASH_BITS = 12, 19
+
+# Without this, the shuffled gradients of all steps stay on disk until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Stored weights mean something only under the hashing that they were learned with.
+_FORMAT = 2
+
 
 @dataclass(frozen=True)
 class Training:
     """The model has ``2 ** hash_bits`` rows of weights, and ``head_words`` words are broadcast.
 
+    With ``hash_bits`` of 0 there is at least a row per training token, from 2 ** 12 up to 2 ** 19 rows.
+    More bits mean fewer collisions and take more memory. ``head_words`` never changes a score.
+
     Training takes ``steps`` gradient steps, each on other texts. A weight's step is ``rate`` times its
     gradient, over its curvature so far plus ``damping``, which keeps rare contexts near zero.
     Rates of up to 2 are stable on any corpus.
     """
 
     features: tuple[Feature, ...] = FEATURES
-    hash_bits: int = 17
+    hash_bits: int = 0
     head_words: int = 2**18
     steps: int = 8
     rate: float = 2.0
@@ -62,21 +85,16 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``count`` of every training ``word``, their total in ``tokens``, and the number of ``words``.
+    """The ``count`` and ``rank`` of every training ``word``, and the total of the counts in ``tokens``.
 
-    ``head`` holds the most frequent words and their counts, in order of rank.
+    ``head`` holds the most frequent words, in order of rank.
     """
 
     counts: DataFrame
     tokens: int
-    words: int
+    unigrams: Unigrams
     head: Broadcast
 
-    @property
-    def mass(self) -> int:
-        """The total of all counts after adding one to each, and one for the unknown word."""
-        return self.tokens + self.words + 1
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -89,29 +107,27 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the counts and the weights from all of ``docs``."""
-    vocabulary = _vocabulary(save(_count_words(docs.select(text_or_empty()))), training.head_words)
-    head = vocabulary.head
-
-    def prepare() -> Callable[[pa.Array], list[pa.Array]]:
-        ranked = _ranker(head)
-        return lambda texts: [as_lists(*ranked(*_token_hashes(texts)))]
-
-    step_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.steps)).cast("int").alias("step")
-    encoded = store(
-        map_texts(docs.select(step_of, text_or_empty()), prepare, "ranks ARRAY<INT>"),
-        partition_by=["step"],
-        **{f"step_{step}": f"coalesce(sum(if(step = {step}, size(ranks), 0)), 0)" for step in range(training.steps)},
-    )
-    model = LanguageModel(vocabulary, training.features, np.zeros((2**training.hash_bits, WIDTH), np.float32))
-    learned = training.damping
-    for step in range(training.steps):
-        if tasks := math.ceil(encoded.totals[f"step_{step}"] / _TOKENS_PER_TASK):
-            observed, expected = _gradient(model, encoded.frame.where(f"step = {step}").select("ranks"), tasks)
-            curvature = (observed + expected) / 2
-            # All features of a token move at once, so this step's own curvature counts once for each.
-            change = training.rate * (observed - expected) / (learned + len(training.features) * curvature)
-            model, learned = replace(model, weights=stepped(model.weights, change)), learned + curvature
-    encoded.discard()
+    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+        vocabulary = _vocabulary(_ranked(_count_words(docs.select(text_or_empty()))), training.head_words)
+        step_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.steps)).cast("int").alias("step")
+        texts = _with_head_ranks(docs.select(step_of, text_or_empty()), vocabulary)
+        encoded = store(
+            _with_tail_ranks(texts.frame, vocabulary),
+            partition_by=["step"],
+            **{f"step_{step}": f"coalesce(sum(if(step = {step}, n_tokens, 0)), 0)" for step in range(training.steps)},
+        )
+        texts.discard()
+        weights = np.zeros((2 ** (training.hash_bits or _hash_bits(vocabulary.tokens)), WIDTH), np.float32)
+        model, learned = LanguageModel(vocabulary, training.features, weights), np.full_like(weights, training.damping)
+        for step in range(training.steps):
+            if tasks := math.ceil(encoded.totals[f"step_{step}"] / _TOKENS_PER_TASK):
+                for rows, observed, expected in _gradient(model, encoded.frame.where(f"step = {step}"), tasks):
+                    curvature = (observed + expected) / 2
+                    # All features of a token move at once, so this step's own curvature counts once for each.
+                    change = training.rate * (observed - expected) / (learned[rows] + len(model.features) * curvature)
+                    weights[rows] = stepped(weights[rows], change)
+                    learned[rows] += curvature
+        encoded.discard()
     return model
 
 
@@ -120,44 +136,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's, and ``base_score`` is that of add-one smoothed unigrams.
     """
-    head, mass, features = model.vocabulary.head, model.vocabulary.mass, model.features
+    vocabulary, unigrams, features = model.vocabulary, model.vocabulary.unigrams, model.features
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    texts = _with_head_ranks(docs.select("doc_id", text_or_empty()), vocabulary).frame
+    result = texts.selectExpr("doc_id", "n_tokens", "0L AS n_known", "0D AS base_score", "0D AS score").schema
 
-    def prepare() -> Callable[[pa.Array], list]:
-        ranked, softmaxes = _ranker(head), _softmaxes(head, mass, weights, features)
-        log_counts = np.log10(np.append(head.value["count"].to_numpy(), 0) + 1)
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        softmaxes = _softmaxes(unigrams, weights, features)
+        for part, tokens in _token_slices(batches, unigrams.unknown):
+            log_chances = np.log10(unigrams.masses(tokens.ranks) / unigrams.mass)
+            per_token = tokens.ranks != unigrams.unknown, log_chances, softmaxes.gains(tokens)
+            known, base, gain = (group_sums(values, tokens.counts) for values in per_token)
+            columns = [part["doc_id"], part["n_tokens"], known.astype(np.int64), base, base + gain]
+            yield pa.record_batch(columns, names=result.names)
 
-        def measure(texts: pa.Array) -> list:
-            words, counts = _token_hashes(texts)
-            tokens = ranked(words, counts)
-            is_rare = tokens.ranks == len(head.value)
-            rare = as_lists(words[is_rare], group_sums(is_rare, counts).astype(np.int64))
-            per_token = log_counts[tokens.ranks], softmaxes.gains(tokens)
-            return [counts, *(group_sums(values, counts) for values in per_token), rare]
-
-        return measure
-
-    measured = save(
-        map_texts(
-            docs.select("doc_id", text_or_empty()),
-            prepare,
-            "n_tokens BIGINT, head DOUBLE, gain DOUBLE, rare ARRAY<BIGINT>",
-        ).selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS serial")
-    )
-    rare_words = measured.selectExpr("serial", "explode(rare) AS word")
-    known = (
-        salted_join(rare_words, model.vocabulary.counts.hint("merge"), ["word"])
-        .groupBy("serial")
-        .agg(F.expr("count(*) AS n_tail"), F.expr("sum(log10(count + 1)) AS tail"))
-    )
-    base = f"head + coalesce(tail, 0) - n_tokens * log10({mass})"
-    return measured.join(known, "serial", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_tokens - n_rare + coalesce(n_tail, 0) AS n_known",
-        f"{base} AS base_score",
-        f"{base} + gain AS score",
-    )
+    return _with_tail_ranks(texts, vocabulary).mapInArrow(measure, result)
 
 
 def write_model(model: LanguageModel, path: str) -> None:
@@ -166,17 +159,19 @@ def write_model(model: LanguageModel, path: str) -> None:
     model.vocabulary.counts.write.parquet(f"{path}/counts")
     rows = pa.table({"row": range(len(model.weights)), "weights": list(model.weights)})
     spark.createDataFrame(rows).write.parquet(f"{path}/weights")
-    settings = {"features": model.features, "head_words": len(model.vocabulary.head.value)}
+    settings = {"format": _FORMAT, "features": model.features, "head_words": len(model.vocabulary.head.value)}
     write_text(spark, f"{path}/model.json", json.dumps(settings))
 
 
 def read_model(spark: SparkSession, path: str) -> LanguageModel:
     """The model that :func:`write_model` kept."""
     settings = json.loads(read_text(spark, f"{path}/model.json"))
+    if settings.get("format") != _FORMAT:
+        raise ValueError(f"{path} holds a model of another format; train it again")
     weights = spark.read.parquet(f"{path}/weights").toArrow().sort_by("row")["weights"]
     return LanguageModel(
         _vocabulary(spark.read.parquet(f"{path}/counts"), settings["head_words"]),
-        tuple(Feature(tuple(distances), top) for distances, top in settings["features"]),
+        tuple(map(tuple, settings["features"])),
         pc.list_flatten(weights).to_numpy().reshape(-1, WIDTH),
     )
 
@@ -195,64 +190,116 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(tally, "word BIGINT, count BIGINT").groupBy("word").agg(F.expr("sum(count) AS count"))
 
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Add each word's ``rank``: its place in its sorted partition, plus the sizes of the partitions before."""
+    counted = store(counts)
+    in_order = counted.frame.orderBy(F.desc("count"), "word")
+    numbered = save(in_order.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"))
+    counted.discard()
+    parts = sorted(numbered.groupBy("part").agg(F.min("serial"), F.count("*")).collect())
+    shifts, before = np.zeros(parts[-1][0] + 1 if parts else 1, np.int64), 0
+    for part, first, words in parts:
+        shifts[part], before = before - first, before + words
+    if before > np.iinfo(np.int32).max:
+        raise ValueError(f"{before} distinct words are too many for 32-bit ranks")
+    return numbered.select("word", "count", (F.col("serial") + F.lit(shifts)[F.col("part")]).cast("int").alias("rank"))
+
+
 def _vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
-    tokens, words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    head = counts.sparkSession.sparkContext.broadcast(_most_frequent(counts, head_words))
-    return Vocabulary(counts, tokens, words, head)
+    # A corpus of n tokens has fewer than sqrt(2n) distinct counts.
+    histogram = counts.groupBy("count").agg(F.expr("count(*) AS words")).toArrow().sort_by([("count", "descending")])
+    distinct, words = histogram["count"].to_numpy(), histogram["words"].to_numpy()
+    head = counts.where(F.col("rank") < head_words).toArrow().sort_by("rank")["word"].to_numpy()
+    context = counts.sparkSession.sparkContext
+    return Vocabulary(counts, int(distinct @ words), Unigrams(distinct, words), context.broadcast(head))
 
 
-def _most_frequent(counts: DataFrame, words: int) -> pa.Table:
-    """The top ``words``. Ruling out small counts first keeps each task from sending that many of its own."""
-    magnitude, lowest, above = F.floor(F.log2("count")), 0, 0
-    for lowest, found in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
-        if (above := above + found) >= words:
-            break
-    return counts.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(words).toArrow().combine_chunks()
+def _hash_bits(tokens: int) -> int:
+    return min(max(tokens.bit_length(), _FEWEST_HASH_BITS), _MOST_HASH_BITS)
 
 
-def _ranker(head: Broadcast) -> Callable[[np.ndarray, np.ndarray], Tokens]:
-    """A function that ranks token hashes. All words outside the head share the rank after it."""
-    index = pd.Index(head.value["word"].to_numpy())
+def _with_head_ranks(rows: DataFrame, vocabulary: Vocabulary) -> Stored:
+    """Replace ``text`` by a ``serial``, ``n_tokens``, their packed ``ranks`` and the ``rare`` words among them.
+
+    Those are the words outside the head, which have the unknown word's rank for now.
+    """
+    head, unknown = vocabulary.head, vocabulary.unigrams.unknown
+
+    def prepare() -> Callable[[pa.Array], list]:
+        index = pd.Index(head.value)
+
+        def encode(texts: pa.Array) -> list:
+            words, counts = _token_hashes(texts)
+            ranks, offsets = index.get_indexer(words), offsets_of(counts)
+            is_rare = ranks < 0
+            buffers = (4 * offsets).astype(np.int32), np.where(is_rare, unknown, ranks).astype("<i4")
+            packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, *map(pa.py_buffer, buffers)])
+            return [counts, packed, as_lists(words[is_rare], np.diff(offsets_of(is_rare)[offsets]))]
+
+        return encode
+
+    encoded = map_texts(rows, prepare, "n_tokens BIGINT, ranks BINARY, rare ARRAY<BIGINT>")
+    return store(encoded.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _with_tail_ranks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``rare`` by ``tail``: for each known word in it, its place there and its rank, in 32 bits each."""
+    rare_words = texts.selectExpr("serial", "posexplode(rare) AS (place, word)")
+    tails = (
+        salted_join(rare_words, vocabulary.counts.select("word", "rank").hint("merge"), ["word"])
+        .selectExpr("serial", "shiftleft(bigint(place), 32) + rank AS found")
+        # A text's words come from all partitions of the join, so gathering them before the shuffle gains nothing.
+        .repartition("serial")
+        .groupBy("serial")
+        .agg(F.collect_list("found").alias("tail"))
+    )
+    return texts.drop("rare").join(tails.hint("merge"), "serial", "left").drop("serial")
 
-    def ranked(words: np.ndarray, counts: np.ndarray) -> Tokens:
-        ranks = index.get_indexer(words)
-        return Tokens(np.where(ranks < 0, len(index), ranks).astype(np.int32), counts)
 
-    return ranked
+def _token_slices(batches: Iterable[pa.RecordBatch], unknown: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Slices of the rows of :func:`_with_tail_ranks`, each with the ranks of its head and tail words merged."""
+    for batch in batches:
+        for part in slices_by_size(batch, batch["n_tokens"], _TOKENS_PER_SLICE):
+            ranks = raw_bytes(part["ranks"].cast(pa.binary()).view(pa.string()))[0].view("<i4").copy()
+            counts, tail = part["n_tokens"].to_numpy(), part["tail"].flatten().to_numpy()
+            rare = np.flatnonzero(ranks == unknown)
+            firsts = np.searchsorted(rare, offsets_of(counts)[:-1])
+            places = np.repeat(firsts, part["tail"].value_lengths().fill_null(0).to_numpy()) + (tail >> 32)
+            ranks[rare[places]] = tail & 0xFFFFFFFF
+            yield part, Tokens(ranks, counts)
 
 
-def _softmaxes(head: Broadcast, mass: int, weights: Broadcast, features: tuple[Feature, ...]) -> Softmaxes:
-    smoothed = head.value["count"].to_numpy() + 1
-    cells = cells_by_rank(len(smoothed))
-    masses = np.bincount(cells, np.append(smoothed, mass - smoothed.sum()), CELLS)
-    return Softmaxes(cells, masses, weights.value, features)
+def _softmaxes(unigrams: Unigrams, weights: Broadcast, features: tuple[Feature, ...]) -> Softmaxes:
+    cells = cells_by_rank(unigrams.unknown)
+    return Softmaxes(cells, np.bincount(cells, unigrams.masses(np.arange(len(cells))), CELLS), weights.value, features)
 
 
-def _gradient(model: LanguageModel, ranks: DataFrame, tasks: int) -> np.ndarray:
-    """The sums of :meth:`Softmaxes.add_gradient` over all ``ranks``, added up in a tree."""
-    head, mass, features = model.vocabulary.head, model.vocabulary.mass, model.features
-    weights = ranks.sparkSession.sparkContext.broadcast(model.weights)
+def _gradient(model: LanguageModel, texts: DataFrame, tasks: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Blocks of table rows, with their sums of :meth:`Softmaxes.add_gradient` over all ``texts``, added in a tree."""
+    unigrams, features = model.vocabulary.unigrams, model.features
+    weights = texts.sparkSession.sparkContext.broadcast(model.weights)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes = _softmaxes(head, mass, weights, features)
-        sums = np.zeros((2, WIDTH, len(weights.value)))
-        for batch in batches:
-            for part in slices_by_size(batch, pc.list_value_length(batch["ranks"]), _TOKENS_PER_SLICE):
-                texts = part["ranks"]
-                softmaxes.add_gradient(Tokens(texts.flatten().to_numpy(), texts.value_lengths().to_numpy()), *sums)
-        blocks = [block.tobytes() for block in np.array_split(sums.astype(np.float32).ravel(), _BLOCKS)]
-        yield pa.record_batch({"block": range(_BLOCKS), "sums": blocks})
+        softmaxes = _softmaxes(unigrams, weights, features)
+        sums = np.zeros((2, *weights.value.shape))
+        for _, tokens in _token_slices(batches, unigrams.unknown):
+            softmaxes.add_gradient(tokens, *sums)
+        for number, block in enumerate(np.array_split(sums, _BLOCKS, axis=1)):
+            yield pa.record_batch({"block": [number], "sums": [block.astype(np.float32).tobytes()]})
 
     def add(group: pa.Table) -> pa.Table:
         total = np.sum([np.frombuffer(sums.as_buffer(), np.float32) for sums in group["sums"]], 0, np.float64)
         return group[:1].set_column(1, "sums", [[total.astype(np.float32).tobytes()]])
 
-    partial = ranks.coalesce(tasks).mapInArrow(compute, "block BIGINT, sums BINARY")
+    partial = texts.coalesce(tasks).mapInArrow(compute, "block BIGINT, sums BINARY")
     partial = partial.withColumn("branch", F.spark_partition_id().cast("long"))
     while tasks > 1:
         branched = partial.withColumn("branch", F.expr(f"branch div {_FAN_IN}"))
         partial = branched.groupBy("block", "branch").applyInArrow(add, branched.schema)
         tasks = math.ceil(tasks / _FAN_IN)
-    blocks = partial.toArrow().sort_by("block")["sums"].to_pylist()
+    blocks, start = partial.toArrow(), 0
     weights.destroy()
-    return np.frombuffer(b"".join(blocks), np.float32).reshape(2, WIDTH, -1)
+    for place in np.argsort(blocks["block"].to_numpy()):
+        observed, expected = np.frombuffer(blocks["sums"][place].as_py(), np.float32).reshape(2, -1, WIDTH)
+        yield slice(start, start + len(observed)), observed, expected
+        start += len(observed)

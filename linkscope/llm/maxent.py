@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from linkscope.llm.batches import mixed, places_in_groups
+from linkscope.llm.batches import mixed, offsets_of, places_in_groups
 
 # So many classes, and so many cells in each.
 WIDTH = 16
@@ -24,24 +24,37 @@ _LARGEST_WEIGHT = 8.0
 _TOKENS_AT_ONCE = 4096
 
 
-class Feature(NamedTuple):
-    """The words at these ``distances`` before a token. All but the ``top`` most frequent count as one."""
-
-    distances: tuple[int, ...]
-    top: int
-
+# A feature is the words at these distances before a token.
+Feature = tuple[int, ...]
 
 # The contexts of a bigram and of a trigram, and the word before a skip of one and of two.
-FEATURES = (Feature((1,), 8192), Feature((1, 2), 64), Feature((2,), 1024), Feature((3,), 1024))
+FEATURES = ((1,), (1, 2), (2,), (3,))
 
 
 class Tokens(NamedTuple):
-    """The frequency ``ranks`` of the tokens of some texts, and the ``counts`` of tokens per text."""
+    """The frequency ``ranks`` of the tokens of some texts, and the ``counts`` of tokens per text.
+
+    Every training word has a rank of its own. The rank after theirs stands for words never seen.
+    """
 
     ranks: np.ndarray
     counts: np.ndarray
 
 
+class Unigrams:
+    """Add-one smoothed counts by rank, given the distinct ``counts``, descending, and the ``words`` with each."""
+
+    def __init__(self, counts: np.ndarray, words: np.ndarray):
+        words = np.append(words, 1)
+        self._masses, self._starts = np.append(counts, 0) + 1, offsets_of(words)
+        self._totals = offsets_of(self._masses * words)
+        self.unknown, self.mass = int(self._starts[-2]), int(self._totals[-1])
+
+    def masses(self, ranks: np.ndarray) -> np.ndarray:
+        """The smoothed count of each of the ``ranks``."""
+        return self._masses[np.searchsorted(self._starts, ranks, "right") - 1]
+
+
 def cells_by_rank(words: int) -> np.ndarray:
     """The cell of each of so many ranked words, followed by the last cell, which all other words share."""
     ranks = np.arange(words)
@@ -71,30 +84,41 @@ class Softmaxes:
     def add_gradient(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came, and how often the model expected it to.
 
-        Both have the shape of the transposed table. Their difference is the log-likelihood's gradient.
+        Both have the shape of the table. Their difference is the log-likelihood's gradient.
         """
-        by_outcome = np.empty((WIDTH, len(tokens.ranks)))
+        # Read as complex numbers, two neighbors in a row are added at the cost of one.
+        pairs, in_row = expected.reshape(-1).view(np.complex128), np.tile(np.arange(WIDTH // 2), _TOKENS_AT_ONCE)
         for rows, choices, targets in self._steps(tokens):
             for part, chances in self._chances(rows, choices):
-                by_outcome[:, part] = chances.T
-            for feature_rows in rows:
-                np.add.at(observed.ravel(), targets * np.int64(len(self.weights)) + feature_rows, 1.0)
-                for total, chances in zip(expected, by_outcome):
-                    total += np.bincount(feature_rows, chances, len(total))
+                paired = chances.astype(np.float64).ravel().view(np.complex128)
+                for feature_rows in rows:
+                    starts = feature_rows[part] * WIDTH
+                    np.add.at(observed.reshape(-1), starts + targets[part], 1.0)
+                    np.add.at(pairs, np.repeat(starts // 2, WIDTH // 2) + in_row[: len(paired)], paired)
 
     def _steps(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """For each step: every feature's table rows, the row of priors that applies, and the outcome."""
-        places = places_in_groups(tokens.counts)
+        contexts = self._contexts(tokens)
+        classes, members = np.divmod(self.cells.take(tokens.ranks, mode="clip"), WIDTH)
+        for choices, targets in ((np.full_like(classes, WIDTH), classes), (classes, members)):
+            nodes = mixed(choices + np.uint64(1))
+            yield [self._rows(context, nodes) for context in contexts], choices, targets
+
+    def _contexts(self, tokens: Tokens) -> list[np.ndarray]:
+        """For each feature, a 64-bit hash of its words before each token."""
+        places, words = places_in_groups(tokens.counts), tokens.ranks.astype(np.uint64) + np.uint64(1)
         contexts = []
-        for number, (distances, top) in enumerate(self.features):
-            context = np.zeros(len(places), np.int64)
+        for number, distances in enumerate(self.features, 1):
+            context = mixed(np.array([number], np.uint64))
             for distance in distances:
-                word = np.where(places < distance, top + 1, np.minimum(np.roll(tokens.ranks, distance), top))
-                context = context * (top + 2) + word
-            contexts.append(mixed((context * len(self.features) + number).view(np.uint64)).view(np.int64))
-        classes, members = np.divmod(self.cells[tokens.ranks], WIDTH)
-        for choices, targets in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-            yield [(context + choices) & (len(self.weights) - 1) for context in contexts], choices, targets
+                context = mixed(context + np.where(places < distance, np.uint64(0), np.roll(words, distance)))
+            contexts.append(context)
+        return contexts
+
+    def _rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The table row of each pair of hashes. Contexts that share a row at one node part again at the next."""
+        spare_bits = np.uint64(65 - len(self.weights).bit_length())
+        return ((contexts * (nodes | np.uint64(1))) >> spare_bits).view(np.int64)
 
     def _chances(self, rows: list[np.ndarray], choices: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The softmax of as many tokens at a time as stay in the processor's cache."""
@@ -106,5 +130,5 @@ class Softmaxes:
 
 
 def stepped(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """The weights after a transposed ``step``, within a range that no softmax overflows in."""
-    return np.clip(weights + step.T, -_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.float32, "C")
+    """The weights after a ``step``, within a range that no softmax overflows in."""
+    return np.clip(weights + step, -_LARGEST_WEIGHT, _LARGEST_WEIGHT)

@@ -27,6 +27,15 @@ def echoing_text(seed):
     return " ".join(f"ask{now} echo{before}" for before, now in zip(choices, choices[1:]))
 
 
+def common_texts(words, times):
+    """Made-up texts that fill so many ranks with words that each occur so many times."""
+    return [" ".join(f"common{number}" for number in range(words))] * times
+
+
+def scores_of(spark, model, texts):
+    return [row[4] for row in rows(score_documents(documents(spark, list(enumerate(texts))), model))]
+
+
 @pytest.mark.parametrize("words", [0, 5, 240, 250, 3000])
 def test_the_chances_of_all_next_words_add_up_to_one(words):
     softmaxes, masses = random_model(words)
@@ -38,12 +47,12 @@ def test_the_chances_of_all_next_words_add_up_to_one(words):
 def test_the_gradient_agrees_with_finite_differences():
     softmaxes, _ = random_model(300)
     tokens = Tokens(np.random.default_rng(1).integers(0, 301, 50), np.array([20, 1, 29]))
-    (observed, expected), before = np.zeros((2, WIDTH, 64)), softmaxes.gains(tokens).sum()
+    (observed, expected), before = np.zeros((2, 64, WIDTH)), softmaxes.gains(tokens).sum()
     softmaxes.add_gradient(tokens, observed, expected)
     nudge = np.random.default_rng(2).normal(0, 1e-6, softmaxes.weights.shape)
     softmaxes.weights += nudge
     change = (softmaxes.gains(tokens).sum() - before) * math.log(10)
-    assert change == pytest.approx(((observed - expected).T * nudge).sum(), 1e-3)
+    assert change == pytest.approx(((observed - expected) * nudge).sum(), 1e-3)
 
 
 def test_skip_features_are_learned_alike_by_one_task_and_by_a_tree_of_them(spark, monkeypatch):
@@ -57,6 +66,33 @@ def test_skip_features_are_learned_alike_by_one_task_and_by_a_tree_of_them(spark
     assert rows(score_documents(held_out, train_language_model(training, SMALL)))[0] == pytest.approx(natural, 1e-4)
 
 
+def test_the_order_of_rare_context_words_is_learned_whether_they_are_broadcast_or_joined(spark):
+    texts = [*common_texts(9000, 31), *["ann bob yes", "bob ann no"] * 30, *["yes", "no"] * 30]
+    docs, found = documents(spark, list(enumerate(texts))), []
+    for head_words in (2, 10_000):
+        model = train_language_model(docs, Training(head_words=head_words, steps=2))
+        found.append(scores_of(spark, model, ["ann bob yes", "ann bob no", "bob ann no", "bob ann yes"]))
+    joined, broadcast = found
+    assert joined[0] > joined[1] + 0.5 and joined[2] > joined[3] + 0.5
+    assert joined == pytest.approx(broadcast)
+
+
+def test_every_word_has_its_own_rank_and_the_table_grows_with_the_corpus(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    small, large = (
+        train_language_model(documents(spark, [(0, prose(0, words))]), Training(steps=1)) for words in (10, 20_000)
+    )
+    assert (len(small.weights), len(large.weights)) == (2**12, 2**15)
+    ranked = sorted(large.vocabulary.counts.collect(), key=lambda row: (-row["count"], row["word"]))
+    assert [row["rank"] for row in ranked] == list(range(len(ranked)))
+
+
+def test_a_model_of_another_format_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text('{"features": [[[1], 8192]], "head_words": 2}')
+    with pytest.raises(ValueError, match="another format"):
+        read_model(spark, str(tmp_path))
+
+
 def test_base_scores_are_exact_for_head_tail_and_unknown_words(spark, large_data_plans):
     seen = [(1, "The the THE cat\tÉ é"), (None, None), (2, ""), (3, "cat dog"), (3, "cat dog"), (4, prose(0, 50_000))]
     scored = [*seen, (5, "unheard " * 200 + "of dog")]
