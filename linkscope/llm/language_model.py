@@ -37,7 +37,7 @@ from linkscope.llm.batches import (
     word_hashes,
 )
 from linkscope.llm.documents import text_or_empty
-from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Feature, Softmaxes, Tokens, Unigrams, cells_by_rank, stepped
+from linkscope.llm.maxent import FEATURES, WIDTH, Feature, Softmaxes, Tokens, Unigrams, stepped
 from linkscope.operators.joins import salted_join
 from linkscope.session import temporary_settings
 from linkscope.storage.files import read_text, write_text
@@ -59,6 +59,9 @@ _FEWEST_HASH_BITS, _MOST_HASH_BITS = 12, 19
 # Without this, the shuffled gradients of all steps stay on disk until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The summed gradient is fetched a few blocks at a time, since all at once takes several times its size in memory.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "4"}
+
 # Stored weights mean something only under the hashing that they were learned with.
 _FORMAT = 2
 
@@ -120,7 +123,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         weights = np.zeros((2 ** (training.hash_bits or _hash_bits(vocabulary.tokens)), WIDTH), np.float32)
         model, learned = LanguageModel(vocabulary, training.features, weights), np.full_like(weights, training.damping)
         for step in range(training.steps):
-            if tasks := math.ceil(encoded.totals[f"step_{step}"] / _TOKENS_PER_TASK):
+            if tasks := _task_count(docs.sparkSession, encoded.totals[f"step_{step}"]):
                 for rows, observed, expected in _gradient(model, encoded.frame.where(f"step = {step}"), tasks):
                     curvature = (observed + expected) / 2
                     # All features of a token move at once, so this step's own curvature counts once for each.
@@ -142,7 +145,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     result = texts.selectExpr("doc_id", "n_tokens", "0L AS n_known", "0D AS base_score", "0D AS score").schema
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes = _softmaxes(unigrams, weights, features)
+        softmaxes = Softmaxes(unigrams, weights.value, features)
         for part, tokens in _token_slices(batches, unigrams.unknown):
             log_chances = np.log10(unigrams.masses(tokens.ranks) / unigrams.mass)
             per_token = tokens.ranks != unigrams.unknown, log_chances, softmaxes.gains(tokens)
@@ -218,6 +221,12 @@ def _hash_bits(tokens: int) -> int:
     return min(max(tokens.bit_length(), _FEWEST_HASH_BITS), _MOST_HASH_BITS)
 
 
+def _task_count(spark: SparkSession, tokens: int) -> int:
+    """How many tasks share a step. They fill whole waves, since the next step waits for the last of them."""
+    tasks, cores = math.ceil(tokens / _TOKENS_PER_TASK), spark.sparkContext.defaultParallelism
+    return tasks - tasks % cores or tasks
+
+
 def _with_head_ranks(rows: DataFrame, vocabulary: Vocabulary) -> Stored:
     """Replace ``text`` by a ``serial``, ``n_tokens``, their packed ``ranks`` and the ``rare`` words among them.
 
@@ -269,18 +278,13 @@ def _token_slices(batches: Iterable[pa.RecordBatch], unknown: int) -> Iterator[t
             yield part, Tokens(ranks, counts)
 
 
-def _softmaxes(unigrams: Unigrams, weights: Broadcast, features: tuple[Feature, ...]) -> Softmaxes:
-    cells = cells_by_rank(unigrams.unknown)
-    return Softmaxes(cells, np.bincount(cells, unigrams.masses(np.arange(len(cells))), CELLS), weights.value, features)
-
-
-def _gradient(model: LanguageModel, texts: DataFrame, tasks: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _gradient(model: LanguageModel, texts: DataFrame, tasks: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of table rows, with their sums of :meth:`Softmaxes.add_gradient` over all ``texts``, added in a tree."""
     unigrams, features = model.vocabulary.unigrams, model.features
     weights = texts.sparkSession.sparkContext.broadcast(model.weights)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes = _softmaxes(unigrams, weights, features)
+        softmaxes = Softmaxes(unigrams, weights.value, features)
         sums = np.zeros((2, *weights.value.shape))
         for _, tokens in _token_slices(batches, unigrams.unknown):
             softmaxes.add_gradient(tokens, *sums)
@@ -297,9 +301,10 @@ def _gradient(model: LanguageModel, texts: DataFrame, tasks: int) -> Iterator[tu
         branched = partial.withColumn("branch", F.expr(f"branch div {_FAN_IN}"))
         partial = branched.groupBy("block", "branch").applyInArrow(add, branched.schema)
         tasks = math.ceil(tasks / _FAN_IN)
-    blocks, start = partial.toArrow(), 0
+    with temporary_settings(texts.sparkSession, _SMALL_FILES):
+        summed = store(partial.select("block", "sums"))
     weights.destroy()
-    for place in np.argsort(blocks["block"].to_numpy()):
-        observed, expected = np.frombuffer(blocks["sums"][place].as_py(), np.float32).reshape(2, -1, WIDTH)
-        yield slice(start, start + len(observed)), observed, expected
-        start += len(observed)
+    rows = np.array_split(np.arange(len(model.weights)), _BLOCKS)
+    for block, sums in summed.frame.toLocalIterator():
+        yield rows[block], *np.frombuffer(sums, np.float32).reshape(2, -1, WIDTH)
+    summed.discard()

@@ -1,11 +1,14 @@
 """What a task computes of a hashed maximum-entropy language model, on a batch of tokens.
 
-A token is predicted in steps: its class, its cell in that class, and the word in that cell. The most
-frequent words have a cell each, and rarer ones share cells by frequency. The first two steps are
-softmaxes, whose logits are the log unigram probability plus one row of weights per feature of the
-context. Features are hashed into a table of such rows, as in Mikolov et al., "Strategies for
-training large scale neural network language models" (2011). The last step follows the counts. So
-the model sums to one over any vocabulary, and with zero weights it is the unigram model.
+A token is predicted in steps down a tree. The ranked vocabulary is split into 16 classes of about
+equal frequency, and so is each class, until single words are left. So the tree grows with the
+vocabulary, and frequent words take few steps. Every step is a softmax, whose logits are the log
+unigram probability plus one row of weights per feature of the context. Each pair of a context and a
+class is hashed into a table of such rows, as in Mikolov et al., "Strategies for training large scale
+neural network language models" (2011). The model sums to one over any vocabulary, and with zero
+weights it is the unigram model.
+
+A class is a range of ranks, whose split follows from the histogram of counts. The tree is never stored.
 """
 
 from collections.abc import Iterator
@@ -15,13 +18,14 @@ import numpy as np
 
 from linkscope.llm.batches import mixed, offsets_of, places_in_groups
 
-# So many classes, and so many cells in each.
+# A class is split into so many parts.
 WIDTH = 16
-CELLS = WIDTH * WIDTH
 
-_OWN_CELLS = CELLS - WIDTH
 _LARGEST_WEIGHT = 8.0
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 2048
+
+# Even the rarest class spreads its contexts over so many rows, which it shares with its neighbors.
+_FEWEST_ROWS = 2048
 
 
 # A feature is the words at these distances before a token.
@@ -54,31 +58,34 @@ class Unigrams:
         """The smoothed count of each of the ``ranks``."""
         return self._masses[np.searchsorted(self._starts, ranks, "right") - 1]
 
+    def mass_before(self, ranks: np.ndarray) -> np.ndarray:
+        """For each of the ``ranks``, the total of the smoothed counts of all earlier ones."""
+        return np.interp(ranks, self._starts, self._totals)
+
+    def split(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some ranges of ranks, the bounds of their parts and each part's share of the range's mass.
 
-def cells_by_rank(words: int) -> np.ndarray:
-    """The cell of each of so many ranked words, followed by the last cell, which all other words share."""
-    ranks = np.arange(words)
-    shared = np.searchsorted(np.geomspace(_OWN_CELLS, max(words, CELLS), WIDTH)[1:], ranks)
-    return np.append(np.minimum(ranks, _OWN_CELLS) + shared, CELLS - 1).astype(np.uint8)
+        No part is empty, except those left over when a range has fewer words than parts.
+        """
+        parts = np.arange(WIDTH + 1)
+        low, high = self.mass_before(starts)[:, None], self.mass_before(ends)[:, None]
+        even = np.rint(np.interp(low + (high - low) * (parts / WIDTH), self._totals, self._starts)).astype(np.int64)
+        bounds = np.minimum(np.maximum.accumulate(even - parts, axis=1) + parts, ends[:, None])
+        return bounds, (np.diff(self.mass_before(bounds)) / (high - low)).astype(np.float32)
 
 
 class Softmaxes:
-    """Both softmax steps, given each rank's cell, each cell's unigram mass and the table of weights."""
+    """The softmaxes from the whole vocabulary down to each word, given the counts and the table of weights."""
 
-    def __init__(self, cells: np.ndarray, masses: np.ndarray, weights: np.ndarray, features: tuple[Feature, ...]):
-        self.cells, self.weights, self.features = cells, weights, features
-        by_class = masses.reshape(WIDTH, WIDTH)
-        # One row for the cells of each class, and a last one for the classes.
-        priors = np.vstack([by_class, by_class.sum(axis=1)])
-        self.priors = (priors / np.maximum(priors.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    def __init__(self, unigrams: Unigrams, weights: np.ndarray, features: tuple[Feature, ...]):
+        self.unigrams, self.weights, self.features = unigrams, weights, features
 
     def gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of how much likelier its context makes it than the unigram model does."""
         ratios = np.ones(len(tokens.ranks))
-        for rows, choices, targets in self._steps(tokens):
-            for part, chances in self._chances(rows, choices):
-                chosen = targets[part]
-                ratios[part] *= chances[np.arange(len(chosen)), chosen] / self.priors[choices[part], chosen]
+        for places, rows, priors, targets in self._steps(tokens):
+            factors, totals = self._factors(rows, priors)
+            ratios[places] *= factors[np.arange(len(targets)), targets] / totals
         return np.log10(ratios)
 
     def add_gradient(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -87,22 +94,44 @@ class Softmaxes:
         Both have the shape of the table. Their difference is the log-likelihood's gradient.
         """
         # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs, in_row = expected.reshape(-1).view(np.complex128), np.tile(np.arange(WIDTH // 2), _TOKENS_AT_ONCE)
-        for rows, choices, targets in self._steps(tokens):
-            for part, chances in self._chances(rows, choices):
-                paired = chances.astype(np.float64).ravel().view(np.complex128)
-                for feature_rows in rows:
-                    starts = feature_rows[part] * WIDTH
-                    np.add.at(observed.reshape(-1), starts + targets[part], 1.0)
-                    np.add.at(pairs, np.repeat(starts // 2, WIDTH // 2) + in_row[: len(paired)], paired)
-
-    def _steps(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For each step: every feature's table rows, the row of priors that applies, and the outcome."""
-        contexts = self._contexts(tokens)
-        classes, members = np.divmod(self.cells.take(tokens.ranks, mode="clip"), WIDTH)
-        for choices, targets in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-            nodes = mixed(choices + np.uint64(1))
-            yield [self._rows(context, nodes) for context in contexts], choices, targets
+        pairs = expected.reshape(-1).view(np.complex128)
+        for _, rows, priors, targets in self._steps(tokens):
+            chances, totals = self._factors(rows, priors)
+            chances *= priors
+            chances /= totals[:, None]
+            by_pair = chances.view(np.result_type(chances, np.complex64)).T.astype(np.complex128, "C")
+            for feature_rows in rows:
+                np.add.at(observed.reshape(-1), feature_rows * WIDTH + targets, 1.0)
+                starts = feature_rows * (WIDTH // 2)
+                for pair, values in enumerate(by_pair):
+                    np.add.at(pairs[pair:], starts, values)
+
+    def _steps(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level.
+
+        So many tokens come at a time as stay in the processor's cache.
+        """
+        # In order of rank, the tokens of a class are neighbors, so each class is split only once.
+        places = np.argsort(tokens.ranks)
+        contexts = [context[places] for context in self._contexts(tokens)]
+        words, repeats = np.unique(tokens.ranks, return_counts=True)
+        starts, ends = np.zeros(len(words), np.int64), np.full(len(words), self.unigrams.unknown + 1)
+        while (is_open := ends - starts > 1).any():
+            goes_on = np.repeat(is_open, repeats)
+            places, *contexts = (values[goes_on] for values in (places, *contexts))
+            words, repeats, starts, ends = (values[is_open] for values in (words, repeats, starts, ends))
+            is_first = np.diff(starts, prepend=-1) > 0
+            classes = np.cumsum(is_first) - 1
+            ranges = starts[is_first], ends[is_first]
+            (bounds, priors), regions = self.unigrams.split(*ranges), self._regions(*ranges)
+            targets = np.searchsorted(bounds.ravel(), words, "right") - 1 - classes * (WIDTH + 1)
+            starts, ends = bounds[classes, targets], bounds[classes, targets + 1]
+            classes, targets = np.repeat(classes, repeats), np.repeat(targets, repeats)
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                part = slice(start, start + _TOKENS_AT_ONCE)
+                region = regions.take(classes[part], axis=1)
+                rows = [self._rows(context[part], *region) for context in contexts]
+                yield places[part], rows, priors.take(classes[part], axis=0), targets[part]
 
     def _contexts(self, tokens: Tokens) -> list[np.ndarray]:
         """For each feature, a 64-bit hash of its words before each token."""
@@ -115,18 +144,29 @@ class Softmaxes:
             contexts.append(context)
         return contexts
 
-    def _rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The table row of each pair of hashes. Contexts that share a row at one node part again at the next."""
-        spare_bits = np.uint64(65 - len(self.weights).bit_length())
-        return ((contexts * (nodes | np.uint64(1))) >> spare_bits).view(np.int64)
-
-    def _chances(self, rows: list[np.ndarray], choices: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """The softmax of as many tokens at a time as stay in the processor's cache."""
-        for start in range(0, len(choices), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            logits = sum(self.weights.take(feature_rows[part], axis=0) for feature_rows in rows)
-            scores = np.exp(logits) * self.priors.take(choices[part], axis=0)
-            yield part, scores / np.einsum("nk->n", scores)[:, None]
+    def _regions(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For some classes: an odd hash, and the first of the table rows that each uses and their number.
+
+        A class's share of the table is its share of the mass. That loads all rows evenly, and lets
+        tokens in order of rank find their rows in the processor's cache.
+        """
+        size = len(self.weights)
+        low, high = (self.unigrams.mass_before(ranks) * (size / self.unigrams.mass) for ranks in (starts, ends))
+        salts = mixed((starts << 32 | ends).view(np.uint64)) | np.uint64(1)
+        return np.stack([salts, low.astype(np.uint64), np.maximum(high - low, _FEWEST_ROWS).astype(np.uint64)])
+
+    def _rows(self, contexts: np.ndarray, salts: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each context's row in the region of its class. Contexts that collide in one class part in the next."""
+        half = np.uint64(32)
+        return (firsts + ((contexts * salts >> half) * sizes >> half)).view(np.int64) & (len(self.weights) - 1)
+
+    def _factors(self, rows: list[np.ndarray], priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the weights multiply each prior by, and the sum of those products for each token."""
+        logits = self.weights.take(rows[0], axis=0)
+        for feature_rows in rows[1:]:
+            logits += self.weights.take(feature_rows, axis=0)
+        factors = np.exp(logits, out=logits)
+        return factors, np.einsum("nk,nk->n", factors, priors)
 
 
 def stepped(weights: np.ndarray, step: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from linkscope.llm import language_model
 from linkscope.llm.language_model import Training, read_model, score_documents, train_language_model, write_model
-from linkscope.llm.maxent import CELLS, FEATURES, WIDTH, Softmaxes, Tokens, cells_by_rank
+from linkscope.llm.maxent import FEATURES, WIDTH, Softmaxes, Tokens, Unigrams
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
 
@@ -16,8 +16,9 @@ SMALL = Training(hash_bits=12, steps=2)
 
 def random_model(words):
     draw = np.random.default_rng(0)
-    masses, cells = draw.integers(1, 50, words + 1).astype(float), cells_by_rank(words)
-    return Softmaxes(cells, np.bincount(cells, masses, CELLS), draw.normal(0, 0.5, (64, WIDTH)), FEATURES), masses
+    counts = np.sort(draw.integers(1, 50, words))[::-1]
+    unigrams = Unigrams(*(values[::-1] for values in np.unique(counts, return_counts=True)))
+    return Softmaxes(unigrams, draw.normal(0, 0.5, (64, WIDTH)), FEATURES), np.append(counts, 0) + 1.0
 
 
 def echoing_text(seed):
@@ -36,7 +37,7 @@ def scores_of(spark, model, texts):
     return [row[4] for row in rows(score_documents(documents(spark, list(enumerate(texts))), model))]
 
 
-@pytest.mark.parametrize("words", [0, 5, 240, 250, 3000])
+@pytest.mark.parametrize("words", [0, 5, 15, 16, 240, 250, 3000, 300_000])
 def test_the_chances_of_all_next_words_add_up_to_one(words):
     softmaxes, masses = random_model(words)
     texts = np.array([(0, words // 2, words, rank) for rank in range(words + 1)])
@@ -77,6 +78,15 @@ def test_the_order_of_rare_context_words_is_learned_whether_they_are_broadcast_o
     assert joined == pytest.approx(broadcast)
 
 
+def test_the_context_chooses_among_rare_words_of_equal_count(spark):
+    pairs = [(given, family) for given in range(12) for family in range(12)]
+    texts = [*common_texts(3000, 31), *[f"given{number} family{number}" for number in range(12)] * 30]
+    model = train_language_model(documents(spark, list(enumerate(texts))), Training(head_words=300, steps=2))
+    scores = np.reshape(scores_of(spark, model, [f"given{given} family{family}" for given, family in pairs]), (12, 12))
+    wrong = np.where(np.eye(12, dtype=bool), -np.inf, scores)
+    assert (scores.diagonal() > wrong.max(axis=1) + 0.5).all()
+
+
 def test_every_word_has_its_own_rank_and_the_table_grows_with_the_corpus(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     small, large = (
