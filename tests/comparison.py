@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkscope.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB ``sql`` over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            if Path(path).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(database.sql(sql))
 
 
