@@ -1,8 +1 @@
 """Operators that prepare text for training language models. The rest of the library does not use them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Send the functions that run in tasks along with them, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,8 @@ from linkscope.llm.decontamination import find_leaks
 from linkscope.llm.jaccard import similarity_groups
 from linkscope.llm.language_model import score_documents, train_language_model
 from linkscope.llm.line_dedup import strip_boilerplate
+from linkscope.llm.lsh_forest import duplicate_classes
+from linkscope.llm.minhash import Forest
 from linkscope.llm.packing import pack_pieces, token_pieces
 from linkscope.llm.quality import assess_quality
 from linkscope.llm.secret_rules import BASE_RULES
@@ -80,3 +82,8 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of length, symbols and repetition, and whether the quality rules keep it."""
     return assess_quality(load_table(spark, data_dir, "documents"))
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a Jaccard similarity of 0.8 over two-word shingles."""
+    return duplicate_classes(load_table(spark, data_dir, "documents"), Forest(words=2))

@@ -9,13 +9,15 @@ _WORDS = r"""
                    '[^\x20\x09-\x0D]+') AS lowered
         FROM documents)"""
 
-NEAR_DUPLICATE_GROUPS = f"""
+
+def _shingle_groups(words: int) -> str:
+    return f"""
     WITH RECURSIVE {_WORDS},
     placed AS (SELECT doc_id, unnest(lowered) AS word, generate_subscripts(lowered, 1) AS place FROM worded),
     shingles AS (
-        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
-        WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-        QUALIFY place = 1 OR count(*) OVER five = 5),
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER run AS shingle FROM placed
+        WINDOW run AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {words - 1} FOLLOWING)
+        QUALIFY place = 1 OR count(*) OVER run = {words}),
     sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     shared AS (
         SELECT a.doc_id, b.doc_id AS other, count(*) AS common
@@ -32,6 +34,11 @@ NEAR_DUPLICATE_GROUPS = f"""
            (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
     FROM sizes"""
 
+
+NEAR_DUPLICATE_GROUPS = _shingle_groups(5)
+
+MINHASH_CLASSES = f"SELECT * EXCLUDE (n_links), doc_id = component_id AS kept FROM ({_shingle_groups(2)})"
+
 UNIGRAM_SCORES = f"""
     WITH {_WORDS},
     tokens AS (

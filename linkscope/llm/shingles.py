@@ -14,10 +14,11 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
     A text of fewer words has them all as its one shingle, and a text without words has none.
     """
-    return map_texts(rows, lambda: lambda texts: [_shingle_sets(texts, width)], "shingles ARRAY<BIGINT>")
+    return map_texts(rows, lambda: lambda texts: [shingle_sets(texts, width)], "shingles ARRAY<BIGINT>")
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+    """The ``shingles`` of :func:`with_shingles` for an array of texts."""
     words, word_counts = word_hashes(texts)
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
     places, bounds = places_in_groups(counts), offsets_of(counts)

@@ -18,6 +18,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING_NAMES = (
     "key", "row", "words", "lines", "line", "count", "size", "salt", "places", "cleaned", "kept", "digest", "node",
     "item", "spans", "length", "piece", "step", "serial", "part", "bytes", "segments", "owner", "a.b `c`",
+    "conv", "entry", "turns", "depth", "region", "signature", "audit",
 )
 
 

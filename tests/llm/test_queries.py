@@ -12,6 +12,11 @@ def test_near_duplicate_groups(spark, data_dir):
     assert_same_table(queries.near_duplicate_groups(spark, data_dir).toArrow(), expected)
 
 
+def test_minhash_classes(spark, data_dir):
+    expected = run_sql(queries_sql.MINHASH_CLASSES, data_dir)
+    assert_same_table(queries.minhash_classes(spark, data_dir).toArrow(), expected)
+
+
 def test_texts_without_boilerplate(spark, data_dir):
     expected = run_sql(queries_sql.TEXTS_WITHOUT_BOILERPLATE, data_dir)
     assert_same_table(queries.texts_without_boilerplate(spark, data_dir).toArrow(), expected)
