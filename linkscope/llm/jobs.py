@@ -6,8 +6,13 @@ Jobs that clean a corpus write ``documents`` in the columns that they read, so t
 from pyspark.sql import SparkSession
 
 from linkscope.llm import chat, decontamination, jaccard, language_model, line_dedup, packing, quality, sharding, warc
+from linkscope.llm.lsh_forest import keep_class_leaders
+from linkscope.llm.minhash import Forest
 from linkscope.llm.point_join import Similarity
+from linkscope.llm.prefix_trie import prefix_trie
+from linkscope.llm.repair import repair_conversations
 from linkscope.llm.secret_scan import MARKER, find_secrets, redact_secrets
+from linkscope.storage.scratch import save
 
 
 def filter_quality(
@@ -52,6 +57,22 @@ def dedup_documents(
     unique.write.parquet(f"{output}/documents")
 
 
+def dedup_by_minhash(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    words: int = Forest.words,
+    percent: int = Forest.percent,
+    trees: int = Forest.trees,
+) -> None:
+    """Keep one document of each class of exact and near copies, found with an LSH forest.
+
+    More ``trees`` let fewer unrelated texts meet, which pays on larger corpora. Writes the kept ``documents``.
+    """
+    unique = keep_class_leaders(spark.read.parquet(documents), Forest(words, percent, trees))
+    unique.write.parquet(f"{output}/documents")
+
+
 def decontaminate(
     spark: SparkSession,
     documents: str,
@@ -138,6 +159,28 @@ def format_chats(spark: SparkSession, turns: str, output: str) -> None:
     chat.format_conversations(spark.read.parquet(turns)).write.parquet(f"{output}/conversations")
 
 
+def repair_chats(spark: SparkSession, turns: str, output: str) -> None:
+    """Delete blank and repeated turns, and put the roles of each conversation in order.
+
+    Writes the repaired ``turns``, and a ``report`` of each conversation's faults and edits.
+    """
+    repairs = repair_conversations(spark.read.parquet(turns))
+    repairs = repairs._replace(parts=save(repairs.parts))
+    repairs.turns().write.parquet(f"{output}/turns")
+    repairs.report().write.parquet(f"{output}/report")
+
+
+def build_prefix_trie(spark: SparkSession, turns: str, output: str, branches: str | None = None) -> None:
+    """Merge the turns that conversations begin with into a trie.
+
+    ``branches`` is a table of ``conv_id``, ``base_id`` and ``head``, for conversations that start with the
+    first turns of another. Writes the ``nodes``, and the distinct ``turns`` that they refer to.
+    """
+    trie = prefix_trie(spark.read.parquet(turns), spark.read.parquet(branches) if branches else None)
+    trie.nodes.write.parquet(f"{output}/nodes")
+    trie.turns.write.parquet(f"{output}/turns")
+
+
 def convert_arc(spark: SparkSession, archives: str, output: str) -> None:
     """Convert a folder of legacy ARC files to WARC.
 
@@ -150,6 +193,7 @@ JOBS = (
     filter_quality,
     dedup_lines,
     dedup_documents,
+    dedup_by_minhash,
     decontaminate,
     scrub_secrets,
     train_model,
@@ -157,5 +201,7 @@ JOBS = (
     pack_sequences,
     shard_table,
     format_chats,
+    repair_chats,
+    build_prefix_trie,
     convert_arc,
 )

@@ -65,3 +65,19 @@ def test_chats_are_formatted_and_archives_converted(spark, tmp_path, run, writte
     run("convert-arc @old.arc @b")
     assert rows(read_warc(spark, f"{tmp_path}/b/warc").select("url", "payload")) == [("ftp://a.example/", b"Hi")]
     assert written("b/damage", "damage") == [("unreadable header",)]
+
+
+def test_minhash_keeps_the_first_of_near_copies(spark, tmp_path, run, written):
+    documents(spark, [(3, prose(0)), (2, f"{prose(0)} More."), (1, prose(1))]).write.parquet(f"{tmp_path}/docs")
+    run("dedup-by-minhash @docs @a --words 3")
+    assert written("a/documents", "doc_id") == [(1,), (2,)]
+
+
+def test_repaired_chats_share_their_prefixes(spark, tmp_path, run, written):
+    turns = [(1, 0, "user", "Hi."), (1, 1, "user", "Yes?"), (2, 0, "user", "Hi."), (2, 1, "assistant", " ")]
+    small_table(spark, turns, SCHEMAS["conversations"]).write.parquet(f"{tmp_path}/turns")
+    run("repair-chats @turns @a")
+    assert written("a/report", "conv_id", "audit") == [(1, "KR"), (2, "KDI")]
+    run("build-prefix-trie @a/turns @b")
+    assert written("b/nodes", "depth", "conv_id", "n_convs") == [(0, 1, 2), (1, 1, 2), (2, 1, 1), (2, 2, 1)]
+    assert written("b/turns", "role", "text") == [("assistant", ""), ("assistant", "Yes?"), ("user", "Hi.")]
