@@ -1,11 +1,14 @@
-"""Runs of equal keys in the sorted Arrow batches that a task receives. Keys are never null."""
+"""Work on the Arrow batches that a task receives, by row or by runs of equal, never-null keys."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from linkscope.operators.parallel import task_count
 
@@ -60,3 +63,13 @@ def map_groups(
 
     dealt = rows.repartition(task_count(rows.sparkSession), *keys)
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def per_row(function: Callable, result: str) -> Callable[..., Column]:
+    """``function`` as a column function that is fed in Arrow batches."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+
+    return F.arrow_udf(apply, result)

@@ -29,6 +29,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` with other ``settings``. They stay with its DataFrames, and affect no others."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (*changed, *settings.items()):
+        session.conf.set(key, str(value))
+    return session
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the enclosed work, and put them back afterwards."""

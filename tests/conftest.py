@@ -15,6 +15,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests plan very many tiny jobs, whose code is not worth the optimizing compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             # Results must not depend on the zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
