@@ -19,16 +19,14 @@ from collections.abc import Callable
 from itertools import batched, count
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from linkscope.llm import repair_search as search
 from linkscope.llm.documents import WHITE_SPACE, WORD, let
 from linkscope.llm.repair_search import ASSISTANT, NOTHING, Costs, Move, Step
 from linkscope.llm.turns import conversation_key, joined_digests, turn_pages, turn_reference
+from linkscope.operators.batches import per_row
 from linkscope.operators.joins import salted_join
 from linkscope.operators.rows import with_columns_once
 from linkscope.storage.scratch import save
@@ -104,7 +102,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_turns: i
         linked = _linked_up(stored.where("n_parts > 1"), most_parts, part_turns, steps_of)
         pages = _standing_alone(stored.where("n_parts = 1")).unionByName(linked)
 
-    repair = _per_row(lambda pattern, start, end: _repair(steps_of(pattern), start, end), _REPAIR)
+    repair = per_row(lambda pattern, start, end: _repair(steps_of(pattern), start, end), _REPAIR)
     earlier = "coalesce(get(turns, nth - 1), previous)"
     skipped = f"if({earlier}.turn < turn.turn, try_subtract(turn.turn - 1, {earlier}.turn), 0L)"
     is_illegal = f"left({earlier}.role, 1) || left(turn.role, 1) NOT IN {_LEGAL_PAIRS}"
@@ -167,7 +165,7 @@ def _linked_up(several: DataFrame, most_parts: int, width: int, steps_of: Callab
     )
     seen = repeats.groupBy(*key).agg(F.expr("collect_list(ref) AS seen"))
     linked = save(_with_faults(several.join(seen, key, "left").join(previous, key, "left")))
-    summary = _per_row(lambda pattern: _as_rows(search.as_one_step(steps_of(pattern))), _STEP)
+    summary = per_row(lambda pattern: _as_rows(search.as_one_step(steps_of(pattern))), _STEP)
     states = _states_between(linked.select(*key, summary("pattern").alias("step")), most_parts, width)
     return linked.join(states, key)
 
@@ -180,12 +178,12 @@ def _states_between(steps: DataFrame, most_parts: int, width: int) -> DataFrame:
         .withColumnRenamed("block", "part")
     )
     if most_parts > width:
-        summary = _per_row(lambda rows: _as_rows(search.as_one_step(_as_steps(rows))), _STEP)
+        summary = per_row(lambda rows: _as_rows(search.as_one_step(_as_steps(rows))), _STEP)
         coarser = blocks.select("conv", "part", summary("steps").alias("step"))
         blocks = blocks.join(_states_between(coarser, math.ceil(most_parts / width), width), ["conv", "part"])
     else:
         blocks = blocks.withColumns({"start": F.lit(NOTHING), "end": F.lit(ASSISTANT)})
-    way = _per_row(lambda rows, *ends: [move.state for move in search.cheapest(_as_steps(rows), *ends)], "ARRAY<INT>")
+    way = per_row(lambda rows, *ends: [move.state for move in search.cheapest(_as_steps(rows), *ends)], "ARRAY<INT>")
     return (
         blocks.withColumn("way", way("steps", "start", "end"))
         .selectExpr("conv", "part", "start", "way", "posexplode(way) AS (nth, end)")
@@ -220,13 +218,3 @@ def _as_rows(step: Step) -> list[list[tuple[int, int]]]:
 
 def _as_steps(rows: list[list[list[dict]]]) -> list[Step]:
     return [[[Move(**move) for move in moves] for moves in step] for step in rows]
-
-
-def _per_row(function: Callable, result: str) -> Callable[..., Column]:
-    """``function`` as a column function that is fed in Arrow batches."""
-    arrow_type = to_arrow_type(DataType.fromDDL(result))
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
-
-    return F.arrow_udf(apply, result)
