@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators.events import attribution, audit, job_state, tables
-from linkscope.operators.events.applications import HISTORY_KINDS, application_history
-from linkscope.operators.events.parsing import ALL_KINDS, JOB_KINDS, parse_lines, select_events
-from linkscope.operators.execution.diagnostics import job_totals
+from linkscope.operators.events import attribution, audit, job_state, sql_inputs, tables
+from linkscope.operators.events.applications import HISTORY_KINDS, application_history, recovery_summary
+from linkscope.operators.events.parsing import ALL_KINDS, JOB_KINDS, TASK_END, parse_lines, select_events
+from linkscope.operators.execution.diagnostics import job_metrics, job_totals
 from linkscope.sources.event_logs import open_event_logs, read_event_log
 from linkscope.sources.execution_tables import (
     count_rows_by_input,
@@ -16,7 +16,7 @@ from linkscope.sources.execution_tables import (
     write_execution_tables,
     write_typed_tables,
 )
-from linkscope.sources.lines import Paths, quarantine
+from linkscope.sources.lines import Paths, partition_value, quarantine
 from linkscope.sources.plain_exports import read_plain_export
 from linkscope.sources.tables import read_table, with_position
 from linkscope.storage.keyed_table import KeyedTable
@@ -32,26 +32,32 @@ def export_event_logs(
     default_filename: str = "",
     pattern: str = attribution.INPUT_PATTERN,
     input_property: str | None = None,
+    from_plans: bool = False,
     properties: Sequence[str] = (),
+    layout: str = "mixed",
 ) -> DataFrame:
     """Export job, stage, task, RDD and accumulable tables, in one folder per input file.
 
     A job's input is found from the RDD names that contain ``pattern``, or else is
     ``default_filename``. With ``input_property`` it is read from that job property instead, and
-    jobs without it are left out. ``comment`` is added to the folder names, and the jobs get a column
-    for each of ``properties``. Lines that are not JSON objects are quarantined.
+    jobs without it are left out. With ``from_plans``, the jobs of a DataFrame or SQL query go under the
+    files that it scans. ``comment`` is added to the folder names, and the jobs get a column for each
+    of ``properties``. Lines that are not JSON objects are quarantined.
 
     A later export to the same path replaces this one. Returns the rows written per input.
     """
-    is_used = F.col("event").isin([kind.name for kind in ALL_KINDS])
+    kinds = (*ALL_KINDS, *sql_inputs.PLAN_KINDS) if from_plans else ALL_KINDS
+    is_used = F.col("event").isin([kind.name for kind in kinds])
     events = save(
-        parse_lines(read_event_log(spark, log_paths), *ALL_KINDS)
+        parse_lines(read_event_log(spark, log_paths, layout), *kinds)
         .where(is_used | ~F.col("is_object"))
         .withColumn("line", F.expr("if(is_object, NULL, line)"))
     )
     reports = tables.stored_reports(events)
     if input_property:
         inputs = attribution.inputs_by_property(reports, input_property)
+    elif from_plans:
+        inputs = sql_inputs.job_inputs(reports, sql_inputs.execution_scans(events), pattern, default_filename)
     else:
         inputs = attribution.inputs_by_rdd_name(reports, pattern, default_filename)
     exported = attribution.split_by_input(reports, inputs, properties)
@@ -60,13 +66,28 @@ def export_event_logs(
     return count_rows_by_input(exported)
 
 
-def list_applications(spark: SparkSession, log_paths: Paths, output_path: str) -> DataFrame:
+def list_applications(spark: SparkSession, log_paths: Paths, output_path: str, *, layout: str = "mixed") -> DataFrame:
     """Write a table of all logged applications, with their version, executors, run time and jobs."""
-    logs = open_event_logs(spark, log_paths)
+    logs = open_event_logs(spark, log_paths, layout)
     events = save(select_events(logs.lines, *HISTORY_KINDS))
     return save(application_history(logs.names, events), output_path)
 
 
+def recover_event_logs(spark: SparkSession, log_paths: Paths, output_path: str, *, layout: str = "mixed") -> DataFrame:
+    """Load compressed event logs, saving all whole blocks of those that broke off.
+
+    Writes their ``jobs`` and ``tasks``, the ``cut_files`` with the lines saved from each, and a ``summary``
+    per application. Damage other than a cut stops the job.
+    """
+    logs = open_event_logs(spark, log_paths, layout)
+    events = save(parse_lines(logs.rows, *JOB_KINDS, TASK_END).drop("line"))
+    cuts = events.where("cut_file IS NOT NULL").selectExpr("app_id", "cut_file AS uri", "position.row AS lines_saved")
+    cuts.write.parquet(f"{output_path}/cut_files")
+    jobs = save(tables.jobs(events), f"{output_path}/jobs")
+    tasks = save(tables.tasks(events), f"{output_path}/tasks")
+    return save(recovery_summary(logs.files, events, jobs, tasks), f"{output_path}/summary")
+
+
 def import_plain_export(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
     """Load the five ``log_<table>.csv`` files that another tool wrote per application and input.
 
@@ -76,9 +97,21 @@ def import_plain_export(spark: SparkSession, export_path: str, output_path: str)
     return job_totals(read_execution_tables(spark, output_path), within=["folder"])
 
 
-def count_events(spark: SparkSession, log_paths: Paths, output_path: str) -> DataFrame:
+def total_export_metrics(spark: SparkSession, export_path: str, output_path: str) -> DataFrame:
+    """Total each job's task metrics, such as shuffle bytes and spill, from another tool's exports.
+
+    ``export_path`` is one folder of ``log_<table>.csv`` files, or holds many under any names. Writes the
+    typed ``accumulables`` with their stages, and the ``totals`` per folder, job and accumulable.
+    """
+    read = read_plain_export(spark, export_path, "stages", "accumulables")
+    stages, accumulables = (rows.withColumn("folder", partition_value(F.col("folder"))) for rows in read.values())
+    accumulables = save(accumulables, f"{output_path}/accumulables")
+    return save(job_metrics(stages, accumulables, within=["folder"]), f"{output_path}/totals")
+
+
+def count_events(spark: SparkSession, log_paths: Paths, output_path: str, *, layout: str = "mixed") -> DataFrame:
     """Write each application's ``counts`` by event kind, and ``quarantine`` lines without a kind."""
-    parsed = parse_lines(read_event_log(spark, log_paths))
+    parsed = parse_lines(read_event_log(spark, log_paths, layout))
     parsed = save(parsed.withColumn("line", F.expr("if(event IS NULL, line, NULL)")))
     quarantine(parsed.where("event IS NULL").select("app_id", "line"), f"{output_path}/quarantine")
     return save(audit.count_by_kind(parsed), f"{output_path}/counts")

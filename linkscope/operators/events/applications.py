@@ -1,5 +1,7 @@
 """One line of history for each application."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,25 @@ def application_history(applications: DataFrame, events: DataFrame) -> DataFrame
     for table in (timed, executors, jobs):
         applications = applications.join(table, "app_id", "left")
     return applications.fillna(0, ["executors", "cores", "finished_jobs", "job_seconds"])
+
+
+def recovery_summary(files: DataFrame, events: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per application: the ``codec`` of its ``files``, whether one was ``truncated``, and what was read from them."""
+    sources = [
+        files.select("app_id", "codec"),
+        events.select("app_id", "event", "cut_file"),
+        jobs.select("app_id", "job_id", micros_between("submission_time", "completion_time").alias("job_micros")),
+        tasks.select("app_id", "task_id", micros_between("launch_time", "finish_time").alias("task_micros")),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        .groupBy("app_id")
+        .agg(
+            F.expr("nullif(array_join(sort_array(collect_set(codec)), ','), '') AS codec"),
+            F.expr("count(cut_file) > 0 AS truncated"),
+            F.expr("count(event) AS events"),
+            F.expr("count(job_id) AS finished_jobs"),
+            F.expr("count(task_id) AS tasks"),
+            *(F.zeroifnull(sum_seconds(f"{kind}_micros")).alias(f"{kind}_seconds") for kind in ("job", "task")),
+        )
+    )

@@ -185,6 +185,27 @@ def job_totals(tables: Mapping[str, DataFrame], within: Sequence[str]) -> DataFr
     )
 
 
+def job_metrics(stages: DataFrame, accumulables: DataFrame, within: Sequence[str]) -> DataFrame:
+    """For each job and accumulable: its ``name``, the ``tasks`` that report it, and the ``total`` of their updates.
+
+    A task counts once for every job that owns its stage. Updates that are no integers add nothing, and a
+    total beyond 64 bits is null. Ids are matched among the rows that agree in the columns ``within``.
+    """
+    stage, name = [*within, "stage_id"], F.expr("min(nullif(name, '')) AS name")
+    per_stage = (
+        accumulables.dropna(subset=["stage_id", "task_id", "accumulable_id"])
+        .groupBy(*stage, "accumulable_id", "task_id")
+        .agg(name, F.expr("CAST(max(update_number) AS DECIMAL(19, 0)) AS total"))
+        .groupBy(*stage, "accumulable_id")
+        .agg(name, F.expr("count(*) AS tasks"), F.expr("sum(total) AS total"))
+    )
+    return (
+        attach(stages.select(*stage, "job_id").dropna().distinct(), per_stage, stage)
+        .groupBy(*within, "job_id", "accumulable_id")
+        .agg(name, F.expr("sum(tasks) AS tasks"), F.expr("try_cast(sum(total) AS BIGINT) AS total"))
+    )
+
+
 def critical_paths(stages: DataFrame) -> DataFrame:
     """Each job's summed stage time beside the time of its longest chain of dependent stages.
 

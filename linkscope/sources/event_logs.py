@@ -1,55 +1,135 @@
 """Read Spark event logs, and record one for the running session."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.sources.lines import Paths, Place, TextFiles, common_root, partition_value, scan_text_files
+from linkscope.sources.codecs import DECODERS, decoded_blocks
+from linkscope.sources.lines import Paths, Place, common_root, partition_value, scan_text_files, scan_whole_files
 from linkscope.storage import files
 
-# What Spark puts around an application's id when it names a log.
-_LOG_NAME_AFFIXES = r"(?<![^/])eventlog_v2_|(\.(zstd|gz))?(\.inprogress)?\z"
+LAYOUTS = ("mixed", "folders", "files")
 
-# How cluster managers begin the id of an application, and how the files of one log are often named.
-_APPLICATION_FILE = r"\A(app-|application_|local-|spark-)"
-_LOG_PART = r"\A(eventlog|events|log|part)([-_.]|\z)"
+# What Spark puts around an application's id when it names a log.
+_CODEC_SUFFIX = rf"\.({'|'.join(DECODERS)})(\.compact)?(\.inprogress)?\z"
+_LOG_NAME_AFFIXES = rf"(?<![^/])eventlog_v2_|{_CODEC_SUFFIX}|(\.gz)?(\.inprogress)?\z"
 
-# Spark's own block formats, and a stream that is still open, which its text reader cannot decode.
-_UNREADABLE_NAME = r"\.(lz4|lzf|snappy)(\.inprogress|\.compact)?\z|\.(zstd|gz)\.(inprogress|compact)\z"
+# How the parts of a rolling log are named, and how the files of one log often are.
+_ROLLED_PART = r"\A(events_[0-9]|appstatus_|part-[0-9])"
+_LOG_PART = r"\A(eventlog|events|appstatus|log|part)([-_.]|\z)"
 
 # The first bytes of LZ4, LZF (stored and compressed), Snappy, Zstandard and gzip data.
 _COMPRESSED = ("4C5A34426C6F636B", "5A5600", "5A5601", "82534E41505059", "28B52FFD", "1F8B")
 
+# A finished Zstandard file above this size is left to Spark's text reader, which need not hold it whole.
+_LARGEST_HELD_FILE = 2**30
+
+_BYTES_PER_BATCH = 2**22
+
+
+class EventLogs(NamedTuple):
+    """The ``app_id``, ``uri`` and ``codec`` of some ``files``, and the ``rows`` that were read from them.
+
+    A row has ``app_id``, ``position`` and either a ``line`` or the URI of a ``cut_file`` that broke off there.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+
+    @property
+    def names(self) -> DataFrame:
+        """The ``app_id`` of every application, even without lines."""
+        return self.files.select("app_id").distinct()
+
+    @property
+    def lines(self) -> DataFrame:
+        """The rows that are lines."""
+        return self.rows.where("cut_file IS NULL").drop("cut_file")
 
-def read_event_log(spark: SparkSession, paths: Paths) -> DataFrame:
+
+def read_event_log(spark: SparkSession, paths: Paths, layout: str = "mixed") -> DataFrame:
     """The ``app_id``, ``position`` and ``line`` of all logs under ``paths``."""
-    return open_event_logs(spark, paths).lines
+    return open_event_logs(spark, paths, layout).lines
 
 
-def open_event_logs(spark: SparkSession, paths: Paths) -> TextFiles:
-    """The ``app_id`` of every application under ``paths``, and the rows of :func:`read_event_log`.
+def open_event_logs(spark: SparkSession, paths: Paths, layout: str = "mixed") -> EventLogs:
+    """The logs under ``paths``: plain, gzipped, or compressed by Spark with LZ4, LZF, Snappy or Zstandard.
 
     A folder is one application, whatever its files are called. They are read in the order of the
-    numbers in their names, and one without a number is the latest. A file is an application of its
-    own if it is named like one, or lies directly in the folder that was asked for and is not named
-    like a part of a log. A file that cannot be decoded is an error.
-    """
-    stored, place = scan_text_files(spark, paths), Place(common_root(spark, paths), F.col("uri"))
-    if unreadable := stored.names.where(F.col("uri").rlike(_UNREADABLE_NAME)).first():
-        raise ValueError(f"cannot decode the event log {unreadable.uri}: use plain text, gzip or finished zstd")
+    numbers in their names, and one without a number is the latest. In the ``mixed`` layout, a file
+    directly in the folder that was asked for is an application of its own, unless it is named like a
+    part of a log. With ``folders`` no file is, and with ``files`` every file is but a rolled part.
 
-    in_folder = ~place.leaf.rlike(_APPLICATION_FILE) & (place.is_nested | place.leaf.rlike(_LOG_PART))
+    Of a file in one of Spark's codecs that breaks off, every line in a whole block is saved. Any other
+    damage is an error. Such a file is decoded by one task, and must be smaller than 2 GB as it is stored.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"the layout must be one of {LAYOUTS}")
+    place = Place(common_root(spark, paths), F.col("uri"))
+    in_folder = {
+        "mixed": place.is_nested | place.leaf.rlike(_LOG_PART),
+        "folders": F.lit(True),
+        "files": place.leaf.rlike(_ROLLED_PART),
+    }[layout]
     name = F.when(in_folder, partition_value(place.folder_path)).otherwise(place.path)
     app_id = F.regexp_replace(name, _LOG_NAME_AFFIXES, "").alias("app_id")
+    codec = F.nullif(F.regexp_extract("uri", _CODEC_SUFFIX, 1), F.lit("")).alias("codec")
+
+    is_streamed = F.expr(f"endswith(_metadata.file_name, '.zstd') AND _metadata.file_size > {_LARGEST_HELD_FILE}")
+    is_held = F.col("_metadata.file_name").rlike(_CODEC_SUFFIX) & ~is_streamed
+    stored = scan_text_files(spark, paths, ~is_held)
     is_compressed = " OR ".join(f"startswith(line, string(X'{start}'))" for start in _COMPRESSED)
-    lines = stored.lines.select(
-        app_id,
-        F.struct(_in_natural_order(place.leaf).alias("part"), "split", "row").alias("position"),
-        F.expr(f"if({is_compressed}, raise_error('cannot decode the event log ' || uri), line) AS line"),
-    )
-    return TextFiles(stored.names.select(app_id).distinct(), lines)
+    readable = F.expr(f"if({is_compressed}, raise_error('cannot decode the event log ' || uri), line)")
+    rows = stored.lines.withColumns({"line": readable, "cut_file": F.expr("string(NULL)")})
+    if not stored.names.where(codec.isNotNull()).isEmpty():
+        packed = scan_whole_files(spark, paths, is_held).select("*", codec)
+        decoded = packed.mapInArrow(_decode, "uri STRING, row BIGINT, line STRING")
+        rows = rows.unionByName(decoded.selectExpr("*", "0L AS split", "if(line IS NULL, uri, NULL) AS cut_file"))
+    position = F.struct(_in_natural_order(place.leaf).alias("part"), "split", "row").alias("position")
+    return EventLogs(stored.names.select(app_id, "uri", codec), rows.select(app_id, position, "line", "cut_file"))
+
+
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, content, codec in zip(*batch.columns):
+            row = 0
+            try:
+                for lines in _line_batches(decoded_blocks(content.as_py(), codec.as_py())):
+                    numbers, row = pa.arange(row, row + len(lines)), row + len(lines)
+                    columns = [pa.repeat(uri, len(lines)), numbers, pa.array(lines, pa.string())]
+                    yield pa.record_batch(columns, ["uri", "row", "line"])
+            except ValueError as error:
+                raise ValueError(f"cannot decode the event log {uri}: {error}") from error
+
+
+def _line_batches(blocks: Iterable[bytes]) -> Iterator[list[str | None]]:
+    """The lines in some ``blocks``. If these break off, a None takes the place of the unfinished line.
+
+    Spark writes only valid UTF-8, so anything else is damage that a format without checksums let through.
+    """
+    unread = bytearray()
+
+    def whole_lines() -> list[str]:
+        end = unread.rfind(b"\n") + 1
+        text = unread[:end].decode()
+        del unread[:end]
+        return text.replace("\r\n", "\n").split("\n")[:-1]
+
+    try:
+        for block in blocks:
+            unread += block
+            if len(unread) >= _BYTES_PER_BATCH and b"\n" in block:
+                yield whole_lines()
+    except EOFError:
+        yield [*whole_lines(), None]
+    else:
+        if unread and not unread.endswith(b"\n"):
+            unread += b"\n"
+        yield whole_lines()
 
 
 def _in_natural_order(leaf: Column) -> Column:
@@ -60,8 +140,8 @@ def _in_natural_order(leaf: Column) -> Column:
 
 
 @contextmanager
-def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Write the events of the enclosed work to an event log in ``folder``.
+def recorded_events(spark: SparkSession, folder: str, codec: str | None = None) -> Iterator[None]:
+    """Write the events of the enclosed work to an event log in ``folder``, compressed if a ``codec`` is named.
 
     ``spark.eventLog.enabled`` can only be set before a session starts, and its log stays open
     until the session ends. So Spark's own log writer is attached here for just as long as needed.
@@ -69,14 +149,17 @@ def recorded_events(spark: SparkSession, folder: str) -> Iterator[None]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
+    settings = context.getConf().set("spark.eventLog.compress", str(bool(codec)).lower())
     writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
         context.applicationId(),
         context.applicationAttemptId(),
         system.makeQualified(location).toUri(),
-        context.getConf().set("spark.eventLog.compress", "false"),
+        settings.set("spark.eventLog.compression.codec", codec) if codec else settings,
         context.hadoopConfiguration(),
     )
     writer.start()
+    # Events of earlier work may still be on their way.
+    context.listenerBus().waitUntilEmpty()
     context.listenerBus().addToEventLogQueue(writer)
     try:
         yield

@@ -100,11 +100,14 @@ def open_text_files(spark: SparkSession, paths: Paths, root: str | None = None)
     )
 
 
-def scan_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
-    """The ``uri`` of each stored file, and with it the ``split``, ``row`` and ``line`` of each line."""
+def scan_text_files(spark: SparkSession, paths: Paths, is_text: Column | str = "true") -> TextFiles:
+    """The ``uri`` of each stored file, and with it the ``split``, ``row`` and ``line`` of each line.
+
+    Only the files whose ``_metadata`` meets the condition ``is_text`` are opened.
+    """
     with quick_listing(spark):
         scan = spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    lines = scan.selectExpr(
+    lines = scan.where(is_text).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row",
@@ -114,6 +117,13 @@ def scan_text_files(spark: SparkSession, paths: Paths) -> TextFiles:
     return TextFiles(files.listing_of(scan).selectExpr("replace(value, ':///', ':/') AS uri"), lines)
 
 
+def scan_whole_files(spark: SparkSession, paths: Paths, condition: Column) -> DataFrame:
+    """The ``uri`` and ``content`` of each stored file whose ``_metadata`` meets the ``condition``."""
+    with quick_listing(spark):
+        scan = spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
+    return scan.where(condition).selectExpr("_metadata.file_path AS uri", "content")
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager:
     """Keep Spark from starting a task for every subfolder, which costs far more than listing it."""
     return temporary_settings(spark, {_LISTING_TASKS: task_count(spark)})

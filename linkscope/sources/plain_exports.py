@@ -1,20 +1,21 @@
 """Read the five tables of an event log as another tool exported them.
 
-Each folder ``<application>/<input>`` holds ``log_jobs.csv``, ``log_stages.csv``, ``log_tasks.csv``,
-``log_rdds.csv`` and ``log_accumulables.csv``. They are semicolon-separated and headed by the field
-names of Spark's events, in any order and among any others. Times are UTC, and flags, lists and
-objects are written as Python prints them.
+An export is a folder with ``log_jobs.csv``, ``log_stages.csv``, ``log_tasks.csv``, ``log_rdds.csv`` and
+``log_accumulables.csv``, which may lie in a folder for its application. They are semicolon-separated and
+headed by the field names of Spark's events, in any order and among any others. Times are UTC, and flags,
+lists and objects are written as Python prints them. Ids match only within a folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampType
 
-from linkscope.functions.text import base_name, parse_number, split_cells
+from linkscope.functions.text import base_name, parse_number
 from linkscope.functions.time import parse_instant, seconds_between
 from linkscope.operators.joins import lookup
 from linkscope.operators.parallel import map_concurrently
 from linkscope.operators.rows import with_columns_once
+from linkscope.sources.csv_records import read_records
 from linkscope.sources.execution_tables import EXECUTION_SCHEMAS, SEPARATOR
 from linkscope.sources.lines import Place, common_root, partition_value, quick_listing
 from linkscope.storage.scratch import save, store
@@ -78,7 +79,7 @@ HEADERS: dict[str, dict[str, str | tuple[str, str]]] = {
     "accumulables": {
         "task_id": "Task ID",
         "stage_id": "Stage ID",
-        "accumulable_id": "ID",
+        "accumulable_id": "Accumulable ID",
         "name": "Name",
         "update_text": "Update",
         "value_text": "Value",
@@ -88,6 +89,18 @@ HEADERS: dict[str, dict[str, str | tuple[str, str]]] = {
     },
 }
 
+# Headers that some exports use in place of those above.
+_OTHER_HEADERS = {"Accumulable ID": "ID"}
+
+# By table: the columns that tie it to the others, without which a file is of no use.
+KEYS = {
+    "jobs": ("job_id",),
+    "stages": ("stage_id", "job_id"),
+    "tasks": ("task_id", "stage_id"),
+    "rdds": ("rdd_id", "stage_id"),
+    "accumulables": ("accumulable_id", "task_id"),
+}
+
 _TITLE_PADDING = " \N{BYTE ORDER MARK}"
 
 
@@ -95,11 +108,15 @@ def read_plain_export(spark: SparkSession, path: str, *names: str) -> dict[str,
     """The named tables under ``path``, or all five, with their declared columns and their ``folder``.
 
     ``app_id`` is the first folder below ``path``. ``filename`` is what the folder's jobs state, or
-    else the folder's own name. Columns that a file lacks and cells that cannot be read are null.
+    else the folder's own name. An accumulable takes its stage from its task. A file that lacks a key
+    column is an error. Other missing columns, and cells that cannot be read, are null.
     """
-    needed = list(dict.fromkeys(["jobs", *(names or HEADERS)]))
+    names = names or tuple(HEADERS)
+    needed = list({"jobs", *names, *(["tasks"] if "accumulables" in names else [])})
     with quick_listing(spark):
         tables = dict(zip(needed, map_concurrently(spark, lambda name: save(_read_table(spark, path, name)), needed)))
+    if "accumulables" in names:
+        tables["accumulables"] = _with_stages(tables["accumulables"], tables["tasks"])
     folders = store(
         tables["jobs"].groupBy("folder").agg(F.expr("max(filename) AS stated")),
         bytes="coalesce(sum(octet_length(concat_ws('', folder, stated))), 0)",
@@ -122,51 +139,56 @@ def read_plain_export(spark: SparkSession, path: str, *names: str) -> dict[str,
             derived["duration"] = seconds_between(*times)
         return rows.withColumns(derived).select(*StructType.fromDDL(EXECUTION_SCHEMAS[name]).names, "folder")
 
-    return {name: completed(name) for name in names or HEADERS}
+    return {name: completed(name) for name in names}
+
+
+def _with_stages(accumulables: DataFrame, tasks: DataFrame) -> DataFrame:
+    stages = tasks.groupBy("folder", "task_id").agg(F.expr("min(stage_id) AS task_stage"))
+    matched = accumulables.join(stages, ["folder", "task_id"], "left")
+    return matched.withColumn("stage_id", F.coalesce("stage_id", "task_stage"))
 
 
 def _read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Spark's CSV reader matches columns by position, so cells are picked by each file's own header."""
+    """Files differ in their columns, so cells are picked by each file's own header."""
     sources = {column: (each, None) if isinstance(each, str) else each for column, each in HEADERS[name].items()}
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"log_{name}.csv"}
-    lines = spark.read.options(**options).text(path)
-    first_lines = (
-        lines.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value")
-        .withColumn("row", F.monotonically_increasing_id())
-        .where("split = 0")
-        .groupBy(F.xxhash64("uri").alias("file"))
-        .agg(F.expr("min_by(value, row) AS line"))
+    records = read_records(spark, path, SEPARATOR, f"log_{name}.csv")
+    first_records = records.where("position.split = 0").groupBy("uri").agg(
+        F.expr("min(position) AS header_at"), F.expr("min_by(cells, position) AS cells")
     )
-    titles = F.transform(split_cells(F.col("line"), SEPARATOR), lambda title: F.btrim(title, F.lit(_TITLE_PADDING)))
-    positions = {column: F.array_position("titles", title) - 1 for column, (title, _) in sources.items()}
+
+    def place_of(title: str) -> Column:
+        found = (F.array_position("titles", each) for each in (title, _OTHER_HEADERS.get(title, title)))
+        return (F.coalesce(*map(F.nullifzero, found)) - 1).cast("int")
+
+    titles = F.transform("cells", lambda title: F.btrim(title, F.lit(_TITLE_PADDING)))
     headers = store(
-        with_columns_once(first_lines, titles=titles).select(
-            "file",
-            F.size("titles").alias("width"),
-            *(position.cast("int").alias(column) for column, position in positions.items()),
+        with_columns_once(first_records, titles=titles).select(
+            "uri",
+            "header_at",
+            Place(common_root(spark, path), F.col("uri")).folder_path.alias("folder"),
+            *(place_of(title).alias(column) for column, (title, _) in sources.items()),
         ),
-        width="greatest(max(width), 1)",
-    )
-    places = [f"cell_{place}" for place in range(headers.totals["width"])]
-    as_text = ", ".join(f"{place} STRING" for place in places)
-    records = spark.read.options(**options).csv(path, as_text, sep=SEPARATOR, escape='"', multiLine=True, header=True)
-    uri = F.col("_metadata.file_path")
-    rows = records.select(
-        F.xxhash64(uri).alias("file"),
-        Place(common_root(spark, path), uri).folder_path.alias("folder"),
-        F.array(*places).alias("cells"),
+        bytes="coalesce(sum(octet_length(uri || folder)), 0)",
+        **{key: f"min(if({key} IS NULL, uri, NULL))" for key in KEYS[name]},
     )
+    for key in KEYS[name]:
+        if headers.totals[key]:
+            raise ValueError(f"{headers.totals[key]} lacks the column {sources[key][0]!r}")
     fields = StructType.fromDDL(EXECUTION_SCHEMAS[name])
-    return lookup(rows, headers.frame, ["file"], table_rows=headers.rows).select(
-        "folder", *(_typed(fields[column], member).alias(column) for column, (_, member) in sources.items())
+    return (
+        lookup(records, headers.frame, ["uri"], "left", table_rows=headers.rows, table_bytes=headers.totals["bytes"])
+        .where("position != coalesce(header_at, raise_error(uri || ' does not begin with a header'))")
+        .select("folder", *(_typed(fields[column], member).alias(column) for column, (_, member) in sources.items()))
     )
 
 
 def _typed(field: StructField, member: str | None) -> Column:
     """The value of a column, whose place among the ``cells`` stands under its name."""
-    text = F.get("cells", F.col(field.name))
+    text = F.nullif(F.get("cells", F.col(field.name)), F.lit(""))
     if field.name == "filename":
         return F.when(F.col(field.name) >= 0, F.coalesce(text, F.lit("")))
+    if field.name == "update_number":
+        return parse_number(text, pattern="-?[0-9]+")
     if member:
         # JSON paths read Python's quotes, but not its constants.
         quoted = F.regexp_replace(text, "': (True|False)(?=[,}])", "': '$1'")

@@ -11,6 +11,7 @@ from linkscope.jobs.event_logs import (
     import_plain_export,
     list_applications,
     load_event_lines,
+    total_export_metrics,
 )
 from linkscope.jobs.variant_studies import compare_variants
 from linkscope.sources.event_logs import read_event_log
@@ -121,15 +122,19 @@ def test_a_folder_is_one_application_whatever_its_files_are_called(spark, tmp_pa
         "7/a": [job_end(0, second=8), event("ApplicationEnd", {"Timestamp": millis(9)})],
         "8/eventlog.json": [job_start(0), job_end(0)],
         "9/eventlog.json": [],
-        "march/app-1": [job_start(0)],
+        "march/spark-events-1.json": [job_start(0)],
         "march/app-2": [job_end(0)],
     }
     folder, unknown = write_files(tmp_path / "logs", logs), [None] * 5
     assert rows(list_applications(spark, folder, f"{tmp_path}/out")) == [
         ("7", "4.1", "a", at(0), at(9), 9, 2, 4, 1, 3),
         ("8", *unknown, 0, 0, 1, 1),
-        *((name, *unknown, 0, 0, 0, 0) for name in ("9", "march/app-1", "march/app-2")),
+        ("9", *unknown, 0, 0, 0, 0),
+        ("march", *unknown, 0, 0, 1, 1),
     ]
+    assert rows(read_event_log(spark, f"{folder}/march", "folders").select("app_id")) == [("march",)] * 2
+    apart = read_event_log(spark, folder, "files").select("app_id").where("app_id > 'm'")
+    assert rows(apart) == [("march/app-2",), ("march/spark-events-1.json",)]
     assert rows(read_event_log(spark, f"{folder}/8/eventlog.json").select("app_id")) == [("8",)] * 2
 
 
@@ -140,7 +145,7 @@ def test_gzip_and_zstd_logs_are_decoded(spark, tmp_path):
     assert rows(read_event_log(spark, str(tmp_path)).drop("position")) == [("app-1", line), ("app-2", line)]
 
 
-@pytest.mark.parametrize("suffix", ["lz4", "lzf", "snappy", "lz4.inprogress", "zstd.inprogress", "json"])
+@pytest.mark.parametrize("suffix", ["lz4", "lzf", "snappy", "lz4.inprogress", "gz.inprogress", "json"])
 def test_a_log_that_cannot_be_decoded_is_an_error(spark, tmp_path, suffix):
     # A log made up for the test, whose name need not match its compression.
     (tmp_path / f"app-1.{suffix}").write_bytes(pa.compress(job_start(0).encode(), "zstd", asbytes=True))
@@ -184,3 +189,30 @@ def test_another_tools_export_is_read_by_header_and_can_be_compared(spark, tmp_p
             ("7", "g.txt", "sorted", 1, 2, 2),
             ("8", "h.txt", "sorted", 1, 0, 0),
         ]
+
+
+def test_metrics_are_totalled_from_export_folders_of_any_name(spark, tmp_path):
+    # Exports made up for the test.
+    updates = ["1;3;bytes;5", "1;4;;-7", "1;5;Bytes;+1", "2;3;;x", f"3;3;big;{2**63 - 1}", "3;4;big;1", "1;99;lost;1"]
+    files = {
+        "g 1.txt-a/log_stages.csv": ["Stage ID;Job ID", "1;0", "1;0", "2;0", "2;1"],
+        "g 1.txt-a/log_tasks.csv": ["Task ID;Stage ID", "3;1", "4;1", "5;2"],
+        "g 1.txt-a/log_accumulables.csv": ["Accumulable ID;Task ID;Name;Update", *updates],
+        "b/log_stages.csv": ["Job ID;Stage ID", "8;2"],
+        "b/log_tasks.csv": ["Task ID;Stage ID", "3;2"],
+        "b/log_accumulables.csv": ["Task ID;Update;ID", "3;2;1"],
+    }
+    export = write_files(tmp_path / "export", files)
+    assert rows(total_export_metrics(spark, export, f"{tmp_path}/all")) == [
+        ("b", 8, 1, None, 1, 2),
+        ("g 1.txt-a", 0, 1, "Bytes", 3, -2),
+        ("g 1.txt-a", 0, 2, None, 1, None),
+        ("g 1.txt-a", 0, 3, "big", 2, None),
+        ("g 1.txt-a", 1, 1, "Bytes", 1, None),
+    ]
+    assert rows(total_export_metrics(spark, f"{export}/b", f"{tmp_path}/one")) == [("b", 8, 1, None, 1, 2)]
+    assert rows(spark.read.parquet(f"{tmp_path}/one/accumulables").select("task_id", "stage_id")) == [(3, 2)]
+
+    write_files(export, {"b/log_accumulables.csv": ["Task ID;Update", "3;2"]})
+    with pytest.raises(ValueError, match="b/log_accumulables.csv lacks the column 'Accumulable ID'"):
+        total_export_metrics(spark, export, f"{tmp_path}/none")
