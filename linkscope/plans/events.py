@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.jobs.event_logs import write_events_of_kind, write_wide_jobs
+from linkscope.jobs.log_discovery import write_kind_tables, write_property_table
 from linkscope.operators.events import attribution, audit, lineage, tables
 from linkscope.operators.events.parsing import (
     JOB_END,
@@ -12,7 +13,7 @@ from linkscope.operators.events.parsing import (
     EventKind,
     select_events,
 )
-from linkscope.operators.parallel import on_all_cores
+from linkscope.operators.parallel import on_all_cores, task_count
 from linkscope.sources.tables import load_lines
 from linkscope.storage.scratch import save, scratch_path
 
@@ -25,6 +26,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(load_lines(spark, data_dir, "event_log_lines"))
 
 
+def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = load_lines(spark, data_dir, "event_log_lines")
+    return lines.repartition(task_count(spark), "app_id", "position").distinct()
+
+
 def _events(spark: SparkSession, data_dir: str, *kinds: EventKind) -> DataFrame:
     return select_events(_lines(spark, data_dir), *kinds)
 
@@ -36,6 +42,11 @@ def event_kind_fields(spark: SparkSession, data_dir: str, kind: str = JOB_END.na
     return audit.filled_fields(lines)
 
 
+def event_kind_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a typed table for each kind of event, and list the fields that were found at any depth."""
+    return write_kind_tables(_distinct_lines(spark, data_dir), scratch_path(spark, "kinds"))
+
+
 def event_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job starts matched with their ends."""
     return tables.jobs(_events(spark, data_dir, *JOB_KINDS)).drop("description")
@@ -50,6 +61,11 @@ def job_properties(
     return tables.job_properties(events)
 
 
+def job_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the jobs with a column for every property, credentials masked, and tell how each is set."""
+    return write_property_table(_lines(spark, data_dir), scratch_path(spark, "properties"))
+
+
 def job_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages that each finished job planned, skipped ones included."""
     return tables.job_stages(save(_events(spark, data_dir, *JOB_KINDS, STAGE_COMPLETED)))

@@ -102,6 +102,16 @@ SELECT app_id, job_id, property, property_value
 FROM finished JOIN (SELECT DISTINCT app_id, property FROM given) USING (app_id)
 LEFT JOIN given USING (app_id, job_id, property)"""
 
+PROPERTY_SETTINGS = f"""
+WITH settings AS (
+    SELECT property, regexp_matches(translate(property, 'ACDEIKLNOPRSTW', 'acdeiklnoprstw'),
+                                    'secret|password|token|credential') AS masked,
+           if(masked AND property_value IS NOT NULL, '***', property_value) AS shown, count(property_value) AS filled
+    FROM ({JOB_PROPERTIES}) GROUP BY ALL)
+SELECT property, masked, (SELECT count(*) FROM ({FINISHED_JOBS})) AS jobs, sum(settings.filled)::BIGINT AS filled,
+       count(shown) AS distinct_values, first(shown ORDER BY settings.filled DESC, shown) AS top_value
+FROM settings GROUP BY property, masked"""
+
 PLANNED_STAGES = f"""
 WITH {_STAGES}
 SELECT *, EXISTS (
