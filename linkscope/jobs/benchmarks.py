@@ -38,26 +38,27 @@ def benchmark_reducers(
     *,
     variants: Sequence[str] = tuple(VARIANTS),
     steps: bool = False,
-    separately: bool = False,
+    clock: str = "tasks",
 ) -> DataFrame:
     """Time propagation variants on the same edge-list files, by iteration or with ``steps`` by step.
 
-    Writes a ``run_log`` of all that was timed, and each file's ``counts``. The files run side by side
-    and are timed as one set, named ``*``, unless they are asked to run ``separately``.
+    Writes a ``run_log`` of all that was timed on its own, and each file's ``counts``. The files run side by
+    side, and on the clock ``tasks`` each is charged with its own working time. The ``shared`` clock times
+    the Spark jobs of the whole set instead, named ``*``, and ``alone`` runs the files one after another.
     """
     graphs = GraphFiles.of(open_text_files(spark, input_paths))
-    return time_variants(graphs, output_path, variants, steps=steps, separately=separately)
+    return time_variants(graphs, output_path, variants, steps=steps, clock=clock)
 
 
 def time_variants(
-    graphs: GraphFiles, output_path: str, variants: Sequence[str] = tuple(VARIANTS), **how: bool
+    graphs: GraphFiles, output_path: str, variants: Sequence[str] = tuple(VARIANTS), **how: bool | str
 ) -> DataFrame:
     """Run each of the named ``variants`` in turn, and return the logs of :func:`trace_files`."""
     if unknown := set(variants) - set(VARIANTS):
         raise ValueError(f"the variants are {list(VARIANTS)}, not {sorted(unknown)}")
     logs = [trace_files(graphs, VARIANTS[name], **how).withColumn("algo_type", F.lit(name)) for name in variants]
     log = save(reduce(DataFrame.union, logs).withColumn("edge_per_node", density_in_name("filename")))
-    write_run_log(log.where("end_of_command IS NOT NULL"), f"{output_path}/run_log", runs=["filename", "algo_type"])
+    write_run_log(log.where("NOT is_shared"), f"{output_path}/run_log", runs=["filename", "algo_type"])
     write_delimited(log.drop("end_of_command"), f"{output_path}/counts")
     return log
 

@@ -1,13 +1,10 @@
 """Generate random graphs as edge lists, and measure how connected they are."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.jobs.traces import with_set_rows
 from linkscope.operators.graph.generation import requested_graphs, size_requests
-from linkscope.operators.graph.traces import trace_graphs
+from linkscope.operators.graph.metered import meter_graphs
 from linkscope.operators.rows import small_table
 from linkscope.sources.edge_lists import read_edge_list, write_requested_graphs
 from linkscope.sources.lines import quarantine
@@ -45,13 +42,12 @@ def sweep_densities(
     *,
     seed: int = 0,
     steps: bool = False,
-    by_density: bool = False,
 ) -> DataFrame:
     """Generate the requested graphs, read them back and report how connected each is.
 
     Beside ``graphs`` and ``quarantine``, writes all ``labels``, the ``summary`` and one ``run_log``,
-    by iteration or with ``steps`` by step. In the log each graph has its counts, and the set that ran
-    together has the times. To compare the times of densities, run one set each, ``by_density``.
+    by iteration or with ``steps`` by step. All graphs run together, and each is logged with its own
+    working time, so ``study-densities`` can compare them.
     """
     accepted = _write_graphs(spark, requests_path, output_path, seed)
     written = read_edge_list(spark, f"{output_path}/graphs")
@@ -59,18 +55,9 @@ def sweep_densities(
     name = "concat('graph_', request_id, '_', size_text, '_', edges_per_node, '.txt') AS filename"
     settings = accepted.selectExpr("request_id", name, "edges_per_node AS edge_per_node")
 
-    densities = [density for (density,) in settings.select("edge_per_node").distinct().collect()] if by_density else []
-    logs, final_pairs = [], []
-    for density in densities or [None]:
-        members = settings.where(f"edge_per_node = {density}") if density else settings
-        trace = trace_graphs(edges, members.select("request_id"), steps=steps)
-        timed = trace.log.withColumn("edge_per_node", F.lit(density))
-        set_name = f"*_{density}.txt" if density else "*"
-        logs.append(with_set_rows(trace.counts.join(members, "request_id"), timed, set_name))
-        final_pairs.append(trace.pairs)
-    write_run_log(reduce(DataFrame.union, logs), f"{output_path}/run_log", "density")
+    log, pairs = meter_graphs(edges, settings.select("request_id"), steps=steps)
+    write_run_log(log.join(settings, "request_id"), f"{output_path}/run_log", "density")
 
-    pairs = reduce(DataFrame.union, final_pairs)
     roots = pairs.selectExpr("request_id", "dst AS node", "dst AS component").distinct()
     labels = save(roots.union(pairs.select("request_id", "src", "dst")), f"{output_path}/labels")
     connectedness = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.operators.graph.metered import meter_graphs
 from linkscope.operators.graph.propagation import Propagation
 from linkscope.operators.graph.traces import TRACE_SCHEMA, trace_graphs, trace_iterations, trace_steps
 from linkscope.operators.rows import small_table
@@ -12,6 +13,8 @@ from linkscope.sources.run_logs import write_run_log
 from linkscope.sources.tables import read_table
 from linkscope.storage.scratch import scratch_path, scratch_scope
 
+CLOCKS = ("tasks", "shared", "alone")
+
 
 def log_graph_run(
     spark: SparkSession,
@@ -43,36 +46,47 @@ def log_edge_list_runs(
     *,
     reducer: str = "min",
     steps: bool = False,
-    separately: bool = False,
+    clock: str = "shared",
 ) -> DataFrame:
     """Run every edge-list file to convergence, and write one CSV ``run_log`` for all of them.
 
-    The files run side by side, so the end times stand under the name ``*`` of the whole set, and a
-    file's own rows have only counts. Run ``separately``, each file has its own times.
+    On the ``shared`` clock the files run side by side, and their rows say when each step ended for all of
+    them. Their algo_type is marked as shared, so that no study takes that for one file's cost, and the
+    whole set is logged as ``*``. On the clock ``tasks`` each file is charged with its own working time,
+    and on ``alone`` the files run one after another.
     """
     graphs = GraphFiles.of(open_text_files(spark, input_paths))
-    log = trace_files(graphs, Propagation(reducer), steps, separately).withColumn("algo_type", F.lit(reducer))
+    algo_type = F.when(F.col("is_shared"), f"{reducer}-shared").otherwise(reducer)
+    log = trace_files(graphs, Propagation(reducer), steps, clock).withColumn("algo_type", algo_type)
     write_run_log(log, f"{output_path}/run_log", runs=["filename", "whole_set"])
     return log
 
 
-def trace_files(graphs: GraphFiles, method: Propagation, steps: bool = False, separately: bool = False) -> DataFrame:
-    """The log rows of each ``filename``, and if they run together, those of the ``whole_set``."""
-    if not separately:
+def trace_files(graphs: GraphFiles, method: Propagation, steps: bool = False, clock: str = "tasks") -> DataFrame:
+    """The log rows of each ``filename``. Where their time ``is_shared``, those of the ``whole_set`` come too."""
+    if clock not in CLOCKS:
+        raise ValueError(f"the clock must be one of {CLOCKS}")
+    if clock == "shared":
         trace = trace_graphs(graphs.edges, graphs.names, method, steps)
-        return with_set_rows(trace.counts.withColumnRenamed("file_name", "filename"), trace.log)
+        of_files = trace.counts.join(F.broadcast(trace.log.drop("accum", "length")), ["loop_counter", "command"])
+        of_set = trace.log.selectExpr("'*' AS file_name", "*", "true AS whole_set", "false AS is_shared")
+        log = of_set.unionByName(of_files.selectExpr("*", "false AS whole_set", "true AS is_shared"))
+        return log.withColumnRenamed("file_name", "filename")
+    if clock == "tasks":
+        log = meter_graphs(graphs.edges, graphs.names, method, steps).log
+    else:
+        log = _trace_in_turn(graphs, method, steps)
+    log = log.selectExpr("*", "false AS whole_set", "false AS is_shared")
+    return log.withColumnRenamed("file_name", "filename")
+
+
+def _trace_in_turn(graphs: GraphFiles, method: Propagation, steps: bool) -> DataFrame:
     spark = graphs.edges.sparkSession
-    folder, schema = scratch_path(spark, "logs"), f"filename STRING, whole_set BOOLEAN, {TRACE_SCHEMA}"
+    folder, schema = scratch_path(spark, "logs"), f"file_name STRING, {TRACE_SCHEMA}, hub_rows BIGINT"
     small_table(spark, [], schema).write.parquet(folder)
     for name, edges in graphs.one_by_one():
         with scratch_scope(spark):
-            names = small_table(spark, [(name,)], "filename STRING")
-            log = trace_graphs(edges.withColumn("filename", F.lit(name)), names, method, steps).log
-            log.withColumns({"filename": F.lit(name), "whole_set": F.lit(False)}).write.parquet(folder, mode="append")
-    return spark.read.schema(f"{schema}, hub_rows BIGINT").parquet(folder)
-
-
-def with_set_rows(counts: DataFrame, timed: DataFrame, set_name: str = "*") -> DataFrame:
-    """One log of the untimed ``counts`` of some files and the ``timed`` rows of their set."""
-    of_set = timed.withColumns({"filename": F.lit(set_name), "whole_set": F.lit(True)})
-    return counts.withColumn("whole_set", F.lit(False)).unionByName(of_set, allowMissingColumns=True)
+            names = small_table(spark, [(name,)], "file_name STRING")
+            log = trace_graphs(edges.withColumn("file_name", F.lit(name)), names, method, steps).log
+            log.withColumn("file_name", F.lit(name)).write.parquet(folder, mode="append")
+    return spark.read.schema(schema).parquet(folder)

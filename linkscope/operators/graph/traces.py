@@ -13,7 +13,7 @@ from linkscope.operators.graph.propagation import Iteration, Propagation
 from linkscope.operators.graph.steps import Step, advance_by_steps, closing_step
 from linkscope.operators.joins import lookup
 from linkscope.operators.rows import small_table
-from linkscope.storage.scratch import store
+from linkscope.storage.scratch import Stored, store
 
 TRACE_SCHEMA = (
     "loop_counter INT, command STRING, end_of_command TIMESTAMP, accum BIGINT, length BIGINT"
@@ -47,6 +47,31 @@ class SetTrace(NamedTuple):
     pairs: DataFrame
 
 
+class GraphNumbers(NamedTuple):
+    """A ``table`` that numbers some graphs. A number in place of each name keeps the rows of all shuffles narrow."""
+
+    table: Stored
+
+    @classmethod
+    def of(cls, graphs: DataFrame) -> "GraphNumbers":
+        """Give each row of ``graphs`` a number called ``graph``."""
+        name_bytes = f"coalesce(sum(octet_length(concat_ws('', {', '.join(graphs.columns)}))), 0)"
+        return cls(store(graphs.withColumn("graph", F.monotonically_increasing_id()), bytes=name_bytes))
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of their graph in place of its name."""
+        return self._translated(rows, self.table.frame.columns[:-1], ["graph"])
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the name of their graph in place of its number."""
+        return self._translated(rows, ["graph"], self.table.frame.columns[:-1])
+
+    def _translated(self, rows: DataFrame, known: list[str], wanted: list[str]) -> DataFrame:
+        table = self.table
+        matched = lookup(rows, table.frame, known, table_rows=table.rows, table_bytes=table.totals["bytes"])
+        return matched.select(*wanted, *rows.drop(*known).columns)
+
+
 def log_row(done: Iteration) -> tuple:
     """The row of ``TRACE_SCHEMA`` that closes an iteration, or opens the run for iteration 0."""
     if done.number == 0:
@@ -81,23 +106,10 @@ def trace_graphs(
     ``graphs`` has one row per graph, with the columns that tell them apart in ``edges``; it may list
     graphs without edges.
     """
-    # A number in place of each name keeps the rows of all the shuffles narrow.
-    numbered = store(
-        graphs.withColumn("graph", F.monotonically_increasing_id()),
-        bytes=f"coalesce(sum(octet_length(concat_ws('', {', '.join(graphs.columns)}))), 0)",
-    )
-
-    def translated(rows: DataFrame, known: list[str], wanted: list[str]) -> DataFrame:
-        matched = lookup(rows, numbered.frame, known, table_rows=numbered.rows, table_bytes=numbered.totals["bytes"])
-        return matched.select(*wanted, *rows.drop(*known).columns)
-
-    log, *per_graph = _trace_numbered(
-        translated(edges, graphs.columns, ["graph"]),
-        numbered.frame.select("graph"),
-        replace(method, by=["graph"]),
-        steps,
-    )
-    return SetTrace(log, *(translated(rows, ["graph"], graphs.columns) for rows in per_graph))
+    numbers = GraphNumbers.of(graphs)
+    running = numbers.table.frame.select("graph")
+    log, *per_graph = _trace_numbered(numbers.numbered(edges), running, replace(method, by=["graph"]), steps)
+    return SetTrace(log, *map(numbers.named, per_graph))
 
 
 def _trace_numbered(edges: DataFrame, running: DataFrame, method: Propagation, by_steps: bool) -> SetTrace:

@@ -10,7 +10,7 @@ from linkscope.operators.runs.models import grouping_costs
 from linkscope.operators.runs.profiles import shuffle_cardinality, step_profile
 from linkscope.sources.execution_tables import read_execution_tables
 from linkscope.sources.run_logs import STEPS
-from tests.support import neighbor_lists, rows, true_labels, true_step, true_trace, write_files
+from tests.support import rows, true_labels, true_steps, true_trace, write_files
 
 GRAPHS = {"graph_3.txt": [(9, 1), (9, 2), (9, 3), (1, 9)], "crawl copy.txt": [(1, 2), (5, 5)], "empty.txt": []}
 
@@ -19,20 +19,20 @@ def graph_files(folder):
     return write_files(folder, {name: [f"{a} {b}" for a, b in edges] for name, edges in GRAPHS.items()})
 
 
-def true_steps(pairs):
-    """``(iteration, command, accum, length)`` of every step."""
-    yield 0, "start", 0, 0
-    for number, (new, distinct) in enumerate(true_trace(pairs), 1):
-        emitted = true_step(pairs)
-        lengths = [2 * len(pairs), len(neighbor_lists(pairs)), len(emitted), len(emitted), distinct, distinct]
-        yield from ((number, *step) for step in zip(STEPS, [0, 0, new, new, new, new], lengths))
-        pairs = {(src, dst) for src, dst, _ in emitted}
+def test_every_step_of_every_variant_is_logged_under_its_file(spark, tmp_path):
+    benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", steps=True)
+    steps = import_run_steps(spark, f"{tmp_path}/out/run_log", f"{tmp_path}/table")
+    assert rows(steps.select("filename", "algo_type", "loop_counter", "command", "accum", "length")) == sorted(
+        (name, variant, *step) for name, edges in GRAPHS.items() for variant in VARIANTS for step in true_steps(edges)
+    )
+    flags = rows(audit_runs(steps).select("has_start", "converged", "backward_steps", "mixed_labels"))
+    assert flags == [(True, True, 0, False)] * len(VARIANTS) * len(GRAPHS)
+    assert all(rows(analysis(steps)) for analysis in (step_profile, shuffle_cardinality, grouping_costs))
 
 
 def test_every_variant_counts_each_file_and_times_only_the_set(spark, tmp_path):
-    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out")
-    untimed = log.where("end_of_command IS NULL")
-    assert rows(untimed.select("filename", "algo_type", "loop_counter", "accum", "length")) == sorted(
+    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", clock="shared")
+    assert rows(log.where("is_shared").select("filename", "algo_type", "loop_counter", "accum", "length")) == sorted(
         (name, variant, number, *counts)
         for name, edges in GRAPHS.items()
         for variant in VARIANTS
@@ -47,7 +47,8 @@ def test_every_variant_counts_each_file_and_times_only_the_set(spark, tmp_path):
 
 def test_each_reducer_runs_six_timed_steps_and_reports_the_rows_of_hubs(spark, tmp_path, configure):
     configure({TASK_ROWS.key: 2})
-    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=REDUCERS, steps=True)
+    folder = graph_files(tmp_path / "in")
+    log = benchmark_reducers(spark, folder, f"{tmp_path}/out", variants=REDUCERS, steps=True, clock="shared")
     counts = log.where("NOT whole_set").select("filename", "algo_type", "loop_counter", "command", "accum", "length")
     assert rows(counts) == sorted(
         (name, reducer, *step) for name, edges in GRAPHS.items() for reducer in REDUCERS for step in true_steps(edges)
@@ -64,7 +65,7 @@ def test_each_reducer_runs_six_timed_steps_and_reports_the_rows_of_hubs(spark, t
 
 
 def test_files_that_run_separately_have_times_of_their_own(spark, tmp_path):
-    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=["min"], separately=True)
+    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=["min"], clock="alone")
     in_time = rows(log.select("end_of_command", "filename", "accum", "length"))
     runs = [(name, [row[2:] for row in own]) for name, own in groupby(in_time, lambda row: row[1])]
     assert sorted(runs) == sorted((name, [(0, 0), *true_trace(edges)]) for name, edges in GRAPHS.items())

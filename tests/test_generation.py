@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from linkscope.functions.sizing import graph_dimensions
 from linkscope.jobs.generation import generate_graph, generate_graphs, sweep_densities
+from linkscope.jobs.run_log_import import import_run_steps
+from linkscope.jobs.run_studies import study_densities
 from linkscope.operators.graph.generation import random_graph, size_requests
 from linkscope.operators.rows import count_up, small_table
 from linkscope.sources.tables import SCHEMAS
@@ -127,14 +129,14 @@ def test_a_single_request_that_cannot_be_met_raises(spark, tmp_path):
         generate_graph(spark, "5B", f"{tmp_path}/graph", 3)
 
 
-@pytest.mark.parametrize(("by_density", "timed"), [(False, {"*"}), (True, {"*_1.txt", "*_5.txt"})])
-def test_a_sweep_reports_on_the_graphs_that_it_wrote(spark, tmp_path, by_density, timed):
+def test_a_sweep_reports_on_the_graphs_that_it_wrote(spark, tmp_path):
     requests(spark, ("400B", 1), ("1K", 5), ("1K", -1)).write.parquet(f"{tmp_path}/requests")
-    summary = sweep_densities(spark, f"{tmp_path}/requests", f"{tmp_path}/out", by_density=by_density)
+    summary = sweep_densities(spark, f"{tmp_path}/requests", f"{tmp_path}/out")
 
     log = list(csv.DictReader(part_lines(tmp_path / "out/run_log")))
-    assert {row["filename"] for row in log if row["end_of_command"]} == timed
-    log = [row for row in log if not row["end_of_command"]]
+    assert import_run_steps(spark, f"{tmp_path}/out/run_log", f"{tmp_path}/steps").count() == len(log)
+    study = study_densities(spark, f"{tmp_path}/steps", f"{tmp_path}/study")
+    assert rows(study.selectExpr("mean_degree", "seconds > 0 AND slope IS NOT NULL")) == [(2, True), (10, True)]
     expected_summary, expected_labels = [], []
     for request_id, size, density in [(1, 400, 1), (2, 1024, 5)]:
         edges = written_edges(tmp_path / f"out/graphs/request_id={request_id}")

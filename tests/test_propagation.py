@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from linkscope.jobs.resumable import ResumableRun, label_graph_resumably
+from linkscope.jobs.run_log_import import import_run_logs
 from linkscope.jobs.traces import log_edge_list_runs, log_graph_run
 from linkscope.operators.graph.convergence import NotConverged
 from linkscope.operators.graph.propagation import REDUCERS, Propagation, count_new_pairs, propagate
@@ -110,7 +111,10 @@ def test_a_folder_of_files_gives_one_log(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": ["1 2", "2 1", "x"], "no edges.txt": []})
     log_edge_list_runs(spark, folder, f"{tmp_path}/out")
     written = list(csv.DictReader(part_lines(tmp_path / "out/run_log")))
-    assert all(bool(row["end_of_command"]) == (row["filename"] == "*") for row in written)
+    ends = {row["loop_counter"]: row["end_of_command"] for row in written if row["algo_type"] == "min"}
+    assert all(row["end_of_command"] == ends[row["loop_counter"]] != "" for row in written)
+    assert all((row["algo_type"] == "min-shared") == (row["filename"] != "*") for row in written)
+    assert import_run_logs(spark, f"{tmp_path}/out/run_log", f"{tmp_path}/table").count() == len(written)
     assert [(row["filename"], row["loop_counter"], row["accum"], row["length"]) for row in written] == [
         ("*", "0", "0", "0"),
         ("*", "1", "1", "2"),
