@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkscope.operators.graph.bridges import bridges
 from linkscope.operators.graph.components import connected_components
 from linkscope.operators.graph.convergence import MAX_ITERATIONS
 from linkscope.operators.graph.incremental import compare_labels, label_changes
@@ -68,16 +69,16 @@ def label_edge_csv(
 
 def label_table(spark: SparkSession, table_path: str) -> KeyedTable:
     """The table of labels that merges and streams keep current."""
-    return KeyedTable(spark, table_path, "node BIGINT, component BIGINT", ["node"])
+    return KeyedTable(spark, table_path, "node BIGINT, component BIGINT", ["node"], indexes=[["component"]])
 
 
 def merge_edges(table: KeyedTable, edges: DataFrame) -> None:
-    """Add ``edges`` to a label table, writing only the labels that change.
+    """Add ``edges`` to a label table, reading only the buckets that they touch and writing only what changes.
 
     Merging the same edges again changes nothing, so a stopped merge can simply be repeated.
     """
     if table.exists():
-        table.upsert(label_changes(table.history(), edges, labels_near=table.history))
+        table.upsert(label_changes(table.read, edges))
     else:
         table.upsert(connected_components(edges))
 
@@ -93,6 +94,11 @@ def update_labels(spark: SparkSession, edges_path: str, table_path: str) -> Data
     return compare_labels(before, table.read())
 
 
+def find_bridges(spark: SparkSession, edges_path: str, output_path: str) -> DataFrame:
+    """Write the links of a Parquet table of edges without which a component would fall apart."""
+    return save(bridges(read_table(spark, edges_path, "graph_edges")), output_path)
+
+
 def import_edge_lists(
     spark: SparkSession, input_paths: Paths, output_path: str, *, strict: bool = False
 ) -> DataFrame:

@@ -27,3 +27,6 @@ TASK_ROWS = Limit("spark.linkscope.taskRows", 500_000)
 
 # An adjacency list that is longer than this is sorted in pages.
 LIST_LENGTH = Limit("spark.linkscope.listLength", 10_000)
+
+# A version of an upserted table with more rows than this is also stored in buckets of about this size.
+BUCKET_ROWS = Limit("spark.linkscope.bucketRows", 100_000)

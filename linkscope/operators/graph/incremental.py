@@ -1,7 +1,7 @@
-"""Update component labels for new edges without going back to the old ones.
+"""Update component labels for new or removed edges without going back to all the others.
 
 New edges can only merge components. So they are rewritten as links between the components of
-their ends, and only that much smaller graph is solved.
+their ends, and only that much smaller graph is solved. Removed edges can only split their own components.
 """
 
 from collections.abc import Callable
@@ -23,21 +23,17 @@ _DAYS_AT_ONCE = 31
 
 _GROWTH_SCHEMA = "seen_on DATE, nodes BIGINT, components BIGINT, largest BIGINT"
 
+# Given some values of a table's columns, this returns at least the current rows that have them.
+Search = Callable[[DataFrame], DataFrame]
 
-def label_changes(
-    labels: DataFrame, edges: DataFrame, labels_near: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """The new ``component`` of every ``node`` that ``edges`` add to ``labels`` or relabel.
 
-    ``labels`` may still hold rows that earlier changes replaced. A node's current label is its
-    lowest, and a replaced label never names a component again, so those rows have no effect.
+def label_changes(labels_of: Search, edges: DataFrame) -> DataFrame:
+    """The new ``component`` of every ``node`` that ``edges`` add or relabel.
 
-    ``labels_near`` gives a part of ``labels`` that has all rows of some nodes. With it, all labels are
-    read only if a known component is merged into another.
+    The labels are searched for the ends of the edges, and for the components that are merged into another.
     """
     links = store(undirected(edges).distinct())
-    nearby = labels_near(distinct_nodes(links.frame)) if labels_near else labels
-    ends = _components_of_ends(nearby, links.frame, links.rows)
+    ends = _components_of_ends(labels_of(distinct_nodes(links.frame)), links.frame, links.rows)
     solved = connected_components(save(rename_ends(links.frame, ends).distinct()))
     is_moved = "is_new IS NULL AND node != component"
     new_nodes = ends.frame.where("is_new").select("node", "is_new")
@@ -46,7 +42,20 @@ def label_changes(
     if not merged.totals["moved"]:
         return added
     moved = merged.frame.where(is_moved).selectExpr("node AS component", "component AS merged")
-    return added.union(lookup(labels, moved, ["component"], table_rows=merged.totals["moved"]).select("node", "merged"))
+    members = lookup(labels_of(moved.select("component")), moved, ["component"], table_rows=merged.totals["moved"])
+    return added.union(members.select("node", "merged"))
+
+
+def labels_after_removal(labels_of: Search, edges_of: Search, removed: DataFrame) -> DataFrame:
+    """The new ``component`` of every ``node`` that the ``removed`` edges relabel, or leave ``deleted``.
+
+    The labels are still those from before, while the edges are those that remain. Both searches are exact.
+    """
+    touched = labels_of(removed.selectExpr("src AS node")).select("component").distinct()
+    members = save(labels_of(save(touched)))
+    solved = connected_components(save(edges_of(members.selectExpr("node AS src")).select("src", "dst")))
+    changed = compare_labels(members, solved).where("change != 'unchanged'")
+    return changed.selectExpr("node", "component", "change = 'deleted' AS deleted")
 
 
 def apply_changes(labels: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,13 +64,14 @@ def apply_changes(labels: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def compare_labels(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each node of ``after`` with its ``old_component`` and the kind of ``change``."""
+    """Each node with its ``old_component`` and the kind of ``change``."""
     old = before.withColumnRenamed("component", "old_component")
-    return after.join(old, "node", "left").selectExpr(
+    return after.join(old, "node", "full").selectExpr(
         "node",
         "old_component",
         "component",
         """CASE WHEN old_component IS NULL THEN 'inserted'
+                WHEN component IS NULL THEN 'deleted'
                 WHEN old_component != component THEN 'updated'
                 ELSE 'unchanged' END AS change""",
     )
@@ -104,7 +114,7 @@ def growth_by_day(base_edges: DataFrame, arrivals: DataFrame) -> DataFrame:
         labels = save(labels)
         periods.append(_growth_in_period(labels, edges, links.rows, period))
         if days:
-            labels = apply_changes(labels, label_changes(labels, edges))
+            labels = apply_changes(labels, label_changes(lambda _: labels, edges))
     return reduce(DataFrame.unionByName, periods)
 
 

@@ -1,83 +1,144 @@
 """Upserts into a Parquet table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkscope.limits import BUCKET_ROWS
+from linkscope.operators.joins import sized
+from linkscope.operators.parallel import map_concurrently
+from linkscope.sources.lines import quick_listing
+from linkscope.storage.bucket_index import folders_holding, write_index
+from linkscope.storage.scratch import store
 from linkscope.storage.versions import Versions
 
 COMPACT_AFTER = 32
 
-_BUCKETS = 4096
+# A version is not merged with the later ones while it has over so many times their rows.
+_SIZE_STEP = 4
 
-# A filter on more buckets than this would skip too little to be worth its cost.
-_MOST_FILTERED_BUCKETS = 512
+
+class _Version(NamedTuple):
+    name: str
+    rows: int = 0
+    is_indexed: bool = False
 
 
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only the rows that it is given, as a new version, so its cost follows the size
-    of the change. Readers take each key's newest row. Now and then a version holds the whole table,
-    and the ones before it are no longer read: each commit names the live ones. Files are sorted by a
-    hash ``bucket`` of the key, so a search for a few keys skips most of their pages.
+    An upsert writes only the rows that it is given, as a new version, and readers take each key's
+    newest row. Now and then the small versions are merged, and no longer read: each commit names the
+    live ones. A version that is larger than a bucket is also stored in buckets by its key, and by each of
+    the further ``indexes``. So the cost of a change or a search follows its size, and not the table's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], indexes: Sequence[Sequence[str]] = ()
+    ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = schema
         self._keys = list(keys)
+        self._indexes = [self._keys, *map(list, indexes)]
+
+    def commits(self) -> int:
+        """How many upserts are complete."""
+        return self._versions.count()
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
-        return self._versions.count() > 0
+        return self.commits() > 0
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``only``."""
+        """The current rows, or just those that match a row of ``only``, whose columns are the key or an index."""
         live = self._live_versions()
-        rows = self._scan(live, only)
-        if only is not None:
-            rows = rows.join(only, self._keys, "left_semi")
-        return self._newest(rows) if len(live) > 1 else rows.drop("version")
+        if only is None:
+            return self._current(self._scan(live), live)
+        if only.columns not in self._indexes:
+            raise ValueError(f"the table can be searched by {self._indexes}, not by {only.columns}")
+        only = self._measured(only, live)
+        found = self._scan(live, only).join(only, only.columns, "left_semi")
+        if len(live) <= 1 or set(only.columns) <= set(self._keys):
+            return self._current(found, live)
+        # A row that was found by its value may have got another since.
+        return self.read(found.select(*self._keys)).join(only, only.columns, "left_semi").select(*self._columns())
 
     def history(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows along with some that they replaced. Needs no shuffle.
+        """The current rows along with some that they replaced or deleted. Needs no shuffle.
 
-        With ``near``, only the rows that share a bucket with one of its keys.
+        With ``near``, it may leave out the rows that do not match one of its own.
         """
-        return self._scan(self._live_versions(), near).drop("version")
+        return self._scan(self._live_versions(), near).where("deleted IS NOT TRUE").select(*self._columns())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once. All of them appear, or none."""
+        """Insert or replace ``rows``, which hold each key once, or remove those marked ``deleted``. All or none."""
         live = self._live_versions()
-        rows = rows.withColumn("version", F.lit(len(live)))
+        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
+        rows = rows.selectExpr(*self._columns(), deleted, f"{len(live)} AS version").to(self._stored_schema())
         if len(live) >= COMPACT_AFTER:
-            rows, live = self._newest(self._scan(live).unionByName(rows)).withColumn("version", F.lit(0)), []
-        folder = self._versions.new_folder()
-        rows.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket").write.parquet(folder)
-        self._versions.commit(folder, live=[*live, folder.rpartition("/")[2]])
-
-    def _live_versions(self) -> list[str]:
-        newest = self._versions.newest()
-        return self._versions.facts(newest)["live"] if newest else []
-
-    def _bucket(self) -> Column:
-        fields = StructType.fromDDL(self._schema)
-        return F.pmod(F.hash(*(F.col(key).cast(fields[key].dataType) for key in self._keys)), F.lit(_BUCKETS))
-
-    def _scan(self, versions: list[str], near: DataFrame | None = None) -> DataFrame:
-        folders = [f"{self._versions.path}/{name}" for name in versions]
-        rows = self._spark.read.schema(f"{self._schema}, version INT, bucket INT").parquet(*folders)
-        if near is not None:
-            buckets = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
-            if len(buckets) <= _MOST_FILTERED_BUCKETS:
-                rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        return rows.drop("bucket")
+            kept = _left_unmerged(live)
+            merged = self._newest(self._scan(live[kept:]).unionByName(rows)).withColumn("version", F.lit(kept))
+            rows, live = merged if kept else merged.where("deleted IS NOT TRUE"), live[:kept]
+        folder, bucket_rows = self._versions.new_folder(), BUCKET_ROWS.of(self._spark)
+        written = store(rows, folder)
+        version = _Version(folder.rpartition("/")[2], written.rows, written.rows > bucket_rows)
+        map_concurrently(
+            self._spark,
+            lambda index: write_index(written, index, bucket_rows, _index_path(folder, index)),
+            self._indexes if version.is_indexed else [],
+        )
+        self._versions.commit(folder, live=[*live, version])
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self._schema).names
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self._schema}, deleted BOOLEAN, version INT")
+
+    def _live_versions(self) -> list[_Version]:
+        """Commits from before there were indexes list only names."""
+        listed = self._versions.newest_facts().get("live", [])
+        return [_Version(each) if isinstance(each, str) else _Version(*each) for each in listed]
+
+    def _measured(self, wanted: DataFrame, live: list[_Version]) -> DataFrame:
+        """Few keys are broadcast, so that the rows of a large table meet them without a shuffle."""
+        if not any(version.is_indexed for version in live):
+            return wanted
+        stored = store(wanted.distinct(), bytes="coalesce(sum(octet_length(string(struct(*)))), 0)")
+        return sized(stored.frame, stored.rows, stored.totals["bytes"])
+
+    def _scan(self, versions: list[_Version], near: DataFrame | None = None) -> DataFrame:
+        schema, folders = self._stored_schema(), []
+        for version in versions:
+            folder, buckets = f"{self._versions.path}/{version.name}", None
+            if version.is_indexed and near is not None:
+                keys = near.to(StructType([schema[name] for name in near.columns]))
+                buckets = folders_holding(keys, _index_path(folder, near.columns))
+            folders += [folder] if buckets is None else buckets
+        with quick_listing(self._spark):
+            return self._spark.read.schema(schema).parquet(*folders)
+
+    def _current(self, rows: DataFrame, live: list[_Version]) -> DataFrame:
+        newest = self._newest(rows) if len(live) > 1 else rows
+        return newest.where("deleted IS NOT TRUE").select(*self._columns())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._keys, "version")]
         newest = [F.expr(f"max_by({name}, version) AS {name}") for name in values]
         return rows.groupBy(*self._keys).agg(*newest)
+
+
+def _index_path(folder: str, columns: Sequence[str]) -> str:
+    return f"{folder}/_by_{'_'.join(columns)}"
+
+
+def _left_unmerged(live: list[_Version]) -> int:
+    """How many of the oldest versions are too large to be rewritten for the sake of those after them."""
+    kept = 0
+    while kept < len(live) // 2 and live[kept].rows > _SIZE_STEP * sum(later.rows for later in live[kept + 1 :]):
+        kept += 1
+    return kept

@@ -42,6 +42,10 @@ class Versions:
         """The folder of the latest complete version."""
         return self._folder(number) if (number := self.count()) else None
 
+    def newest_facts(self) -> dict[str, Any]:
+        """What was recorded about the latest complete version, if there is one."""
+        return self._record(number) if (number := self.count()) else {}
+
     def new_folder(self) -> str:
         """Where to write the next version. The random part keeps clear of abandoned attempts."""
         return f"{self.path}/v{self.count() + 1:08d}-{uuid4().hex[:8]}"

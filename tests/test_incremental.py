@@ -1,7 +1,10 @@
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 from linkscope.jobs.components import label_table, merge_edges, update_labels
+from linkscope.limits import BUCKET_ROWS
 from linkscope.operators.graph.incremental import classify_edges, growth_by_day
 from linkscope.operators.rows import small_table
 from linkscope.storage.scratch import store
@@ -37,6 +40,26 @@ def test_a_merge_reports_its_changes_and_repeating_it_makes_none(spark, tmp_path
     assert label_table(spark, f"{tmp_path}/labels").history().count() == written
 
 
+def test_the_bytes_that_a_merge_reads_follow_the_batch_and_not_the_table(spark, tmp_path, configure, monkeypatch):
+    def bytes_read(nodes):
+        labels, opened = label_table(spark, f"{tmp_path}/{nodes}"), set()
+        in_giant = f"id >= {2 * nodes // 3}"
+        labels.upsert(spark.range(nodes).selectExpr("id AS node", f"if({in_giant}, 0, id - id % 4) AS component"))
+
+        def scan(*arguments, original=labels._scan):
+            opened.update((found := original(*arguments)).inputFiles())
+            return found
+
+        monkeypatch.setattr(labels, "_scan", scan)
+        merge_edges(labels, edge_table(spark, [(41, nodes - 1), (81, -5)]))
+        changed = label_table(spark, f"{tmp_path}/{nodes}").read().where(f"NOT {in_giant} AND component < node - 3")
+        assert rows(changed) == [(node, 0) for node in range(40, 44)] + [(node, -5) for node in range(80, 84)]
+        return sum(Path(urlparse(uri).path).stat().st_size for uri in opened)
+
+    configure({BUCKET_ROWS.key: 3000})
+    assert 0 < bytes_read(240_000) < 2 * bytes_read(30_000)
+
+
 def test_edges_are_judged_against_stored_labels(spark, either_plan):
     known = [(1, 1), (2, 1), (3, 3), (4, 3), (5, 3)]
     labels = store(small_table(spark, known, "node BIGINT, component BIGINT"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 
+from linkscope.limits import BUCKET_ROWS
 from linkscope.operators.rows import small_table
 from linkscope.storage import files, keyed_table, scratch
 from linkscope.storage.keyed_table import KeyedTable
@@ -102,7 +103,7 @@ def test_after_many_batches_a_search_touches_few_records_and_few_rows(spark, tmp
     def reopened():
         return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
 
-    configure({"parquet.page.row.count.limit": 500, "spark.sql.shuffle.partitions": 1})
+    configure({BUCKET_ROWS.key: 900, "spark.sql.shuffle.partitions": 1})
     reopened().upsert(spark.range(50_000, numPartitions=1).selectExpr("string(id) AS key", "-1 AS value"))
     for batch in range(70):
         reopened().upsert(small_table(spark, [(str(batch % 50), batch)], SCHEMA))
@@ -115,3 +116,16 @@ def test_after_many_batches_a_search_touches_few_records_and_few_rows(spark, tmp
     assert ("777", -1) in nearby.collect()
     scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 1_100
+
+
+def test_searches_by_an_index_see_moves_and_deletions_through_partial_merges(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    configure({BUCKET_ROWS.key: 10})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], indexes=[["value"]])
+    table.upsert(spark.range(90).selectExpr("string(id) AS key", "least(id div 3, 20) AS value"))
+    table.upsert(small_table(spark, [("3", 1, True), ("4", 2, False)], f"{SCHEMA}, deleted BOOLEAN"))
+    table.upsert(small_table(spark, [("89", 1)], SCHEMA))
+    assert len(list(tmp_path.glob("v*/_by_value"))) == 1
+    assert rows(table.read(only=spark.range(1, 2).toDF("value"))) == [("5", 1), ("89", 1)]
+    assert table.read(only=spark.range(20, 22).toDF("value")).count() == 29
+    assert table.read().count() == 89
