@@ -1,13 +1,16 @@
 """Queries that find connected components."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.jobs.benchmarks import profile_graphs, time_variants
 from linkscope.jobs.components import export_largest_component, label_graph, update_labels
+from linkscope.jobs.expiry import StoredGraph, expire_edges
 from linkscope.jobs.generation import sweep_densities
 from linkscope.jobs.resumable import ResumableRun, label_graph_resumably
 from linkscope.jobs.traces import log_graph_run
-from linkscope.operators.graph import audit, components, forest, incremental, statistics
+from linkscope.operators.graph import audit, bridges, components, forest, incremental, statistics
 from linkscope.sources.edge_lists import GraphFiles, edges_in_lines
 from linkscope.sources.lines import TextFiles
 from linkscope.sources.tables import load_lines, load_table, table_path
@@ -16,6 +19,9 @@ from linkscope.storage.scratch import save, scratch_path, store
 # An order line is a bulk purchase from this quantity on.
 BULK_QUANTITY = 46
 
+# An arrival expires so long after it was seen.
+EDGE_LIFETIME = timedelta(hours=168)
+
 _COUNTS = ("loop_counter", "command", "accum", "length")
 
 
@@ -87,6 +93,21 @@ def components_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
     return update_labels(spark, table_path(data_dir, "edge_arrivals"), table)
 
 
+def components_edge_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph with all arrivals, let those expire that are a week behind the feed, and tell what changed."""
+    path, arrivals = scratch_path(spark, "graph"), load_table(spark, data_dir, "edge_arrivals")
+    lasting = load_table(spark, data_dir, "graph_edges")
+    StoredGraph(spark, path).add(arrivals.unionByName(lasting, allowMissingColumns=True))
+    (micros,) = arrivals.selectExpr("coalesce(max(unix_micros(received_at)), 0)").first()
+    latest = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    return expire_edges(spark, path, (latest - EDGE_LIFETIME).isoformat())
+
+
+def component_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single link that holds a component together, and the piece that would split off without it."""
+    return bridges.bridges(load_table(spark, data_dir, "graph_edges"))
+
+
 def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How components fall apart without the nodes that have over 100 neighbors."""
     edges = load_table(spark, data_dir, "graph_edges")

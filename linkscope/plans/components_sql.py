@@ -116,6 +116,16 @@ SELECT node, labels.component AS old_component, merged.component,
             WHEN labels.component = merged.component THEN 'unchanged' ELSE 'updated' END AS change
 FROM merged LEFT JOIN labels USING (node)"""
 
+LABELS_AFTER_EXPIRY = f"""
+WITH RECURSIVE {EDGES}, {ARRIVALS},
+recent AS (FROM arrivals WHERE seen_at >= (SELECT max(received_at) FROM edge_arrivals) - INTERVAL 168 HOURS),
+{labels_of("labels", "SELECT 0, * FROM edges UNION SELECT 0, src, dst FROM arrivals")},
+{labels_of("repaired", "SELECT 0, * FROM edges UNION SELECT 0, src, dst FROM recent")}
+SELECT node, labels.component AS old_component, repaired.component,
+       CASE WHEN repaired.component IS NULL THEN 'deleted'
+            WHEN labels.component = repaired.component THEN 'unchanged' ELSE 'updated' END AS change
+FROM labels LEFT JOIN repaired USING (node)"""
+
 LABELS_WITHOUT_HUBS = f"""
 WITH RECURSIVE {NEIGHBORS}, {labels_of("labels", "SELECT 0, * FROM edges")},
 hubs AS (

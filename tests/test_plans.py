@@ -31,6 +31,7 @@ STATED_RESULTS = {
     components.largest_component_edges: components_sql.LARGEST_COMPONENT_EDGES,
     components.same_component_lookup: components_sql.ARRIVAL_VERDICTS,
     components.components_incremental_merge: components_sql.MERGED_LABELS,
+    components.components_edge_expiry: components_sql.LABELS_AFTER_EXPIRY,
     components.components_without_hubs: components_sql.LABELS_WITHOUT_HUBS,
     components.component_growth_by_day: components_sql.GROWTH_BY_DAY,
     components.copurchase_components: components_sql.COPURCHASE_COMPONENTS,
@@ -50,6 +51,7 @@ STATED_RESULTS = {
     events.event_kind_fields: events_sql.FILLED_FIELDS,
     events.event_jobs: events_sql.FINISHED_JOBS,
     events.job_properties: events_sql.JOB_PROPERTIES,
+    events.job_property_table: events_sql.PROPERTY_SETTINGS,
     events.job_stages: events_sql.PLANNED_STAGES,
     events.event_stages: events_sql.STAGE_ATTEMPTS,
     events.stage_rdds: events_sql.STAGE_RDDS,
