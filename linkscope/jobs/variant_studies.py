@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkscope.operators.execution.run_alignment import align_runs, number_runs, summarize_runs
 from linkscope.operators.execution.variants import relative_ui_records, variant_totals
 from linkscope.sources.execution_tables import read_execution_tables
 from linkscope.sources.plain_exports import read_plain_export
@@ -19,6 +20,18 @@ def compare_variants(spark: SparkSession, export_path: str, output_path: str) ->
     return save(variant_totals(**read(spark, export_path, "jobs", "stages", "tasks")), output_path)
 
 
+def compare_runs(spark: SparkSession, jobs_path: str, stages_path: str, output_path: str) -> DataFrame:
+    """Find the runs on each input in Parquet tables of jobs and stages, and align each with the first.
+
+    This suits runs that differ in their iterations or retries. Writes the aligned ``stages`` with their
+    ratios, and the ``runs`` with their jobs, seconds and unpaired stages.
+    """
+    numbered = save(number_runs(spark.read.parquet(jobs_path)))
+    aligned = save(align_runs(numbered, spark.read.parquet(stages_path)), f"{output_path}/stages")
+    summarize_runs(numbered, aligned).write.parquet(f"{output_path}/runs")
+    return aligned
+
+
 def compare_ui_variants(
     spark: SparkSession, jobs_path: str, stages_path: str, output_path: str
 ) -> DataFrame:

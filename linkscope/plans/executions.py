@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.jobs.variant_studies import compare_runs
 from linkscope.operators.execution import diagnostics, variants
 from linkscope.sources.execution_tables import read_execution_tables, write_execution_tables
-from linkscope.sources.tables import load_table
+from linkscope.sources.tables import load_table, table_path
 from linkscope.storage.scratch import scratch_path
 
 
@@ -43,6 +44,12 @@ def relative_task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.relative_tasks(variants.label_tasks(_labelled_stages(spark, data_dir), tasks))
 
 
+def run_alignment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages of each run on an input beside those of the first run, however the runs differ in length."""
+    jobs, stages = table_path(data_dir, "log_jobs"), table_path(data_dir, "log_stages")
+    return compare_runs(spark, jobs, stages, scratch_path(spark, "runs"))
+
+
 def input_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job time, task time and wasted task time per input file."""
     return diagnostics.input_costs(**load_execution_tables(spark, data_dir))
