@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 from linkscope.jobs import (
     benchmarks,
     components,
+    costs,
     event_logs,
+    expiry,
     generation,
+    log_discovery,
     resumable,
     run_log_import,
     run_studies,
@@ -31,6 +34,9 @@ JOBS = (
     components.label_edge_lists,
     components.label_edge_csv,
     components.update_labels,
+    expiry.store_edges,
+    expiry.expire_edges,
+    components.find_bridges,
     components.import_edge_lists,
     components.export_edge_list,
     components.export_largest_component,
@@ -40,14 +46,21 @@ JOBS = (
     generation.generate_graph,
     generation.generate_graphs,
     generation.sweep_densities,
+    costs.measure_edge_lists,
     benchmarks.benchmark_reducers,
     benchmarks.profile_edge_lists,
     event_logs.export_event_logs,
     event_logs.count_events,
     event_logs.list_applications,
+    event_logs.recover_event_logs,
+    log_discovery.attribute_query_inputs,
+    log_discovery.tabulate_event_kinds,
+    log_discovery.tabulate_job_properties,
     event_logs.import_plain_export,
+    event_logs.total_export_metrics,
     event_logs.load_event_lines,
     variant_studies.compare_variants,
+    variant_studies.compare_runs,
     variant_studies.compare_ui_variants,
     run_log_import.import_run_logs,
     run_log_import.import_run_steps,
