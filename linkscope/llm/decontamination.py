@@ -46,17 +46,16 @@ _MATCHES = "key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item BIGINT, distance
 class Matching:
     """An item matches with up to ``error_percent`` edits per hundred of its words, rounded down.
 
-    Items of fewer than ``min_words`` words occur by chance, and match nothing. The benchmark is
-    broadcast in blocks of ``block_words`` words plus at most one item, with a scan of the
-    documents for each block.
+    So a very short item must occur exactly, and only an item without words matches nothing. The
+    benchmark is broadcast in blocks of ``block_words`` words plus at most one item, with a scan of
+    the documents for each block.
     """
 
     error_percent: int = 20
-    min_words: int = 5
     block_words: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_percent < 100 or self.min_words < 1:
+        if not 0 <= self.error_percent < 100:
             raise ValueError("at least one word of an item must match")
 
 
@@ -64,7 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document and item found in it. ``benchmark`` has ``item_id`` and ``text``.
 
     Beside ``doc_id`` and ``item_id`` stand the ``item_words``, the least edit ``distance``, and the
-    ``end_word`` of the first occurrence that ties for it. Clean documents have no row.
+    ``end_word`` of the first occurrence that ties for it. Clean documents have no row. An item of
+    very few words may occur by chance, so consider ``item_words`` before acting on a match.
     """
     return _matches(docs, benchmark, matching).select("key.doc_id", "item_id", "item_words", "distance", "end_word")
 
@@ -83,7 +83,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     )
     items = store(
         worded.selectExpr("*", "xxhash64(words) AS item", "bigint(size(words)) AS item_words")
-        .where(f"item_words >= {matching.min_words}")
+        .where("item_words > 0")
         .distinct(),
         id_bytes="coalesce(sum(octet_length(string(item_id))), 0)",
     )

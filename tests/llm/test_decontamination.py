@@ -37,7 +37,7 @@ def test_the_bit_parallel_distance_agrees_with_the_table(pattern, text):
 @pytest.mark.parametrize("block_words", [120, 10_000])
 def test_every_occurrence_within_the_budget_is_found(spark, block_words):
     draw = random.Random(0)
-    items = [draw.choices("abc", k=draw.randint(5, 18)) for _ in range(25)]
+    items = [draw.choices("abc", k=1 + number % 18) for number in range(29)]
     texts = [draw.choices("abc", k=draw.randint(0, 60)) for _ in range(80)]
     expected = [
         (doc_id, item_id, len(item), *match)
@@ -56,10 +56,12 @@ def test_odd_documents_and_items(spark, either_plan):
     items = [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "it is"), (5, "天地玄黄宇宙洪荒")]
     leaking = [(10, "OÙ EST L’ÉTÉ\nhere it — is not"), (None, question), (11, f"{prose(0, 80_000)} {question}")]
     leaking += [(12, "说天地玄黄宇宙洪荒。")] * 2
-    clean = [(10, "the same id, and it is clean"), (None, None), (13, ""), (14, prose(1)), (14, prose(1))]
+    clean = [(10, "the same id, and is it clean"), (None, None), (13, ""), (14, prose(1)), (14, prose(1))]
     docs, suite = with_clashing_columns(documents(spark, leaking + clean)), benchmark(spark, items)
     assert set(rows(find_leaks(docs, suite))) == {(12, 5, 8, 0, 9)} | {
-        (doc_id, item_id, 8, 0, end) for doc_id, end in ((10, 8), (None, 8), (11, 80_008)) for item_id in (1, None)
+        (doc_id, item_id, words, 0, end - after)
+        for doc_id, end in ((10, 8), (None, 8), (11, 80_008))
+        for item_id, words, after in ((1, 8, 0), (None, 8, 0), (4, 2, 1))
     }
     assert rows(drop_leaks(docs, suite)) == rows(with_clashing_columns(documents(spark, clean)))
 
