@@ -40,12 +40,14 @@ class Packing:
     """Sequences hold ``capacity`` tokens, and each document ends with the token ``end_id``.
 
     Pieces of up to ``small_share`` of the capacity are small. The others are rounded in ``groups`` groups.
+    With ``escape_special``, a text that spells out a special token cannot pass for that token.
     """
 
     capacity: int = 1024
     end_id: int = 2
     groups: int = 128
     small_share: float = 0.25
+    escape_special: bool = False
 
 
 def token_pieces(docs: DataFrame, packing: Packing = Packing(), tokenizer_path: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def token_pieces(docs: DataFrame, packing: Packing = Packing(), tokenizer_path:
     definition = spark.sparkContext.broadcast(read_text(spark, tokenizer_path or default_tokenizer_path()))
 
     def prepare() -> Callable[[pa.Array], list[pa.Array]]:
-        encode = encoder(definition.value)
+        encode = encoder(definition.value, packing.escape_special)
         return lambda texts: [_cut(encode(texts), packing)]
 
     return (

@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +33,37 @@ def default_tokenizer_path() -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json"
 
 
-def encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def encoder(definition: str, escape_special: bool = False) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids, for the content of a tokenizer file.
 
-    No special token is added, and the name of one inside a text is ordinary text. Plain byte-level
-    BPE gets the same ids several times faster, by merging each distinct word once with tiktoken.
+    No special token is added. The name of one inside a text is that token, or with ``escape_special``
+    ordinary text. Plain byte-level BPE gets the same ids several times faster, by merging each distinct
+    word once with tiktoken.
     """
-    ranks = _byte_ranks(json.loads(definition))
-    if not ranks:
-        return partial(_encode_texts, Tokenizer.from_str(definition))
+
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        loaded.encode_special_tokens = escape_special
+        return loaded
+
+    parsed = json.loads(definition)
+    if not (ranks := _byte_ranks(parsed)):
+        return partial(_encode_texts, tokenizer())
+    names = "" if escape_special else "|".join(re.escape(token["content"]) for token in parsed["added_tokens"])
     special = {_SEPARATOR: _SEPARATOR_ID}
     merger = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(texts: pa.Array) -> pa.ListArray:
+        if names and pc.any(has_name := pc.match_substring_regex(texts, names)).as_py():
+            parts = [encode(texts.filter(pc.invert(has_name))), _encode_texts(tokenizer(), texts.filter(has_name))]
+            return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(has_name)))
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         if not 0 < (pc.max(pc.binary_length(coded.dictionary)).as_py() or 0) <= _LONGEST_WORD:
-            return _encode_texts(Tokenizer.from_str(definition), texts)
+            return _encode_texts(tokenizer(), texts)
         ids = merger.encode_to_numpy(_SEPARATOR.join([*coded.dictionary.to_pylist(), ""]), allowed_special="all")
         is_end = ids == _SEPARATOR_ID
         by_word = as_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).take(coded.indices)
@@ -58,9 +73,6 @@ def encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts.to_pylist()]
     return pa.array(ids, pa.list_(pa.uint32()))
 

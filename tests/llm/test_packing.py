@@ -27,7 +27,6 @@ def definition(name):
 
 def plain_ids(name):
     tokenizer = Tokenizer.from_str(definition(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -66,6 +65,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_tokenizer(encode, ids_of, te
     assert encode(pa.array(["skipped", "x", *texts]).slice(1)).to_pylist() == [*map(ids_of, ["x", *texts])]
 
 
+def test_the_name_of_a_special_token_is_that_token_unless_it_is_escaped(encode):
+    text = pa.array(["a <|endoftext|> b"])
+    assert encode(text).to_pylist() == [[64, 220, 50256, 275]]
+    (escaped,) = encoder(definition("byte_bpe_50k.json"), escape_special=True)(text).to_pylist()
+    assert len(escaped) == 9 and 50256 not in escaped
+
+
 def test_endless_white_space_and_other_kinds_of_tokenizer(encode, ids_of):
     assert encode(pa.array(["\n" * 200_000])).to_pylist() == [ids_of("\n" * 200_000)]
     other = "word_bpe_49k.json"
