@@ -13,7 +13,7 @@ from urllib.parse import quote_from_bytes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.archive_files import Record, next_line, read_records, with_block
+from linkscope.llm.archive_files import Record, Rereadable, next_line, read_records, with_block
 from linkscope.operators.rows import with_columns_once
 
 FILE_SCHEME = "filedesc://"
@@ -33,7 +33,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     The header gives ``url``, ``ip``, the ISO 8601 ``date`` and ``content_type``, and in version 2
     ``status``, ``checksum`` and ``location``; a dash is null. The block is parted into ``http_head``
     and ``payload``. What cannot be read gives a row that names the ``damage``, and reading goes on
-    at the next header line.
+    at the next header line. A newline must follow each block. Where none does, the declared length is wrong,
+    and headers are searched from the start of that block, so it swallows no other record.
     """
     fields = F.coalesce(*(F.when(F.col("version") == version, _fields(names)) for version, names in FIELDS.items()))
     records = with_columns_once(read_records(spark, path, _frame), fields=fields)
@@ -68,7 +69,7 @@ def _frame(stream: BinaryIO) -> Iterator[Record]:
         version: re.compile(rb".+ \S+ \d{12,17}(?: \S*){%d} (\d{1,18})" % (len(names) - 3))
         for version, names in FIELDS.items()
     }
-    versions, in_damage = list(FIELDS), False
+    stream, versions, in_damage = Rereadable(stream), list(FIELDS), False
     while True:
         offset, line = next_line(stream)
         if not line:
@@ -76,12 +77,17 @@ def _frame(stream: BinaryIO) -> Iterator[Record]:
         opens_file = line.startswith(FILE_SCHEME.encode())
         fitting = ((each, shapes[each].fullmatch(line)) for each in (FIELDS if opens_file else versions))
         version, match = next((fit for fit in fitting if fit[1]), (None, None))
-        if match:
-            record = with_block(Record(offset, version, quote_from_bytes(line, _PRINTABLE)), stream, int(match[1]))
-            if opens_file:
-                declared = record.payload[:1].decode("latin-1")
-                versions = [declared] if declared in FIELDS else list(FIELDS)
-            yield record
-        elif not in_damage:
-            yield Record(offset, damage="unreadable header")
-        in_damage = not match
+        if not match:
+            if not in_damage:
+                yield Record(offset, damage="unreadable header")
+            in_damage = True
+            continue
+        record = with_block(Record(offset, version, quote_from_bytes(line, _PRINTABLE)), stream, int(match[1]))
+        following = stream.read(1)
+        if in_damage := bool(record.damage) or following not in (b"\n", b"\r", b""):
+            stream.put_back(record.http_head + record.payload + following)
+            record = record._replace(http_head=b"", payload=b"", damage=record.damage or "wrong length")
+        elif opens_file and not record.http_head:
+            declared = record.payload[:1].decode("latin-1")
+            versions = [declared] if declared in FIELDS else list(FIELDS)
+        yield record

@@ -37,6 +37,31 @@ class Record(NamedTuple):
     damage: str | None = None
 
 
+class Rereadable:
+    """A stream that takes bytes back. Seeking backwards would inflate a compressed file again from its start."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._again, self._held = stream, io.BytesIO(), 0
+
+    def put_back(self, data: bytes) -> None:
+        """Have the last bytes that were read come once more."""
+        data += self._again.read()
+        self._again, self._held = io.BytesIO(data), len(data)
+
+    def read(self, size: int) -> bytes:
+        """Up to ``size`` bytes, and none only at the end."""
+        return self._again.read(size) or self._stream.read(size)
+
+    def readline(self, size: int) -> bytes:
+        """The next line, or its first ``size`` bytes."""
+        line = self._again.readline(size)
+        return line if line.endswith(b"\n") else line + self._stream.readline(size - len(line))
+
+    def tell(self) -> int:
+        """The offset of the next byte."""
+        return self._stream.tell() - self._held + self._again.tell()
+
+
 def next_line(stream: BinaryIO) -> tuple[int, bytes]:
     """The offset and content of the next line that is not blank. At the end, the content is empty."""
     while True:

@@ -102,6 +102,25 @@ def with_originals(records: DataFrame) -> DataFrame:
     return holders.selectExpr("row.*", "row AS original").union(resolved)
 
 
+def list_payloads(records: DataFrame, name: Column) -> DataFrame:
+    """For each capture among the ``records`` of :func:`read_warc`: the size and the hex SHA-1 of its whole payload.
+
+    ``name`` says what to call a capture. A revisit has its original's payload, and ``refers_to`` it by that name.
+    """
+    captures = records.where("NOT record_type <=> 'warcinfo'").select(
+        name.alias("name"),
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    original = "if(record_type = 'revisit', original.name, NULL) AS refers_to"
+    return with_originals(captures).selectExpr(
+        "name", "original.payload_bytes", "original.payload_digest", "record_type", original
+    )
+
+
 def _record_id(*names: str) -> Column:
     """A name-based UUID, so that converting the same files again gives the same identifiers."""
     return F.regexp_replace(
@@ -123,7 +142,8 @@ def _digest(data: Column) -> Column:
 
 def _serialized(records: DataFrame) -> DataFrame:
     """The bytes of the WARC ``record`` for each ARC record, given the ``original`` of its payload."""
-    describes_file, is_http = F.col("url").startswith(FILE_SCHEME), F.length("http_head") > 0
+    is_http = F.length("http_head") > 0
+    describes_file = F.col("url").startswith(FILE_SCHEME) & ~is_http
     revisits = F.col("original.record_id") != F.col("record_id")
     block = F.when(revisits, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
     header = _header(

@@ -3,12 +3,16 @@
 import base64
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 
+from pyspark.sql import functions as F
+
 from linkscope.llm.arc import read_arc
 from linkscope.llm.archive_files import LONGEST_HEADER
-from linkscope.llm.warc import REVISIT_PROFILE, convert_archives, read_warc, with_originals
+from linkscope.llm.warc import REVISIT_PROFILE, convert_archives, list_payloads, read_warc, with_originals
+from tests.llm.support import with_clashing_columns
 from tests.support import rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: \xff\r\n\r\n"
@@ -107,6 +111,37 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert sum(fields["WARC-Type"] == "response" for fields, _ in records) == 3
 
 
+def test_a_wrong_length_is_reported_and_its_neighbors_survive(spark, tmp_path):
+    def misstated(error):
+        return arc_record(1, "http://a.example/wrong", b"one two").replace(b" 7\n", b" %d\n" % (7 + error))
+
+    good = [arc_record(1, f"http://a.example/{number}", HEAD) for number in range(5)]
+    page = arc_record(1, "filedesc://is-a-page", HEAD + b"2 0")
+    listed = arc_file(1, page, misstated(6), good[0], misstated(-3), good[1], misstated(200), *good[2:])
+    damage, records = converted(spark, tmp_path, {"a.arc.gz": map(gzip.compress, listed)})
+    offsets = [len(b"".join(listed[:place])) for place in (2, 4, 6)]
+    assert rows(damage.drop("file")) == [(offset, "wrong length") for offset in offsets]
+    responses = sorted(fields["WARC-Target-URI"] for fields, _ in records if fields["WARC-Type"] == "response")
+    assert responses == ["filedesc://is-a-page", *(f"http://a.example/{number}" for number in range(5))]
+
+
+def test_random_payloads_come_back_whole_and_the_last_of_equal_ones_keeps_them(spark, tmp_path):
+    draw = random.Random(0)
+    payloads = draw.choices([draw.randbytes(size) for size in (0, 1, 999, 1000, 1001, 5000)], k=40)
+    listed = arc_file(2, *((f"http://a.example/{number:02}", HEAD + data) for number, data in enumerate(payloads)))
+    (tmp_path / "a.arc").write_bytes(b"".join(listed))
+    number = F.expr("try_cast(right(url, 2) AS INT)")
+    convert_archives(spark, f"{tmp_path}/a.arc", f"{tmp_path}/warc", precedence=number)
+    keeper = {data: place for place, data in enumerate(payloads) if len(data) >= 1000}
+    records = with_clashing_columns(read_warc(spark, f"{tmp_path}/warc"))
+    assert rows(list_payloads(records, number)) == [
+        (place, len(data), hashlib.sha1(data).hexdigest())
+        + (("response", None) if keeper.get(data, place) == place else ("revisit", keeper[data]))
+        for place, data in enumerate(payloads)
+    ]
+    assert with_originals(records).where("row = original.row").count() == 41
+
+
 def warc_record(kind, name, block=b"", more=""):
     fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n{more}Content-Length: {len(block)}"
     return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
