@@ -3,15 +3,19 @@
 Jobs that clean a corpus write ``documents`` in the columns that they read, so they can be chained.
 """
 
+import json
+
 from pyspark.sql import SparkSession
 
 from linkscope.llm import chat, decontamination, jaccard, language_model, line_dedup, packing, quality, sharding, warc
 from linkscope.llm.lsh_forest import keep_class_leaders
 from linkscope.llm.minhash import Forest
+from linkscope.llm.phrases import PHRASES, Phrases
 from linkscope.llm.point_join import Similarity
 from linkscope.llm.prefix_trie import prefix_trie
 from linkscope.llm.repair import repair_conversations
 from linkscope.llm.secret_scan import MARKER, find_secrets, redact_secrets
+from linkscope.storage.files import read_text
 from linkscope.storage.scratch import save
 
 
@@ -21,12 +25,16 @@ def filter_quality(
     output: str,
     min_words: int = quality.QualityRules.min_words,
     max_removed_percent: int = quality.QualityRules.max_removed_percent,
+    phrases: str | None = None,
 ) -> None:
     """Remove menus, notices and noise line by line, and reject documents that lose too much.
 
-    Writes the kept ``documents``.
+    ``phrases`` is a JSON file with lists of ``labels`` and ``notices`` for each language that it adds or
+    replaces. Writes the kept ``documents``.
     """
-    rules = quality.QualityRules(min_words=min_words, max_removed_percent=max_removed_percent)
+    given = json.loads(read_text(spark, phrases)) if phrases else {}
+    tables = PHRASES | {language: Phrases(**lists) for language, lists in given.items()}
+    rules = quality.QualityRules(min_words=min_words, max_removed_percent=max_removed_percent, phrases=tables)
     quality.clean_documents(spark.read.parquet(documents), rules).write.parquet(f"{output}/documents")
 
 
@@ -108,7 +116,7 @@ def train_model(
 ) -> None:
     """Learn a language model from a trusted corpus, to rate other texts by.
 
-    Writes the ``model``. With ``hash_bits`` of 0, its table of weights is sized from the corpus.
+    Writes the ``model``. Its table of weights grows with the corpus, in shards of ``2 ** hash_bits`` rows.
     """
     training = language_model.Training(hash_bits=hash_bits, steps=steps)
     model = language_model.train_language_model(spark.read.parquet(documents), training)

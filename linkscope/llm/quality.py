@@ -5,15 +5,18 @@ that way is rejected. So is one that is too short or mostly repeats itself.
 
 Every input row is judged by itself, so repeated rows and null ids pass through and no rows give no
 rows. A null text is empty and is rejected as too short. Texts of any length are read whole, in
-n log n time. Other columns play no part, whatever their names.
+n log n time. A document that ties with a limit is kept. Other columns play no part, whatever their names.
 """
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.documents import WORD, keyed, let, with_new_text
+from linkscope.llm.phrases import PHRASES, SHARE_TARGETS, Phrases
 from linkscope.operators.rows import with_columns_once
 
 RULE_NAMES = ("navigation", "boilerplate", "punctuation")
@@ -21,32 +24,27 @@ RULE_NAMES = ("navigation", "boilerplate", "punctuation")
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 8
 
-# Marks that end a sentence in Latin, Chinese and Japanese, Arabic and Devanagari script.
-_SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
+# Marks that end a sentence in Latin, Chinese and Japanese, Arabic and Devanagari script. A colon must come last.
+_SENTENCE_END = r"""[.!?…;]["'”’»)\]]*(?:\s|$)|[。！？؟।]|:\s*+$"""
 _NOISE = r"([#*$%&!?])\1+"
 _MENU_SEPARATOR = r"\s[|>›·•](?=\s|$)"
+_FILLER = r"[\s\p{P}\p{S}]"
+_LINK = r"(?:https?://|www\.)\S++"
+_COPYRIGHT = r"^\s*+©|(?:©|\(c\)|copyright)\s*+(?:19|20)\d\d\b"
 
-# Whole lines that label a control of a web page.
-_MENU_LABELS = (
-    "home", "menu", "search", "next", "previous", "back to top", "skip to content", "skip to main content",
-    "log in", "login", "sign in", "sign up", "read more", "share", "share this", "print",
-)
-
-# Phrases of legal footers, consent banners and placeholders.
-_NOTICES = (
-    "all rights reserved", "privacy policy", "cookie policy", "terms of use", "terms of service",
-    "uses cookies", "use cookies", "enable javascript", "subscribe to our newsletter", "lorem ipsum",
-)
+# A list of links or of share buttons may follow a caption of so many characters.
+_CAPTION = ".{0,20}?"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the rules.
+    """The thresholds of the rules, and their ``phrases`` by language.
 
-    A line fails ``navigation`` if it is a menu label, or has a separator per ``chars_per_mark``
-    characters. It fails ``boilerplate`` if it has a stock phrase and at most ``notice_chars``
-    characters; a longer line is prose about the subject. It fails ``punctuation`` if no sentence
-    ends in it, or it has a run like ``!!`` or ``###`` per ``chars_per_mark`` characters.
+    A line fails ``navigation`` if it is a menu label or a list of links or share buttons, or has a
+    separator per ``chars_per_mark`` characters. It fails ``boilerplate`` if it has a copyright mark or a
+    stock phrase, and at most ``notice_chars`` characters; a longer line is prose about the subject. It fails
+    ``punctuation`` if no sentence ends in it, or it has a run like ``!!`` or ``###`` per ``chars_per_mark``
+    characters. The phrases of all languages apply to every text, since a page's frame is often in another.
     """
 
     chars_per_mark: int = 30
@@ -54,6 +52,7 @@ class QualityRules:
     max_removed_percent: int = 30
     min_words: int = 20
     max_repeat_percent: int = 30
+    phrases: Mapping[str, Phrases] = field(default_factory=PHRASES.copy)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -105,8 +104,14 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     def is_dense(mark: str) -> Column:
         return F.regexp_count(line, F.lit(mark)).cast("long") * rules.chars_per_mark >= F.length(line)
 
-    is_label = line.rlike(rf"(?i)^[\s\p{{P}}\p{{S}}]*+(?:{'|'.join(_MENU_LABELS)})[\s\p{{P}}\p{{S}}]*+$")
-    is_notice = (F.length(line) <= rules.notice_chars) & line.rlike(f"(?i){'|'.join(_NOTICES)}")
+    def is_only(pattern: str) -> Column:
+        return line.rlike(f"(?iu)\\A{_FILLER}*+(?:{pattern}){_FILLER}*+$")
+
+    labels = _any_of(label for table in rules.phrases.values() for label in table.labels)
+    notices = _any_of(notice for table in rules.phrases.values() for notice in table.notices)
+    listed = f"{_CAPTION}(?:(?:{_LINK}|{_any_of(SHARE_TARGETS)}){_FILLER}*+){{2,}}+"
+    is_label = is_only(f"{labels}|{listed}")
+    is_notice = (F.length(line) <= rules.notice_chars) & line.rlike(f"(?iu){_COPYRIGHT}|(?<!\\pL){notices}")
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_label | is_dense(_MENU_SEPARATOR), "navigation")
@@ -115,6 +120,11 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for the phrases, of which there may be none."""
+    return f"(?:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
+
+
 def _line_measures(lines: Column) -> Column:
     def failing(rule: str) -> Column:
         return F.size(F.filter(lines, lambda each: each.rule == rule)).cast("long").alias(f"n_{rule}_lines")

@@ -2,7 +2,8 @@ import random
 import re
 from collections import Counter
 
-from linkscope.llm.quality import assess_quality, clean_documents
+from linkscope.llm.phrases import Phrases
+from linkscope.llm.quality import QualityRules, assess_quality, clean_documents
 from linkscope.llm.tables import load_table
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
@@ -38,6 +39,30 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
     assert rows(clean_documents(docs)) == rows(documents(spark, [(1, "\n".join(passing))]))
 
 
+def test_verdicts_on_mixtures_of_prose_and_page_furniture_in_four_languages(spark):
+    # Made-up page furniture and prose.
+    furniture = ["Alle Rechte vorbehalten.", "Este sitio utiliza cookies.", "TOUS DROITS RÉSERVÉS.", "« Zurück!"]
+    furniture += ["Copyright © 2024 Acme Inc.", "© Acme.", "Share: Facebook Twitter Email", "Teilen: Reddit, E-Mail."]
+    furniture += ["See https://a.example/x, www.b.example.", "Tags: red green"]
+    content = ["Copyright law changed in 1976.", "They left Facebook and Twitter.", "Read https://a.example/ now.", ""]
+    content += ["It goes as follows:", *(prose(seed, 15) for seed in range(9))]
+    draw = random.Random(0)
+    pages = [draw.sample(furniture + content, draw.randint(1, 9)) for _ in range(150)]
+    expected = []
+    for doc_id, lines in enumerate(pages):
+        text, lost = "\n".join(lines), sum(len(line) for line in lines if line in furniture)
+        if not true_measures(doc_id, text)[-1] and 100 * lost <= 30 * len(text):
+            expected.append((doc_id, "\n".join(line for line in lines if line in content)))
+    cleaned = clean_documents(documents(spark, list(enumerate(map("\n".join, pages)))))
+    assert 30 < len(expected) < 120 and rows(cleaned.select("doc_id", "text")) == expected
+
+
+def test_callers_choose_the_phrases(spark):
+    docs = documents(spark, [(1, f"{prose(1)}\nAll rights reserved.\nAlle rechten voorbehouden (B.V.).")])
+    rules = QualityRules(phrases={"nl": Phrases(notices=("voorbehouden (b.v.)",))})
+    assert rows(clean_documents(docs, rules).select("text")) == [(f"{prose(1)}\nAll rights reserved.",)]
+
+
 def test_a_document_that_loses_too_much_is_rejected_and_a_tie_is_kept(spark):
     body = prose(1, 200)[:698] + "."
     docs = documents(spark, [(lost, f"{body}\n{'x' * lost}") for lost in (300, 301)] + [(0, None), (1, "Too short.")])
