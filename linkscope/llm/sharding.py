@@ -5,9 +5,10 @@ the shards take turns claiming their best free slot (Eisenbud et al., 2016). The
 slot of each other, and adding or removing a shard moves few other slots. The table's size is a
 parameter, not a property of the data, so it is broadcast and rows are placed without a shuffle.
 
-Placement depends on the key alone. Repeated rows land together, null is a key like any other, and
-no rows give no rows. Texts of any length pass through. Input columns named ``slot`` or ``shard``
-are replaced, so sharded rows can be sharded anew; all others are kept.
+Placement depends on the key alone, and of shards that tie for a slot the first by name gets it.
+Repeated rows land together, null is a key like any other, and no rows give no rows.
+Texts of any length pass through. Input columns named ``slot`` or ``shard`` are replaced, so sharded
+rows can be sharded anew; all others are kept.
 """
 
 import hashlib

@@ -1,3 +1,5 @@
+import random
+
 from linkscope.llm.line_dedup import SiteSpread, remove_boilerplate, strip_boilerplate
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import in_order, rows
@@ -13,6 +15,18 @@ def test_sites_count_and_occurrences_do_not(spark, either_plan):
     assert rows(strip_boilerplate(docs, SiteSpread(min_sites=3))) == in_order(expected)
 
 
+def test_random_pages_lose_the_lines_that_an_exact_count_of_sites_finds(spark):
+    draw = random.Random(0)
+    pages = [([f"line {int(draw.expovariate(0.02))}" for _ in range(6)], str(draw.randrange(30))) for _ in range(300)]
+
+    def is_rare(line):
+        return len({site for lines, site in pages if line in lines}) < 10
+
+    docs = documents(spark, [(doc_id, "\n".join(lines), site) for doc_id, (lines, site) in enumerate(pages)])
+    expected = ["\n".join(filter(is_rare, lines)) for lines, _ in pages]
+    assert rows(strip_boilerplate(docs).select("doc_id", "text")) == list(enumerate(expected))
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [20, *range(290, 311), 900]
     texts = ["\n".join(f"on {n}" for n in spreads if (site + 7 * n) % 900 < n) for site in range(900)]

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -15,6 +16,16 @@ def test_shards_own_equally_many_slots_in_whatever_order_they_are_listed(spark):
     assert table == rows(lookup_table(spark, numbered_shards(7)[::-1], 1009))
 
 
+def test_the_table_is_what_taking_turns_through_whole_permutations_gives(spark):
+    names, wishes, owners = numbered_shards(5), {}, {}
+    for name in names:
+        first, step = (int.from_bytes(hashlib.sha256(name.encode()).digest()[start : start + 8]) for start in (0, 8))
+        wishes[name] = [(first + nth * (step % 100 + 1)) % 101 for nth in range(101)]
+    for name in (names * 21)[:101]:
+        owners[next(slot for slot in wishes[name] if slot not in owners)] = name
+    assert rows(lookup_table(spark, names, 101)) == sorted(owners.items())
+
+
 def test_a_new_shard_takes_its_share_and_moves_little_else(spark):
     before, after = (dict(rows(lookup_table(spark, numbered_shards(shards)))) for shards in (20, 21))
     moved_between_others = sum(after[slot] not in (before[slot], "shard-00020") for slot in before)
