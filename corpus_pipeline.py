@@ -29,6 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Remove failing lines, and drop documents that are short or repetitive or that lose too much.
 
     Null and empty texts are too short. Each row is judged alone, so repeated rows and null ids pass.
+    A document that ties with a limit is kept.
     """
     return clean_documents(docs)
 
@@ -55,7 +56,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the table ``benchmark``.
 
-    Only the text decides, even where ids are null or repeated. Null and empty texts stay.
+    Only the text decides, even where ids are null or repeated. Null and empty texts stay. A match
+    that ties with the budget of edits counts.
     """
     return drop_leaks(docs, load_table(spark, sf_dir, "benchmark"))
 
