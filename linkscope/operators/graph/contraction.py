@@ -51,6 +51,24 @@ def contract(edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX
     return labels
 
 
+def neighborhoods(edges: DataFrame, most_ends: int) -> DataFrame:
+    """Each ``node`` with a ``group`` of nearby nodes, which has at most so many edge ends unless it is one node.
+
+    A group is what one leader stands for, at the highest level where that is small enough.
+    """
+    levels = [level.leaders for level in _shrink(complete_edges(edges), (), MAX_ITERATIONS)]
+    nodes = levels[0].frame.selectExpr("node", "node AS top", "degree", "xxhash64(0, node) AS group")
+    for number, leaders in enumerate(levels, 1):
+        upward = leaders.frame.selectExpr("node AS top", "leader")
+        raised = lookup(nodes, upward, ["top"], "left", table_rows=leaders.rows)
+        raised = save(raised.selectExpr("node", "coalesce(leader, top) AS top", "degree", "group"))
+        sizes = raised.groupBy("top").agg(F.expr("sum(degree) AS ends"), F.expr("count(*) AS count"))
+        nodes = lookup(raised, sizes, ["top"], table_rows=leaders.rows, key_counts=sizes).selectExpr(
+            "node", "top", "degree", f"if(ends <= {most_ends}, xxhash64({number}, top), group) AS group"
+        )
+    return nodes.select("node", "group")
+
+
 def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> DataFrame:
     """Replace both ends of every edge by their leaders.
 

@@ -1,20 +1,37 @@
 """A shortest-path tree in every component, which shows why each node belongs to it."""
 
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.contraction import contract
+from linkscope.limits import TASK_ROWS
+from linkscope.operators.batches import map_groups
+from linkscope.operators.graph.contraction import contract, neighborhoods
 from linkscope.operators.graph.neighbors import neighbor_rows, undirected
 from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import Stored, save, store
 
+# After every so many steps, the nodes whose distance is final are set aside, along with the ways into them.
+_STEPS_PER_SWEEP = 8
+
+# A search that is still going after so many steps is deep enough to pay for grouping the nodes that are left.
+_PLAIN_STEPS = 3 * _STEPS_PER_SWEEP
+
 
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, its fewest ``hops`` from that id, and its ``parent``.
 
     The parent is its smallest neighbor that is a hop nearer, and null for the root. The search
     spreads from all roots at once. It crosses a chain of nodes with two neighbors each in one step,
-    so its steps follow the number of branchings on a path and not the path's length.
+    and in a deep graph it goes on to cross whole neighborhoods of bounded size. So its steps do not
+    follow the length of a path.
     """
     simple = save(undirected(edges).distinct())
     labels = store(contract(simple))
@@ -72,16 +89,67 @@ def _past_chains(arcs: DataFrame, labels: Stored) -> DataFrame:
 
 def _spread(roots: DataFrame, ways: DataFrame) -> Stored:
     """Each ``node`` with its ``hops``. Only the nodes that just got nearer pass their distance on."""
-    state = store(roots.selectExpr("node", "0L AS hops", "true AS nearer"), nearer="count_if(nearer)")
-    while state.totals["nearer"]:
-        frontier = state.frame.where("nearer").selectExpr("node AS source", "hops")
-        offers = lookup(ways, frontier, ["source"], table_rows=state.totals["nearer"])
+    totals = {"nearer": "count_if(nearer)", "nearest": "min(if(nearer, hops, NULL))"}
+    state = store(roots.selectExpr("node", "0L AS hops", "true AS nearer"), **totals)
+    live, settled, groups = state.frame, [], None
+    for step in count(1):
+        if not (reach := state.totals["nearer"]):
+            rows = state.rows + sum(table.rows for table in settled)
+            return Stored(reduce(DataFrame.union, (table.frame for table in settled), live), rows, {})
+        if step % _STEPS_PER_SWEEP == 0:
+            is_final = f"NOT nearer AND hops <= {state.totals['nearest']}"
+            settled.append(final := store(live.where(is_final)))
+            ways = save(lookup(ways, final.frame.select("node"), ["node"], "left_anti", table_rows=final.rows))
+            live = live.where(f"NOT ({is_final})")
+        frontier = live.where("nearer").selectExpr("node AS source", "hops")
+        offers = lookup(ways, frontier, ["source"], table_rows=reach).selectExpr("node", "hops + length")
+        if step >= _PLAIN_STEPS:
+            groups = groups or _Groups.of(ways)
+            offers = offers.union(groups.offers(frontier, reach))
         best = (
-            state.frame.selectExpr("node", "hops", "hops AS before")
-            .union(offers.selectExpr("node", "hops + length", "NULL"))
+            live.selectExpr("node", "hops", "hops AS before")
+            .union(offers.selectExpr("*", "NULL"))
             .groupBy("node")
             .agg(F.expr("min(hops) AS hops"), F.expr("NOT min(hops) <=> min(before) AS nearer"))
         )
-        previous, state = state, store(best, nearer="count_if(nearer)")
+        previous, state = state, store(best, **totals)
         previous.discard()
-    return state
+        live = state.frame
+
+
+class _Groups(NamedTuple):
+    """The ``members`` of some neighborhoods as ``source`` and ``group``, and the ``inner`` ways of each."""
+
+    members: Stored
+    inner: DataFrame
+
+    @classmethod
+    def of(cls, ways: DataFrame) -> "_Groups":
+        edges = ways.selectExpr("node AS src", "source AS dst")
+        members = store(neighborhoods(edges, TASK_ROWS.of(ways.sparkSession)).toDF("source", "group"))
+        placed = lookup(ways, members.frame, ["source"], table_rows=members.rows)
+        ends = members.frame.toDF("node", "group")
+        return cls(members, save(lookup(placed, ends, ["node", "group"], table_rows=members.rows)))
+
+    def offers(self, frontier: DataFrame, rows: int) -> DataFrame:
+        """Each ``node`` that the ``frontier`` reaches without leaving a group, and in how many ``hops``."""
+        starts = lookup(self.members.frame, frontier, ["source"], table_rows=rows)
+        entered = lookup(self.inner, starts.select("group").distinct(), ["group"], table_rows=rows)
+        known = entered.unionByName(starts, allowMissingColumns=True)
+        return map_groups(known, ["group"], _nearest_first, "node BIGINT, hops BIGINT")
+
+
+def _nearest_first(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's search along the ways in a batch, from its rows that have ``hops``."""
+    onward, waiting, reached = defaultdict(list), [], {}
+    for source, node, length, hops in zip(*batch.select(["source", "node", "length", "hops"]).to_pydict().values()):
+        if hops is None:
+            onward[source].append((length, node))
+        else:
+            heapq.heappush(waiting, (hops, source))
+    while waiting:
+        hops, source = heapq.heappop(waiting)
+        reached.setdefault(source, hops)
+        for length, node in onward.pop(source, ()):
+            heapq.heappush(waiting, (hops + length, node))
+    yield pa.record_batch({"node": list(reached), "hops": list(reached.values())})

@@ -1,9 +1,11 @@
 """Shortest paths in graphs whose links always lead to a smaller id, such as lineage."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ _NARROW = 8
 # Nodes that nothing waits for any more are set aside after every so many steps.
 _STEPS_PER_SWEEP = 8
 
+# A task follows the links within a range of 2 to this power ids, among the nodes with at most so many rows.
+_RANGE_BITS = 12
+_MOST_HELD = 64
+
 
 def shortest_distances(links: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataFrame:
     """The least total ``distance`` from each ``node`` to each ``target`` of an exit that it reaches.
@@ -27,7 +33,8 @@ def shortest_distances(links: DataFrame, exits: DataFrame, by: Sequence[str]) ->
     at most one open link is replaced by what that node holds. This halves chains, and settles any
     graph by at least a level. Links between narrow nodes are replaced too, within ranges of ids that
     double at each step, which halves ladders. Links never multiply further, so the rows stay linear
-    in the links and the result.
+    in the links and the result. A graph that is both wide and deep is still open after some steps. Tasks
+    then follow all links within ranges of ids, so that it takes a step per range instead of one per level.
     """
     state = _merged(links.selectExpr("*", "false AS arrived").unionByName(exits.selectExpr("*", "true AS arrived")), by)
     paths, finished = state.frame, []
@@ -41,10 +48,14 @@ def shortest_distances(links: DataFrame, exits: DataFrame, by: Sequence[str]) ->
             awaited = paths.where("NOT arrived").selectExpr(*by, "explode(array(node, target)) AS node").distinct()
             finished.append(save(paths.join(awaited, [*by, "node"], "left_anti")))
             paths = paths.join(awaited, [*by, "node"], "left_semi")
+        if step % _STEPS_PER_SWEEP == 0 and state.totals["wide"]:
+            previous, state = state, _merged(_followed_within_ranges(paths, by), by)
+            previous.discard()
+            paths = state.frame
 
 
 def _merged(paths: DataFrame, by: Sequence[str]) -> Stored:
-    """The shortest of equal paths, each with its node's number of ``open`` links and the first of these."""
+    """The shortest of equal paths, each with the rows ``held`` by its node, its ``open`` links and the first one."""
     of_node = f"OVER (PARTITION BY {', '.join([*by, 'node'])})"
     return store(
         paths.repartition(*by, "node")
@@ -52,10 +63,12 @@ def _merged(paths: DataFrame, by: Sequence[str]) -> Stored:
         .agg(F.expr("min(distance) AS distance"))
         .selectExpr(
             "*",
+            f"count(*) {of_node} AS held",
             f"count_if(NOT arrived) {of_node} AS open",
             f"NOT arrived AND target = min(if(arrived, NULL, target)) {of_node} AS is_first",
         ),
         open="count_if(NOT arrived)",
+        wide=f"count_if(held > {_NARROW} AND NOT arrived)",
     )
 
 
@@ -74,3 +87,29 @@ def _followed(paths: DataFrame, most_rows: int, step: int, by: Sequence[str]) ->
         f"distance + if({follows}, next.distance, 0) AS distance",
     )
     return paths.where("arrived").select(*extended.columns).union(extended)
+
+
+def _followed_within_ranges(paths: DataFrame, by: Sequence[str]) -> DataFrame:
+    few, many = (
+        paths.where(condition).select(*by, "node", "target", "arrived", "distance")
+        for condition in (f"held <= {_MOST_HELD}", f"held > {_MOST_HELD}")
+    )
+    in_ranges = few.groupBy(*by, F.shiftright("node", _RANGE_BITS))
+    return in_ranges.applyInArrow(_in_order_of_ids, few.schema.toNullable()).union(many)
+
+
+def _in_order_of_ids(rows: pa.Table) -> pa.Table:
+    """Replace each link to another of these nodes by what that one holds by then, unless that is too much."""
+    names, given, held = rows.column_names[-4:], defaultdict(dict), {}
+    for node, target, arrived, distance in zip(*rows.select(names).to_pydict().values()):
+        given[node][target, arrived] = distance
+    for node in sorted(given):
+        merged = {}
+        for (target, arrived), distance in given[node].items():
+            onward = {(target, arrived): 0} if arrived or target not in held else held[target]
+            for end, further in onward.items():
+                merged[end] = min(distance + further, merged.get(end, distance + further))
+        held[node] = merged if len(merged) <= _MOST_HELD else given[node]
+    found = [(node, *end, distance) for node, ends in held.items() for end, distance in ends.items()]
+    keys = rows.drop_columns(names).take([0] * len(found))
+    return pa.table([*keys.columns, *map(list, zip(*found))], rows.column_names)
