@@ -43,7 +43,7 @@ def test_a_merge_reports_its_changes_and_repeating_it_makes_none(spark, tmp_path
 def test_the_bytes_that_a_merge_reads_follow_the_batch_and_not_the_table(spark, tmp_path, configure, monkeypatch):
     def bytes_read(nodes):
         labels, opened = label_table(spark, f"{tmp_path}/{nodes}"), set()
-        in_giant = f"id >= {2 * nodes // 3}"
+        in_giant = f"node >= {2 * nodes // 3}"
         labels.upsert(spark.range(nodes).selectExpr("id AS node", f"if({in_giant}, 0, id - id % 4) AS component"))
 
         def scan(*arguments, original=labels._scan):
