@@ -4,8 +4,8 @@ Tokens are a text's words with A-Z lowered, compared by 64-bit hashes, and then
 distinct token is counted exactly and gets a rank of its own, in a table that grows with the corpus. A
 rank tells words apart just as the hash does, in half the bytes. The most frequent words are broadcast
 and the others are joined, so no frequent word is ever a join key. The weights (see
-:mod:`linkscope.llm.maxent`) are learned in one pass over all training texts: at each step, tasks
-compute the gradient on a share of them, Spark adds it up, and the new weights are broadcast.
+:mod:`linkscope.llm.maxent`) are a table too, with a row for every training token. They are learned in
+one pass over all training texts, by gradient steps on the executors (:mod:`linkscope.llm.model_shards`).
 
 A null or empty text is just the end token. Repeated rows each count in training and get equal
 scores, null ids pass through, and words that tie in frequency are ranked by hash. Texts of any
@@ -14,30 +14,21 @@ rows give no rows. Other columns play no part, whatever their names.
 """
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.batches import (
-    as_lists,
-    group_sums,
-    map_texts,
-    offsets_of,
-    raw_bytes,
-    slices_by_size,
-    text_slices,
-    word_hashes,
-)
+from linkscope.llm.batches import as_lists, group_sums, map_texts, offsets_of, slices_by_size, text_slices, word_hashes
 from linkscope.llm.documents import text_or_empty
-from linkscope.llm.maxent import FEATURES, WIDTH, Feature, Softmaxes, Tokens, Unigrams, stepped
+from linkscope.llm.maxent import FEATURES, Feature, Unigrams
+from linkscope.llm.model_shards import GAIN_UNIT, Layout, context_gains, learn_weights, unpacked_ranks
 from linkscope.operators.joins import salted_join
 from linkscope.session import temporary_settings
 from linkscope.storage.files import read_text, write_text
@@ -45,33 +36,25 @@ from linkscope.storage.scratch import Stored, save, store
 
 _END = np.uint64(0)
 
-# A gradient is as large as the model, so a task should see enough tokens to make it worth sending.
-_TOKENS_PER_TASK = 2_000_000
 _TOKENS_PER_SLICE = 2**18
+_FEWEST_HASH_BITS = 12
 
-# Gradients are added up in so many blocks, with so many of them meeting at a time.
-_BLOCKS = 32
-_FAN_IN = 64
+# Scoring takes more waves than training, since its shuffles hold the weights and the gains too.
+_TRAINING_WAVES, _SCORING_WAVES = 2, 3
 
-# The range of a table that is sized from the corpus. A training task holds 320 bytes for each row.
-_FEWEST_HASH_BITS, _MOST_HASH_BITS = 12, 19
-
-# Without this, the shuffled gradients of all steps stay on disk until a garbage collection.
+# Without this, every shuffle of the tokens stays on disk until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The summed gradient is fetched a few blocks at a time, since all at once takes several times its size in memory.
-_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "4"}
-
 # Stored weights mean something only under the hashing that they were learned with.
-_FORMAT = 2
+_FORMAT = 3
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model has ``2 ** hash_bits`` rows of weights, and ``head_words`` words are broadcast.
+    """A shard has at most ``2 ** hash_bits`` rows of weights, and ``head_words`` words are broadcast.
 
-    With ``hash_bits`` of 0 there is at least a row per training token, from 2 ** 12 up to 2 ** 19 rows.
-    More bits mean fewer collisions and take more memory. ``head_words`` never changes a score.
+    There are as many shards as it takes to have a row per training token. A task holds 256 bytes for each
+    row of the shard that it trains. ``head_words`` never changes a score.
 
     Training takes ``steps`` gradient steps, each on other texts. A weight's step is ``rate`` times its
     gradient, over its curvature so far plus ``damping``, which keeps rare contexts near zero.
@@ -79,7 +62,7 @@ class Training:
     """
 
     features: tuple[Feature, ...] = FEATURES
-    hash_bits: int = 0
+    hash_bits: int = 19
     head_words: int = 2**18
     steps: int = 8
     rate: float = 2.0
@@ -101,37 +84,19 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model."""
+    """A trained model, whose ``weights`` are a table with a row for each shard."""
 
     vocabulary: Vocabulary
-    features: tuple[Feature, ...]
-    weights: np.ndarray
+    layout: Layout
+    weights: DataFrame
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the counts and the weights from all of ``docs``."""
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
-        vocabulary = _vocabulary(_ranked(_count_words(docs.select(text_or_empty()))), training.head_words)
-        step_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.steps)).cast("int").alias("step")
-        texts = _with_head_ranks(docs.select(step_of, text_or_empty()), vocabulary)
-        encoded = store(
-            _with_tail_ranks(texts.frame, vocabulary),
-            partition_by=["step"],
-            **{f"step_{step}": f"coalesce(sum(if(step = {step}, n_tokens, 0)), 0)" for step in range(training.steps)},
-        )
+        model, texts = _trained(docs, F.lit(True), training)
         texts.discard()
-        weights = np.zeros((2 ** (training.hash_bits or _hash_bits(vocabulary.tokens)), WIDTH), np.float32)
-        model, learned = LanguageModel(vocabulary, training.features, weights), np.full_like(weights, training.damping)
-        for step in range(training.steps):
-            if tasks := _task_count(docs.sparkSession, encoded.totals[f"step_{step}"]):
-                for rows, observed, expected in _gradient(model, encoded.frame.where(f"step = {step}"), tasks):
-                    curvature = (observed + expected) / 2
-                    # All features of a token move at once, so this step's own curvature counts once for each.
-                    change = training.rate * (observed - expected) / (learned[rows] + len(model.features) * curvature)
-                    weights[rows] = stepped(weights[rows], change)
-                    learned[rows] += curvature
-        encoded.discard()
-    return model
+        return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,31 +104,26 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's, and ``base_score`` is that of add-one smoothed unigrams.
     """
-    vocabulary, unigrams, features = model.vocabulary, model.vocabulary.unigrams, model.features
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    texts = _with_head_ranks(docs.select("doc_id", text_or_empty()), vocabulary).frame
-    result = texts.selectExpr("doc_id", "n_tokens", "0L AS n_known", "0D AS base_score", "0D AS score").schema
+    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+        return _scores(_encoded(docs.select("doc_id", text_or_empty()), model.vocabulary), model)
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes = Softmaxes(unigrams, weights.value, features)
-        for part, tokens in _token_slices(batches, unigrams.unknown):
-            log_chances = np.log10(unigrams.masses(tokens.ranks) / unigrams.mass)
-            per_token = tokens.ranks != unigrams.unknown, log_chances, softmaxes.gains(tokens)
-            known, base, gain = (group_sums(values, tokens.counts) for values in per_token)
-            columns = [part["doc_id"], part["n_tokens"], known.astype(np.int64), base, base + gain]
-            yield pa.record_batch(columns, names=result.names)
 
-    return _with_tail_ranks(texts, vocabulary).mapInArrow(measure, result)
+def train_and_score(
+    docs: DataFrame, learn_from: Column, training: Training = Training()
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of the documents that meet a condition, and its scores for all. The texts are encoded only once."""
+    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+        model, texts = _trained(docs, learn_from, training)
+        return model, _scores(texts, model)
 
 
 def write_model(model: LanguageModel, path: str) -> None:
     """Keep a model in the new folder ``path``, to score other corpora with later."""
-    spark = model.vocabulary.counts.sparkSession
     model.vocabulary.counts.write.parquet(f"{path}/counts")
-    rows = pa.table({"row": range(len(model.weights)), "weights": list(model.weights)})
-    spark.createDataFrame(rows).write.parquet(f"{path}/weights")
-    settings = {"format": _FORMAT, "features": model.features, "head_words": len(model.vocabulary.head.value)}
-    write_text(spark, f"{path}/model.json", json.dumps(settings))
+    model.weights.write.parquet(f"{path}/weights")
+    settings = {"format": _FORMAT, "head_words": len(model.vocabulary.head.value)}
+    settings |= {name: getattr(model.layout, name) for name in ("features", "rows", "shards")}
+    write_text(model.weights.sparkSession, f"{path}/model.json", json.dumps(settings))
 
 
 def read_model(spark: SparkSession, path: str) -> LanguageModel:
@@ -171,12 +131,35 @@ def read_model(spark: SparkSession, path: str) -> LanguageModel:
     settings = json.loads(read_text(spark, f"{path}/model.json"))
     if settings.get("format") != _FORMAT:
         raise ValueError(f"{path} holds a model of another format; train it again")
-    weights = spark.read.parquet(f"{path}/weights").toArrow().sort_by("row")["weights"]
-    return LanguageModel(
-        _vocabulary(spark.read.parquet(f"{path}/counts"), settings["head_words"]),
-        tuple(map(tuple, settings["features"])),
-        pc.list_flatten(weights).to_numpy().reshape(-1, WIDTH),
-    )
+    vocabulary = _vocabulary(spark.read.parquet(f"{path}/counts"), settings["head_words"])
+    layout = Layout(vocabulary.unigrams, tuple(map(tuple, settings["features"])), settings["rows"], settings["shards"])
+    return LanguageModel(vocabulary, layout, spark.read.parquet(f"{path}/weights"))
+
+
+def _trained(docs: DataFrame, learn_from: Column, training: Training) -> tuple[LanguageModel, Stored]:
+    """The model, and all documents as :func:`_encoded` for it."""
+    counts = _count_words(docs.where(learn_from).select(text_or_empty()))
+    vocabulary = _vocabulary(_ranked(counts), training.head_words)
+    step = F.when(learn_from, F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.steps)).cast("int"))
+    texts = _encoded(docs.select("doc_id", step.alias("step"), text_or_empty()), vocabulary)
+    rows = 2 ** min(max(vocabulary.tokens.bit_length(), _FEWEST_HASH_BITS), training.hash_bits)
+    layout = Layout(vocabulary.unigrams, training.features, rows, vocabulary.tokens // rows + 1)
+    lessons = texts.frame.where("step IS NOT NULL")
+    waves = layout.waves(_TRAINING_WAVES)
+    learned = [save(learn_weights(lessons, layout, wave, training.rate, training.damping)) for wave in waves]
+    return LanguageModel(vocabulary, layout, reduce(DataFrame.union, learned)), texts
+
+
+def _scores(texts: Stored, model: LanguageModel) -> DataFrame:
+    layout = model.layout
+    lanes = texts.totals["tokens"] // (2 * max(layout.rows, _TOKENS_PER_SLICE) * layout.shards) + 1
+    waves = layout.waves(_SCORING_WAVES)
+    gained = [save(context_gains(texts.frame, model.weights, layout, wave, lanes)) for wave in waves]
+    gains = reduce(DataFrame.union, gained).groupBy("serial").agg(F.expr("sum(gain) AS gain"))
+    score = F.col("base_score") + F.zeroifnull("gain") * GAIN_UNIT
+    measures = save(texts.frame.select("serial", "doc_id", "n_tokens", "n_known", "base_score"))
+    texts.discard()
+    return measures.join(gains.hint("merge"), "serial", "left").withColumn("score", score).drop("serial", "gain")
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -217,14 +200,27 @@ def _vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
     return Vocabulary(counts, int(distinct @ words), Unigrams(distinct, words), context.broadcast(head))
 
 
-def _hash_bits(tokens: int) -> int:
-    return min(max(tokens.bit_length(), _FEWEST_HASH_BITS), _MOST_HASH_BITS)
+def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> Stored:
+    """Replace ``text`` by a ``serial``, the packed ``ranks`` of its tokens, and what unigrams make of them."""
+    with_head, unigrams = _with_head_ranks(rows, vocabulary), vocabulary.unigrams
+    texts = _with_tail_ranks(with_head.frame, vocabulary)
+    kept = texts.drop("ranks", "tail").columns
+    result = texts.selectExpr(*kept, "ranks", "0L AS n_known", "0D AS base_score").schema
+
+    def complete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ranks, counts in _token_slices(batches, unigrams.unknown):
+            known = group_sums(ranks != unigrams.unknown, counts).astype(np.int64)
+            base = group_sums(np.log10(unigrams.masses(ranks) / unigrams.mass), counts)
+            yield pa.record_batch([*part.select(kept).columns, _packed(ranks, counts), known, base], result.names)
+
+    encoded = store(texts.mapInArrow(complete, result), tokens="coalesce(sum(n_tokens), 0)")
+    with_head.discard()
+    return encoded
 
 
-def _task_count(spark: SparkSession, tokens: int) -> int:
-    """How many tasks share a step. They fill whole waves, since the next step waits for the last of them."""
-    tasks, cores = math.ceil(tokens / _TOKENS_PER_TASK), spark.sparkContext.defaultParallelism
-    return tasks - tasks % cores or tasks
+def _packed(ranks: np.ndarray, counts: np.ndarray) -> pa.Array:
+    buffers = (4 * offsets_of(counts)).astype(np.int32), ranks.astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, *map(pa.py_buffer, buffers)])
 
 
 def _with_head_ranks(rows: DataFrame, vocabulary: Vocabulary) -> Stored:
@@ -241,8 +237,7 @@ def _with_head_ranks(rows: DataFrame, vocabulary: Vocabulary) -> Stored:
             words, counts = _token_hashes(texts)
             ranks, offsets = index.get_indexer(words), offsets_of(counts)
             is_rare = ranks < 0
-            buffers = (4 * offsets).astype(np.int32), np.where(is_rare, unknown, ranks).astype("<i4")
-            packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, *map(pa.py_buffer, buffers)])
+            packed = _packed(np.where(is_rare, unknown, ranks), counts)
             return [counts, packed, as_lists(words[is_rare], np.diff(offsets_of(is_rare)[offsets]))]
 
         return encode
@@ -262,49 +257,19 @@ def _with_tail_ranks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy("serial")
         .agg(F.collect_list("found").alias("tail"))
     )
-    return texts.drop("rare").join(tails.hint("merge"), "serial", "left").drop("serial")
+    return texts.drop("rare").join(tails.hint("merge"), "serial", "left")
 
 
-def _token_slices(batches: Iterable[pa.RecordBatch], unknown: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+def _token_slices(
+    batches: Iterable[pa.RecordBatch], unknown: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the rows of :func:`_with_tail_ranks`, each with the ranks of its head and tail words merged."""
     for batch in batches:
         for part in slices_by_size(batch, batch["n_tokens"], _TOKENS_PER_SLICE):
-            ranks = raw_bytes(part["ranks"].cast(pa.binary()).view(pa.string()))[0].view("<i4").copy()
+            ranks = unpacked_ranks(part["ranks"])[0].copy()
             counts, tail = part["n_tokens"].to_numpy(), part["tail"].flatten().to_numpy()
             rare = np.flatnonzero(ranks == unknown)
             firsts = np.searchsorted(rare, offsets_of(counts)[:-1])
             places = np.repeat(firsts, part["tail"].value_lengths().fill_null(0).to_numpy()) + (tail >> 32)
             ranks[rare[places]] = tail & 0xFFFFFFFF
-            yield part, Tokens(ranks, counts)
-
-
-def _gradient(model: LanguageModel, texts: DataFrame, tasks: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of table rows, with their sums of :meth:`Softmaxes.add_gradient` over all ``texts``, added in a tree."""
-    unigrams, features = model.vocabulary.unigrams, model.features
-    weights = texts.sparkSession.sparkContext.broadcast(model.weights)
-
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes = Softmaxes(unigrams, weights.value, features)
-        sums = np.zeros((2, *weights.value.shape))
-        for _, tokens in _token_slices(batches, unigrams.unknown):
-            softmaxes.add_gradient(tokens, *sums)
-        for number, block in enumerate(np.array_split(sums, _BLOCKS, axis=1)):
-            yield pa.record_batch({"block": [number], "sums": [block.astype(np.float32).tobytes()]})
-
-    def add(group: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(sums.as_buffer(), np.float32) for sums in group["sums"]], 0, np.float64)
-        return group[:1].set_column(1, "sums", [[total.astype(np.float32).tobytes()]])
-
-    partial = texts.coalesce(tasks).mapInArrow(compute, "block BIGINT, sums BINARY")
-    partial = partial.withColumn("branch", F.spark_partition_id().cast("long"))
-    while tasks > 1:
-        branched = partial.withColumn("branch", F.expr(f"branch div {_FAN_IN}"))
-        partial = branched.groupBy("block", "branch").applyInArrow(add, branched.schema)
-        tasks = math.ceil(tasks / _FAN_IN)
-    with temporary_settings(texts.sparkSession, _SMALL_FILES):
-        summed = store(partial.select("block", "sums"))
-    weights.destroy()
-    rows = np.array_split(np.arange(len(model.weights)), _BLOCKS)
-    for block, sums in summed.frame.toLocalIterator():
-        yield rows[block], *np.frombuffer(sums, np.float32).reshape(2, -1, WIDTH)
-    summed.discard()
+            yield part, ranks, counts

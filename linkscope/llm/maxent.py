@@ -12,17 +12,25 @@ A class is a range of ranks, whose split follows from the histogram of counts. T
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 
 from linkscope.llm.batches import mixed, offsets_of, places_in_groups
+from linkscope.operators.batches import run_bounds
 
 # A class is split into so many parts.
 WIDTH = 16
 
+# Stored weights are multiples of this, and fit a byte. No softmax overflows in that range.
+WEIGHT_UNIT = 1 / 8
 _LARGEST_WEIGHT = 8.0
-_TOKENS_AT_ONCE = 2048
+
+# So many tokens, or rows of the table, stay in the processor's cache.
+_AT_ONCE = 2048
+
+# The counts of so many ranks are listed, which is faster than searching the histogram.
+_LISTED_RANKS = 2**16
 
 # Even the rarest class spreads its contexts over so many rows, which it shares with its neighbors.
 _FEWEST_ROWS = 2048
@@ -35,14 +43,13 @@ Feature = tuple[int, ...]
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 
-class Tokens(NamedTuple):
-    """The frequency ``ranks`` of the tokens of some texts, and the ``counts`` of tokens per text.
+def windows(ranks: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
+    """For the tokens of texts of some ``counts``: a row of their frequency ``ranks``, and one for each word before.
 
-    Every training word has a rank of its own. The rank after theirs stands for words never seen.
+    Every training word has a rank of its own. The next stands for words never seen, and -1 for no word.
     """
-
-    ranks: np.ndarray
-    counts: np.ndarray
+    places = places_in_groups(counts)
+    return np.stack([np.where(places < distance, -1, np.roll(ranks, distance)) for distance in range(reach + 1)])
 
 
 class Unigrams:
@@ -56,7 +63,9 @@ class Unigrams:
 
     def masses(self, ranks: np.ndarray) -> np.ndarray:
         """The smoothed count of each of the ``ranks``."""
-        return self._masses[np.searchsorted(self._starts, ranks, "right") - 1]
+        masses, rare = self._listed_masses.take(ranks, mode="clip"), np.flatnonzero(ranks >= _LISTED_RANKS)
+        masses[rare] = self._masses[self._groups(ranks[rare])]
+        return masses
 
     def mass_before(self, ranks: np.ndarray) -> np.ndarray:
         """For each of the ``ranks``, the total of the smoothed counts of all earlier ones."""
@@ -67,6 +76,24 @@ class Unigrams:
 
         No part is empty, except those left over when a range has fewer words than parts.
         """
+        # Most ranges hold words of one count, and then only their size matters.
+        sizes, is_even = ends - starts, ends <= self._starts[self._groups(starts) + 1]
+        distinct, kinds = np.unique(np.where(is_even, sizes, 1), return_inverse=True)
+        offsets = np.minimum(np.maximum(distinct, WIDTH)[:, None] * np.arange(WIDTH + 1) // WIDTH, distinct[:, None])
+        bounds = offsets.take(kinds, axis=0) + starts[:, None]
+        shares = (np.diff(offsets) / distinct[:, None]).astype(np.float32).take(kinds, axis=0)
+        uneven = np.flatnonzero(~is_even)
+        bounds[uneven], shares[uneven] = self._split_by_mass(starts[uneven], ends[uneven])
+        return bounds, shares
+
+    @cached_property
+    def _listed_masses(self) -> np.ndarray:
+        return self._masses[self._groups(np.arange(min(_LISTED_RANKS, self.unknown + 1)))]
+
+    def _groups(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._starts, ranks, "right") - 1
+
+    def _split_by_mass(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = np.arange(WIDTH + 1)
         low, high = self.mass_before(starts)[:, None], self.mass_before(ends)[:, None]
         even = np.rint(np.interp(low + (high - low) * (parts / WIDTH), self._totals, self._starts)).astype(np.int64)
@@ -80,45 +107,43 @@ class Softmaxes:
     def __init__(self, unigrams: Unigrams, weights: np.ndarray, features: tuple[Feature, ...]):
         self.unigrams, self.weights, self.features = unigrams, weights, features
 
-    def gains(self, tokens: Tokens) -> np.ndarray:
-        """For each token, log10 of how much likelier its context makes it than the unigram model does."""
-        ratios = np.ones(len(tokens.ranks))
+    def gains(self, tokens: np.ndarray) -> np.ndarray:
+        """For each of some :func:`windows`, log10 of how much likelier its context makes the token."""
+        ratios = np.ones(tokens.shape[1])
         for places, rows, priors, targets in self._steps(tokens):
             factors, totals = self._factors(rows, priors)
-            ratios[places] *= factors[np.arange(len(targets)), targets] / totals
+            ratios[places] *= factors.ravel().take(np.arange(0, factors.size, WIDTH) + targets) / totals
         return np.log10(ratios)
 
-    def add_gradient(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_gradient(self, tokens: np.ndarray, copies: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came, and how often the model expected it to.
 
-        Both have the shape of the table. Their difference is the log-likelihood's gradient.
+        Both are like the table. Their difference is the gradient of the log-likelihood of so many ``copies``.
         """
         # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs = expected.reshape(-1).view(np.complex128)
-        for _, rows, priors, targets in self._steps(tokens):
-            chances, totals = self._factors(rows, priors)
+        pairs, copies = expected.reshape(-1).view(np.result_type(expected, np.complex64)), copies.astype(expected.dtype)
+        for places, rows, priors, targets in self._steps(tokens):
+            (chances, totals), times = self._factors(rows, priors), copies.take(places)
             chances *= priors
-            chances /= totals[:, None]
-            by_pair = chances.view(np.result_type(chances, np.complex64)).T.astype(np.complex128, "C")
+            chances *= (times / totals)[:, None]
+            by_pair = chances.view(pairs.dtype).T
             for feature_rows in rows:
-                np.add.at(observed.reshape(-1), feature_rows * WIDTH + targets, 1.0)
+                np.add.at(observed.reshape(-1), feature_rows * WIDTH + targets, times)
                 starts = feature_rows * (WIDTH // 2)
                 for pair, values in enumerate(by_pair):
                     np.add.at(pairs[pair:], starts, values)
 
-    def _steps(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level.
-
-        So many tokens come at a time as stay in the processor's cache.
-        """
+    def _steps(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level."""
         # In order of rank, the tokens of a class are neighbors, so each class is split only once.
-        places = np.argsort(tokens.ranks)
-        contexts = [context[places] for context in self._contexts(tokens)]
-        words, repeats = np.unique(tokens.ranks, return_counts=True)
+        places = np.argsort(tokens[0])
+        tokens = tokens.take(places, axis=1)
+        contexts, runs = self._contexts(tokens), run_bounds(tokens[0])
+        words, repeats = tokens[0, runs[:-1]], np.diff(runs)
         starts, ends = np.zeros(len(words), np.int64), np.full(len(words), self.unigrams.unknown + 1)
         while (is_open := ends - starts > 1).any():
-            goes_on = np.repeat(is_open, repeats)
-            places, *contexts = (values[goes_on] for values in (places, *contexts))
+            going_on = np.flatnonzero(np.repeat(is_open, repeats))
+            places, contexts = places.take(going_on), contexts.take(going_on, axis=1)
             words, repeats, starts, ends = (values[is_open] for values in (words, repeats, starts, ends))
             is_first = np.diff(starts, prepend=-1) > 0
             classes = np.cumsum(is_first) - 1
@@ -127,22 +152,20 @@ class Softmaxes:
             targets = np.searchsorted(bounds.ravel(), words, "right") - 1 - classes * (WIDTH + 1)
             starts, ends = bounds[classes, targets], bounds[classes, targets + 1]
             classes, targets = np.repeat(classes, repeats), np.repeat(targets, repeats)
-            for start in range(0, len(places), _TOKENS_AT_ONCE):
-                part = slice(start, start + _TOKENS_AT_ONCE)
-                region = regions.take(classes[part], axis=1)
-                rows = [self._rows(context[part], *region) for context in contexts]
+            for start in range(0, len(places), _AT_ONCE):
+                part = slice(start, start + _AT_ONCE)
+                rows = self._rows(contexts[:, part], *regions.take(classes[part], axis=1))
                 yield places[part], rows, priors.take(classes[part], axis=0), targets[part]
 
-    def _contexts(self, tokens: Tokens) -> list[np.ndarray]:
+    def _contexts(self, tokens: np.ndarray) -> np.ndarray:
         """For each feature, a 64-bit hash of its words before each token."""
-        places, words = places_in_groups(tokens.counts), tokens.ranks.astype(np.uint64) + np.uint64(1)
         contexts = []
         for number, distances in enumerate(self.features, 1):
             context = mixed(np.array([number], np.uint64))
             for distance in distances:
-                context = mixed(context + np.where(places < distance, np.uint64(0), np.roll(words, distance)))
+                context = mixed(context + tokens[distance].astype(np.uint64))
             contexts.append(context)
-        return contexts
+        return np.stack(contexts)
 
     def _regions(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For some classes: an odd hash, and the first of the table rows that each uses and their number.
@@ -160,7 +183,7 @@ class Softmaxes:
         half = np.uint64(32)
         return (firsts + ((contexts * salts >> half) * sizes >> half)).view(np.int64) & (len(self.weights) - 1)
 
-    def _factors(self, rows: list[np.ndarray], priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _factors(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the weights multiply each prior by, and the sum of those products for each token."""
         logits = self.weights.take(rows[0], axis=0)
         for feature_rows in rows[1:]:
@@ -169,6 +192,29 @@ class Softmaxes:
         return factors, np.einsum("nk,nk->n", factors, priors)
 
 
-def stepped(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """The weights after a ``step``, within a range that no softmax overflows in."""
-    return np.clip(weights + step, -_LARGEST_WEIGHT, _LARGEST_WEIGHT)
+class Learner:
+    """Gradient steps on a table of weights, each scaled by the curvature that its weight has met so far."""
+
+    def __init__(self, softmaxes: Softmaxes, rate: float, damping: float):
+        self.softmaxes, self._rate = softmaxes, rate
+        self._curvature = np.full_like(softmaxes.weights, damping)
+        self._observed, self._expected = np.zeros_like(softmaxes.weights), np.zeros_like(softmaxes.weights)
+
+    def step(self, tokens: np.ndarray, copies: np.ndarray) -> None:
+        """Move the weights toward so many ``copies`` of some :func:`windows`."""
+        self.softmaxes.add_gradient(tokens, copies, self._observed, self._expected)
+        tables = self.softmaxes.weights, self._curvature, self._observed, self._expected
+        for start in range(0, len(self._curvature), _AT_ONCE):
+            weights, curvature, observed, expected = (table[start : start + _AT_ONCE] for table in tables)
+            change = observed - expected
+            observed += expected
+            observed *= 0.5
+            # All features of a token move at once, so this step's own curvature counts once for each.
+            np.multiply(observed, len(self.softmaxes.features), out=expected)
+            expected += curvature
+            curvature += observed
+            change /= expected
+            change *= self._rate
+            change += weights
+            change.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=weights)
+            observed[:] = expected[:] = 0

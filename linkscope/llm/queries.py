@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkscope.llm.decontamination import find_leaks
 from linkscope.llm.jaccard import similarity_groups
-from linkscope.llm.language_model import score_documents, train_language_model
+from linkscope.llm.language_model import train_and_score
 from linkscope.llm.line_dedup import strip_boilerplate
 from linkscope.llm.lsh_forest import duplicate_classes
 from linkscope.llm.minhash import Forest
@@ -44,8 +44,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, under a model that a seventh of them was held out from."""
     docs = load_table(spark, data_dir, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
-    model = train_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(docs, learn_from=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

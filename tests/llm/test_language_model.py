@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkscope.llm import language_model
+from linkscope.llm.batches import word_hashes
 from linkscope.llm.language_model import Training, read_model, score_documents, train_language_model, write_model
-from linkscope.llm.maxent import FEATURES, WIDTH, Softmaxes, Tokens, Unigrams
+from linkscope.llm.maxent import FEATURES, WEIGHT_UNIT, WIDTH, Softmaxes, Unigrams, windows
+from linkscope.llm.model_shards import Layout
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
 
@@ -41,29 +43,29 @@ def scores_of(spark, model, texts):
 def test_the_chances_of_all_next_words_add_up_to_one(words):
     softmaxes, masses = random_model(words)
     texts = np.array([(0, words // 2, words, rank) for rank in range(words + 1)])
-    gains = softmaxes.gains(Tokens(texts.ravel(), np.full(len(texts), 4)))[3::4]
+    gains = softmaxes.gains(windows(texts.ravel(), np.full(len(texts), 4), 3))[3::4]
     assert 10**gains @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_agrees_with_finite_differences():
     softmaxes, _ = random_model(300)
-    tokens = Tokens(np.random.default_rng(1).integers(0, 301, 50), np.array([20, 1, 29]))
-    (observed, expected), before = np.zeros((2, 64, WIDTH)), softmaxes.gains(tokens).sum()
-    softmaxes.add_gradient(tokens, observed, expected)
+    tokens = windows(np.random.default_rng(1).integers(0, 301, 50), np.array([20, 1, 29]), 3)
+    copies = np.arange(50) % 3
+    (observed, expected), before = np.zeros((2, 64, WIDTH)), softmaxes.gains(tokens) @ copies
+    softmaxes.add_gradient(tokens, copies, observed, expected)
     nudge = np.random.default_rng(2).normal(0, 1e-6, softmaxes.weights.shape)
     softmaxes.weights += nudge
-    change = (softmaxes.gains(tokens).sum() - before) * math.log(10)
+    change = (softmaxes.gains(tokens) @ copies - before) * math.log(10)
     assert change == pytest.approx(((observed - expected) * nudge).sum(), 1e-3)
 
 
-def test_skip_features_are_learned_alike_by_one_task_and_by_a_tree_of_them(spark, monkeypatch):
+def test_skip_features_are_learned_alike_however_the_texts_are_partitioned(spark):
     training = documents(spark, [(seed, echoing_text(seed)) for seed in range(300)]).repartition(5)
     held_out = documents(spark, [(0, echoing_text(1000)), (1, " ".join(sorted(echoing_text(1000).split())))])
     natural, scrambled = rows(score_documents(held_out, train_language_model(training, SMALL)))
     assert natural[3] == pytest.approx(scrambled[3])
     assert natural[4] > natural[3] + 0.4 * natural[1] and scrambled[4] < scrambled[3]
-    monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 10_000)
-    monkeypatch.setattr(language_model, "_FAN_IN", 3)
+    training = training.repartition(1)
     assert rows(score_documents(held_out, train_language_model(training, SMALL)))[0] == pytest.approx(natural, 1e-4)
 
 
@@ -89,14 +91,45 @@ def test_the_context_chooses_among_rare_words_of_equal_count(spark):
 
 def test_every_word_has_its_own_rank_and_the_table_grows_with_the_corpus(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    small, large = (
-        train_language_model(documents(spark, [(0, prose(0, words))]), Training(steps=1)) for words in (10, 20_000)
-    )
-    assert (len(small.weights), len(large.weights)) == (2**12, 2**15)
+    training = Training(hash_bits=13, steps=1)
+    small, large = (train_language_model(documents(spark, [(0, prose(0, words))]), training) for words in (10, 20_000))
+    assert [(model.layout.rows, model.weights.count()) for model in (small, large)] == [(2**12, 1), (2**13, 3)]
     ranked = sorted(large.vocabulary.counts.collect(), key=lambda row: (-row["count"], row["word"]))
     assert [row["rank"] for row in ranked] == list(range(len(ranked)))
 
 
+def test_a_word_with_a_third_of_all_tokens_crowds_no_shard():
+    ranks = np.random.default_rng(0).integers(-5000, 10_000, 600_000).clip(0)
+    unigrams = Unigrams(np.array([200_000, 40]), np.array([1, 9999]))
+    tokens, layout = windows(ranks, np.full(2000, 300), 3), Layout(unigrams, FEATURES, 2**16, 10)
+    assert np.bincount(layout.shards_of(tokens)).max() < 1.7 * 60_000
+    assert (layout.shards_of(tokens) == layout.shards_of(np.vstack([ranks[::-1], tokens[1:]]))).all()
+
+
+def test_scores_are_those_of_one_token_after_another(spark):
+    texts = [f"{echoing_text(seed)} {prose(seed)}" for seed in range(10)]
+    model = train_language_model(documents(spark, list(enumerate(texts))), Training(hash_bits=10, head_words=50))
+    layout, ranks = model.layout, dict(rows(model.vocabulary.counts.select("word", "rank")))
+    tables = {
+        shard: WEIGHT_UNIT * np.frombuffer(pa.decompress(packed, WIDTH * 2**10, "zstd"), np.int8).reshape(-1, WIDTH)
+        for shard, packed in rows(model.weights)
+    }
+
+    def true_score(text):
+        score, before = 0, [-1] * 3
+        for word in [*word_hashes(pa.array([text]))[0].view(np.int64), 0]:
+            window = np.array([[ranks.get(word, len(ranks)), *before]]).T
+            softmaxes = Softmaxes(layout.unigrams, tables[layout.shards_of(window)[0]], FEATURES)
+            prior = layout.unigrams.masses(window[0])[0] / layout.unigrams.mass
+            score, before = score + math.log10(prior) + softmaxes.gains(window)[0], window[:3, 0]
+        return score
+
+    scored = [texts[0], echoing_text(99), f"{prose(3)} {prose(99)}", ""]
+    copies = documents(spark, list(enumerate(scored))).selectExpr("*", "explode(sequence(1, 3000))")
+    found = rows(score_documents(copies, model).select("doc_id", "score").distinct())
+    assert len(tables) == 4 and [score for _, score in found] == pytest.approx(list(map(true_score, scored)), 1e-5)
+
+
 def test_a_model_of_another_format_is_refused(spark, tmp_path):
     (tmp_path / "model.json").write_text('{"features": [[[1], 8192]], "head_words": 2}')
     with pytest.raises(ValueError, match="another format"):
@@ -107,7 +140,7 @@ def test_base_scores_are_exact_for_head_tail_and_unknown_words(spark, large_data
     seen = [(1, "The the THE cat\tÉ é"), (None, None), (2, ""), (3, "cat dog"), (3, "cat dog"), (4, prose(0, 50_000))]
     scored = [*seen, (5, "unheard " * 200 + "of dog")]
     counts = Counter(token for _, text in seen for token in [*words_of(text, lower=True), None])
-    training = Training(hash_bits=8, head_words=2, steps=2)
+    training = Training(hash_bits=12, head_words=2, steps=2)
     model = train_language_model(with_clashing_columns(documents(spark, seen)), training)
     found = rows(score_documents(with_clashing_columns(documents(spark, scored)), model))
     mass = counts.total() + len(counts) + 1
