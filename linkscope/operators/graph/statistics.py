@@ -90,7 +90,7 @@ def components_without_hubs(edges: DataFrame, max_neighbors: int = 100) -> DataF
             simple, hubs.drop("count"), [end], "left", table_rows=nodes.totals["hubs"], key_counts=hubs
         )
     split = save(connected_components(simple.where("src_hub IS NULL AND dst_hub IS NULL")))
-    changes = label_changes(split, simple.where("src_hub OR dst_hub"))
+    changes = label_changes(lambda _: split, simple.where("src_hub OR dst_hub"))
     return (
         nodes.frame.join(split.toDF("node", "split"), "node", "left")
         .join(changes, "node", "left")
