@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,8 +33,11 @@ def build_session(
 def separate_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` with other ``settings``. They stay with its DataFrames, and affect no others."""
     session = spark.newSession()
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in (*changed, *settings.items()):
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A second builder can leave settings of the whole cluster in a session, where they have no effect.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, str(value))
     return session
 
