@@ -17,6 +17,9 @@ _FOLLOWERS = ({"s": SYSTEM, "u": USER}, {"u": USER}, {"a": ASSISTANT}, {"u": USE
 # The role that an edit supplies in each state.
 _DUE = ("user", "user", "assistant", "user")
 
+# How far above the lower bound the first ceiling of a search lies.
+_FIRST_SLACK = 4
+
 
 @dataclass(frozen=True)
 class Costs:
@@ -73,31 +76,17 @@ def closing_step(costs: Costs) -> Step:
 
 
 def cheapest(steps: Sequence[Step], start: int = NOTHING, end: int = ASSISTANT) -> list[Move] | None:
-    """The moves from ``start`` to ``end`` of least cost, and of those the first by their edits; None if there are none.
+    """The moves from ``start`` to ``end`` of least cost, and of those the first by their edits, if there are any.
 
-    Prefixes are tried in the order of their edits. So whatever ties with the incumbent, or with an
-    earlier prefix that reached the same step and state, is worse and can be cut off.
+    The first way in that order deletes everything, which is a poor incumbent. So the search begins under a
+    ceiling just above the lower bound, and raises it for as long as it cuts off every way.
     """
-    bounds = suffix_bounds(steps)
-    best_cost, best_trail = math.inf, None
-    least_cost = [[math.inf] * len(STATES) for _ in bounds]
-    stack = [(0, start, 0, ())]
-    while stack:
-        place, state, cost, trail = stack.pop()
-        if cost + bounds[place] >= best_cost or cost >= least_cost[place][state]:
-            continue
-        least_cost[place][state] = cost
-        if place < len(steps):
-            stack += [(place + 1, move.state, cost + move.cost, (trail, move)) for move in steps[place][state][::-1]]
-        elif state == end:
-            best_cost, best_trail = cost, trail
-    if best_trail is None:
-        return None
-    moves = []
-    while best_trail:
-        best_trail, move = best_trail
-        moves.append(move)
-    return moves[::-1]
+    bounds, slack = suffix_bounds(steps), _FIRST_SLACK
+    while True:
+        moves, was_cut = _search(steps, bounds, start, end, bounds[0] + slack)
+        if moves is not None or not was_cut:
+            return moves
+        slack *= 2
 
 
 def suffix_bounds(steps: Sequence[Step]) -> list[int]:
@@ -128,6 +117,36 @@ def as_one_step(steps: Sequence[Step]) -> Step:
     return [moves(start) for start in STATES]
 
 
+def _search(
+    steps: Sequence[Step], bounds: Sequence[int], start: int, end: int, ceiling: int
+) -> tuple[list[Move] | None, bool]:
+    """The best way that costs less than ``ceiling``, and whether a bound cut off any prefix.
+
+    Prefixes are tried in the order of their edits. So whatever ties with the incumbent, or with an
+    earlier prefix that reached the same step and state, is worse and can be dropped.
+    """
+    best_cost, best_trail, was_cut = ceiling, None, False
+    # No move leads back to the states before the first user turn, so later ones are closed to such an end.
+    least_cost = [[math.inf if end >= USER or state <= end else 0 for state in STATES] for _ in bounds]
+    stack = [(0, start, 0, ())]
+    while stack:
+        place, state, cost, trail = stack.pop()
+        if cost >= least_cost[place][state]:
+            continue
+        least_cost[place][state] = cost
+        if cost + bounds[place] >= best_cost:
+            was_cut = True
+        elif place < len(steps):
+            stack += [(place + 1, move.state, cost + move.cost, (trail, move)) for move in steps[place][state][::-1]]
+        elif state == end:
+            best_cost, best_trail = cost, trail
+    moves = None if best_trail is None else []
+    while best_trail:
+        best_trail, move = best_trail
+        moves.insert(0, move)
+    return moves, was_cut
+
+
 def _after_due(state: int) -> int:
     return _FOLLOWERS[state][_DUE[state][0]]
 
