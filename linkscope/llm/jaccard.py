@@ -31,11 +31,20 @@ from linkscope.storage.scratch import Stored, save, store
 _PROBE_MARGIN = 1.5
 
 
+def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest id that links lead to, its own included.
+    """
+    return _grouped(docs, similarity, count_links=False).selectExpr(
+        "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id"
+    )
+
+
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Like :func:`similarity_components`, with ``n_links``: the number of other rows that each links to directly.
 
-    ``component_id`` is the smallest id that links lead to, its own included, and ``n_links`` is the
-    number of other rows that it links to directly.
+    Counting has to visit all pairs of pages in a crowd of loose variants, which connecting them does not.
     """
     return _grouped(docs, similarity, count_links=True).selectExpr(
         "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "links AS n_links"

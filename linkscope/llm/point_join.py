@@ -5,17 +5,23 @@ is an R-tree. Its upper level is a table of bounded pages, whose boxes Spark joi
 bound. Tasks search the lower levels of the page pairs that pass, and verify the pairs of points that
 survive (see :mod:`linkscope.llm.count_tree`).
 
-No upper bound can prune a crowd of near copies. But Jaccard distance obeys the triangle inequality, so
-the points close to the center of a crowded block form a cluster whose pairs need not be looked at.
-Only the points outside it cost a pass over the crowd's pages.
+No upper bound can prune a crowd of near copies, so a crowd is first gathered into clusters whose inner
+pairs need not be looked at. Only the points outside a cluster cost a pass over its pages.
+
+* To connect the points, every page of a crowd searches the page of its most typical points, its hubs.
+  Those left unlinked choose new hubs among themselves. A cluster is a component of all these links.
+* To count links, a cluster must be linked throughout. Jaccard distance obeys the triangle inequality,
+  so that holds for the points within half the distance of a link from the crowd's center.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.count_tree import LINKS_SCHEMA, is_similar, link_pages
+from linkscope.operators.graph.components import connected_components
 from linkscope.operators.joins import lookup, salted_join, sized
 from linkscope.operators.ordering import with_running_totals, with_slices
 from linkscope.operators.parallel import task_count
@@ -24,6 +30,9 @@ from linkscope.storage.scratch import Stored, save, store
 # The order in which the points of a block are packed into pages.
 _COORDINATES = ("n_shared", "size", "counts", "point")
 
+# New hubs are chosen while the crowds shrink to this share, so all passes together take linear time.
+_SHRINKING = 7 / 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,22 +67,47 @@ def link_points(points: DataFrame, similarity: Similarity, count_links: bool) ->
     to the weight of all its partners; without, they only tell whether it has any.
     """
     members = save(_blocks(points, similarity).join(points.select(*_COORDINATES, "typicality"), "point"))
-    crowds = store(
+    crowds = _crowds(members, similarity)
+    if not crowds.rows:
+        return _search(points, members.selectExpr("*", "bigint(NULL) AS cluster"), similarity)
+    clustered = (_cliques if count_links else _hub_components)(points, members, crowds, similarity)
+    between = _search(points, members.join(clustered.drop("links"), "point", "left"), similarity)
+    return between.union(clustered)
+
+
+def _crowds(members: DataFrame, similarity: Similarity) -> Stored:
+    """The blocks of more points than a page holds: their ``count``, and the most typical one as ``cluster``."""
+    return store(
         members.groupBy("block")
         .agg(F.expr("count(*) AS count"), F.expr("max_by(point, typicality) AS cluster"))
         .where(f"count > {similarity.page_points}"),
-        members="sum(count)",
+        members="coalesce(sum(count), 0)",
     )
-    if not crowds.rows:
-        return _search(points, members.selectExpr("*", "bigint(NULL) AS cluster"), similarity)
 
-    # Within half the distance of a link, all are linked to each other; within all of it, to the center.
-    percent = (similarity.percent + 101) // 2 if count_links else similarity.percent
-    clustered = save(_near_centers(points, members, crowds, percent))
+
+def _cliques(points: DataFrame, members: DataFrame, crowds: Stored, similarity: Similarity) -> DataFrame:
+    """Each ``point`` of a ``cluster`` in which all link to all, and the weight of the others as ``links``."""
+    clustered = save(_near_centers(points, members, crowds, (similarity.percent + 101) // 2))
     totals = save(clustered.groupBy("cluster").agg(F.expr("sum(weight) AS total"), F.expr("count(*) AS count")))
     within = lookup(clustered, totals, ["cluster"], table_rows=crowds.rows, key_counts=totals)
-    between = _search(points, members.join(clustered.drop("weight"), "point", "left"), similarity)
-    return between.union(within.selectExpr("point", "cluster", "total - weight"))
+    return within.selectExpr("point", "cluster", "total - weight AS links")
+
+
+def _hub_components(points: DataFrame, members: DataFrame, crowds: Stored, similarity: Similarity) -> DataFrame:
+    """Each ``point`` that links to a hub, with the ``cluster`` that such links connect it to, and 1 as ``links``."""
+    rest, found = members.select("block", "point", "n_shared", "typicality"), []
+    while True:
+        crowded = lookup(rest, crowds.frame, ["block"], "left_semi", table_rows=crowds.rows, key_counts=crowds.frame)
+        pages = _pages(crowded.withColumn("rarity", -F.col("typicality")), ["rarity", "point"], similarity)
+        with_hubs = pages.selectExpr("block", "0L AS low", "page AS high").distinct()
+        unrestricted = pages.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS earlier", "bigint(NULL) AS cluster")
+        found.append(_linked(points, unrestricted, with_hubs, similarity))
+        rest = pages.select(*rest.columns).join(found[-1], "point", "left_anti")
+        before, crowds = crowds.totals["members"], _crowds(rest, similarity)
+        if not 0 < crowds.totals["members"] <= _SHRINKING * before:
+            break
+    labels = connected_components(reduce(DataFrame.union, found).selectExpr("point AS src", "root AS dst"))
+    return save(labels.selectExpr("node AS point", "component AS cluster", "1L AS links"))
 
 
 def _blocks(points: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,15 +149,22 @@ def _near_centers(points: DataFrame, members: DataFrame, crowds: Stored, percent
 
 def _search(points: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of :func:`link_pages` for the pairs of pages that could hold a link."""
-    order = ["clustering", *_COORDINATES]
-    sliced = with_slices(members.withColumn("clustering", F.struct("cluster")), ["block"], order)
+    pages = _pages(members.withColumn("clustering", F.struct("cluster")), ["clustering", *_COORDINATES], similarity)
+    return _linked(points, pages, _page_pairs(pages, similarity), similarity)
+
+
+def _pages(members: DataFrame, order: list[str], similarity: Similarity) -> DataFrame:
+    """Add each member's ``page`` of its block. Pages are filled in some ``order``, from page 0."""
     space = f"greatest(n_shared, {similarity.page_shingles // similarity.page_points})"
-    filled = with_running_totals(sliced, ["block"], order, filled=space)
-    pages = save(filled.withColumn("page", F.expr(f"(filled - 1) div {similarity.page_shingles}")))
+    filled = with_running_totals(with_slices(members, ["block"], order), ["block"], order, filled=space)
+    return save(filled.withColumn("page", F.expr(f"(filled - {space}) div {similarity.page_shingles}")))
+
+
+def _linked(points: DataFrame, pages: DataFrame, page_pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of :func:`link_pages` for some pairs of a block's pages, ``low`` and ``high``."""
     pair, tasks = ["block", "low", "high"], task_count(points.sparkSession)
     return save(
-        _page_pairs(pages, similarity)
-        .selectExpr("*", "explode(array_distinct(array(low, high))) AS page")
+        page_pairs.selectExpr("*", "explode(array_distinct(array(low, high))) AS page")
         .join(pages.select("block", "page", "point", "earlier", "cluster"), ["block", "page"])
         .join(points.select("point", "size", "weight", "counts", "shared"), "point")
         .withColumn("indexed", F.expr("page = low"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.decontamination import find_leaks
-from linkscope.llm.jaccard import similarity_groups
+from linkscope.llm.jaccard import similarity_components
 from linkscope.llm.language_model import train_and_score
 from linkscope.llm.line_dedup import strip_boilerplate
 from linkscope.llm.lsh_forest import duplicate_classes
@@ -26,7 +26,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.8 over five-word shingles."""
-    return similarity_groups(load_table(spark, data_dir, "documents"))
+    return similarity_components(load_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

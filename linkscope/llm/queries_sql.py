@@ -30,14 +30,13 @@ def _shingle_groups(words: int) -> str:
         SELECT doc_id, doc_id FROM documents
         UNION SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = member)
     SELECT doc_id, size AS n_shingles,
-           (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-           (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+           (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
     FROM sizes"""
 
 
 NEAR_DUPLICATE_GROUPS = _shingle_groups(5)
 
-MINHASH_CLASSES = f"SELECT * EXCLUDE (n_links), doc_id = component_id AS kept FROM ({_shingle_groups(2)})"
+MINHASH_CLASSES = f"SELECT *, doc_id = component_id AS kept FROM ({_shingle_groups(2)})"
 
 UNIGRAM_SCORES = f"""
     WITH {_WORDS},

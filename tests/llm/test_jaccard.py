@@ -6,7 +6,7 @@ import pytest
 
 from linkscope.llm import point_join
 from linkscope.llm.count_tree import CountTree, is_similar
-from linkscope.llm.jaccard import drop_near_duplicates, similarity_groups
+from linkscope.llm.jaccard import drop_near_duplicates, similarity_components, similarity_groups
 from linkscope.llm.point_join import Similarity
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows, true_labels
@@ -54,6 +54,13 @@ def awkward_corpus():
     return [*zip(ids, texts), *odd]
 
 
+def edited(number, places, original=prose(0, 250)):
+    """A copy of a text with so many of its words replaced by one of the copy's own."""
+    words = original.split()
+    changed = random.Random(number).sample(range(len(words)), places)
+    return " ".join(f"own{number}" if at in changed else word for at, word in enumerate(words))
+
+
 def test_groups_and_links_agree_with_all_pairs(spark):
     long = prose(20, 40_000)
     records = [*awkward_corpus(), (2000, long), (2001, f"{long} more"), (2002, long[: len(long) // 2])]
@@ -67,10 +74,6 @@ def test_small_pages_and_other_thresholds_lose_no_link(spark, large_data_plans):
 
 @pytest.mark.parametrize("edits", [2, 4], ids=["all linked to each other", "all linked to the original"])
 def test_the_pairs_within_a_crowd_of_near_copies_are_not_visited(spark, monkeypatch, edits):
-    def edited(number, places):
-        changed = random.Random(number).sample(range(250), places)
-        return " ".join(f"own{number}" if at in changed else word for at, word in enumerate(prose(0, 250).split()))
-
     records = [(number, edited(number, edits)) for number in range(300)] + [(300, prose(0, 250)), (301, edited(301, 6))]
     visited, page_pairs = [], point_join._page_pairs
     monkeypatch.setattr(point_join, "_page_pairs", lambda *given: visited.append(page_pairs(*given)) or visited[-1])
@@ -83,6 +86,28 @@ def test_the_pairs_within_a_crowd_of_near_copies_are_not_visited(spark, monkeypa
     assert set(rows(visited[0].select("low"))) == {(0,)}
 
 
+def test_components_through_hubs_agree_with_all_pairs(spark):
+    variants = [edited(number, 3 + number % 3, prose(30, 250)) for number in range(150)]
+    records = [*awkward_corpus(), *enumerate(variants, 3000)]
+    found = similarity_components(with_clashing_columns(documents(spark, records)), Similarity(page_points=8))
+    assert rows(found) == [row[:3] for row in true_groups(records)]
+
+
+def test_the_work_on_a_crowd_of_loose_variants_grows_in_proportion(spark, monkeypatch):
+    searched, linked = [], point_join._linked
+
+    def counting(points, pages, page_pairs, similarity):
+        searched[-1] += page_pairs.count()
+        return linked(points, pages, page_pairs, similarity)
+
+    monkeypatch.setattr(point_join, "_linked", counting)
+    for size in (2000, 4000):
+        searched.append(0)
+        crowd = documents(spark, [(number, edited(number, 4)) for number in range(size)])
+        assert similarity_components(crowd).count() == size
+    assert searched[1] <= 2.2 * searched[0]
+
+
 def test_one_row_of_each_group_stays(spark):
     staying = [(1, prose(0)), (4, prose(1)), (None, prose(2)), (5, None), (6, ""), (6, ""), (2, prose(3))]
     going = [(1, prose(0)), (2, f"{prose(0)} more"), (None, prose(1)), (None, prose(2))]
