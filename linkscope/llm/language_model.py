@@ -53,7 +53,7 @@ _FORMAT = 3
 class Training:
     """A shard has at most ``2 ** hash_bits`` rows of weights, and ``head_words`` words are broadcast.
 
-    There are as many shards as it takes to have a row per training token. A task holds 256 bytes for each
+    There are as many shards as it takes to have a row per training token. A task holds 208 bytes for each
     row of the shard that it trains. ``head_words`` never changes a score.
 
     Training takes ``steps`` gradient steps, each on other texts. A weight's step is ``rate`` times its

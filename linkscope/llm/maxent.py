@@ -22,9 +22,11 @@ from linkscope.operators.batches import run_bounds
 # A class is split into so many parts.
 WIDTH = 16
 
-# Stored weights are multiples of this, and fit a byte. No softmax overflows in that range.
+# A weight is a byte that counts these units, up to so many. No softmax overflows in that range.
 WEIGHT_UNIT = 1 / 8
-_LARGEST_WEIGHT = 8.0
+_MOST_UNITS = 64
+
+_CACHE_LINE_BYTES = 64
 
 # So many tokens, or rows of the table, stay in the processor's cache.
 _AT_ONCE = 2048
@@ -102,10 +104,15 @@ class Unigrams:
 
 
 class Softmaxes:
-    """The softmaxes from the whole vocabulary down to each word, given the counts and the table of weights."""
+    """The softmaxes from the whole vocabulary down to each word, given the counts and the table of weights.
+
+    Weights are bytes. That keeps the table in the processor's cache, and lets exponentials be looked up.
+    """
 
     def __init__(self, unigrams: Unigrams, weights: np.ndarray, features: tuple[Feature, ...]):
         self.unigrams, self.weights, self.features = unigrams, weights, features
+        self._most = _MOST_UNITS * len(features)
+        self._exponentials = np.exp(WEIGHT_UNIT * np.arange(-self._most, self._most + 1)).astype(np.float32)
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
         """For each of some :func:`windows`, log10 of how much likelier its context makes the token."""
@@ -118,10 +125,10 @@ class Softmaxes:
     def add_gradient(self, tokens: np.ndarray, copies: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came, and how often the model expected it to.
 
-        Both are like the table. Their difference is the gradient of the log-likelihood of so many ``copies``.
+        Both are tables of 32-bit floats. Their difference is the gradient of the log-likelihood of so many ``copies``.
         """
         # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs, copies = expected.reshape(-1).view(np.result_type(expected, np.complex64)), copies.astype(expected.dtype)
+        pairs, copies = expected.reshape(-1).view(np.complex64), copies.astype(np.float32)
         for places, rows, priors, targets in self._steps(tokens):
             (chances, totals), times = self._factors(rows, priors), copies.take(places)
             chances *= priors
@@ -185,10 +192,8 @@ class Softmaxes:
 
     def _factors(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the weights multiply each prior by, and the sum of those products for each token."""
-        logits = self.weights.take(rows[0], axis=0)
-        for feature_rows in rows[1:]:
-            logits += self.weights.take(feature_rows, axis=0)
-        factors = np.exp(logits, out=logits)
+        logits = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16, initial=self._most)
+        factors = self._exponentials.take(logits)
         return factors, np.einsum("nk,nk->n", factors, priors)
 
 
@@ -196,25 +201,32 @@ class Learner:
     """Gradient steps on a table of weights, each scaled by the curvature that its weight has met so far."""
 
     def __init__(self, softmaxes: Softmaxes, rate: float, damping: float):
-        self.softmaxes, self._rate = softmaxes, rate
-        self._curvature = np.full_like(softmaxes.weights, damping)
-        self._observed, self._expected = np.zeros_like(softmaxes.weights), np.zeros_like(softmaxes.weights)
+        # A step's curvature is the mean of observed and expected. All features of a token move at once, so
+        # it counts once for each in the step itself. Curvature is kept in units that make that a plain sum.
+        self.softmaxes, unit = softmaxes, len(softmaxes.features) / 2
+        self._scale, self._lasting = rate / unit / WEIGHT_UNIT, 1 / len(softmaxes.features)
+        self._curvature, self._observed, self._expected = (_zero_table(len(softmaxes.weights)) for _ in range(3))
+        self._curvature += damping / unit
 
     def step(self, tokens: np.ndarray, copies: np.ndarray) -> None:
-        """Move the weights toward so many ``copies`` of some :func:`windows`."""
+        """Move the weights toward so many ``copies`` of some :func:`windows`, by whole units."""
         self.softmaxes.add_gradient(tokens, copies, self._observed, self._expected)
         tables = self.softmaxes.weights, self._curvature, self._observed, self._expected
         for start in range(0, len(self._curvature), _AT_ONCE):
             weights, curvature, observed, expected = (table[start : start + _AT_ONCE] for table in tables)
             change = observed - expected
             observed += expected
-            observed *= 0.5
-            # All features of a token move at once, so this step's own curvature counts once for each.
-            np.multiply(observed, len(self.softmaxes.features), out=expected)
-            expected += curvature
+            change /= np.add(curvature, observed, out=expected)
+            change *= self._scale
+            moved = np.rint(change, out=change).astype(np.int16) + weights
+            weights[:] = moved.clip(-_MOST_UNITS, _MOST_UNITS)
+            observed *= self._lasting
             curvature += observed
-            change /= expected
-            change *= self._rate
-            change += weights
-            change.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=weights)
             observed[:] = expected[:] = 0
+
+
+def _zero_table(rows: int) -> np.ndarray:
+    """A table of floats in which no row straddles two cache lines."""
+    cells = np.zeros(rows * WIDTH + _CACHE_LINE_BYTES, np.float32)
+    first = -cells.ctypes.data % _CACHE_LINE_BYTES // cells.itemsize
+    return cells[first : first + rows * WIDTH].reshape(rows, WIDTH)

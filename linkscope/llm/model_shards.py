@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.batches import mixed, raw_bytes, slices_by_size
-from linkscope.llm.maxent import WEIGHT_UNIT, WIDTH, Feature, Learner, Softmaxes, Unigrams, windows
+from linkscope.llm.maxent import WIDTH, Feature, Learner, Softmaxes, Unigrams, windows
 from linkscope.operators.batches import columns_of, run_bounds
 
 # Gains are whole multiples of this, so their sum does not depend on the order in which they arrive.
@@ -78,14 +78,14 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task, parcels in _by_task(batches):
-            weights = np.zeros((layout.rows, WIDTH), np.float32)
+            weights = np.zeros((layout.rows, WIDTH), np.int8)
             learner = Learner(Softmaxes(layout.unigrams, weights, layout.features), rate, damping)
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
                 for step in np.unique(tokens[-2]):
                     chosen = tokens.compress(tokens[-2] == step, axis=1)
                     learner.step(chosen[:-2], chosen[-1])
             del learner
-            packed = pa.compress(np.rint(weights / WEIGHT_UNIT).astype(np.int8), "zstd", asbytes=True)
+            packed = pa.compress(weights, "zstd", asbytes=True)
             yield pa.record_batch({"shard": pa.array([shards[task]], pa.int32()), "weights": [packed]})
 
     parcels = texts.select("step", "ranks").mapInArrow(send, _PARCELS)
@@ -107,7 +107,7 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
             if is_tokens:
                 continue
             stored = np.frombuffer(pa.decompress(packed, layout.rows * WIDTH, "zstd"), np.int8).reshape(-1, WIDTH)
-            softmaxes = Softmaxes(layout.unigrams, stored * np.float32(WEIGHT_UNIT), layout.features)
+            softmaxes = Softmaxes(layout.unigrams, stored, layout.features)
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
                 gains, serials = np.rint(softmaxes.gains(tokens[:-2]) / GAIN_UNIT).astype(np.int64), _serials(tokens)
                 starts = run_bounds(serials)[:-1]

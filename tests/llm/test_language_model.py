@@ -20,7 +20,7 @@ def random_model(words):
     draw = np.random.default_rng(0)
     counts = np.sort(draw.integers(1, 50, words))[::-1]
     unigrams = Unigrams(*(values[::-1] for values in np.unique(counts, return_counts=True)))
-    return Softmaxes(unigrams, draw.normal(0, 0.5, (64, WIDTH)), FEATURES), np.append(counts, 0) + 1.0
+    return Softmaxes(unigrams, draw.integers(-7, 8, (64, WIDTH), np.int8), FEATURES), np.append(counts, 0) + 1.0
 
 
 def echoing_text(seed):
@@ -51,12 +51,15 @@ def test_the_gradient_agrees_with_finite_differences():
     softmaxes, _ = random_model(300)
     tokens = windows(np.random.default_rng(1).integers(0, 301, 50), np.array([20, 1, 29]), 3)
     copies = np.arange(50) % 3
-    (observed, expected), before = np.zeros((2, 64, WIDTH)), softmaxes.gains(tokens) @ copies
+    (observed, expected), weights = np.zeros((2, 64, WIDTH), np.float32), softmaxes.weights
     softmaxes.add_gradient(tokens, copies, observed, expected)
-    nudge = np.random.default_rng(2).normal(0, 1e-6, softmaxes.weights.shape)
-    softmaxes.weights += nudge
-    change = (softmaxes.gains(tokens) @ copies - before) * math.log(10)
-    assert change == pytest.approx(((observed - expected) * nudge).sum(), 1e-3)
+    nudge = np.random.default_rng(2).integers(-1, 2, weights.shape, np.int8)
+
+    def likelihood(nudges):
+        return Softmaxes(softmaxes.unigrams, weights + nudges * nudge, FEATURES).gains(tokens) @ copies * math.log(10)
+
+    slope = (8 * (likelihood(1) - likelihood(-1)) - likelihood(2) + likelihood(-2)) / (12 * WEIGHT_UNIT)
+    assert slope == pytest.approx(((observed - expected) * nudge).sum(), 1e-3)
 
 
 def test_skip_features_are_learned_alike_however_the_texts_are_partitioned(spark):
@@ -111,7 +114,7 @@ def test_scores_are_those_of_one_token_after_another(spark):
     model = train_language_model(documents(spark, list(enumerate(texts))), Training(hash_bits=10, head_words=50))
     layout, ranks = model.layout, dict(rows(model.vocabulary.counts.select("word", "rank")))
     tables = {
-        shard: WEIGHT_UNIT * np.frombuffer(pa.decompress(packed, WIDTH * 2**10, "zstd"), np.int8).reshape(-1, WIDTH)
+        shard: np.frombuffer(pa.decompress(packed, WIDTH * 2**10, "zstd"), np.int8).reshape(-1, WIDTH)
         for shard, packed in rows(model.weights)
     }
 
