@@ -33,6 +33,9 @@ _HALF = np.uint64(32)
 # A context is spread over shards once it has more tokens than this share of a shard's rows.
 _CROWDING = 1 / 16
 
+# There is a task to add up gains for so many that measure them, which bounds the sums that a text comes out in.
+_MEASURERS_PER_ADDER = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,13 +96,18 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
 
 
 def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards: range, lanes: int) -> DataFrame:
-    """The ``gain`` that some ``shards`` give the text of each ``serial``. So many ``lanes`` share a shard's tokens."""
+    """A few rows for the text of each ``serial``, which add up to the ``gain`` that some ``shards`` give it.
+
+    So many ``lanes`` share a shard's tokens. A text has a gain in every shard that it touches, so there are
+    up to as many as tokens. They travel back in parcels, just as the tokens came.
+    """
+    adders = math.ceil(len(shards) * lanes / _MEASURERS_PER_ADDER)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _windows_with(batches, "serial", layout.reach):
             wanted, of_wanted = _among(layout.shards_of(tokens), shards)
             tokens = tokens.take(wanted, axis=1)
-            yield _parcels(tokens, of_wanted * lanes + _serials(tokens) % lanes)
+            yield _parcels(tokens, of_wanted * lanes + _whole(tokens[-2:]) % lanes)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parcels in _by_task(batches):
@@ -109,9 +117,18 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
             stored = np.frombuffer(pa.decompress(packed, layout.rows * WIDTH, "zstd"), np.int8).reshape(-1, WIDTH)
             softmaxes = Softmaxes(layout.unigrams, stored, layout.features)
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
-                gains, serials = np.rint(softmaxes.gains(tokens[:-2]) / GAIN_UNIT).astype(np.int64), _serials(tokens)
-                starts = run_bounds(serials)[:-1]
-                yield pa.record_batch({"serial": serials[starts], "gain": np.add.reduceat(gains, starts)})
+                gains = np.rint(softmaxes.gains(tokens[:-2]) / GAIN_UNIT).astype(np.int64)
+                starts = run_bounds(serials := _whole(tokens[-2:]))[:-1]
+                found = np.vstack([_halves(serials[starts]), _halves(np.add.reduceat(gains, starts))])
+                yield _parcels(found, _one_of(adders, serials[starts].view(np.uint64)))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parcels in _by_task(batches):
+            for found in _unpacked((packed for _, packed in parcels), 4):
+                order = np.argsort(serials := _whole(found[:2]))
+                starts = run_bounds(serials[order])[:-1]
+                gains = np.add.reduceat(_whole(found[2:])[order], starts)
+                yield pa.record_batch({"serial": serials[order[starts]], "gain": gains})
 
     tables = (
         weights.where(F.col("shard").between(shards.start, shards.stop - 1))
@@ -119,8 +136,8 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
         .selectExpr(f"(shard - {shards.start}) * {lanes} + lane", "false", "weights")
     )
     parcels = texts.select("serial", "ranks").mapInArrow(send, _PARCELS).union(tables)
-    gains = _delivered(parcels, len(shards) * lanes).mapInArrow(measure, "serial BIGINT, gain BIGINT")
-    return gains.repartition("serial").groupBy("serial").agg(F.expr("sum(gain) AS gain"))
+    gains = _delivered(parcels, len(shards) * lanes).mapInArrow(measure, _PARCELS)
+    return _delivered(gains, adders).mapInArrow(add, "serial BIGINT, gain BIGINT")
 
 
 def unpacked_ranks(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +151,16 @@ def _windows_with(batches: Iterable[pa.RecordBatch], column: str, reach: int) ->
     for batch in batches:
         for part in slices_by_size(batch, pa.array(unpacked_ranks(batch["ranks"])[1]), _TOKENS_PER_SLICE):
             (ranks, counts), (values,) = unpacked_ranks(part["ranks"]), columns_of(part, column)
-            halves = values.view("<i4").reshape(len(part), -1).T
-            yield np.concatenate([windows(ranks, counts, reach), halves.repeat(counts, axis=1)])
+            yield np.concatenate([windows(ranks, counts, reach), _halves(values).repeat(counts, axis=1)])
+
+
+def _halves(values: np.ndarray) -> np.ndarray:
+    """A row for each 32 bits of some integers, the lowest first."""
+    return values.view("<i4").reshape(len(values), -1).T
 
 
-def _serials(tokens: np.ndarray) -> np.ndarray:
-    return tokens[-1].astype(np.int64) << 32 | tokens[-2].view(np.uint32)
+def _whole(halves: np.ndarray) -> np.ndarray:
+    return halves[1].astype(np.int64) << 32 | halves[0].view(np.uint32)
 
 
 def _one_of(parts: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
