@@ -19,15 +19,16 @@ def connected_components(
     method: str = "contraction",
     include_roots: bool = True,
     max_iterations: int = MAX_ITERATIONS,
+    edge_count: int | None = None,
 ) -> DataFrame:
     """The ``component`` of every ``node`` at an end of a complete edge.
 
     ``method`` is ``contraction``, the fastest, or one of the propagation reducers ``min``,
     ``sorted`` and ``zip``. Without ``include_roots``, a component's smallest node gets no row.
-    Raises ``NotConverged`` after ``max_iterations``.
+    Raises ``NotConverged`` after ``max_iterations``. A known ``edge_count`` saves a contraction its small jobs.
     """
     if method == "contraction":
-        labels = contract(edges, by, max_iterations).drop("degree")
+        labels = contract(edges, by, max_iterations, edge_count).drop("degree")
     else:
         *_, last = Propagation(method, by=by, max_iterations=max_iterations).iterate(edges)
         labels = labels_from_pairs(edges, last.pairs.frame, by)

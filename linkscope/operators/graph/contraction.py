@@ -11,12 +11,16 @@ Every level is stored on shared storage, so a lost executor costs only its share
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkscope.limits import TASK_ROWS
+from linkscope.operators.batches import columns_of
 from linkscope.operators.graph.convergence import MAX_ITERATIONS, NotConverged
 from linkscope.operators.graph.neighbors import complete_edges, neighbor_rows, undirected
 from linkscope.operators.joins import is_broadcastable, lookup
@@ -35,13 +39,21 @@ class _Level(NamedTuple):
     by_lot: bool
 
 
-def contract(edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def contract(
+    edges: DataFrame, by: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS, edge_count: int | None = None
+) -> DataFrame:
     """Each ``node`` with the smallest id connected to it, as ``component``, and its ``degree``.
 
-    ``edges`` is read more than once, so store it first if it is costly to compute.
+    ``edges`` is read more than once, so store it first if it is costly to compute. Given the ``edge_count`` of a
+    single graph, all levels that fit into a task take one Spark job together, instead of several each.
     """
-    levels = _shrink(complete_edges(edges, by), by, max_iterations)
-    labels, label_rows = None, 0
+    edges, labels, label_rows = complete_edges(edges, by), None, 0
+    few = 0 if by or edge_count is None else TASK_ROWS.of(edges.sparkSession)
+    if few and edge_count <= few:
+        return _last_levels(edges)
+    levels, remaining = _shrink(edges, by, max_iterations, few)
+    if remaining.rows:
+        labels, label_rows = save(_last_levels(remaining.frame)), 2 * remaining.rows
     while levels:
         leaders, by_lot = levels.pop()
         labels, label_rows = _inherit(leaders, labels, label_rows, by), leaders.rows
@@ -56,7 +68,7 @@ def neighborhoods(edges: DataFrame, most_ends: int) -> DataFrame:
 
     A group is what one leader stands for, at the highest level where that is small enough.
     """
-    levels = [level.leaders for level in _shrink(complete_edges(edges), (), MAX_ITERATIONS)]
+    levels = [level.leaders for level in _shrink(complete_edges(edges), (), MAX_ITERATIONS)[0]]
     nodes = levels[0].frame.selectExpr("node", "node AS top", "degree", "xxhash64(0, node) AS group")
     for number, leaders in enumerate(levels, 1):
         upward = leaders.frame.selectExpr("node AS top", "leader")
@@ -84,8 +96,8 @@ def rename_ends(edges: DataFrame, leaders: Stored, by: Sequence[str] = ()) -> Da
     return edges.select(*columns)
 
 
-def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> list[_Level]:
-    """Contract until no edge is left."""
+def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int, few: int = 0) -> tuple[list[_Level], Stored]:
+    """Contract until only so ``few`` edges are left, and return those too."""
     levels: list[_Level] = []
     previous = None
     while len(levels) < max_levels:
@@ -97,12 +109,31 @@ def _shrink(edges: DataFrame, by: Sequence[str], max_levels: int) -> list[_Level
         logger.info("level %d: %d nodes, %d edges left", len(levels), level.leaders.rows, remaining.rows)
         if previous:
             previous.discard()
-        if not remaining.rows:
-            return levels
+        if remaining.rows <= few:
+            return levels, remaining
         previous, edges = remaining, remaining.frame
     raise NotConverged(max_levels)
 
 
+def _last_levels(edges: DataFrame) -> DataFrame:
+    """Contract edges that are known to fit into a task. There, choices can be followed to their end."""
+
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := [np.stack(columns_of(batch, "src", "dst")) for batch in batches]):
+            return
+        nodes, ends, degrees = np.unique(np.hstack(parts), return_inverse=True, return_counts=True)
+        ends, leaders = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+            while ((onward := leaders[leaders]) != leaders).any():
+                leaders = onward
+            ends = leaders[ends]
+        yield pa.record_batch({"node": nodes, "component": nodes[leaders], "degree": degrees})
+
+    gathered = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").coalesce(1)
+    return gathered.mapInArrow(shrink, "node BIGINT, component BIGINT, degree BIGINT")
+
+
 def _next_choices(edges: DataFrame, by: Sequence[str], earlier: Sequence[_Level]) -> tuple[Stored, bool]:
     """Each node's choice, and whether it is by lot: that is so once choosing by id has stopped making headway."""
     if not (earlier and earlier[-1].by_lot):

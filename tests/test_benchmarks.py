@@ -93,3 +93,15 @@ def test_a_profiled_run_is_exported_from_its_own_event_log(spark, tmp_path):
     scanned = metrics.where("name = 'internal.metrics.input.recordsRead'").groupBy("filename", "stage_id")
     first_scans = {name: total for name, _, total in reversed(rows(scanned.sum("update_number")))}
     assert first_scans == {name: len(edges) for name, edges in GRAPHS.items() if edges}
+
+
+def test_a_profiled_graph_takes_jobs_only_for_the_levels_that_exceed_a_task(spark, tmp_path, configure):
+    configure({TASK_ROWS.key: 100})
+    graphs = {f"path {length}.txt": [(node, node + 1) for node in range(length)] for length in (100, 300)}
+    folder = write_files(tmp_path / "in", {name: [f"{a} {b}" for a, b in edges] for name, edges in graphs.items()})
+    (_, _, small, *_), (_, _, large, *_) = rows(profile_edge_lists(spark, folder, f"{tmp_path}/out"))
+    assert small == 1 < large
+    labels = spark.read.parquet(f"{tmp_path}/out/labels").select("file_name", "node", "component")
+    assert rows(labels) == sorted(
+        (name, *label) for name, edges in graphs.items() for label in true_labels(edges).items()
+    )
