@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from linkscope.limits import TASK_ROWS
 from linkscope.operators.batches import map_groups
+from linkscope.operators.graph.arcs import Arcs
 from linkscope.operators.graph.contraction import contract, neighborhoods
-from linkscope.operators.graph.neighbors import neighbor_rows, undirected
+from linkscope.operators.graph.neighbors import undirected
 from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import Stored, save, store
 
@@ -24,48 +25,84 @@ _STEPS_PER_SWEEP = 8
 # A search that is still going after so many steps is deep enough to pay for grouping the nodes that are left.
 _PLAIN_STEPS = 3 * _STEPS_PER_SWEEP
 
+# The search stops going level by level once most nodes are reached, and so many more levels would not end it.
+_THIN_LEVELS = 8
+
+
+class Search(NamedTuple):
+    """The ``tree`` of :func:`spanning_forest`, the ``arcs`` it was found along, and the ``depth`` of its wide part."""
+
+    tree: DataFrame
+    arcs: DataFrame
+    depth: int
+
 
 def spanning_forest(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, its fewest ``hops`` from that id, and its ``parent``.
 
-    The parent is its smallest neighbor that is a hop nearer, and null for the root. The search
-    spreads from all roots at once. It crosses a chain of nodes with two neighbors each in one step,
-    and in a deep graph it goes on to cross whole neighborhoods of bounded size. So its steps do not
-    follow the length of a path.
+    The parent is its smallest neighbor that is a hop nearer, and null for the root.
+    """
+    return search_from_roots(edges).tree
+
+
+def search_from_roots(edges: DataFrame) -> Search:
+    """Spread from the smallest ids of all components at once.
+
+    The wide levels are taken one by one, and each shuffles only the arcs that leave it. Below them the search
+    crosses a chain of nodes with two neighbors each in one step, and in a deep graph it goes on to cross whole
+    neighborhoods of bounded size. So its steps do not follow the length of a path.
     """
-    simple = save(undirected(edges).distinct())
-    labels = store(contract(simple))
-    arcs = neighbor_rows(simple.where("src != dst"))
-    hops = _spread(labels.frame.where("node = component"), _past_chains(arcs, labels))
+    simple = store(undirected(edges).distinct())
+    labels = store(contract(simple.frame))
+    arcs = Arcs.of(simple, labels)
+    roots = labels.frame.where("node = component")
+    levels = [store(roots.selectExpr("node", "component", "0 AS hops", "nullif(node, node) AS parent"))]
+    while (left := labels.rows - sum(level.rows for level in levels)) and len(levels) < _PLAIN_STEPS:
+        if _THIN_LEVELS * levels[-1].rows < left < labels.rows / 2:
+            break
+        levels.append(store(_next_level(arcs, levels)))
+    tree = reduce(DataFrame.union, (level.frame for level in levels))
+    if left:
+        unreached = store(labels.frame.join(tree, "node", "left_anti"))
+        tree = tree.union(_below(levels, unreached, save(arcs.leaving(unreached).select("node", "neighbor"))))
+    return Search(tree, arcs.rows, len(levels) - 1)
+
+
+def _next_level(arcs: Arcs, levels: list[Stored]) -> DataFrame:
+    """A neighbor of the last level lies in the next one, unless it is in that level itself or the one before."""
+    offers = arcs.leaving(levels[-1]).selectExpr("neighbor AS node", "component", "node AS parent")
+    known = (level.frame.selectExpr("node", "NULL", "NULL") for level in levels[-2:])
+    return (
+        reduce(DataFrame.union, known, offers)
+        .groupBy("node")
+        .agg(*map(F.expr, ("min(component) AS component", "min(parent) AS parent", "any(parent IS NULL) AS known")))
+        .where("NOT known")
+        .selectExpr("node", "component", f"{len(levels)} AS hops", "parent")
+    )
+
 
+def _below(levels: list[Stored], nodes: Stored, arcs: DataFrame) -> DataFrame:
+    """The rest of the tree: the ``nodes`` that lie deeper than all ``levels``, given the ``arcs`` that leave them."""
+    starts = levels[-1].frame.join(arcs.selectExpr("neighbor AS node").distinct(), "node", "left_semi")
+    hops = _spread(starts, _past_chains(arcs), first_step=len(levels))
     of_neighbor = hops.frame.selectExpr("node AS neighbor", "hops")
-    degrees = labels.frame.selectExpr("node AS neighbor", "degree AS count")
     nearest = (
-        lookup(arcs, of_neighbor, ["neighbor"], table_rows=hops.rows, key_counts=degrees)
+        lookup(arcs, of_neighbor, ["neighbor"], table_rows=hops.rows)
         .groupBy("node")
         .agg(F.expr("min(struct(hops, neighbor)) AS nearest"))
     )
-    return labels.frame.join(nearest, "node", "left").selectExpr(
-        "node",
-        "component",
-        "if(node = component, 0, int(nearest.hops + 1)) AS hops",
-        "if(node = component, NULL, nearest.neighbor) AS parent",
+    return nodes.frame.join(nearest, "node").selectExpr(
+        "node", "component", "int(nearest.hops + 1) AS hops", "nearest.neighbor AS parent"
     )
 
 
-def _past_chains(arcs: DataFrame, labels: Stored) -> DataFrame:
-    """For each way out of a ``node``: the first root, leaf or branching on it as ``source``, and its ``length``.
+def _past_chains(arcs: DataFrame) -> DataFrame:
+    """For each way out of a ``node``: the first start, leaf or branching on it as ``source``, and its ``length``.
 
     A way through a chain knows the node that it came ``via``, which tells in which direction it goes
     on. Joining ways to ways doubles their length.
     """
-    inner = store(
-        arcs.groupBy("node")
-        .count()
-        .where("count = 2")
-        .join(labels.frame.where("node != component"), "node")
-        .select("node")
-    )
+    inner = store(arcs.groupBy("node").count().where("count = 2").select("node"))
 
     def marked(ways: DataFrame, end: str, flag: str) -> DataFrame:
         table = inner.frame.selectExpr(f"node AS {end}", f"true AS {flag}")
@@ -87,12 +124,12 @@ def _past_chains(arcs: DataFrame, labels: Stored) -> DataFrame:
     return ways.where("NOT (from_chain OR open)").unionByName(state.frame).select("node", "source", "length")
 
 
-def _spread(roots: DataFrame, ways: DataFrame) -> Stored:
+def _spread(starts: DataFrame, ways: DataFrame, first_step: int) -> Stored:
     """Each ``node`` with its ``hops``. Only the nodes that just got nearer pass their distance on."""
     totals = {"nearer": "count_if(nearer)", "nearest": "min(if(nearer, hops, NULL))"}
-    state = store(roots.selectExpr("node", "0L AS hops", "true AS nearer"), **totals)
+    state = store(starts.selectExpr("node", "bigint(hops) AS hops", "true AS nearer"), **totals)
     live, settled, groups = state.frame, [], None
-    for step in count(1):
+    for step in count(first_step):
         if not (reach := state.totals["nearer"]):
             rows = state.rows + sum(table.rows for table in settled)
             return Stored(reduce(DataFrame.union, (table.frame for table in settled), live), rows, {})
