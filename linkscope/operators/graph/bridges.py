@@ -6,11 +6,12 @@ the links within a subtree cancel, and those that leave it remain (Pritchard and
 computation of small cuts via cycle space sampling", 2011). So only sums over subtrees are needed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.graph.forest import spanning_forest
-from linkscope.operators.graph.neighbors import neighbor_rows, undirected
+from linkscope.operators.graph.forest import search_from_roots
 from linkscope.operators.joins import lookup
 from linkscope.storage.scratch import save, store
 
@@ -22,16 +23,15 @@ def bridges(edges: DataFrame) -> DataFrame:
 
     Without it, ``cut_nodes`` would part from the component's smallest id, and form ``cut_component``.
     """
-    links = save(undirected(edges).where("src != dst").distinct())
-    marks = neighbor_rows(links).groupBy("node").agg(
+    search = search_from_roots(edges)
+    marks = search.arcs.groupBy("node").agg(
         *(F.expr(f"bit_xor({_mark(half, 'neighbor')}) AS {half}") for half in _HALVES)
     )
-    tree = save(spanning_forest(links))
-    own = tree.join(marks, "node").selectExpr("node", "parent", "1L AS cut_nodes", "node AS cut_component", *_HALVES)
-    below = over_subtrees(own, cut_nodes="sum", cut_component="min", **dict.fromkeys(_HALVES, "bit_xor"))
+    own = save(search.tree.join(marks, "node")).selectExpr("*", "1L AS cut_nodes", "node AS cut_component")
+    aggregates = {"cut_nodes": "sum", "cut_component": "min", **dict.fromkeys(_HALVES, "bit_xor")}
     return (
-        tree.where("parent IS NOT NULL")
-        .join(below, "node")
+        _level_by_level(own, search.depth, aggregates)
+        .where("parent IS NOT NULL")
         .where(" AND ".join(f"{half} = {_mark(half, 'parent')}" for half in _HALVES))
         .selectExpr(
             "least(node, parent) AS src", "greatest(node, parent) AS dst", "component", "cut_nodes", "cut_component"
@@ -63,5 +63,23 @@ def over_subtrees(forest: DataFrame, **aggregates: str) -> DataFrame:
     return state.frame.drop("parent")
 
 
+def _level_by_level(tree: DataFrame, depth: int, aggregates: dict[str, str]) -> DataFrame:
+    """Like :func:`over_subtrees` for the nodes below the roots, keeping their ``parent`` and ``component``.
+
+    Doubling moves every node at every step, so it is used only from ``depth`` down. Each of the wide levels
+    above is moved once, with the totals of the level below it.
+    """
+    place = ["node", "parent", "component", "hops"]
+    totals = [F.expr(f"{aggregates.get(name, 'min')}({name}) AS {name}") for name in [*place[1:], *aggregates]]
+    deep = tree.where(f"hops >= {depth}")
+    below = over_subtrees(deep.withColumn("parent", F.expr(f"if(hops > {depth}, parent, NULL)")), **aggregates)
+    levels = [save(deep.select(*place).join(below, "node"))]
+    for hops in range(depth - 1, 0, -1):
+        children = levels[-1].where(f"hops = {hops + 1}").selectExpr("parent AS node", *aggregates)
+        level = tree.where(f"hops = {hops}").unionByName(children, allowMissingColumns=True)
+        levels.append(save(level.groupBy("node").agg(*totals)))
+    return reduce(DataFrame.unionByName, levels)
+
+
 def _mark(half: str, other: str) -> str:
     return f"xxhash64('{half}', least(node, {other}), greatest(node, {other}))"

@@ -1,3 +1,4 @@
+from linkscope.operators.graph import bridges as module
 from linkscope.operators.graph.bridges import bridges
 from tests.support import awkward_graph, complete, edge_table, rows, true_labels
 
@@ -21,3 +22,16 @@ def test_bridges_are_the_links_whose_removal_splits_a_component(spark):
 
 def test_a_graph_without_links_has_no_bridges(spark):
     assert rows(bridges(edge_table(spark, [(1, 1), (None, 2)]))) == []
+
+
+def test_only_the_nodes_below_the_wide_levels_are_summed_by_doubling(spark, monkeypatch):
+    doubled, over_subtrees = [], module.over_subtrees
+
+    def counting(forest, **aggregates):
+        doubled.append(forest.count())
+        return over_subtrees(forest, **aggregates)
+
+    monkeypatch.setattr(module, "over_subtrees", counting)
+    edges = [(node // 6, node) for node in range(1, 200)] + [(node, node + 1) for node in range(199, 215)] + [(40, 90)]
+    assert rows(bridges(edge_table(spark, edges))) == list(true_bridges(edges))
+    assert sum(doubled) < 20
