@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkscope.operators.graph.generation import requested_graphs, size_requests
 from linkscope.operators.graph.metered import meter_graphs
-from linkscope.operators.rows import small_table
+from linkscope.operators.rows import small_table, with_columns_once
 from linkscope.sources.edge_lists import read_edge_list, write_requested_graphs
 from linkscope.sources.lines import quarantine
 from linkscope.sources.run_logs import write_run_log
@@ -51,7 +51,8 @@ def sweep_densities(
     """
     accepted = _write_graphs(spark, requests_path, output_path, seed)
     written = read_edge_list(spark, f"{output_path}/graphs")
-    edges = written.selectExpr("bigint(file_name) AS request_id", "src", "dst")
+    # A join would otherwise work the id out of the path again for every line, just to check it for null.
+    edges = with_columns_once(written, request_id=F.expr("bigint(file_name)")).select("request_id", "src", "dst")
     name = "concat('graph_', request_id, '_', size_text, '_', edges_per_node, '.txt') AS filename"
     settings = accepted.selectExpr("request_id", name, "edges_per_node AS edge_per_node")
 

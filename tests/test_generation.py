@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkscope.functions.sizing import graph_dimensions
+from linkscope.jobs import generation
 from linkscope.jobs.generation import generate_graph, generate_graphs, sweep_densities
 from linkscope.jobs.run_log_import import import_run_steps
 from linkscope.jobs.run_studies import study_densities
@@ -150,3 +151,17 @@ def test_a_sweep_reports_on_the_graphs_that_it_wrote(spark, tmp_path):
         assert logged == [0, *(new_pairs for new_pairs, _ in true_trace(edges))]
     assert rows(summary) == expected_summary
     assert rows(spark.read.parquet(f"{tmp_path}/out/labels")) == sorted(expected_labels)
+
+
+def test_a_sweep_derives_the_graph_of_a_line_only_once(spark, tmp_path, monkeypatch, capsys):
+    meter_graphs = generation.meter_graphs
+
+    def explaining(edges, graphs, **options):
+        edges.join(graphs, "request_id").explain()
+        return meter_graphs(edges, graphs, **options)
+
+    monkeypatch.setattr(generation, "meter_graphs", explaining)
+    spark.sql("SELECT 1L AS request_id, '1K' AS size_text, 2 AS edges_per_node").write.parquet(f"{tmp_path}/requests")
+    assert generation.sweep_densities(spark, f"{tmp_path}/requests", f"{tmp_path}/out").count() == 1
+    filters = [line for line in capsys.readouterr().out.splitlines() if "- Filter " in line]
+    assert filters and not any("file_path" in line for line in filters)
