@@ -16,10 +16,13 @@ from linkscope.storage.files import read_text, write_text
 from linkscope.storage.scratch import Stored, store
 
 
-def write_index(table: Stored, columns: Sequence[str], bucket_rows: int, path: str) -> None:
-    """Copy ``table`` into a folder per bucket of the ``columns``. A large bucket is written by many tasks."""
+def write_index(table: Stored, columns: Sequence[str], bucket_rows: int, path: str, is_key: bool = False) -> None:
+    """Copy ``table`` into a folder per bucket of the ``columns``. A large bucket is written by many tasks.
+
+    No value of the table's key has more than one row, so there the search for large ones is left out.
+    """
     count, rows = table.rows // bucket_rows + 1, table.frame.withColumn("hash", F.xxhash64(*columns))
-    large = store(rows.groupBy("hash").count().where(f"count > {bucket_rows}"))
+    large = store((rows.limit(0) if is_key else rows).groupBy("hash").count().where(f"count > {bucket_rows}"))
     pieces = large.frame.selectExpr("hash", f"count div {bucket_rows} AS pieces")
     marked = lookup(rows, pieces, ["hash"], "left", table_rows=large.rows, key_counts=large.frame)
     shared, own = _possible_buckets(F.col("hash"), count)

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from linkscope.limits import BUCKET_ROWS
-from linkscope.operators.joins import sized
+from linkscope.operators.joins import attach, is_broadcastable, sized
 from linkscope.operators.parallel import map_concurrently
 from linkscope.sources.lines import quick_listing
 from linkscope.storage.bucket_index import folders_holding, write_index
@@ -88,7 +88,7 @@ class KeyedTable:
         version = _Version(folder.rpartition("/")[2], written.rows, written.rows > bucket_rows)
         map_concurrently(
             self._spark,
-            lambda index: write_index(written, index, bucket_rows, _index_path(folder, index)),
+            lambda index: write_index(written, index, bucket_rows, _index_path(folder, index), index == self._keys),
             self._indexes if version.is_indexed else [],
         )
         self._versions.commit(folder, live=[*live, version])
@@ -123,8 +123,16 @@ class KeyedTable:
             return self._spark.read.schema(schema).parquet(*folders)
 
     def _current(self, rows: DataFrame, live: list[_Version]) -> DataFrame:
-        newest = self._newest(rows) if len(live) > 1 else rows
-        return newest.where("deleted IS NOT TRUE").select(*self._columns())
+        """Few changes are broadcast to take their keys out of a large first version, which is then not shuffled."""
+        changes = sum(version.rows for version in live[1:])
+        is_narrow = all(isinstance(rows.schema[key].dataType, IntegralType) for key in self._keys)
+        if len(live) > 1 and live[0].is_indexed and is_narrow and is_broadcastable(self._spark, changes):
+            later = self._scan(live[1:]).select(*self._keys).hint("broadcast")
+            kept = attach(rows.where("version = 0"), later, self._keys, "left_anti").drop("version")
+            rows = kept.unionByName(self._newest(rows.where("version > 0")))
+        elif len(live) > 1:
+            rows = self._newest(rows)
+        return rows.where("deleted IS NOT TRUE").select(*self._columns())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._keys, "version")]
