@@ -7,7 +7,8 @@
 3. Each set is tried against the best of its longest-prefix neighbors, and in a crowd also against the
    crowd's most typical set. So a crowd of any size takes a few pairs per set.
 4. Regions that still hold several components are searched whole, between those components only and in
-   tiles of bounded size. So the depth of a leaf costs no link.
+   tiles of bounded size. So the depth of a leaf costs no link. The sketches first tell which sets could
+   link, and those then meet again with their full sets. Only links that join components leave a tile.
 
 Every link is confirmed on the full sets, whose shingles are compared by 64-bit hashes. A pair just at
 the threshold is missed less than once in 100,000 times, and closer pairs far more rarely.
@@ -18,7 +19,7 @@ last, so a class has a null id only if it has no other. Texts of any length are
 no rows, and other columns play no part, whatever their names.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.documents import keyed, sized_keys, without
-from linkscope.llm.minhash import Forest, crossing_pairs, prefix_neighbors, with_sketches
+from linkscope.llm.minhash import Forest, crossing_links, crossing_sets, prefix_neighbors, with_sketches
 from linkscope.llm.shingles import with_shingles
 from linkscope.operators.batches import map_groups
 from linkscope.operators.graph.components import connected_components
@@ -41,6 +42,9 @@ _HUB_SHARE = 0.1
 # What a digest and a key take in the table of a broadcast join.
 _LEADER_BYTES = 128
 
+# A full set takes one more place on a page for every so many shingles.
+_SHINGLES_PER_PLACE = 4096
+
 
 def duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -74,9 +78,7 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     members = _shared_regions(sets.frame)
     nearest = store(_nearest_neighbors(members, sets.frame, forest).union(_hub_pairs(members, forest)).distinct())
     labels = store(connected_components(_confirmed(nearest, sets.frame, texts, forest).frame))
-    crossing = store(_crossing_pairs(members, labels, sets.frame, forest).distinct())
-    if crossing.rows and (links := _confirmed(crossing, sets.frame, texts, forest)).rows:
-        labels = store(connected_components(links.frame.union(labels.frame)))
+    labels = _with_crossing_links(members, labels, sets.frame, texts, forest)
     leaders = _leaders(sets.frame, labels)
     documents, copies = sketched.select("key", "size", "digest"), sketched.groupBy("digest").count()
     size = leaders.rows * _LEADER_BYTES
@@ -132,18 +134,39 @@ def _hub_pairs(members: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _crossing_pairs(members: DataFrame, labels: Stored, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The sets of different components that share a region and whose sketches allow a link.
+def _with_crossing_links(
+    members: DataFrame, labels: Stored, sets: DataFrame, texts: DataFrame, forest: Forest
+) -> Stored:
+    """The ``labels`` after all links between sets of different components that share a region."""
+    sketches = sets.select("node", "size", "signature", "parity")
+    screened = _in_tiles(members.withColumn("places", F.lit(1)), labels, sketches, forest, crossing_sets, "node BIGINT")
+    wanted = store(sets.join(screened.distinct(), "node").select("first.key", *sketches.columns))
+    if not wanted.rows:
+        return labels
+    shingled = _shingled(wanted, texts, forest)
+    places = wanted.frame.selectExpr("node", f"1 + size div {_SHINGLES_PER_PLACE} AS places")
+    members = members.join(sized(places, wanted.rows), "node")
+    full = wanted.frame.drop("key").join(shingled.frame.toDF("node", "shingles").hint("merge"), "node")
+    links = store(_in_tiles(members, labels, full, forest, crossing_links, "src BIGINT, dst BIGINT").distinct())
+    shingled.discard()
+    return store(connected_components(links.frame.union(labels.frame))) if links.rows else labels
+
+
+def _in_tiles(
+    members: DataFrame, labels: Stored, sets: DataFrame, forest: Forest, search: Callable, schema: str
+) -> DataFrame:
+    """What ``search`` finds in tiles where all sets of different components that share a region meet.
 
-    A large region's ``major`` component gets pages of its own, which never meet each other.
+    A set takes so many ``places`` on a page. A large region's ``major`` component gets pages of its own, which
+    never meet each other.
     """
     labelled = members.join(sized(labels.frame, labels.rows), "node", "left").selectExpr(
-        "region", "node", "coalesce(component, node) AS component"
+        "region", "node", "places", "coalesce(component, node) AS component"
     )
     page = forest.page_sets
     regions = store(
         labelled.groupBy("region", "component")
-        .count()
+        .agg(F.expr("sum(places) AS count"))
         .groupBy("region")
         .agg(*map(F.expr, ("sum(count) AS count", "max(count) AS most", "max_by(component, count) AS major")))
         .where("most < count")
@@ -165,17 +188,21 @@ def _crossing_pairs(members: DataFrame, labels: Stored, sets: DataFrame, forest:
             "explode(sequence(0, minor_pages + if(is_major, 0, major_pages) - 1)) AS other",
         )
         .withColumns({"low": F.least("page", "other"), "high": F.greatest("page", "other")})
-        .select("region", "low", "high", "page", "node", "component", "size", "signature", "parity")
+        .select("region", "low", "high", "page", "component", *sets.columns)
     )
-    search = partial(crossing_pairs, forest=forest)
-    return map_groups(tiles, ["region", "low", "high"], search, "src BIGINT, dst BIGINT", order=["page"])
+    return map_groups(tiles, ["region", "low", "high"], partial(search, forest=forest), schema, order=["page"])
+
+
+def _shingled(wanted: Stored, texts: DataFrame, forest: Forest) -> Stored:
+    """Each ``wanted`` node with the full set of the text that has its ``key``."""
+    keys = sized_keys(wanted.frame.select("key", "node"), wanted.rows)
+    return store(with_shingles(texts.join(keys, "key").select("node", "text").dropDuplicates(["node"]), forest.words))
 
 
 def _confirmed(pairs: Stored, sets: DataFrame, texts: DataFrame, forest: Forest) -> Stored:
     """The ``pairs`` whose full sets link. Only their texts are shingled again."""
     wanted = store(sets.join(distinct_nodes(pairs.frame), "node").select("first.key", "node"))
-    chosen = texts.join(sized_keys(wanted.frame, wanted.rows), "key").select("node", "text").dropDuplicates(["node"])
-    shingled = store(with_shingles(chosen, forest.words))
+    shingled = _shingled(wanted, texts, forest)
     theirs, ours = (shingled.frame.toDF(*names).hint("merge") for names in (("dst", "theirs"), ("src", "ours")))
     overlap, percent = "size(array_intersect(ours, theirs))", forest.percent
     links = store(

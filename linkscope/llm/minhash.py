@@ -105,13 +105,41 @@ def prefix_neighbors(sets: pa.RecordBatch, forest: Forest) -> Iterator[pa.Record
     yield pa.record_batch({"src": np.maximum(*ends), "dst": np.minimum(*ends), "agreement": agreement})
 
 
-def crossing_pairs(tiles: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordBatch]:
-    """``src`` and ``dst`` of the sets that could link two components.
+def crossing_sets(tiles: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of some tiles that could link to another component, once however many partners it has."""
+    could_link = np.zeros(len(tiles), bool)
+    for left, right in _crossing_pairs(tiles, forest):
+        could_link[left] = could_link[right] = True
+    yield pa.record_batch({"node": tiles["node"].filter(could_link).unique()})
+
+
+def crossing_links(tiles: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordBatch]:
+    """Pairs of components as ``src`` and ``dst``, just enough to connect all that the full ``shingles`` link."""
+    components, sizes = columns_of(tiles, "component", "size")
+    shingles, bounds, joined = tiles["shingles"].flatten().to_numpy(), offsets_of(sizes), {}
+
+    def top(component: int) -> int:
+        while component in joined:
+            joined[component] = component = joined.get(joined[component], joined[component])
+        return component
+
+    for left, right in _crossing_pairs(tiles, forest):
+        for *places, ours, theirs in np.stack([left, right, components[left], components[right]], axis=1).tolist():
+            if (ours := top(ours)) != (theirs := top(theirs)):
+                first, second = (shingles[bounds[place] : bounds[place + 1]] for place in places)
+                overlap = len(np.intersect1d(first, second, assume_unique=True))
+                if 100 * overlap >= forest.percent * (len(first) + len(second) - overlap):
+                    joined[max(ours, theirs)] = min(ours, theirs)
+    yield pa.record_batch({"src": pa.array(joined.keys(), pa.int64()), "dst": pa.array(joined.values(), pa.int64())})
+
+
+def _crossing_pairs(tiles: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the sets whose sketches allow a link between two components, a bounded number at a time.
 
     A tile holds the pages ``low`` and ``high`` of a ``region``, one after the other, or one page alone.
     """
     regions, lows, highs, pages = columns_of(tiles, "region", "low", "high", "page")
-    nodes, components, sizes = columns_of(tiles, "node", "component", "size")
+    components, sizes = columns_of(tiles, "component", "size")
     signatures = _byte_rows(tiles["signature"])
     tile_ends, page_ends = (
         np.repeat(bounds[1:], np.diff(bounds))
@@ -126,8 +154,7 @@ def crossing_pairs(tiles: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordB
         left, right, _ = _screened(left[crosses], right[crosses], sizes, signatures, forest)
         differing = _least_differences(left, right, tiles["parity"], _parity_words(sizes))
         close = differing * (100 + forest.percent) <= (sizes[left] + sizes[right]) * (100 - forest.percent)
-        ends = nodes[left[close]], nodes[right[close]]
-        yield pa.record_batch({"src": np.maximum(*ends), "dst": np.minimum(*ends)})
+        yield left[close], right[close]
 
 
 def _sketches(sets: pa.ListArray, forest: Forest) -> list:

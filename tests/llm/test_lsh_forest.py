@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from linkscope.llm import lsh_forest
 from linkscope.llm.lsh_forest import duplicate_classes, keep_class_leaders
 from linkscope.llm.minhash import Forest, leaf_pairs
+from linkscope.storage.scratch import store
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows, true_labels
 
@@ -114,3 +115,20 @@ def test_regions_are_as_deep_as_the_threshold_allows():
     assert (Forest().region_depth, Forest(trees=64).region_depth, Forest(percent=50).region_depth) == (5, 8, 1)
     with pytest.raises(ValueError, match="cannot find"):
         Forest(percent=10)
+
+
+def test_the_rows_that_leave_the_tiles_do_not_grow_with_the_square_of_a_crowd(spark, monkeypatch):
+    emitted, map_groups = [], lsh_forest.map_groups
+
+    def counting(*arguments, **options):
+        found = store(map_groups(*arguments, **options))
+        emitted.append(found.rows)
+        return found.frame
+
+    monkeypatch.setattr(lsh_forest, "map_groups", counting)
+    # Two crowds that fall just short of linking, so that their sketches cannot tell.
+    originals = [f"{prose('shared', 178)} {prose(side, 22)}" for side in ("left", "right")]
+    records = [(seed, f"{originals[seed % 2]} own{seed}") for seed in range(600)]
+    forest = Forest(words=2)
+    assert rows(duplicate_classes(documents(spark, records), forest)) == true_classes(records, forest)
+    assert 0 < sum(emitted) < forest.trees * len(records)
