@@ -152,7 +152,7 @@ def _read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Files differ in their columns, so cells are picked by each file's own header."""
     sources = {column: (each, None) if isinstance(each, str) else each for column, each in HEADERS[name].items()}
     records = read_records(spark, path, SEPARATOR, f"log_{name}.csv")
-    first_records = records.where("position.split = 0").groupBy("uri").agg(
+    first_records = records.where("may_be_first AND position.split = 0").groupBy("uri").agg(
         F.expr("min(position) AS header_at"), F.expr("min_by(cells, position) AS cells")
     )
 

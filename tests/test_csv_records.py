@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linkscope.sources import csv_records
 from linkscope.sources.csv_records import read_records
 from tests.support import rows
 
@@ -52,3 +53,12 @@ def test_files_without_line_breaks_in_cells_and_other_files(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="b.txt ends inside a quoted cell"):
         read_records(spark, str(tmp_path))
+
+
+def test_a_small_file_takes_one_pass_and_marks_its_first_record(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_bytes(b'\n\r\n"two\nlines",x\n1,2\n3,4\n')
+    surveyed, states = [], csv_records._split_states
+    monkeypatch.setattr(csv_records, "_split_states", lambda lines: surveyed.append(lines.count()) or states(lines))
+    records = read_records(spark, str(tmp_path))
+    assert surveyed == [0] and records.count() == 3
+    assert rows(records.where("may_be_first").select("cells")) == [(["two\nlines", "x"],)]
