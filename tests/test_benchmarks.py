@@ -1,5 +1,7 @@
 from itertools import groupby, pairwise
+from threading import Barrier
 
+from linkscope.jobs import benchmarks
 from linkscope.jobs.benchmarks import INPUT_PROPERTY, VARIANTS, benchmark_reducers, profile_edge_lists
 from linkscope.jobs.run_log_import import import_run_steps
 from linkscope.limits import TASK_ROWS
@@ -105,3 +107,17 @@ def test_a_profiled_graph_takes_jobs_only_for_the_levels_that_exceed_a_task(spar
     assert rows(labels) == sorted(
         (name, *label) for name, edges in graphs.items() for label in true_labels(edges).items()
     )
+
+
+def test_variants_with_clocks_of_their_own_run_at_once(spark, tmp_path, monkeypatch):
+    all_started, trace_files = Barrier(2, timeout=60), benchmarks.trace_files
+
+    def together(*given, **how):
+        all_started.wait()
+        return trace_files(*given, **how)
+
+    monkeypatch.setattr(benchmarks, "trace_files", together)
+    log = benchmark_reducers(spark, graph_files(tmp_path / "in"), f"{tmp_path}/out", variants=["min", "zip"])
+    assert rows(log.where("loop_counter > 0").select("filename", "algo_type", "accum", "length")) == sorted(
+        (name, variant, *each) for name in GRAPHS for variant in ("min", "zip") for each in true_trace(GRAPHS[name])
+    )
