@@ -1,6 +1,7 @@
 """What an iteration in lanes sends, and where."""
 
 from linkscope.limits import TASK_ROWS
+from linkscope.operators.graph.parcels import unpacked
 from linkscope.operators.graph.propagation import Propagation
 from tests.support import edge_table, rows, true_step
 
@@ -16,3 +17,14 @@ def test_the_pairs_of_a_node_end_in_one_lane_unless_it_is_a_hub(spark, configure
     assert rows(pairs.select("src", "dst")) == sorted({pair[:2] for pair in true_step(edges)})
     tasks = pairs.selectExpr("src", "spark_partition_id()").distinct().groupBy("src").count()
     assert rows(tasks.where("count > 1").select("src")) == [(999,)]
+
+
+def test_a_hub_that_emits_nothing_is_sent_only_one_neighbor(spark, configure, monkeypatch):
+    configure({TASK_ROWS.key: 40})
+    stages, frames = [], type(spark.range(0))
+    mapped = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", lambda *given: stages.append(mapped(*given)) or stages[-1])
+    star = [(leaf, 0) for leaf in range(1, 101)]
+    assert rows(iterated(spark, star).select("src", "dst")) == star
+    sent = unpacked(stages[0].toArrow()["parcel"].drop_null().to_pylist(), 4)
+    assert sorted(sent[0]) == list(range(101))
