@@ -86,9 +86,11 @@ def _import(
 
     folder, files = versions.new_folder(), open_text_files(spark, paths, facts["root"])
     import_no = F.lit(number_of(folder))
-    listed = files.names.join(run_log_headers(files.lines), "file_name", "left")
+    # The lines are needed twice, and opening a short file costs more than storing its lines.
+    lines = save(files.lines)
+    listed = files.names.join(run_log_headers(lines), "file_name", "left")
     headers = store(listed.withColumn("import_no", import_no), f"{folder}/files", bytes="sum(octet_length(file_name))")
-    parsed = save(parse_run_log_lines(files.lines, headers))
+    parsed = save(parse_run_log_lines(lines, headers))
     bad = parsed.where("NOT good").selectExpr("file_name AS log_file", "bad_line AS line")
     quarantine(bad, f"{folder}/quarantine")
     shape(split_into_runs(parsed), folder).withColumn("import_no", import_no).write.parquet(f"{folder}/rows")
