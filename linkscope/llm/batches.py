@@ -92,13 +92,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[::2], edges[1::2]
 
-    cells = (ends - starts + 7) >> 3
-    cell_starts = np.repeat(starts, cells) + 8 * places_in_groups(cells)
-    bytes_left = (np.repeat(ends, cells) - cell_starts).view(np.uint64)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    content = eights[cell_starts] << (64 - 8 * np.minimum(bytes_left, 8))
-    running = np.cumsum(mixed(content + bytes_left * _GOLDEN))[np.cumsum(cells) - 1]
-    return np.diff(running, prepend=np.uint64(0)), np.diff(np.searchsorted(starts, bounds))
+
+    def cell_hashes(cell_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        bytes_left = (word_ends - cell_starts).view(np.uint64)
+        content = eights[cell_starts] << (64 - (np.minimum(bytes_left, 8) << 3))
+        return mixed(content + bytes_left * _GOLDEN)
+
+    # A word's hash is the sum over its cells of eight bytes, and most words have just one.
+    hashes, longer = cell_hashes(starts, ends), np.flatnonzero(ends - starts > 8)
+    rests, rest_ends = starts[longer] + 8, ends[longer]
+    cells = (rest_ends - rests + 7) >> 3
+    further = cell_hashes(np.repeat(rests, cells) + 8 * places_in_groups(cells), np.repeat(rest_ends, cells))
+    hashes[longer] += np.diff(np.cumsum(further)[np.cumsum(cells) - 1], prepend=np.uint64(0))
+    return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
 def gram_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ from functools import cached_property
 
 import numpy as np
 
-from linkscope.llm.batches import mixed, offsets_of, places_in_groups
+from linkscope.llm.batches import mixed, offsets_of
 from linkscope.operators.batches import run_bounds
 
 # A class is split into so many parts.
@@ -50,8 +50,23 @@ def windows(ranks: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
 
     Every training word has a rank of its own. The next stands for words never seen, and -1 for no word.
     """
-    places = places_in_groups(counts)
-    return np.stack([np.where(places < distance, -1, np.roll(ranks, distance)) for distance in range(reach + 1)])
+    table, firsts = np.empty((reach + 1, len(ranks)), ranks.dtype), offsets_of(counts)[:-1][counts > 0]
+    table[0] = ranks
+    for nearer, row in zip(table, table[1:]):
+        row[1:] = nearer[:-1]
+        row[firsts] = -1
+    return table
+
+
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit ``keys`` by their high bits.
+
+    NumPy sorts values far faster than places, so the places stand in for the low bits.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    marked = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    return (marked & low_bits).view(np.int64)
 
 
 class Unigrams:
@@ -116,11 +131,12 @@ class Softmaxes:
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
         """For each of some :func:`windows`, log10 of how much likelier its context makes the token."""
-        ratios = np.ones(tokens.shape[1])
-        for places, rows, priors, targets in self._steps(tokens):
+        order, (ratios, gains) = order_of(tokens[0].astype(np.uint64) << np.uint64(32)), np.ones((2, tokens.shape[1]))
+        for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
             factors, totals = self._factors(rows, priors)
             ratios[places] *= factors.ravel().take(np.arange(0, factors.size, WIDTH) + targets) / totals
-        return np.log10(ratios)
+        gains[order] = np.log10(ratios)
+        return gains
 
     def add_gradient(self, tokens: np.ndarray, copies: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came, and how often the model expected it to.
@@ -128,8 +144,9 @@ class Softmaxes:
         Both are tables of 32-bit floats. Their difference is the gradient of the log-likelihood of so many ``copies``.
         """
         # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs, copies = expected.reshape(-1).view(np.complex64), copies.astype(np.float32)
-        for places, rows, priors, targets in self._steps(tokens):
+        pairs, order = expected.reshape(-1).view(np.complex64), np.argsort(tokens[0])
+        copies = copies.take(order).astype(np.float32)
+        for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
             (chances, totals), times = self._factors(rows, priors), copies.take(places)
             chances *= priors
             chances *= (times / totals)[:, None]
@@ -141,17 +158,19 @@ class Softmaxes:
                     np.add.at(pairs[pair:], starts, values)
 
     def _steps(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level."""
-        # In order of rank, the tokens of a class are neighbors, so each class is split only once.
-        places = np.argsort(tokens[0])
-        tokens = tokens.take(places, axis=1)
+        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level.
+
+        They come in order of rank. So the tokens of a class are neighbors, and each class is split only once.
+        """
+        places = np.arange(tokens.shape[1])
         contexts, runs = self._contexts(tokens), run_bounds(tokens[0])
         words, repeats = tokens[0, runs[:-1]], np.diff(runs)
         starts, ends = np.zeros(len(words), np.int64), np.full(len(words), self.unigrams.unknown + 1)
         while (is_open := ends - starts > 1).any():
-            going_on = np.flatnonzero(np.repeat(is_open, repeats))
-            places, contexts = places.take(going_on), contexts.take(going_on, axis=1)
-            words, repeats, starts, ends = (values[is_open] for values in (words, repeats, starts, ends))
+            if not is_open.all():
+                going_on = np.flatnonzero(np.repeat(is_open, repeats))
+                places, contexts = places.take(going_on), contexts.take(going_on, axis=1, mode="wrap")
+                words, repeats, starts, ends = (values[is_open] for values in (words, repeats, starts, ends))
             is_first = np.diff(starts, prepend=-1) > 0
             classes = np.cumsum(is_first) - 1
             ranges = starts[is_first], ends[is_first]
@@ -161,8 +180,11 @@ class Softmaxes:
             classes, targets = np.repeat(classes, repeats), np.repeat(targets, repeats)
             for start in range(0, len(places), _AT_ONCE):
                 part = slice(start, start + _AT_ONCE)
-                rows = self._rows(contexts[:, part], *regions.take(classes[part], axis=1))
-                yield places[part], rows, priors.take(classes[part], axis=0), targets[part]
+                own = classes[part]
+                # Near the root a whole part lies in one class, whose region and priors then stand for all.
+                own = own[:1] if own[0] == own[-1] else own
+                rows = self._rows(contexts[:, part], *regions.take(own, axis=1, mode="wrap"))
+                yield places[part], rows, priors.take(own, axis=0), targets[part]
 
     def _contexts(self, tokens: np.ndarray) -> np.ndarray:
         """For each feature, a 64-bit hash of its words before each token."""
@@ -188,12 +210,19 @@ class Softmaxes:
     def _rows(self, contexts: np.ndarray, salts: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each context's row in the region of its class. Contexts that collide in one class part in the next."""
         half = np.uint64(32)
-        return (firsts + ((contexts * salts >> half) * sizes >> half)).view(np.int64) & (len(self.weights) - 1)
+        rows = contexts * salts
+        rows >>= half
+        rows *= sizes
+        rows >>= half
+        rows += firsts
+        rows &= np.uint64(len(self.weights) - 1)
+        return rows.view(np.int64)
 
     def _factors(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the weights multiply each prior by, and the sum of those products for each token."""
         logits = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16, initial=self._most)
-        factors = self._exponentials.take(logits)
+        # No index is out of range, and wrapping is NumPy's cheapest way to make sure.
+        factors = self._exponentials.take(logits, mode="wrap")
         return factors, np.einsum("nk,nk->n", factors, priors)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.llm.batches import mixed, raw_bytes, slices_by_size
-from linkscope.llm.maxent import WIDTH, Feature, Learner, Softmaxes, Unigrams, windows
+from linkscope.llm.maxent import WIDTH, Feature, Learner, Softmaxes, Unigrams, order_of, windows
 from linkscope.operators.batches import columns_of, run_bounds
 
 # Gains are whole multiples of this, so their sum does not depend on the order in which they arrive.
@@ -84,8 +84,9 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
             weights = np.zeros((layout.rows, WIDTH), np.int8)
             learner = Learner(Softmaxes(layout.unigrams, weights, layout.features), rate, damping)
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
-                for step in np.unique(tokens[-2]):
-                    chosen = tokens.compress(tokens[-2] == step, axis=1)
+                by_step = order_of(tokens[-2].astype(np.uint64) << _HALF)
+                for places in np.split(by_step, run_bounds(tokens[-2].take(by_step))[1:-1]):
+                    chosen = tokens.take(places, axis=1)
                     learner.step(chosen[:-2], chosen[-1])
             del learner
             packed = pa.compress(weights, "zstd", asbytes=True)
@@ -179,7 +180,7 @@ def _distinct_columns(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(tokens.shape[1], np.uint64)
     for row, factor in zip(tokens, mixed(np.arange(1, len(tokens) + 1, dtype=np.uint64))):
         hashes += row.astype(np.uint64) * factor
-    order = np.argsort(hashes)
+    order = order_of(hashes)
     bounds = run_bounds(*tokens.take(order, axis=1))
     return order[bounds[:-1]], np.diff(bounds).astype(np.int32)
 

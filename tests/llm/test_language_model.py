@@ -8,7 +8,7 @@ import pytest
 
 from linkscope.llm.batches import word_hashes
 from linkscope.llm.language_model import Training, read_model, score_documents, train_language_model, write_model
-from linkscope.llm.maxent import FEATURES, WEIGHT_UNIT, WIDTH, Softmaxes, Unigrams, windows
+from linkscope.llm.maxent import FEATURES, WEIGHT_UNIT, WIDTH, Softmaxes, Unigrams, order_of, windows
 from linkscope.llm.model_shards import Layout
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
 from tests.support import in_order, rows
@@ -165,3 +165,14 @@ def test_no_documents_to_learn_from_or_to_score(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert rows(score_documents(documents(spark, [(1, "any text")]), model)) == [(1, 3, 0, 0.0, 0.0)]
     assert rows(score_documents(documents(spark, []), model)) == []
+
+
+def test_windows_stop_at_the_start_of_each_text_even_beside_empty_ones():
+    table = windows(np.arange(1, 6), np.array([0, 1, 0, 4, 0]), 3)
+    assert table.tolist() == [[1, 2, 3, 4, 5], [-1, -1, 2, 3, 4], [-1, -1, -1, 2, 3], [-1, -1, -1, -1, 2]]
+
+
+@pytest.mark.parametrize("count", [0, 1, 4096])
+def test_keys_are_ordered_without_sorting_their_places(count):
+    keys = np.random.default_rng(0).integers(0, 50, count).astype(np.uint64) << np.uint64(58)
+    assert order_of(keys).tolist() == np.argsort(keys, kind="stable").tolist()
