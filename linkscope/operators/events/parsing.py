@@ -1,5 +1,7 @@
 """The declared schemas of Spark listener events, and the parsing of log lines with them."""
 
+import os
+import re
 from functools import reduce
 from operator import getitem, or_
 from typing import NamedTuple
@@ -11,6 +13,9 @@ from pyspark.sql.types import StringType, StructType
 from linkscope.functions.json import json_integers, json_string, whole_object
 from linkscope.operators.rows import with_columns_once
 
+# A plain search can be pushed into a scan, but takes a pass over the line for each name.
+_MOST_PLAIN_SEARCHES = 4
+
 
 class EventKind(NamedTuple):
     """An event ``name``, the ``schema`` of its JSON fields, and the ``fields`` taken from them.
@@ -178,9 +183,16 @@ def _with_readable_entries(kind: EventKind, schema: StructType) -> Column:
 
 def mentioning(lines: DataFrame, *names: str) -> DataFrame:
     """The lines that could be one of the named events, by a search far cheaper than parsing."""
+    line = F.col("line")
+    if len(names) <= _MOST_PLAIN_SEARCHES:
+        found = [line.contains(name) for name in names]
+    else:
+        # A pattern that begins with plain text skips through the line, once for all names.
+        start = os.path.commonprefix(names)
+        rests = "|".join(re.escape(name.removeprefix(start)) for name in names)
+        found = [line.rlike(f"{re.escape(start)}(?:{rests})")]
     # JSON may spell any letter of a name as an escape.
-    found = [F.col("line").contains(text) for text in (*names, r"\u")]
-    return lines.where(reduce(or_, found))
+    return lines.where(reduce(or_, [*found, line.contains(r"\u")]))
 
 
 def select_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:

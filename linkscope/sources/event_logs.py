@@ -81,16 +81,17 @@ def open_event_logs(spark: SparkSession, paths: Paths, layout: str = "mixed") ->
 
     is_streamed = F.expr(f"endswith(_metadata.file_name, '.zstd') AND _metadata.file_size > {_LARGEST_HELD_FILE}")
     is_held = F.col("_metadata.file_name").rlike(_CODEC_SUFFIX) & ~is_streamed
-    stored = scan_text_files(spark, paths, ~is_held)
+    part = _in_natural_order(place.leaf).alias("part")
+    stored = scan_text_files(spark, paths, ~is_held, lambda rows: rows.select("*", app_id, part))
     is_compressed = " OR ".join(f"startswith(line, string(X'{start}'))" for start in _COMPRESSED)
     readable = F.expr(f"if({is_compressed}, raise_error('cannot decode the event log ' || uri), line)")
     rows = stored.lines.withColumns({"line": readable, "cut_file": F.expr("string(NULL)")})
     if not stored.names.where(codec.isNotNull()).isEmpty():
         packed = scan_whole_files(spark, paths, is_held).select("*", codec)
-        decoded = packed.mapInArrow(_decode, "uri STRING, row BIGINT, line STRING")
+        decoded = packed.mapInArrow(_decode, "uri STRING, row BIGINT, line STRING").select("*", app_id, part)
         rows = rows.unionByName(decoded.selectExpr("*", "0L AS split", "if(line IS NULL, uri, NULL) AS cut_file"))
-    position = F.struct(_in_natural_order(place.leaf).alias("part"), "split", "row").alias("position")
-    return EventLogs(stored.names.select(app_id, "uri", codec), rows.select(app_id, position, "line", "cut_file"))
+    position = F.struct("part", "split", "row").alias("position")
+    return EventLogs(stored.names.select(app_id, "uri", codec), rows.select("app_id", position, "line", "cut_file"))
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
