@@ -73,3 +73,12 @@ def test_all_event_names_are_searched_for_in_one_pass(spark, tmp_path, capsys):
     assert "Contains(value,Spark" not in capsys.readouterr().out
     assert [line for line, in rows(found)] == sorted(wanted)
     assert [line for line, in rows(mentioning(lines, "a.b", "TaskEnd"))] == ["SparkListenerTaskEnd", wanted[-1], "a.b"]
+
+
+def test_a_short_file_is_named_before_it_is_cut_into_lines(spark, tmp_path, capsys):
+    numbers = write_many(spark, tmp_path)
+    lines = read_lines(spark, str(tmp_path))
+    lines.explain()
+    for_each_line, _, for_each_file = capsys.readouterr().out.partition("Generate")
+    assert "regexp_extract" in for_each_file and "regexp_extract" not in for_each_line
+    assert rows(lines.drop("position")) == sorted((f"many/log-{number}.json", str(number)) for number in numbers)
