@@ -12,7 +12,7 @@ A class is a range of ranks, whose split follows from the histogram of counts. T
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -28,8 +28,11 @@ _MOST_UNITS = 64
 
 _CACHE_LINE_BYTES = 64
 
-# So many tokens, or rows of the table, stay in the processor's cache.
-_AT_ONCE = 2048
+# Each level takes some fifty NumPy calls, whose fixed cost is small beside the work on so many tokens.
+_TOKENS_AT_ONCE = 8192
+
+# So many rows of the tables stay in the processor's cache while they are updated.
+_ROWS_AT_ONCE = 2048
 
 # The counts of so many ranks are listed, which is faster than searching the histogram.
 _LISTED_RANKS = 2**16
@@ -84,6 +87,10 @@ class Unigrams:
         masses[rare] = self._masses[self._groups(ranks[rare])]
         return masses
 
+    def count_above(self, mass: float) -> int:
+        """How many ranks have a smoothed count above ``mass``. They are the first ones."""
+        return int(self._starts[np.count_nonzero(self._masses > mass)])
+
     def mass_before(self, ranks: np.ndarray) -> np.ndarray:
         """For each of the ``ranks``, the total of the smoothed counts of all earlier ones."""
         return np.interp(ranks, self._starts, self._totals)
@@ -127,14 +134,15 @@ class Softmaxes:
     def __init__(self, unigrams: Unigrams, weights: np.ndarray, features: tuple[Feature, ...]):
         self.unigrams, self.weights, self.features = unigrams, weights, features
         self._most = _MOST_UNITS * len(features)
-        self._exponentials = np.exp(WEIGHT_UNIT * np.arange(-self._most, self._most + 1)).astype(np.float32)
+        self._exponentials = _exponential_pairs(self._most)
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
         """For each of some :func:`windows`, log10 of how much likelier its context makes the token."""
         order, (ratios, gains) = order_of(tokens[0].astype(np.uint64) << np.uint64(32)), np.ones((2, tokens.shape[1]))
         for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
             factors, totals = self._factors(rows, priors)
-            ratios[places] *= factors.ravel().take(np.arange(0, factors.size, WIDTH) + targets) / totals
+            chosen = factors.take(np.arange(0, factors.size, WIDTH) + targets, mode="wrap")
+            np.multiply.at(ratios, places, (chosen / totals).astype(ratios.dtype))
         gains[order] = np.log10(ratios)
         return gains
 
@@ -144,18 +152,16 @@ class Softmaxes:
         Both are tables of 32-bit floats. Their difference is the gradient of the log-likelihood of so many ``copies``.
         """
         # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs, order = expected.reshape(-1).view(np.complex64), np.argsort(tokens[0])
+        pairs, order = expected.view(np.complex64).T, np.argsort(tokens[0])
         copies = copies.take(order).astype(np.float32)
         for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
             (chances, totals), times = self._factors(rows, priors), copies.take(places)
             chances *= priors
             chances *= (times / totals)[:, None]
-            by_pair = chances.view(pairs.dtype).T
+            np.add.at(observed.reshape(-1), (rows * WIDTH + targets).ravel(), np.concatenate([times] * len(rows)))
             for feature_rows in rows:
-                np.add.at(observed.reshape(-1), feature_rows * WIDTH + targets, times)
-                starts = feature_rows * (WIDTH // 2)
-                for pair, values in enumerate(by_pair):
-                    np.add.at(pairs[pair:], starts, values)
+                for pair, values in zip(pairs, chances.view(pairs.dtype).T):
+                    np.add.at(pair, feature_rows, values)
 
     def _steps(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """The tokens' places, every feature's table rows, the priors and the outcomes, level by level.
@@ -178,8 +184,8 @@ class Softmaxes:
             targets = np.searchsorted(bounds.ravel(), words, "right") - 1 - classes * (WIDTH + 1)
             starts, ends = bounds[classes, targets], bounds[classes, targets + 1]
             classes, targets = np.repeat(classes, repeats), np.repeat(targets, repeats)
-            for start in range(0, len(places), _AT_ONCE):
-                part = slice(start, start + _AT_ONCE)
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                part = slice(start, start + _TOKENS_AT_ONCE)
                 own = classes[part]
                 # Near the root a whole part lies in one class, whose region and priors then stand for all.
                 own = own[:1] if own[0] == own[-1] else own
@@ -220,9 +226,12 @@ class Softmaxes:
 
     def _factors(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the weights multiply each prior by, and the sum of those products for each token."""
-        logits = self.weights.take(rows, axis=0).sum(axis=0, dtype=np.int16, initial=self._most)
         # No index is out of range, and wrapping is NumPy's cheapest way to make sure.
-        factors = self._exponentials.take(logits, mode="wrap")
+        logits = self.weights.take(rows, axis=0, mode="wrap").sum(axis=0, dtype=np.int16, initial=self._most)
+        # Read as one number of two digits, two neighbors in a row are looked up at the cost of one.
+        pairs = logits.view("<u4")
+        pairs -= (pairs >> 16) * (2**16 - len(self._exponentials))
+        factors = self._exponentials.take(pairs, mode="wrap").view(np.float32)
         return factors, np.einsum("nk,nk->n", factors, priors)
 
 
@@ -241,17 +250,29 @@ class Learner:
         """Move the weights toward so many ``copies`` of some :func:`windows`, by whole units."""
         self.softmaxes.add_gradient(tokens, copies, self._observed, self._expected)
         tables = self.softmaxes.weights, self._curvature, self._observed, self._expected
-        for start in range(0, len(self._curvature), _AT_ONCE):
-            weights, curvature, observed, expected = (table[start : start + _AT_ONCE] for table in tables)
-            change = observed - expected
+        shape = min(len(self._curvature), _ROWS_AT_ONCE), WIDTH
+        # No weight moves by more than the scale, so at the usual rates even the unclipped sum fits a byte.
+        most = np.full(shape, _MOST_UNITS, np.min_scalar_type(-_MOST_UNITS - int(abs(self._scale)) - 2))
+        least, change = -most, _zero_table(len(most))
+        for weights, curvature, observed, expected in zip(*(table.reshape(-1, *shape) for table in tables)):
+            np.subtract(observed, expected, out=change)
             observed += expected
             change /= np.add(curvature, observed, out=expected)
-            change *= self._scale
-            moved = np.rint(change, out=change).astype(np.int16) + weights
-            weights[:] = moved.clip(-_MOST_UNITS, _MOST_UNITS)
+            expected.view(np.uint8).fill(0)
             observed *= self._lasting
             curvature += observed
-            observed[:] = expected[:] = 0
+            observed.view(np.uint8).fill(0)
+            change *= self._scale
+            moved = np.rint(change, out=change).astype(most.dtype)
+            moved += weights
+            np.maximum(np.minimum(moved, most, out=moved), least, out=weights)
+
+
+@cache
+def _exponential_pairs(most: int) -> np.ndarray:
+    """For any two logits of up to ``most`` units, by the second and then the first, both exponentials in one cell."""
+    single = np.exp(WEIGHT_UNIT * np.arange(-most, most + 1)).astype(np.float32)
+    return np.stack(np.meshgrid(single, single), axis=-1).view(np.uint64)[..., 0]
 
 
 def _zero_table(rows: int) -> np.ndarray:

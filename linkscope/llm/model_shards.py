@@ -29,6 +29,10 @@ GAIN_UNIT = 2.0**-24
 _PARCELS = "task INT, is_tokens BOOLEAN, packed BINARY"
 _TOKENS_PER_SLICE = 2**19
 _HALF = np.uint64(32)
+_BYTE_SHIFTS = np.arange(0, 32, 8, dtype=np.uint32)[:, None]
+
+# The hashes of so many tokens stay in the processor's cache.
+_HASHED_AT_ONCE = 2**15
 
 # A context is spread over shards once it has more tokens than this share of a shard's rows.
 _CROWDING = 1 / 16
@@ -53,19 +57,28 @@ class Layout:
 
     def shards_of(self, tokens: np.ndarray) -> np.ndarray:
         """The shard for each of some :func:`windows`. The start of a text counts as the most frequent word."""
-        parts = self.unigrams.masses(tokens[1]) / (self.rows * _CROWDING)
-        keys, crowded = tokens[1].astype(np.uint64), np.flatnonzero(parts > 1)
-        word_parts, (second, third) = parts[crowded], tokens[2:4].take(crowded, axis=1)
-        pair_parts = word_parts * self.unigrams.masses(second) / self.unigrams.mass
-        pairs = second.astype(np.uint64) + (_one_of(pair_parts, third.astype(np.uint64)) << _HALF)
-        keys[crowded] += _one_of(word_parts, pairs) << _HALF
-        return _one_of(self.shards, keys).view(np.int64)
+        blocks = np.array_split(tokens[1:4], tokens.shape[1] // _HASHED_AT_ONCE + 1, axis=1)
+        return np.concatenate([_one_of(self.shards, self._keys(*block)) for block in blocks]).view(np.int64)
 
     def waves(self, count: int) -> list[range]:
         """The shards in at most so many groups. Taking one at a time keeps less on disk."""
         size = math.ceil(self.shards / count)
         return [range(first, min(first + size, self.shards)) for first in range(0, self.shards, size)]
 
+    def _keys(self, last: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Each context's last word, with the part of it that the others choose if it is crowded."""
+        keys, part_mass = last.astype(np.uint64), self.rows * _CROWDING
+        if not (frequent := self.unigrams.count_above(part_mass)):
+            return keys
+        crowded = np.flatnonzero(last < frequent)
+        word_parts, second = self.unigrams.masses(last.take(crowded)) / part_mass, second.take(crowded)
+        # A pair is rarer than either of its words, so it is crowded only if both are.
+        pairs, both = second.astype(np.uint64), np.flatnonzero(second < frequent)
+        pair_parts = word_parts[both] * self.unigrams.masses(second[both]) / self.unigrams.mass
+        pairs[both] += _one_of(pair_parts, third[crowded[both]].astype(np.uint64)) << _HALF
+        keys[crowded] += _one_of(word_parts, pairs) << _HALF
+        return keys
+
 
 def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float, damping: float) -> DataFrame:
     """The packed ``weights`` of some ``shards``, learned from texts of ``ranks`` that each belong to a ``step``.
@@ -76,8 +89,8 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _windows_with(batches, "step", layout.reach):
             wanted, tasks = _among(layout.shards_of(tokens), shards)
-            firsts, copies = _distinct_columns(tokens.take(wanted, axis=1))
-            yield _parcels(np.vstack([tokens.take(wanted[firsts], axis=1), copies]), tasks[firsts])
+            firsts, counted = _distinct_columns(_columns(tokens, wanted))
+            yield _parcels(counted, tasks.take(firsts))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task, parcels in _by_task(batches):
@@ -86,7 +99,7 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
                 by_step = order_of(tokens[-2].astype(np.uint64) << _HALF)
                 for places in np.split(by_step, run_bounds(tokens[-2].take(by_step))[1:-1]):
-                    chosen = tokens.take(places, axis=1)
+                    chosen = _columns(tokens, places)
                     learner.step(chosen[:-2], chosen[-1])
             del learner
             packed = pa.compress(weights, "zstd", asbytes=True)
@@ -107,8 +120,8 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _windows_with(batches, "serial", layout.reach):
             wanted, of_wanted = _among(layout.shards_of(tokens), shards)
-            tokens = tokens.take(wanted, axis=1)
-            yield _parcels(tokens, of_wanted * lanes + _whole(tokens[-2:]) % lanes)
+            tokens = _columns(tokens, wanted)
+            yield _parcels(tokens, of_wanted * lanes + _whole(tokens[-2:]) % lanes if lanes > 1 else of_wanted)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parcels in _by_task(batches):
@@ -155,6 +168,11 @@ def _windows_with(batches: Iterable[pa.RecordBatch], column: str, reach: int) ->
             yield np.concatenate([windows(ranks, counts, reach), _halves(values).repeat(counts, axis=1)])
 
 
+def _columns(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # No index is out of range, and wrapping is NumPy's cheapest way to make sure.
+    return tokens.take(places, axis=1, mode="wrap")
+
+
 def _halves(values: np.ndarray) -> np.ndarray:
     """A row for each 32 bits of some integers, the lowest first."""
     return values.view("<i4").reshape(len(values), -1).T
@@ -176,20 +194,20 @@ def _among(of_tokens: np.ndarray, shards: range) -> tuple[np.ndarray, np.ndarray
 
 
 def _distinct_columns(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each distinct column, and how often it occurs."""
+    """The place of each distinct column, and those columns with a further row for how often they occur."""
     hashes = np.zeros(tokens.shape[1], np.uint64)
     for row, factor in zip(tokens, mixed(np.arange(1, len(tokens) + 1, dtype=np.uint64))):
         hashes += row.astype(np.uint64) * factor
     order = order_of(hashes)
-    bounds = run_bounds(*tokens.take(order, axis=1))
-    return order[bounds[:-1]], np.diff(bounds).astype(np.int32)
+    bounds = run_bounds(*(tokens := _columns(tokens, order)))
+    return order[bounds[:-1]], np.vstack([_columns(tokens, bounds[:-1]), np.diff(bounds).astype(np.int32)])
 
 
 def _parcels(tokens: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
     """The tokens for each task, compressed. Ranks are mostly small, so their bytes are laid out by significance."""
 
     def packed(places: np.ndarray) -> bytes:
-        planes = tokens.take(places, axis=1).view(np.uint8).reshape(-1, 4).T.copy()
+        planes = (_columns(tokens, places).view(np.uint32).ravel() >> _BYTE_SHIFTS).astype(np.uint8)
         return len(places).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
 
     order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
@@ -205,7 +223,7 @@ def _unpacked(parcels: Iterable[bytes], rows: int) -> Iterator[np.ndarray]:
     for packed in parcels:
         count = int.from_bytes(packed[:4])
         planes = np.frombuffer(pa.decompress(packed[4:], 4 * rows * count, "zstd"), np.uint8).reshape(4, -1)
-        held.append(np.stack(planes, axis=1).view("<i4").reshape(rows, count))
+        held.append(np.bitwise_or.reduce(planes.astype(np.uint32) << _BYTE_SHIFTS).view(np.int32).reshape(rows, count))
         if (total := total + count) >= 2 * _TOKENS_PER_SLICE:
             yield np.concatenate(held, axis=1)
             held, total = [], 0
