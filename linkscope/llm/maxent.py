@@ -11,8 +11,10 @@ weights it is the unigram model.
 A class is a range of ranks, whose split follows from the histogram of counts. The tree is never stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 
@@ -31,6 +33,9 @@ _CACHE_LINE_BYTES = 64
 # Each level takes some fifty NumPy calls, whose fixed cost is small beside the work on so many tokens.
 _TOKENS_AT_ONCE = 8192
 
+# The outcomes of so many blocks of tokens are sorted together, which bounds the memory that it takes.
+_BLOCKS_PER_SORT = 64
+
 # So many rows of the tables stay in the processor's cache while they are updated.
 _ROWS_AT_ONCE = 2048
 
@@ -44,10 +49,26 @@ _FEWEST_ROWS = 2048
 # A feature is the words at these distances before a token.
 Feature = tuple[int, ...]
 
+# Cells of the flattened table of weights in ascending order, and how often each one's outcome came.
+Outcomes = tuple[np.ndarray, np.ndarray]
+
 # The contexts of a bigram and of a trigram, and the word before a skip of one and of two.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 
+class Choices(NamedTuple):
+    """One step down the tree for the tokens at some ``places``, with their table ``rows`` for each feature.
+
+    Each chooses the part in ``targets`` of its class. ``classes`` are rows of ``priors``, and one may stand for all.
+    """
+
+    places: np.ndarray
+    rows: np.ndarray
+    targets: np.ndarray
+    classes: np.ndarray
+    priors: np.ndarray
+
+
 def windows(ranks: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
     """For the tokens of texts of some ``counts``: a row of their frequency ``ranks``, and one for each word before.
 
@@ -138,37 +159,39 @@ class Softmaxes:
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
         """For each of some :func:`windows`, log10 of how much likelier its context makes the token."""
-        order, (ratios, gains) = order_of(tokens[0].astype(np.uint64) << np.uint64(32)), np.ones((2, tokens.shape[1]))
-        for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
-            factors, totals = self._factors(rows, priors)
+        order, gains = order_of(tokens[0].astype(np.uint64) << np.uint64(32)), np.empty(tokens.shape[1])
+        gains[order] = self.gains_of(self.choices(tokens.take(order, axis=1)), len(order))
+        return gains
+
+    def gains_of(self, choices: Iterable[Choices], tokens: int) -> np.ndarray:
+        """Like :meth:`gains`, given the :meth:`choices` of so many ``tokens``."""
+        ratios = np.ones(tokens)
+        for places, rows, targets, classes, priors in choices:
+            factors, totals = self._factors(rows, priors.take(classes, axis=0, mode="wrap"))
             chosen = factors.take(np.arange(0, factors.size, WIDTH) + targets, mode="wrap")
             np.multiply.at(ratios, places, (chosen / totals).astype(ratios.dtype))
-        gains[order] = np.log10(ratios)
-        return gains
+        return np.log10(ratios)
 
     def add_gradient(self, tokens: np.ndarray, copies: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came, and how often the model expected it to.
 
         Both are tables of 32-bit floats. Their difference is the gradient of the log-likelihood of so many ``copies``.
         """
-        # Read as complex numbers, two neighbors in a row are added at the cost of one.
-        pairs, order = expected.view(np.complex64).T, np.argsort(tokens[0])
-        copies = copies.take(order).astype(np.float32)
-        for places, rows, priors, targets in self._steps(tokens.take(order, axis=1)):
-            (chances, totals), times = self._factors(rows, priors), copies.take(places)
-            chances *= priors
-            chances *= (times / totals)[:, None]
-            np.add.at(observed.reshape(-1), (rows * WIDTH + targets).ravel(), np.concatenate([times] * len(rows)))
-            for feature_rows in rows:
-                for pair, values in zip(pairs, chances.view(pairs.dtype).T):
-                    np.add.at(pair, feature_rows, values)
+        order = np.argsort(tokens[0])
+        for cells, times in self.add_expected(self.choices(tokens.take(order, axis=1)), copies[order], expected):
+            np.add.at(observed.reshape(-1), cells, times)
+
+    def add_expected(self, choices: Iterable[Choices], copies: np.ndarray, expected: np.ndarray) -> list[Outcomes]:
+        """Like :meth:`add_gradient` for some :meth:`choices`, but return the outcomes, which need no table."""
+        blocks = self._outcomes(choices, copies.astype(np.float32), expected)
+        return [found for some in batched(blocks, _BLOCKS_PER_SORT) for found in _in_order_of_cells(some)]
 
-    def _steps(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """The tokens' places, every feature's table rows, the priors and the outcomes, level by level.
+    def choices(self, tokens: np.ndarray) -> Iterator[Choices]:
+        """The way down the tree of some :func:`windows`, level by level. It does not depend on the weights.
 
-        They come in order of rank. So the tokens of a class are neighbors, and each class is split only once.
+        They must come in order of rank. So the tokens of a class are neighbors, and each class is split only once.
         """
-        places = np.arange(tokens.shape[1])
+        places = np.arange(tokens.shape[1], dtype=np.int32)
         contexts, runs = self._contexts(tokens), run_bounds(tokens[0])
         words, repeats = tokens[0, runs[:-1]], np.diff(runs)
         starts, ends = np.zeros(len(words), np.int64), np.full(len(words), self.unigrams.unknown + 1)
@@ -183,14 +206,34 @@ class Softmaxes:
             (bounds, priors), regions = self.unigrams.split(*ranges), self._regions(*ranges)
             targets = np.searchsorted(bounds.ravel(), words, "right") - 1 - classes * (WIDTH + 1)
             starts, ends = bounds[classes, targets], bounds[classes, targets + 1]
-            classes, targets = np.repeat(classes, repeats), np.repeat(targets, repeats)
+            classes, targets = classes.astype(np.int32).repeat(repeats), targets.astype(np.uint8).repeat(repeats)
             for start in range(0, len(places), _TOKENS_AT_ONCE):
                 part = slice(start, start + _TOKENS_AT_ONCE)
                 own = classes[part]
                 # Near the root a whole part lies in one class, whose region and priors then stand for all.
                 own = own[:1] if own[0] == own[-1] else own
                 rows = self._rows(contexts[:, part], *regions.take(own, axis=1, mode="wrap"))
-                yield places[part], rows, priors.take(own, axis=0), targets[part]
+                yield Choices(places[part], rows, targets[part], own, priors)
+
+    def _outcomes(
+        self, choices: Iterable[Choices], copies: np.ndarray, expected: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Add to ``expected`` block by block, and yield every feature's cells that came and each token's copies."""
+        # Read as complex numbers, two neighbors in a row are added at the cost of one.
+        pairs, cell_type = list(expected.view(np.complex64).T), np.min_scalar_type(expected.size)
+        for places, rows, targets, classes, class_priors in choices:
+            priors, wide_rows = class_priors.take(classes, axis=0, mode="wrap"), rows.astype(np.int64)
+            (chances, totals), times = self._factors(wide_rows, priors), copies.take(places, mode="wrap")
+            chances *= priors
+            chances *= (times / totals)[:, None]
+            parts = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(times), _ROWS_AT_ONCE)]
+            columns = [list(chances[part].view(np.complex64).T.copy()) for part in parts]
+            for feature_rows in wide_rows:
+                for part, part_columns in zip(parts, columns):
+                    own_rows = feature_rows[part]
+                    for pair, values in zip(pairs, part_columns):
+                        np.add.at(pair, own_rows, values)
+            yield rows.astype(cell_type, copy=False) * WIDTH + targets, times
 
     def _contexts(self, tokens: np.ndarray) -> np.ndarray:
         """For each feature, a 64-bit hash of its words before each token."""
@@ -221,8 +264,7 @@ class Softmaxes:
         rows *= sizes
         rows >>= half
         rows += firsts
-        rows &= np.uint64(len(self.weights) - 1)
-        return rows.view(np.int64)
+        return rows.astype(np.uint32) & np.uint32(len(self.weights) - 1)
 
     def _factors(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the weights multiply each prior by, and the sum of those products for each token."""
@@ -243,31 +285,59 @@ class Learner:
         # it counts once for each in the step itself. Curvature is kept in units that make that a plain sum.
         self.softmaxes, unit = softmaxes, len(softmaxes.features) / 2
         self._scale, self._lasting = rate / unit / WEIGHT_UNIT, 1 / len(softmaxes.features)
-        self._curvature, self._observed, self._expected = (_zero_table(len(softmaxes.weights)) for _ in range(3))
-        self._curvature += damping / unit
+        self._curvature, self._expected = (_zero_table(len(softmaxes.weights)) for _ in range(2))
+        self._curvature.fill(damping / unit)
 
     def step(self, tokens: np.ndarray, copies: np.ndarray) -> None:
         """Move the weights toward so many ``copies`` of some :func:`windows`, by whole units."""
-        self.softmaxes.add_gradient(tokens, copies, self._observed, self._expected)
-        tables = self.softmaxes.weights, self._curvature, self._observed, self._expected
+        order = np.argsort(tokens[0])
+        self.follow(self.softmaxes.choices(tokens.take(order, axis=1)), copies[order])
+
+    def follow(self, choices: Iterable[Choices], copies: np.ndarray) -> None:
+        """Like :meth:`step`, given the tokens' :meth:`Softmaxes.choices`."""
+        outcomes = self.softmaxes.add_expected(choices, copies, self._expected)
         shape = min(len(self._curvature), _ROWS_AT_ONCE), WIDTH
+        tables = [table.reshape(-1, *shape) for table in (self.softmaxes.weights, self._curvature, self._expected)]
         # No weight moves by more than the scale, so at the usual rates even the unclipped sum fits a byte.
         most = np.full(shape, _MOST_UNITS, np.min_scalar_type(-_MOST_UNITS - int(abs(self._scale)) - 2))
         least, change = -most, _zero_table(len(most))
-        for weights, curvature, observed, expected in zip(*(table.reshape(-1, *shape) for table in tables)):
+        for weights, curvature, expected, observed in zip(*tables, _tallies(outcomes, len(tables[0]), len(most))):
             np.subtract(observed, expected, out=change)
             observed += expected
             change /= np.add(curvature, observed, out=expected)
             expected.view(np.uint8).fill(0)
             observed *= self._lasting
             curvature += observed
-            observed.view(np.uint8).fill(0)
             change *= self._scale
             moved = np.rint(change, out=change).astype(most.dtype)
             moved += weights
             np.maximum(np.minimum(moved, most, out=moved), least, out=weights)
 
 
+def _in_order_of_cells(blocks: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[Outcomes, Outcomes]:
+    """The outcomes of one copy of each token, and those of the other copies.
+
+    Most tokens have no other, so their cells are sorted without a number to carry along.
+    """
+    once = np.concatenate([cells.ravel() for cells, _ in blocks])
+    once.sort()
+    again = np.concatenate([cells.compress(times != 1, axis=1) for cells, times in blocks], axis=1)
+    others, order = np.concatenate([times[times != 1] - 1 for _, times in blocks]), again.argsort(axis=None)
+    return (once, np.broadcast_to(np.float32(1), len(once))), (again.take(order), others.take(order, mode="wrap"))
+
+
+def _tallies(outcomes: list[Outcomes], blocks: int, rows: int) -> Iterator[np.ndarray]:
+    """The table of how often each outcome came, in ``blocks`` of so many ``rows``. Each overwrites the last."""
+    table, firsts = _zero_table(rows), np.arange(blocks + 1) * rows * WIDTH
+    bounds = [cells.searchsorted(firsts.astype(cells.dtype)).tolist() for cells, _ in outcomes]
+    for block in range(blocks):
+        table.view(np.uint8).fill(0)
+        for (cells, times), starts in zip(outcomes, bounds):
+            own = slice(starts[block], starts[block + 1])
+            np.add.at(table.reshape(-1), np.subtract(cells[own], firsts[block], dtype=np.int64), times[own])
+        yield table
+
+
 @cache
 def _exponential_pairs(most: int) -> np.ndarray:
     """For any two logits of up to ``most`` units, by the second and then the first, both exponentials in one cell."""

@@ -7,12 +7,16 @@ trained by one task, all of them at once, and neither weights nor gradients ever
 The shard is chosen by the last word, so an n-gram's weights learn from all its occurrences, and a skip
 feature's from those in the same shard. A word that would crowd its shard is spread over as many as it
 needs by the word before it, and a pair of such words by the word before that.
+
+A corpus that is both learned from and scored travels only once: the task that trains a shard also scores its tokens.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise, starmap
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,8 @@ GAIN_UNIT = 2.0**-24
 
 _PARCELS = "task INT, is_tokens BOOLEAN, packed BINARY"
 _TOKENS_PER_SLICE = 2**19
+_TOKENS_PER_PORTION = 2 * _TOKENS_PER_SLICE
 _HALF = np.uint64(32)
-_BYTE_SHIFTS = np.arange(0, 32, 8, dtype=np.uint32)[:, None]
 
 # The hashes of so many tokens stay in the processor's cache.
 _HASHED_AT_ONCE = 2**15
@@ -40,6 +44,12 @@ _CROWDING = 1 / 16
 # There is a task to add up gains for so many that measure them, which bounds the sums that a text comes out in.
 _MEASURERS_PER_ADDER = 4
 
+# A task keeps its parcels on local disk once they take more bytes than this.
+_HELD_BYTES = 2**24
+
+# The step of a text that is scored but not learned from.
+_NO_STEP = -1
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -87,38 +97,81 @@ def learn_weights(texts: DataFrame, layout: Layout, shards: range, rate: float,
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _windows_with(batches, "step", layout.reach):
+        for tokens in _windows_with(batches, layout.reach, "step"):
             wanted, tasks = _among(layout.shards_of(tokens), shards)
             firsts, counted = _distinct_columns(_columns(tokens, wanted))
             yield _parcels(counted, tasks.take(firsts))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task, parcels in _by_task(batches):
-            weights = np.zeros((layout.rows, WIDTH), np.int8)
-            learner = Learner(Softmaxes(layout.unigrams, weights, layout.features), rate, damping)
-            for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
-                by_step = order_of(tokens[-2].astype(np.uint64) << _HALF)
-                for places in np.split(by_step, run_bounds(tokens[-2].take(by_step))[1:-1]):
-                    chosen = _columns(tokens, places)
-                    learner.step(chosen[:-2], chosen[-1])
-            del learner
-            packed = pa.compress(weights, "zstd", asbytes=True)
+            softmaxes = _untrained(layout)
+            _learn(Learner(softmaxes, rate, damping), _unpacked((packed for _, packed in parcels), layout.reach + 3))
+            packed = pa.compress(softmaxes.weights, "zstd", asbytes=True)
             yield pa.record_batch({"shard": pa.array([shards[task]], pa.int32()), "weights": [packed]})
 
     parcels = texts.select("step", "ranks").mapInArrow(send, _PARCELS)
     return _delivered(parcels, len(shards)).mapInArrow(learn, "shard INT, weights BINARY")
 
 
+def learn_and_measure(texts: DataFrame, layout: Layout, shards: range, rate: float, damping: float) -> DataFrame:
+    """The rows of :func:`learn_weights`, and rows without a ``shard`` that hold what :func:`measured_gains` adds up.
+
+    All texts are measured, and those whose ``step`` is null are not learned from. A shard with more than one
+    portion of tokens is passed over twice, first to learn and then to measure.
+    """
+    # A window is followed by a row for its step and two for its serial.
+    adders, height = _adders(len(shards)), layout.reach + 4
+    schema = pa.schema({"shard": pa.int32(), "weights": pa.binary(), "task": pa.int32(), "packed": pa.binary()})
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _windows_with(batches, layout.reach, "step", "serial"):
+            wanted, tasks = _among(layout.shards_of(tokens), shards)
+            yield _parcels(tokens, tasks, wanted)
+
+    def work(shard: int, parcels: Callable[[], Iterator[bytes]]) -> Iterator[list[dict]]:
+        softmaxes = _untrained(layout)
+        if sum(map(_tokens_in, parcels())) < _TOKENS_PER_PORTION:
+            (tokens,) = _unpacked(parcels(), height)
+            if (tokens[-3] == _NO_STEP).all():
+                return
+            measured = [(tokens, _learned_gains(Learner(softmaxes, rate, damping), tokens[:-2]))]
+        else:
+            pieces = (_opened(parcel, height) for parcel in parcels())
+            lessons = (tokens[:-2].compress(tokens[-3] != _NO_STEP, axis=1) for tokens in pieces)
+            counted = (_distinct_columns(lesson)[1] for lesson in lessons if lesson.size)
+            if not _learn(Learner(softmaxes, rate, damping), _portions(counted)):
+                return
+            measured = ((tokens, softmaxes.gains(tokens[:-3])) for tokens in _unpacked(parcels(), height))
+        yield [{"shard": shard, "weights": pa.compress(softmaxes.weights, "zstd", asbytes=True)}]
+        for tokens, gains in measured:
+            yield _gain_parcels(_whole(tokens[-2:]), gains, adders).to_pylist()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task, parcels in _by_task(batches):
+            with _kept(packed for _, packed in parcels) as kept:
+                for rows in work(shards[task], kept):
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+    parcels = texts.selectExpr(f"coalesce(step, {_NO_STEP}) AS step", "serial", "ranks").mapInArrow(send, _PARCELS)
+    return _delivered(parcels, len(shards)).mapInArrow(run, "shard INT, weights BINARY, task INT, packed BINARY")
+
+
+def measured_gains(measured: DataFrame, shards: range) -> DataFrame:
+    """The :func:`context_gains` of some ``shards``, from the stored rows of :func:`learn_and_measure`."""
+    parcels = measured.where("shard IS NULL").selectExpr("task", "true AS is_tokens", "packed")
+    return _added(parcels, _adders(len(shards)))
+
+
 def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards: range, lanes: int) -> DataFrame:
     """A few rows for the text of each ``serial``, which add up to the ``gain`` that some ``shards`` give it.
 
     So many ``lanes`` share a shard's tokens. A text has a gain in every shard that it touches, so there are
     up to as many as tokens. They travel back in parcels, just as the tokens came.
     """
-    adders = math.ceil(len(shards) * lanes / _MEASURERS_PER_ADDER)
+    adders = _adders(len(shards) * lanes)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _windows_with(batches, "serial", layout.reach):
+        for tokens in _windows_with(batches, layout.reach, "serial"):
             wanted, of_wanted = _among(layout.shards_of(tokens), shards)
             tokens = _columns(tokens, wanted)
             yield _parcels(tokens, of_wanted * lanes + _whole(tokens[-2:]) % lanes if lanes > 1 else of_wanted)
@@ -131,18 +184,7 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
             stored = np.frombuffer(pa.decompress(packed, layout.rows * WIDTH, "zstd"), np.int8).reshape(-1, WIDTH)
             softmaxes = Softmaxes(layout.unigrams, stored, layout.features)
             for tokens in _unpacked((packed for _, packed in parcels), layout.reach + 3):
-                gains = np.rint(softmaxes.gains(tokens[:-2]) / GAIN_UNIT).astype(np.int64)
-                starts = run_bounds(serials := _whole(tokens[-2:]))[:-1]
-                found = np.vstack([_halves(serials[starts]), _halves(np.add.reduceat(gains, starts))])
-                yield _parcels(found, _one_of(adders, serials[starts].view(np.uint64)))
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parcels in _by_task(batches):
-            for found in _unpacked((packed for _, packed in parcels), 4):
-                order = np.argsort(serials := _whole(found[:2]))
-                starts = run_bounds(serials[order])[:-1]
-                gains = np.add.reduceat(_whole(found[2:])[order], starts)
-                yield pa.record_batch({"serial": serials[order[starts]], "gain": gains})
+                yield _gain_parcels(_whole(tokens[-2:]), softmaxes.gains(tokens[:-2]), adders)
 
     tables = (
         weights.where(F.col("shard").between(shards.start, shards.stop - 1))
@@ -150,8 +192,7 @@ def context_gains(texts: DataFrame, weights: DataFrame, layout: Layout, shards:
         .selectExpr(f"(shard - {shards.start}) * {lanes} + lane", "false", "weights")
     )
     parcels = texts.select("serial", "ranks").mapInArrow(send, _PARCELS).union(tables)
-    gains = _delivered(parcels, len(shards) * lanes).mapInArrow(measure, _PARCELS)
-    return _delivered(gains, adders).mapInArrow(add, "serial BIGINT, gain BIGINT")
+    return _added(_delivered(parcels, len(shards) * lanes).mapInArrow(measure, _PARCELS), adders)
 
 
 def unpacked_ranks(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,12 +201,82 @@ def unpacked_ranks(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<i4"), np.diff(bounds) // 4
 
 
-def _windows_with(batches: Iterable[pa.RecordBatch], column: str, reach: int) -> Iterator[np.ndarray]:
-    """The :func:`windows` of slices of texts, with further rows for each 32 bits of their text's ``column``."""
+def _untrained(layout: Layout) -> Softmaxes:
+    return Softmaxes(layout.unigrams, np.zeros((layout.rows, WIDTH), np.int8), layout.features)
+
+
+def _learn(learner: Learner, portions: Iterable[np.ndarray]) -> int:
+    """Learn from windows with further rows for their step and their copies, and count them."""
+    total = 0
+    for tokens in portions:
+        total += tokens.shape[1]
+        for places in _by_step(tokens[-2]):
+            chosen = _columns(tokens, places)
+            learner.step(chosen[:-2], chosen[-1])
+    return total
+
+
+def _learned_gains(learner: Learner, tokens: np.ndarray) -> np.ndarray:
+    """Learn from windows with a further row for their step, and return each one's gain under the final weights.
+
+    The way down the tree is found once for both, and once for all equal windows of a step.
+    """
+    softmaxes, gains, ways = learner.softmaxes, np.empty(tokens.shape[1]), []
+    for places in _by_step(tokens[-1]):
+        order, bounds, distinct = _equal_columns(_columns(tokens, places))
+        by_rank, copies = np.argsort(distinct[0]), np.diff(bounds)
+        choices = softmaxes.choices(_columns(distinct[:-1], by_rank))
+        if distinct[-1, 0] != _NO_STEP:
+            learner.follow(choices := list(choices), copies[by_rank])
+        ways.append((places[order], copies, by_rank, choices))
+    for places, copies, by_rank, choices in ways:
+        found = np.empty(len(copies))
+        found[by_rank] = softmaxes.gains_of(choices, len(copies))
+        gains[places] = found.repeat(copies)
+    return gains
+
+
+def _by_step(steps: np.ndarray) -> list[np.ndarray]:
+    """The places of each step's tokens, the earliest step first."""
+    order = _stable_order(steps - _NO_STEP)
+    return np.split(order, run_bounds(steps.take(order, mode="wrap"))[1:-1])
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    # NumPy sorts narrow integers by counting.
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
+def _adders(measurers: int) -> int:
+    return math.ceil(measurers / _MEASURERS_PER_ADDER)
+
+
+def _gain_parcels(serials: np.ndarray, gains: np.ndarray, adders: int) -> pa.RecordBatch:
+    """The sum of the ``gains`` of each run of ``serials``, in parcels for so many ``adders``."""
+    starts, units = run_bounds(serials)[:-1], np.rint(gains / GAIN_UNIT).astype(np.int64)
+    found = np.vstack([_halves(serials[starts]), _halves(np.add.reduceat(units, starts))])
+    return _parcels(found, _one_of(adders, serials[starts].view(np.uint64)))
+
+
+def _added(gain_parcels: DataFrame, adders: int) -> DataFrame:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parcels in _by_task(batches):
+            for found in _unpacked((packed for _, packed in parcels), 4):
+                order = np.argsort(serials := _whole(found[:2]))
+                starts = run_bounds(serials[order])[:-1]
+                gains = np.add.reduceat(_whole(found[2:])[order], starts)
+                yield pa.record_batch({"serial": serials[order[starts]], "gain": gains})
+
+    return _delivered(gain_parcels, adders).mapInArrow(add, "serial BIGINT, gain BIGINT")
+
+
+def _windows_with(batches: Iterable[pa.RecordBatch], reach: int, *columns: str) -> Iterator[np.ndarray]:
+    """The :func:`windows` of slices of texts, with further rows for each 32 bits of their text's ``columns``."""
     for batch in batches:
         for part in slices_by_size(batch, pa.array(unpacked_ranks(batch["ranks"])[1]), _TOKENS_PER_SLICE):
-            (ranks, counts), (values,) = unpacked_ranks(part["ranks"]), columns_of(part, column)
-            yield np.concatenate([windows(ranks, counts, reach), _halves(values).repeat(counts, axis=1)])
+            ranks, counts = unpacked_ranks(part["ranks"])
+            further = (_halves(values).repeat(counts, axis=1) for values in columns_of(part, *columns))
+            yield np.concatenate([windows(ranks, counts, reach), *further])
 
 
 def _columns(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -193,44 +304,90 @@ def _among(of_tokens: np.ndarray, shards: range) -> tuple[np.ndarray, np.ndarray
     return wanted, of_tokens[wanted] - shards.start
 
 
-def _distinct_columns(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each distinct column, and those columns with a further row for how often they occur."""
+def _equal_columns(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal columns together, the bounds of their runs in it, and one column of each run."""
     hashes = np.zeros(tokens.shape[1], np.uint64)
     for row, factor in zip(tokens, mixed(np.arange(1, len(tokens) + 1, dtype=np.uint64))):
         hashes += row.astype(np.uint64) * factor
     order = order_of(hashes)
     bounds = run_bounds(*(tokens := _columns(tokens, order)))
-    return order[bounds[:-1]], np.vstack([_columns(tokens, bounds[:-1]), np.diff(bounds).astype(np.int32)])
+    return order, bounds, _columns(tokens, bounds[:-1])
 
 
-def _parcels(tokens: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
-    """The tokens for each task, compressed. Ranks are mostly small, so their bytes are laid out by significance."""
+def _distinct_columns(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each distinct column, and those columns with a further row for how often they occur."""
+    order, bounds, distinct = _equal_columns(tokens)
+    return order[bounds[:-1]], np.vstack([distinct, np.diff(bounds).astype(np.int32)])
+
 
-    def packed(places: np.ndarray) -> bytes:
-        planes = (_columns(tokens, places).view(np.uint32).ravel() >> _BYTE_SHIFTS).astype(np.uint8)
-        return len(places).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+def _parcels(tokens: np.ndarray, tasks: np.ndarray, places: np.ndarray | None = None) -> pa.RecordBatch:
+    """The tokens, or those at some ``places``, compressed for each task.
 
-    order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
-    starts = run_bounds(tasks[order])[:-1]
-    contents = pa.array(map(packed, np.split(order, starts)[1:]), pa.binary())
-    columns = [tasks[order[starts]].astype(np.int32), np.ones(len(starts), bool), contents]
+    Ranks are mostly small, so their bytes are laid out by significance.
+    """
+    order = _stable_order(tasks)
+    chosen, bounds = order if places is None else places[order], run_bounds(tasks[order])
+    planes = np.empty((4, len(tokens), len(order)), np.uint8)
+    # One row at a time stays in the processor's cache while it is put in order.
+    for row, row_planes in zip(tokens, planes.swapaxes(0, 1)):
+        values = row.take(chosen, mode="wrap")
+        for plane in row_planes:
+            plane[:] = values
+            values >>= 8
+
+    def packed(start: int, end: int) -> bytes:
+        return (end - start).to_bytes(4) + pa.compress(planes[..., start:end].ravel(), "zstd", asbytes=True)
+
+    contents = pa.array(starmap(packed, pairwise(bounds.tolist())), pa.binary())
+    columns = [tasks[order[bounds[:-1]]].astype(np.int32), np.ones(len(contents), bool), contents]
     return pa.record_batch(columns, ["task", "is_tokens", "packed"])
 
 
+def _tokens_in(parcel: bytes) -> int:
+    return int.from_bytes(parcel[:4])
+
+
+def _opened(parcel: bytes, rows: int) -> np.ndarray:
+    count = _tokens_in(parcel)
+    planes = np.frombuffer(pa.decompress(parcel[4:], 4 * rows * count, "zstd"), np.uint8).reshape(4, -1)
+    values = planes[-1].astype(np.uint32)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values.view(np.int32).reshape(rows, count)
+
+
 def _unpacked(parcels: Iterable[bytes], rows: int) -> Iterator[np.ndarray]:
     """The tokens of some parcels, in portions of bounded size."""
+    return _portions(_opened(parcel, rows) for parcel in parcels)
+
+
+def _portions(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, total = [], 0
-    for packed in parcels:
-        count = int.from_bytes(packed[:4])
-        planes = np.frombuffer(pa.decompress(packed[4:], 4 * rows * count, "zstd"), np.uint8).reshape(4, -1)
-        held.append(np.bitwise_or.reduce(planes.astype(np.uint32) << _BYTE_SHIFTS).view(np.int32).reshape(rows, count))
-        if (total := total + count) >= 2 * _TOKENS_PER_SLICE:
+    for piece in pieces:
+        held.append(piece)
+        if (total := total + piece.shape[1]) >= _TOKENS_PER_PORTION:
             yield np.concatenate(held, axis=1)
             held, total = [], 0
     if held:
         yield np.concatenate(held, axis=1)
 
 
+@contextmanager
+def _kept(parcels: Iterable[bytes]) -> Iterator[Callable[[], Iterator[bytes]]]:
+    """A function that reads the ``parcels`` anew, for one pass after another in bounded memory."""
+    with SpooledTemporaryFile(_HELD_BYTES) as file:
+        for packed in parcels:
+            file.write(len(packed).to_bytes(4) + packed)
+
+        def read() -> Iterator[bytes]:
+            file.seek(0)
+            while size := int.from_bytes(file.read(4)):
+                yield file.read(size)
+
+        yield read
+
+
 def _delivered(parcels: DataFrame, tasks: int) -> DataFrame:
     return parcels.repartitionById(tasks, "task").sortWithinPartitions("task", "is_tokens", F.xxhash64("packed"))
 
